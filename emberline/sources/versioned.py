@@ -1,0 +1,196 @@
+"""Parquet tables whose rows can be replaced safely.
+
+Spark's overwrite mode deletes a table before it writes the new one, so a failure in between loses both.
+Here Spark writes to a new folder each time, and a small file, created last, lists the folders that make
+up that version. Until then readers see the previous version.
+"""
+
+import json
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from emberline.functions.clock import utc_date
+from emberline.sources import folders
+
+DATE_COLUMN = "event_date"
+# About 200 MB of Silver.
+ROWS_PER_FILE = 10_000_000
+
+
+def dates_of(rows: DataFrame, time: str) -> set[date]:
+    """Return the distinct UTC dates of a time column."""
+    return {day for (day,) in rows.select(utc_date(time)).distinct().collect()}
+
+
+def _date_of(part: str) -> date:
+    return date.fromisoformat(part.rpartition("=")[2])
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    batch_id: int = -1
+    schema: dict | None = None
+    parts: Sequence[str] = ()
+
+    def folder_names(self) -> set[str]:
+        return {part.partition("/")[0] for part in self.parts}
+
+
+class VersionedTable:
+    """A table with one writer and any number of readers.
+
+    ``schema`` describes the table before its first write. With ``by_date_of``, the table is divided by
+    the UTC date of that column, readers get it as ``event_date``, and an upsert rewrites only its dates.
+
+    Writes take an optional, rising ``batch_id``. A batch that the table holds is not written again, so a
+    stream may replay it after a failure.
+
+    What was written through this object is removed once none of its last ``retained`` versions needs it.
+    The folders of earlier runs are left alone; :meth:`unused_folders` lists them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        by_date_of: str | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
+        retained: int = 10,
+    ):
+        self.spark = spark
+        self.path = path
+        self._schema = schema
+        self._by_date_of = by_date_of
+        self._rows_per_file = rows_per_file
+        self._retained = retained
+        self._own_versions: deque[tuple[folders.Owned, _Version]] = deque()
+        self._own_folders: list[folders.Owned] = []
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """Return the current version, or only the given dates of it. Later writes do not change the result."""
+        return self._read(self._current(), dates)
+
+    def is_new(self) -> bool:
+        """Tell whether nothing has been written yet."""
+        return self._current().number == 0
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Tell whether a batch has been written already."""
+        return batch_id is not None and batch_id <= self._current().batch_id
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows to the table."""
+        self._write(rows, self._current().parts, batch_id)
+
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, verify: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Replace all rows. ``verify`` sees the written rows before readers do, and raises to refuse them."""
+        self._write(rows, (), batch_id, verify)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, remove: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in place of the stored rows that have their keys or the keys in ``remove``.
+
+        The keys of a table that is divided by date must include the column that it is divided by.
+        """
+        if self.has_batch(batch_id):
+            return
+        parts = self._current().parts
+        if not parts:
+            self._write(rows, (), batch_id)
+            return
+        with folders.cached(rows):
+            replaced = rows.select(*keys) if remove is None else rows.select(*keys).union(remove.select(*keys))
+            dates = dates_of(replaced, self._by_date_of) if self._by_date_of else None
+            if dates is None or dates:
+                untouched = [part for part in parts if dates and _date_of(part) not in dates]
+                kept = self.read(dates).join(replaced, list(keys), "left_anti")
+                self._write(kept.select(*rows.columns).union(rows), untouched, batch_id)
+
+    def unused_folders(self) -> list[str]:
+        """Return the folders of superseded and interrupted writes, for the operator's retention policy."""
+        used = self._current().folder_names()
+        names = folders.names_in(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
+
+    def _with_date(self, rows: DataFrame) -> DataFrame:
+        if self._by_date_of is None or DATE_COLUMN in rows.columns:
+            return rows
+        return rows.withColumn(DATE_COLUMN, utc_date(self._by_date_of))
+
+    def _current(self) -> _Version:
+        names = folders.names_in(self.spark, f"{self.path}/_versions")
+        if not names:
+            return _Version()
+        return _Version(**json.loads(folders.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+
+    def _read(self, version: _Version, dates: Collection[date] | None = None) -> DataFrame:
+        if version.schema is None:
+            if self._schema is None:
+                raise FileNotFoundError(f"no table has been written at {self.path}")
+            return self._with_date(self.spark.read.schema(self._schema).parquet().limit(0))
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self.path}/{part}" for part in version.parts if dates is None or _date_of(part) in dates]
+        if not paths:
+            return self.spark.read.schema(schema).parquet().limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: Sequence[str],
+        batch_id: int | None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        if self.has_batch(batch_id):
+            return
+        previous = self._current()
+        number = previous.number + 1
+        folder = folders.new_folder(self.spark, self.path, f"write={number}")
+        self._own_folders.append(folder)
+
+        rows = self._with_date(rows)
+        writer = rows.write.mode("append").option("maxRecordsPerFile", self._rows_per_file)
+        if self._by_date_of:
+            writer.partitionBy(DATE_COLUMN).parquet(folder.path)
+            added = [f"{folder.name}/{name}" for name in folders.names_in(self.spark, folder.path)]
+        else:
+            writer.parquet(folder.path)
+            added = [folder.name]
+
+        newest_batch = previous.batch_id if batch_id is None else batch_id
+        version = _Version(number, newest_batch, rows.schema.jsonValue(), [*kept, *added])
+        if verify:
+            verify(self._read(version))
+        listing = json.dumps(asdict(version))
+        file = folders.new_text_file(self.spark, f"{self.path}/_versions", f"{number:012d}.json", listing)
+        self._own_versions.append((file, version))
+        self._expire()
+
+    def _expire(self) -> None:
+        while len(self._own_versions) > self._retained:
+            self._own_versions.popleft()[0].remove()
+        needed = set().union(*(version.folder_names() for _, version in self._own_versions))
+        for folder in self._own_folders:
+            if folder.name not in needed:
+                folder.remove()
+        self._own_folders = [folder for folder in self._own_folders if folder.name in needed]
+
+
+def publish(rows: DataFrame, path: str, by_date_of: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``rows``, and return the stored copy."""
+    if by_date_of:
+        # Without this every task would write a small file to every date. A large date is still split.
+        rows = rows.withColumn(DATE_COLUMN, utc_date(by_date_of)).hint("rebalance", DATE_COLUMN)
+    table = VersionedTable(rows.sparkSession, path, by_date_of=by_date_of)
+    table.replace(rows)
+    return table.read()
