@@ -28,8 +28,8 @@ def fit_tree(examples: DataFrame, bands: Mapping[str, Sequence[float]], min_leaf
         VectorAssembler(inputCols=banded, outputCol="features"),
         DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=min_leaf, seed=0),
     ]
-    # One featureless example makes a fleet without history predict 0 instead of failing.
-    neutral = examples.sparkSession.range(0, 1, 1, 1).select(F.lit(0.0).alias("label"))
+    # Spark needs as many examples as bands. Featureless ones let a fleet without history predict 0.
+    neutral = examples.sparkSession.range(0, max(map(len, edges)), 1, 1).select(F.lit(0.0).alias("label"))
     return Pipeline(stages=stages).fit(
         examples.select("label", *bands).unionByName(neutral, allowMissingColumns=True).fillna(_UNKNOWN, list(bands))
     )

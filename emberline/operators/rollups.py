@@ -1,6 +1,6 @@
 """Summaries for long-range charts and capacity planning: by hour, by site, and from mergeable sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import DAY, HOUR, floor_time, utc_date
@@ -79,16 +79,14 @@ def hourly_sketches(bronze: DataFrame) -> DataFrame:
 
 def approx_active_devices(sketches: DataFrame) -> DataFrame:
     """Estimate distinct devices and files per hour, per day and overall from :func:`hourly_sketches` alone."""
-    grain = F.when(F.grouping("hour_start") == 0, "hour").when(F.grouping("day_start") == 0, "day").otherwise("all")
-    return (
-        sketches.withColumn("day_start", floor_time("hour_start", DAY))
-        .rollup("day_start", "hour_start")
-        .agg(
-            grain.alias("grain"),
-            F.coalesce("hour_start", "day_start").alias("period_start"),
-            F.sum("record_count").alias("record_count"),
+
+    def estimates(grain: str, periods: GroupedData) -> DataFrame:
+        return periods.agg(
+            F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
             F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("approx_devices"),
             F.hll_sketch_estimate(F.hll_union_agg("files")).alias("approx_files"),
-        )
-        .drop("day_start", "hour_start")
-    )
+        ).select(F.lit(grain).alias("grain"), "*")
+
+    hours = estimates("hour", sketches.groupBy(F.col("hour_start").alias("period_start")))
+    days = estimates("day", sketches.groupBy(floor_time("hour_start", DAY).alias("period_start")))
+    return hours.union(days).unionByName(estimates("all", sketches.groupBy()), allowMissingColumns=True)

@@ -1,11 +1,11 @@
 """Load tests: repeatable readings for a whole fleet, and faults forced on real readings."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import iso_millis
+from emberline.functions.clock import MILLISECOND, iso_millis, micros
 from emberline.functions.draws import Draws
 from emberline.operators.timeline import with_row_number
 
@@ -68,8 +68,9 @@ def synthetic_readings(
     null_rate: float = 0.03,
     seed: int = 0,
     start: datetime = FIRST_READING,
+    step: timedelta = MILLISECOND,
 ) -> DataFrame:
-    """Draw ``n`` raw readings, one per millisecond from ``start``. One seed always gives the same rows."""
-    time = F.timestamp_millis(F.unix_millis(F.lit(start)) + F.col("id"))
+    """Draw ``n`` raw readings, one per ``step`` from ``start``. One seed always gives the same rows."""
+    time = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("id") * micros(step))
     ticks = roster.sparkSession.range(n).select(F.col("id").alias("value"), time.alias("timestamp"))
     return draw_readings(ticks, roster, anomaly_rate, null_rate, seed)

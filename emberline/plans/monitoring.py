@@ -16,7 +16,7 @@ from emberline.streaming.devices import DeviceSilences, DeviceState, HealthChang
 from emberline.streaming.monitor import LiveMonitor
 from emberline.streaming.pipeline import append_to
 from emberline.streaming.runner import drain
-from emberline.streaming.windows import FIRST_WATERMARK, OpenWindowAlerts, watermark_of
+from emberline.streaming.windows import OpenWindowAlerts
 
 
 def live_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,11 +49,10 @@ def open_window_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """Raise window alerts from daily deliveries without waiting for the windows to close, and keep them updated."""
     lake = Lake(out_dir or scratch(spark, "open-alerts"))
     alerts = OpenWindowAlerts(spark, lake.table("open_alerts"))
-    watermark = FIRST_WATERMARK
     for _ in deliver_rows(read_table(spark, data_dir, "silver_readings"), lake.table("silver")):
         silver = read_layer_stream(spark, lake.table("silver"), schemas.TABLES["silver_readings"])
-        watermark = watermark_of(drain(alerts.start(silver)))
-    return alerts.read(watermark)
+        drain(alerts.start(silver))
+    return alerts.read()
 
 
 OPEN_WINDOW_ALERTS_STREAM_SQL = f"""

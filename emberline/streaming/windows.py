@@ -5,21 +5,21 @@ A late reading counts in those of its windows that are still open. Spark starts
 so windows that end before then are closed from the start.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.clock import interval_text
+from emberline.functions.clock import interval_text, micros
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 from emberline.session import prefer
+from emberline.sources.folders import cached
 from emberline.sources.versioned import DATE_COLUMN
 from emberline.streaming.runner import TableKeeper
 
-FIRST_WATERMARK = datetime.fromtimestamp(0, UTC)
-
 # A backlog opens all of its windows at once, more than the default state store could keep on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,17 +40,12 @@ def window_alerts_stream(
     size: timedelta = WINDOW_SIZE,
     slide: timedelta = WINDOW_SLIDE,
     threshold: float = OVERHEAT_ABOVE,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Aggregate a Silver stream into Gold rows. The state of a window is freed when it closes."""
     prefer(silver.sparkSession, _STATE_ON_DISK)
     readings = silver.select("device_id", "event_time", "temperature", "humidity")
-    return window_stats(with_lateness(readings, lateness), size, slide, threshold)
-
-
-def watermark_of(query: StreamingQuery) -> datetime:
-    """Return the watermark that a query has reached."""
-    reported = query.lastProgress and query.lastProgress.eventTime.get("watermark")
-    return datetime.fromisoformat(reported) if reported else FIRST_WATERMARK
+    return window_stats(with_lateness(readings, lateness), size, slide, threshold, also)
 
 
 def dropped_as_late(query: StreamingQuery) -> int:
@@ -78,16 +73,24 @@ class OpenWindowAlerts(TableKeeper):
             "avg_temperature double, max_temperature double",
             by_date_of="window_start",
         )
+        self.watermark = self._table("watermark", "watermark timestamp")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        gold = window_alerts_stream(source, self.lateness, threshold=self.threshold)
-        # A window's maximum never falls, so an alert is never withdrawn.
-        return gold.where(F.col("alert_status") == "CRITICAL").drop("avg_humidity", "alert_status")
+        newest = F.max(F.unix_micros("event_time")).alias("newest")
+        return window_alerts_stream(source, self.lateness, also=[newest]).drop("avg_humidity", "alert_status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is upserted again, not skipped: Spark saves window state only as the batch is read.
-        self.alerts.upsert(batch, GOLD_KEY)
-
-    def read(self, watermark: datetime) -> DataFrame:
-        """Return the alerts, with whether each window ``is_closed`` at the given watermark."""
-        return self.alerts.read().drop(DATE_COLUMN).withColumn("is_closed", F.col("window_end") <= F.lit(watermark))
+        # A replayed batch is applied again, not skipped: Spark saves window state only as the batch is read.
+        with cached(batch):
+            (newest,) = batch.agg(F.max("newest")).first()
+            if newest is None:
+                return
+            # A window's maximum never falls, so an alert is never withdrawn.
+            self.alerts.upsert(batch.where(F.col("max_temperature") > self.threshold).drop("newest"), GOLD_KEY)
+        reached = F.timestamp_micros(F.lit(newest - micros(self.lateness)))
+        self.watermark.replace(self.watermark.read().agg(F.greatest(F.max("watermark"), reached).alias("watermark")))
+
+    def read(self) -> DataFrame:
+        """Return the alerts, each with whether its window ``is_closed`` and thus final."""
+        is_closed = F.coalesce(F.col("window_end") <= self.watermark.read().scalar(), F.lit(False))
+        return self.alerts.read().drop(DATE_COLUMN).withColumn("is_closed", is_closed)

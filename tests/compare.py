@@ -36,3 +36,15 @@ def assert_same_rows(
 
     closeness = {"rtol": tolerance, "atol": tolerance} if tolerance else {"check_exact": True}
     pd.testing.assert_frame_equal(frame(actual), frame(expected), **closeness)
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Return the sorted rows of a small DataFrame, or some of their columns, with times in UTC."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """Return a small DataFrame in pandas, with times in UTC."""
+    return rows.toArrow().to_pandas()
