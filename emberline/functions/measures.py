@@ -2,12 +2,14 @@
 
 Means of rounded measures often fall exactly on a half, where a floating-point sum would round up or
 down depending on how the rows were partitioned. Measures are therefore added as whole ten-thousandths.
-Doubles hold such whole numbers exactly up to a total of 450 billion degrees per group; unlike decimals
-they stay in Spark's fast hash aggregate, and no glitch can overflow them and stop a stream.
+In doubles that is exact up to a total of 100 billion degrees per group. Unlike decimals, doubles
+stay in Spark's fast hash aggregate, and no glitch can overflow them and stop a stream.
 
 The arithmetic is SQL text so that DataFrame operators and SQL reports share one definition.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,10 @@ def _units_sql(measure: str) -> str:
 
 
 def _ratio_sql(total: str, count: str, scale: int) -> str:
-    return f"round({total} / ({count} * {10 ** (_EXACT_DECIMALS - scale)}D)) / {10**scale}D"
+    # rint is far cheaper than round but takes halves to even; one step in the last bit tips them outward.
+    # Adding zero turns a negative zero into zero.
+    steps = f"{total} / ({count} * {10 ** (_EXACT_DECIMALS - scale)}D)"
+    return f"rint({steps} * {math.nextafter(1, 2)}D) / {10**scale}D + 0D"
 
 
 def mean_sql(measure: str, scale: int) -> str:

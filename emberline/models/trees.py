@@ -1,38 +1,48 @@
 """Regression trees over banded features, trained by Spark ML.
 
-Spark picks the thresholds of a continuous feature from a sample that depends on the partitioning.
-Features cut into fixed bands need no sample, and whole-numbered labels add up exactly, so the same
-examples give the same tree on any cluster.
+Features are cut into fixed bands, and the examples are added up per combination of bands in one pass.
+A tree fitted to those weighted cells is the tree that the examples themselves would give. Its cost does
+not grow with their number, and since nothing is sampled, neither does it depend on their partitioning.
 """
 
 import math
 import sys
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.sources.folders import cached
+
 # An unknown feature takes this value, which has a band of its own.
 _UNKNOWN = sys.float_info.max
+_PADDING_WEIGHT = 2.0**-30
 
 
 def fit_tree(examples: DataFrame, bands: Mapping[str, Sequence[float]], min_leaf: int, depth: int = 6) -> PipelineModel:
-    """Learn the mean ``label`` from the double columns named in ``bands``, each cut at the given edges."""
+    """Learn the mean of a whole-numbered ``label`` from the double columns in ``bands``, cut at the given edges."""
     banded = [f"{name}_band" for name in bands]
     edges = [[-math.inf, *map(float, inner), _UNKNOWN, math.inf] for inner in bands.values()]
-    stages = [
-        Bucketizer(inputCols=list(bands), outputCols=banded, splitsArray=edges),
-        VectorAssembler(inputCols=banded, outputCol="features"),
-        DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=min_leaf, seed=0),
-    ]
-    # Spark needs as many examples as bands. Featureless ones let a fleet without history predict 0.
-    neutral = examples.sparkSession.range(0, max(map(len, edges)), 1, 1).select(F.lit(0.0).alias("label"))
-    return Pipeline(stages=stages).fit(
-        examples.select("label", *bands).unionByName(neutral, allowMissingColumns=True).fillna(_UNKNOWN, list(bands))
+    bucketizer = Bucketizer(inputCols=list(bands), outputCols=banded, splitsArray=edges)
+    assembler = VectorAssembler(inputCols=banded, outputCol="features")
+    cells = (
+        bucketizer.transform(examples.fillna(_UNKNOWN, list(bands)))
+        .groupBy(*banded)
+        .agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    )
+    # Spark needs as many rows as bands. These weigh next to nothing, and make a tree without examples predict 0.
+    padding = examples.sparkSession.range(0, max(map(len, edges)), 1, 1).select(
+        *(F.lit(0.0) for _ in (*banded, "label")), F.lit(_PADDING_WEIGHT)
     )
+    # The product of the band counts bounds the cells. A fixed order makes Spark's sums over them repeatable.
+    with cached(assembler.transform(cells.union(padding).repartition(1).sortWithinPartitions(*cells.columns))) as rows:
+        (weight,) = rows.agg(F.sum("weight")).first()
+        leaf_share = min((min_leaf - 0.5) / weight, 0.49)
+        tree = DecisionTreeRegressor(maxDepth=depth, weightCol="weight", minWeightFractionPerNode=leaf_share, seed=0)
+        return PipelineModel([bucketizer, assembler, tree.fit(rows)])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from emberline.rules import OVERHEAT_ABOVE
 
 def parse_event_time(readings: DataFrame) -> DataFrame:
     """Turn the text of ``event_time`` into an instant, or into null unless it is a device's UTC time."""
-    return readings.withColumn("event_time", parse_device_time("event_time"))
+    # Spark would copy a plain expression into the filter that follows, and parse every time twice.
+    return readings.withColumn("event_time", F.explode(F.array(parse_device_time("event_time"))))
 
 
 def require_device(readings: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def is_clean() -> Column:
 
 def rejected_readings(bronze: DataFrame) -> DataFrame:
     """Return the rows that :func:`cleanse` drops, unchanged, with their ``reject_reason``."""
-    return bronze.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
+    return bronze.where(~is_clean()).withColumn("reject_reason", reject_reason())
 
 
 def recover_times(bronze: DataFrame) -> DataFrame:

@@ -55,13 +55,15 @@ def stuck_sensors(silver: DataFrame, min_times: int = HISTORY) -> DataFrame:
 
     Times are counted rather than rows, so that re-sent readings alone make no run.
     """
-    measures = F.struct("temperature", "humidity")
 
     def edges(window: WindowSpec) -> dict[str, Column]:
+        def same(name: str, offset: int) -> Column:
+            return F.col(name).eqNullSafe(F.lead(name, offset).over(window))
+
         return {
-            "opens": ~measures.eqNullSafe(F.lag(measures).over(window)),
-            "time_moved": ~F.col("event_time").eqNullSafe(F.lag("event_time").over(window)),
-            "lasts": measures.eqNullSafe(F.lead(measures).over(window)),
+            "opens": ~(same("temperature", -1) & same("humidity", -1)),
+            "time_moved": ~same("event_time", -1),
+            "lasts": same("temperature", 1) & same("humidity", 1),
         }
 
     # Nearly all runs are one reading long. Dropping those first keeps the grouping small.

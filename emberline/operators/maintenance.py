@@ -11,9 +11,14 @@ from emberline.operators.parsing import parse_files, parse_lines, with_ingested_
 from emberline.operators.timeline import EVENT_ORDER, with_row_number
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import WINDOW_SIZE
+from emberline.schemas import DATE_COLUMN
 from emberline.sources.folders import cached, materialize
 from emberline.sources.layers import Layers
-from emberline.sources.versioned import DATE_COLUMN, ROWS_PER_FILE, VersionedTable, dates_of, publish
+from emberline.sources.versioned import ROWS_PER_FILE, VersionedTable, dates_of, publish
+
+# A table that would fit in fewer files than this is still written by up to this many tasks.
+_FEW_FILES = 8
+_ROWS_WORTH_A_TASK = 50_000
 
 
 class LostRowsError(RuntimeError):
@@ -135,8 +140,9 @@ def compact_by_date(silver: DataFrame, path: str, rows_per_file: int = ROWS_PER_
             raise LostRowsError(f"the copy differs from its source on {', '.join(map(str, differing))}")
 
     order = (DATE_COLUMN, "device_id", *EVENT_ORDER)
+    rows = sum(count for count, _ in expected.values())
     # Range bounds are estimates. Aiming below the limit keeps most ranges from spilling into a second file.
-    ranges = max(1, math.ceil(sum(count for count, _ in expected.values()) / (0.8 * rows_per_file)))
+    ranges = max(math.ceil(rows / (0.8 * rows_per_file)), min(_FEW_FILES, 1 + rows // _ROWS_WORTH_A_TASK))
     table = VersionedTable(silver.sparkSession, path, by_date_of="event_time", rows_per_file=rows_per_file)
     table.replace(dated.repartitionByRange(ranges, *order).sortWithinPartitions(*order), verify=verify)
     return table.read()

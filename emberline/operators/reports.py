@@ -28,8 +28,8 @@ _TEMPLATES = {
         FROM {{silver}} GROUP BY ALL
         ORDER BY device_id, status NULLS LAST""",
     "critical_windows": """
-        SELECT * EXCEPT (avg_humidity) FROM {gold}
-        WHERE alert_status = 'CRITICAL'
+        SELECT device_id, window_start, window_end, avg_temperature, max_temperature, alert_status
+        FROM {gold} WHERE alert_status = 'CRITICAL'
         ORDER BY window_start DESC, device_id""",
     "alerts_by_device": """
         SELECT device_id, count(*) AS critical_windows FROM {gold}

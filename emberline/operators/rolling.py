@@ -11,6 +11,9 @@ from emberline.functions.measures import alert_status, mean_of_units, units
 from emberline.operators.timeline import EVENT_ORDER, Timeline, split_hot_keys
 from emberline.operators.windows import flag_alerts
 from emberline.rules import HISTORY, OVERHEAT_ABOVE, WINDOW_SIZE
+from emberline.session import shuffle_partitions
+
+_ADDED_UP = ("reading_count", "_measured", "_total")
 
 
 def rolling_stats(readings: DataFrame, n: int = HISTORY, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
@@ -83,10 +86,12 @@ def _trailing_totals(points: DataFrame, span: timedelta, identity: Sequence[str]
 
     return (
         placed.withColumn("_period", floor_time("_at", span))
+        # Echoes compress so well that Spark would merge the partitions into too few for two sorts.
+        .repartition(shuffle_partitions(points.sparkSession), "device_id", "_period")
         .select(
             *identity,
             "_echo",
-            *map(total, ("reading_count", "_measured", "_total")),
+            *map(total, _ADDED_UP),
             F.greatest(*halves(F.max, "max_temperature")).alias("max_temperature"),
         )
         .where(~F.col("_echo"))
@@ -119,8 +124,7 @@ def trailing_window_stats(
     stats = _trailing_totals(split.ordinary, span, identity)
     if split.hot is not None:
         instants = split.hot.groupBy(*instant).agg(
-            *(F.sum(name).alias(name) for name in ("reading_count", "_measured", "_total")),
-            F.max("max_temperature").alias("max_temperature"),
+            *(F.sum(name).alias(name) for name in _ADDED_UP), F.max("max_temperature").alias("max_temperature")
         )
         stats = stats.unionByName(split.hot.select(*identity).join(_trailing_totals(instants, span, instant), instant))
     return flag_alerts(stats, threshold)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import schemas
-from emberline.functions.payloads import file_basename
 from emberline.operators.devices import limit_alerts
 from emberline.plans import sql
 from emberline.plans.devices import CURRENT_DEVICE_STATE_SQL
 from emberline.sources.folders import scratch
-from emberline.sources.landing import stream_landed_files, write_files
 from emberline.sources.layers import Lake, read_layer, read_layer_stream
-from emberline.sources.replay import deliver_rows
+from emberline.sources.replay import deliver_rows, stream_archive
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming.devices import DeviceSilences, DeviceState, HealthChanges, RollingAlerts
 from emberline.streaming.monitor import LiveMonitor
@@ -22,12 +20,8 @@ from emberline.streaming.windows import OpenWindowAlerts
 def live_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn landed files into running counters, rolling alerts and one current card per registered device."""
     lake = Lake(out_dir or scratch(spark, "monitor"))
-    archive = read_table(spark, data_dir, "landing_files")
-    write_files(archive, lake.landing)
-    files = stream_landed_files(spark, lake.landing).select(file_basename("_input_file_name").alias("file_name"), "body")
     monitor = LiveMonitor(spark, lake.table("monitor"))
-    # The files have only just been written again; the archive knows when they first landed.
-    drain(monitor.start(files.join(archive.select("file_name", "landed_time"), "file_name")))
+    drain(monitor.start(stream_archive(read_table(spark, data_dir, "landing_files"), lake.landing)))
     return monitor.read_cards(read_table(spark, data_dir, "device_roster"))
 
 

@@ -25,11 +25,15 @@ _log = logging.getLogger(__name__)
 _SIZES = "bronze_rows bigint, silver_rows bigint, gold_rows bigint, critical_rows bigint"
 
 
+def _stored_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_layer(spark, make(spark, lake.table("gold")), schemas.GOLD).drop(schemas.DATE_COLUMN)
+
+
 def silver_cleanse_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow Bronze, parse times, drop invalid readings, round temperatures and append to the Silver table."""
     lake = Lake(out_dir or scratch(spark, "silver"))
     drain(append_to(lake, "silver", cleansing.cleanse(stream_table(spark, data_dir, "bronze_readings"))))
-    return read_layer(spark, lake.table("silver"), schemas.TABLES["silver_readings"])
+    return read_layer(spark, lake.table("silver"), schemas.TABLES["silver_readings"]).drop(schemas.DATE_COLUMN)
 
 
 SILVER_CLEANSE_STREAM_SQL = f"FROM {sql.silver()}"
@@ -53,7 +57,7 @@ def gold_window_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """
     lake = Lake(out_dir or scratch(spark, "gold"))
     drain(append_to(lake, "gold", window_alerts_stream(stream_table(spark, data_dir, "silver_readings"))))
-    return read_layer(spark, lake.table("gold"), schemas.GOLD)
+    return _stored_gold(spark, lake)
 
 
 GOLD_WINDOW_ALERTS_STREAM_SQL = f"FROM {sql.gold()} WHERE window_end <= {sql.final_watermark()}"
@@ -73,7 +77,7 @@ def gold_late_data_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
         _log.info("delivery of %s: dropped %d late updates to closed windows", day.date(), dropped)
         report = spark.sql("SELECT ? AS delivery_date, bigint(?) AS dropped_updates", [day.date(), dropped])
         late_data.append(report, day.toordinal())
-    return read_layer(spark, make(spark, lake.table("gold")), schemas.GOLD)
+    return _stored_gold(spark, lake)
 
 
 GOLD_LATE_DATA_STREAM_SQL = f"""
@@ -86,7 +90,7 @@ def landing_to_gold_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     lake = Lake(out_dir or scratch(spark, "lake"))
     write_files(read_table(spark, data_dir, "landing_files"), lake.landing)
     run_pipeline(spark, lake)
-    return read_layer(spark, lake.table("gold"), schemas.GOLD)
+    return _stored_gold(spark, lake)
 
 
 LANDING_TO_GOLD_STREAM_SQL = f"""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import rollups
 from emberline.plans import sql
+from emberline.schemas import DATE_COLUMN
 from emberline.sources.folders import scratch
 from emberline.sources.tables import read_table
-from emberline.sources.versioned import DATE_COLUMN, publish
+from emberline.sources.versioned import publish
 
 
 def hourly_device_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,9 @@ GOLD = (
     "avg_temperature double, avg_humidity double, max_temperature double, alert_status string"
 )
 
+# The column by which stored tables are divided: the UTC date of the time that a row is about.
+DATE_COLUMN = "event_date"
+
 # The tables of a data folder. ``seq`` is the unique arrival order that breaks ties between equal times.
 TABLES = {
     "landing_files": "file_name string, landed_time timestamp, body string",

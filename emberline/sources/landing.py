@@ -79,7 +79,8 @@ def write_files(files: DataFrame, path: str) -> None:
     """Write each row's ``body`` to its ``file_name`` under a folder, from the executors.
 
     Spark's own writers choose their file names, so Arrow does the writing; it reaches mounted folders,
-    HDFS, S3, GCS and Azure. A file appears whole, and a retried task writes the same file again.
+    HDFS, S3, GCS and Azure. A file appears whole and is never replaced, so a retried task adds only the
+    files that are still missing.
     """
     spark = files.sparkSession
     uri = re.sub(r"^s3[an]:", "s3:", folders.qualified(spark, folders.make(spark, path)))
@@ -92,6 +93,8 @@ def write_files(files: DataFrame, path: str) -> None:
                 if any(part[:1] in ("", ".", "_") for part in name.split("/")):
                     raise ValueError(f"ingestion would not find a file named {name!r}")
                 folder, _, base = f"{root}/{name}".rpartition("/")
+                if filesystem.get_file_info(f"{folder}/{base}").is_file:
+                    continue
                 if folder not in made:
                     filesystem.create_dir(folder)
                     made.add(folder)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import DAY, floor_time
+from emberline.functions.payloads import file_basename
 from emberline.sources import folders
-from emberline.sources.landing import write_files
+from emberline.sources.landing import stream_landed_files, write_files
 
 
 def _release(spark: SparkSession, staged: folders.Owned, inbox: str) -> Iterator[datetime]:
@@ -46,6 +47,18 @@ def deliver_files(archive: DataFrame, landing: str, period: timedelta = DAY) ->
     return _release(archive.sparkSession, staged, landing)
 
 
+def stream_archive(archive: DataFrame, landing: str) -> DataFrame:
+    """Land archived files again and follow them as a stream with the archive's columns.
+
+    Their modification times would all be now, so each file carries its first ``landed_time`` in its name.
+    """
+    write_files(archive.withColumn("file_name", F.concat_ws("@", F.unix_micros("landed_time"), "file_name")), landing)
+    name = F.split(file_basename("_input_file_name"), "@", 2)
+    return stream_landed_files(archive.sparkSession, landing).select(
+        name[1].alias("file_name"), F.timestamp_micros(name[0].cast("long")).alias("landed_time"), "body"
+    )
+
+
 def delivery_folder(inbox: str, start: datetime) -> str:
     """Return the folder that holds the delivery of the period beginning at ``start``."""
     return f"{inbox}/delivery={int(start.timestamp())}"

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberline.functions.clock import utc_date
+from emberline.schemas import DATE_COLUMN
 from emberline.sources import folders
 
-DATE_COLUMN = "event_date"
 # About 200 MB of Silver.
 ROWS_PER_FILE = 10_000_000
 

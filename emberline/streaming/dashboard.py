@@ -8,7 +8,6 @@ from emberline.operators.maintenance import touched_windows
 from emberline.operators.reports import dashboard, register_views
 from emberline.operators.windows import GOLD_KEY
 from emberline.sources.folders import cached
-from emberline.sources.versioned import DATE_COLUMN
 from emberline.streaming.runner import TableKeeper
 
 
@@ -33,6 +32,6 @@ class DashboardLayers(TableKeeper):
 
     def refresh(self) -> dict[str, DataFrame]:
         """Point the SQL views at everything committed so far, and answer the reports and widgets from them."""
-        silver, gold = self.silver.read().drop(DATE_COLUMN), self.gold.read().drop(DATE_COLUMN)
+        silver, gold = self.silver.read().drop(schemas.DATE_COLUMN), self.gold.read().drop(schemas.DATE_COLUMN)
         register_views(bronze=self.bronze.read(), silver=silver, gold=gold)
         return dashboard(self.spark)

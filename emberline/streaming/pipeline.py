@@ -21,10 +21,13 @@ from emberline.sources.layers import Lake, Layers, read_layer_stream
 from emberline.streaming.runner import append_layer, drain
 from emberline.streaming.windows import window_alerts_stream
 
+_DIVIDED_BY_DATE_OF = {"silver": "event_time", "gold": "window_start"}
+
 
 def append_to(lake: Lake, layer: str, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Append a stream to one of a lake's tables, under that table's own checkpoint."""
-    return append_layer(stream, lake.table(layer), lake.checkpoint(layer), every, lake.table_format)
+    path, checkpoint = lake.table(layer), lake.checkpoint(layer)
+    return append_layer(stream, path, checkpoint, every, lake.table_format, _DIVIDED_BY_DATE_OF.get(layer))
 
 
 def start_bronze(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from emberline.operators.cleansing import cleanse
 from emberline.operators.quality import quality_funnel
-from emberline.schemas import READING_COLUMNS
+from emberline.schemas import DATE_COLUMN, READING_COLUMNS
 from emberline.sources.folders import cached
-from emberline.sources.versioned import DATE_COLUMN, dates_of
+from emberline.sources.versioned import dates_of
 from emberline.streaming.runner import TableKeeper
 
 

@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.functions.clock import interval_text
+from emberline.functions.clock import interval_text, utc_date
+from emberline.schemas import DATE_COLUMN
 from emberline.sources.folders import scratch_scope
 from emberline.sources.versioned import VersionedTable
 
@@ -21,10 +22,21 @@ def _writer(stream: DataFrame, checkpoint: str, every: timedelta | None) -> Data
 
 
 def append_layer(
-    stream: DataFrame, path: str, checkpoint: str, every: timedelta | None = None, table_format: str = "parquet"
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: timedelta | None = None,
+    table_format: str = "parquet",
+    by_date_of: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a table exactly once. Readers see a batch only after all of it is written."""
-    return _writer(stream, checkpoint, every).format(table_format).outputMode("append").start(path)
+    """Append a stream to a table exactly once, divided by the UTC date of a column if one is named.
+
+    Readers see a batch only after all of it is written.
+    """
+    if by_date_of:
+        stream = stream.withColumn(DATE_COLUMN, utc_date(by_date_of))
+    writer = _writer(stream, checkpoint, every).format(table_format).outputMode("append")
+    return writer.start(path, partitionBy=DATE_COLUMN if by_date_of else None)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:

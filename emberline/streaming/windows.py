@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from emberline.functions.clock import interval_text, micros
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
+from emberline.schemas import DATE_COLUMN
 from emberline.session import prefer
 from emberline.sources.folders import cached
-from emberline.sources.versioned import DATE_COLUMN
 from emberline.streaming.runner import TableKeeper
 
 # A backlog opens all of its windows at once, more than the default state store could keep on the heap.
@@ -26,6 +26,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

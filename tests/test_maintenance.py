@@ -8,8 +8,9 @@ from emberline.operators import maintenance
 from emberline.operators.cleansing import cleanse
 from emberline.operators.windows import window_stats
 from emberline.plans.catalog import JOBS, plain_sql
+from emberline.schemas import DATE_COLUMN
 from emberline.sources.tables import read_table
-from emberline.sources.versioned import DATE_COLUMN, VersionedTable
+from emberline.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, run_sql
 
 
