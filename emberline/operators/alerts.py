@@ -1,6 +1,6 @@
 """Making sense of overheat alerts: incidents, rankings, their source files, and the ones never raised.
 
-Only overheating readings make a window critical, so every plan here starts by filtering the scan to them.
+Only overheating readings make a window critical, so the scans for alerts are filtered to them.
 """
 
 from collections.abc import Sequence
@@ -8,22 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import interval_text, utc_date
+from emberline.functions.clock import HOUR, MINUTE, interval_text, micros, micros_between, utc_date
 from emberline.operators import cleansing
-from emberline.operators.windows import GOLD_KEY, alerted_windows, flatten_window, in_first_slide, overheating, sliding
+from emberline.operators.episodes import activity, merge_activity
+from emberline.operators.windows import alerted_windows, flatten_window, in_first_slide, overheating, sliding
 from emberline.rules import OVERHEAT_ABOVE, WINDOW_SIZE
 
 SWEPT_THRESHOLDS = (30, 50, 60, 70, 75, 80, 85, 90)
 
 
 def overheat_incidents(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
-    """Merge each device's critical windows that overlap or touch, so that one fault is reported once."""
+    """Merge each device's critical windows that overlap or touch, so that one fault is reported once.
+
+    On a stream with a watermark, an incident is emitted once no window can join it any more.
+    """
     return (
         alerted_windows(silver, threshold)
-        .groupBy("device_id", F.session_window("window_start", interval_text(WINDOW_SIZE)))
+        .groupBy("device_id", F.session_window("window", interval_text(WINDOW_SIZE)))
         .agg(
-            F.min("window_start").alias("incident_start"),
-            F.max("window_end").alias("incident_end"),
+            F.min("window.start").alias("incident_start"),
+            F.max("window.end").alias("incident_end"),
             F.count("*").alias("critical_windows"),
             F.sum("overheat_readings").alias("overheat_readings"),
             F.max("max_temperature").alias("peak_temperature"),
@@ -32,6 +36,22 @@ def overheat_incidents(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) ->
     )
 
 
+def device_reliability(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
+    """Relate each device's incidents to the hours in which it was running, that is, reporting without a silence."""
+    running = merge_activity(activity(silver)).groupBy("device_id")
+    running = running.agg((F.sum(micros_between("first_seen", "last_seen")) / micros(HOUR)).alias("running_hours"))
+    length = micros_between("incident_start", "incident_end") / micros(MINUTE)
+    incidents = overheat_incidents(silver, threshold).groupBy("device_id")
+    incidents = incidents.agg(F.count("*").alias("incidents"), F.avg(length).alias("mean_incident_minutes"))
+    return running.join(incidents, "device_id", "left").select(
+        "device_id",
+        "running_hours",
+        F.coalesce("incidents", F.lit(0)).alias("incident_count"),
+        (F.col("running_hours") / F.col("incidents")).alias("hours_per_incident"),
+        "mean_incident_minutes",
+    )
+
+
 def worst_devices_daily(silver: DataFrame, n: int = 10, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
     """Rank each day's ``n`` devices with the most critical windows; the higher peak breaks ties."""
     worst_first = Window.partitionBy("event_date").orderBy(
@@ -39,7 +59,7 @@ def worst_devices_daily(silver: DataFrame, n: int = 10, threshold: float = OVERH
     )
     return (
         alerted_windows(silver, threshold)
-        .groupBy(utc_date("window_start").alias("event_date"), "device_id")
+        .groupBy(utc_date("window.start").alias("event_date"), "device_id")
         .agg(F.count("*").alias("critical_windows"), F.max("max_temperature").alias("peak_temperature"))
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= n)
@@ -103,9 +123,9 @@ def suppressed_overheats(bronze: DataFrame, threshold: float = OVERHEAT_ABOVE) -
         .transform(overheating, threshold)
     )
     reading = ("seq", "device_id", "event_time", "temperature")
-    dropped = flatten_window(hot.where(F.col("humidity").isNull()).select(*reading, sliding()))
+    dropped = hot.where(F.col("humidity").isNull()).select(*reading, sliding())
     return (
-        dropped.join(alerted_windows(cleansing.require_humidity(hot), threshold), list(GOLD_KEY), "left")
+        dropped.join(alerted_windows(cleansing.require_humidity(hot), threshold), ["device_id", "window"], "left")
         .groupBy(*reading)
         .agg(F.count("max_temperature").cast("int").alias("critical_windows"))
     )

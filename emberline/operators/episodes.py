@@ -6,11 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import SECOND, floor_time, micros, micros_between, utc_date
-from emberline.functions.measures import health
+from emberline.functions.clock import MINUTE, SECOND, floor_time, micros, micros_between, utc_date
 from emberline.operators.devices import classify_health, with_limits
 from emberline.operators.timeline import EVENT_ORDER, Timeline
-from emberline.rules import HISTORY, OVERHEAT_ABOVE, SILENCE
+from emberline.rules import HISTORY, OVERHEAT_ABOVE, PLAUSIBLE_TEMPERATURE, SILENCE
+
+# The customary activation energy for stored goods, 83.144 kJ/mol, divided by the gas constant.
+_ACTIVATION_KELVIN = 10_000.0
+_ZERO_CELSIUS = 273.15
 
 
 def _measured(silver: DataFrame, *others: str, order: Sequence[str] = EVENT_ORDER) -> Timeline:
@@ -85,17 +88,71 @@ def stuck_sensors(silver: DataFrame, min_times: int = HISTORY) -> DataFrame:
     )
 
 
+def lone_spikes(silver: DataFrame, threshold: float = OVERHEAT_ABOVE, min_jump: float = 40.0) -> DataFrame:
+    """Return the overheats of a single instant that lie ``min_jump`` degrees above the readings on both sides.
+
+    A real fault heats up and cools down. These are more likely glitches, yet each raises five alerts.
+    """
+    hot = F.col("temperature") > threshold
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "opens": ~F.lag(hot, default=False).over(window),
+            "before": F.lag(F.when(~hot, F.col("temperature"))).over(window),
+            "after": F.lead(F.when(~hot, F.col("temperature"))).over(window),
+        }
+
+    peak = F.col("peak_temperature")
+    return (
+        _runs(_measured(silver).with_frames(neighbours, preceding=1, following=1).where(hot))
+        .agg(
+            _start_seq(),
+            F.min("event_time").alias("event_time"),
+            F.max("event_time").alias("last_time"),
+            F.max("temperature").alias("peak_temperature"),
+            F.max("before").alias("temperature_before"),
+            F.max("after").alias("temperature_after"),
+        )
+        .where(F.col("event_time") == F.col("last_time"))
+        .where((peak - F.col("temperature_before") >= min_jump) & (peak - F.col("temperature_after") >= min_jump))
+        .select("start_seq", "device_id", "event_time", "peak_temperature", "temperature_before", "temperature_after")
+    )
+
+
+def _with_time_held(silver: DataFrame, max_hold: timedelta) -> DataFrame:
+    """Add the microseconds that a temperature is ``held``: until the next one, at most ``max_hold``, or 0 if last."""
+    timed = _measured(silver).with_frames(lambda window: {"until": F.lead("event_time").over(window)}, following=1)
+    held = F.least(micros_between("event_time", F.coalesce("until", "event_time")), F.lit(micros(max_hold)))
+    return timed.rows().withColumns({"held": held, "event_date": utc_date("event_time")})
+
+
 def health_durations(silver: DataFrame, max_hold: timedelta = SILENCE) -> DataFrame:
     """Total the time that each device spent in each health per day.
 
     A reading's health holds until the next reading, for at most ``max_hold``, and counts on its own date.
     """
-    timed = _measured(silver).with_frames(lambda window: {"until": F.lead("event_time").over(window)}, following=1)
-    held = F.least(micros_between("event_time", F.coalesce("until", "event_time")), F.lit(micros(max_hold)))
     return (
-        timed.rows()
-        .groupBy("device_id", utc_date("event_time").alias("event_date"), health(F.col("temperature")).alias("health"))
-        .agg(F.count("*").alias("reading_count"), (F.sum(held) / micros(SECOND)).alias("seconds_held"))
+        classify_health(_with_time_held(silver, max_hold))
+        .groupBy("device_id", "event_date", "health")
+        .agg(F.count("*").alias("reading_count"), (F.sum("held") / micros(SECOND)).alias("seconds_held"))
+    )
+
+
+def thermal_exposure_daily(silver: DataFrame, roster: DataFrame, max_hold: timedelta = SILENCE) -> DataFrame:
+    """Weigh each device's day by time: how long and how far it was above its limit. Glitches are left out.
+
+    The mean kinetic temperature is the constant one at which stored goods would have aged as fast.
+    """
+    plausible = silver.where(F.col("temperature").between(*PLAUSIBLE_TEMPERATURE))
+    held = with_limits(_with_time_held(plausible, max_hold).where(F.col("held") > 0), roster)
+    excess = F.greatest(F.col("temperature") - F.col("temperature_limit"), F.lit(0.0))
+    ageing = F.exp(-_ACTIVATION_KELVIN / (F.col("temperature") + _ZERO_CELSIUS))
+    kinetic = -_ACTIVATION_KELVIN / F.log(F.sum(ageing * F.col("held")) / F.sum("held")) - _ZERO_CELSIUS
+    return held.groupBy("device_id", "event_date", "temperature_limit").agg(
+        (F.sum("held") / micros(MINUTE)).alias("minutes_observed"),
+        (F.sum(F.when(excess > 0, F.col("held")).otherwise(0)) / micros(MINUTE)).alias("minutes_above"),
+        (F.sum(excess * F.col("held")) / micros(MINUTE)).alias("degree_minutes_above"),
+        kinetic.alias("mean_kinetic_temperature"),
     )
 
 

@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros, micros_between, minus
+from emberline.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros, micros_between, minus, plus
 from emberline.functions.measures import exceeds
 from emberline.operators.timeline import fleet_timeline
-from emberline.operators.windows import sliding
+from emberline.operators.windows import flatten_window, overheating, sliding
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 
 SWEPT_DELAY_MINUTES = (1, 5, 10, 30, 60, 360)
@@ -125,3 +125,55 @@ def ingestion_lag_profile(silver: DataFrame, lateness: timedelta = LATENESS) ->
     return totals.join(_lag_percentiles(lags, {"median_lag": 50, "p95_lag": 95}), "hour_start").select(
         "hour_start", "record_count", "file_count", "median_lag", "p95_lag", "max_lag", "late_rows", "ahead_rows"
     )
+
+
+def device_clock_skew(
+    silver: DataFrame, lateness: timedelta = LATENESS, reset_after: timedelta = timedelta(days=365)
+) -> DataFrame:
+    """Count each device's readings that are stamped ahead of their ingestion, late, or by a clock that was reset.
+
+    A clock that runs ahead moves the fleet's watermark, and so shortens the allowed lateness of all devices
+    by up to ``seconds_ahead``. A reading older than ``reset_after`` is put down to a reset, not to delay.
+    """
+    lag = micros_between("event_time", "_ingested_time")
+    return silver.groupBy("device_id").agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(lag < 0).alias("ahead_readings"),
+        (F.greatest(F.max(-lag), F.lit(0)) / micros(SECOND)).alias("seconds_ahead"),
+        F.count_if((lag > micros(lateness)) & (lag <= micros(reset_after))).alias("late_readings"),
+        F.count_if(lag > micros(reset_after)).alias("reset_readings"),
+    )
+
+
+def alert_delays(silver: DataFrame, lateness_minutes: int = 10, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
+    """Return how long after its first overheat each critical window is known at once, and known in Gold.
+
+    It is known at once when one of its overheating readings is ingested. Gold has it when the first reading
+    past its end plus the allowed lateness is ingested, at ``closed_at``. ``gold_delay`` is null if that has
+    not happened yet, or happened before any of the overheats arrived. Delays are in seconds.
+    """
+    windows = flatten_window(
+        overheating(silver, threshold)
+        .groupBy("device_id", sliding())
+        .agg(F.min("event_time").alias("first_overheat"), F.min("_ingested_time").alias("first_ingested"))
+    ).withColumn("minute", plus("window_end", lateness_minutes * MINUTE))
+
+    # One row per minute of the calendar: when the fleet's newest time first reached it.
+    first_arrivals = silver.groupBy(floor_time("event_time", MINUTE).alias("minute")).agg(
+        F.min("_ingested_time").alias("arrived")
+    )
+    reached = first_arrivals.unionByName(windows.select("minute").distinct(), allowMissingColumns=True).select(
+        "minute", F.min("arrived").over(Window.orderBy(F.desc("minute"))).alias("closed_at")
+    )
+
+    def seconds_until(time: str) -> Column:
+        return micros_between("first_overheat", time) / micros(SECOND)
+
+    return windows.join(reached.distinct(), "minute").select(
+        "device_id",
+        "window_start",
+        "first_overheat",
+        "closed_at",
+        seconds_until("first_ingested").alias("live_delay"),
+        F.when(F.col("first_ingested") <= F.col("closed_at"), seconds_until("closed_at")).alias("gold_delay"),
+    )

@@ -65,11 +65,11 @@ def overheating(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataFra
 
 
 def alerted_windows(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
-    """Return the critical windows with their ``max_temperature``, without computing the rest of Gold.
+    """Return each critical ``window`` with its ``max_temperature``, without computing the rest of Gold.
 
     ``overheat_readings`` counts each reading in one of its windows only, so it adds up across windows.
     """
-    return flatten_window(
+    return (
         overheating(silver, threshold)
         .select("device_id", "event_time", "temperature", sliding())
         .groupBy("device_id", "window")

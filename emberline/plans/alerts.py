@@ -147,3 +147,36 @@ CO_OVERHEAT_GROUPS_SQL = """
     SELECT device_id, site, group_id, group_size, link_count
     FROM (SELECT device_id, min(partner) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL)
     JOIN (SELECT device_id, site, count(*) AS link_count FROM links GROUP BY ALL) USING (device_id)"""
+
+
+def lone_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find overheats of a single instant between much cooler readings: the likely false alarms."""
+    return episodes.lone_spikes(read_table(spark, data_dir, "silver_readings"))
+
+
+LONE_SPIKES_SQL = f"""
+    SELECT first(seq ORDER BY seq) AS start_seq, device_id, min(event_time) AS event_time,
+           max(temperature) AS peak_temperature, first(earlier ORDER BY seq) AS temperature_before,
+           last(later ORDER BY seq) AS temperature_after
+    FROM (SELECT *, lag(temperature) OVER in_order AS earlier, lead(temperature) OVER in_order AS later,
+                 count(*) FILTER (temperature <= 80) OVER in_order AS spell
+          FROM {sql.MEASURED} WINDOW in_order AS ({sql.BY_EVENT_TIME}))
+    WHERE temperature > 80 GROUP BY device_id, spell
+    HAVING count(DISTINCT event_time) = 1
+           AND peak_temperature - temperature_before >= 40 AND peak_temperature - temperature_after >= 40"""
+
+
+def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each device's running hours per overheat incident and their mean length, to plan maintenance."""
+    return alerts.device_reliability(read_table(spark, data_dir, "silver_readings"))
+
+
+DEVICE_RELIABILITY_SQL = f"""
+    WITH steps AS (
+        SELECT device_id, epoch_us(lead(event_time) OVER ({sql.BY_EVENT_TIME})) - epoch_us(event_time) AS step
+        FROM silver_readings),
+    running AS (SELECT device_id, sum(if(step <= 6e8, step, 0)) / 3.6e9 AS running_hours FROM steps GROUP BY ALL)
+    SELECT device_id, running_hours, count(incident_start) AS incident_count,
+           running_hours / nullif(incident_count, 0) AS hours_per_incident,
+           avg(date_diff('minute', incident_start, incident_end)::DOUBLE) AS mean_incident_minutes
+    FROM running LEFT JOIN ({OVERHEAT_INCIDENTS_SQL}) USING (device_id) GROUP BY device_id, running_hours"""

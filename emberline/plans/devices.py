@@ -94,3 +94,23 @@ HEALTH_DURATIONS_SQL = f"""
            sum(least(epoch_us(coalesce(next_time, event_time)) - epoch_us(event_time), 600000000)) / 1e6
                AS seconds_held
     FROM (SELECT *, lead(event_time) OVER ({sql.BY_EVENT_TIME}) AS next_time FROM {sql.MEASURED}) GROUP BY ALL"""
+
+
+def thermal_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each device's daily time and degree-minutes above its limit, to judge whether cooled goods spoiled."""
+    roster = read_table(spark, data_dir, "device_roster")
+    return episodes.thermal_exposure_daily(read_table(spark, data_dir, "silver_readings"), roster)
+
+
+THERMAL_EXPOSURE_DAILY_SQL = f"""
+    WITH held AS (
+        SELECT * REPLACE (coalesce(temperature_limit, 80) AS temperature_limit),
+               least(epoch_us(lead(event_time, 1, event_time) OVER ({sql.BY_EVENT_TIME})) - epoch_us(event_time), 6e8)
+                   / 6e7 AS minutes_held
+        FROM silver_readings LEFT JOIN device_roster USING (device_id) WHERE temperature BETWEEN -50 AND 150)
+    SELECT device_id, event_time::DATE AS event_date, temperature_limit, sum(minutes_held) AS minutes_observed,
+           sum(if(temperature > temperature_limit, minutes_held, 0)) AS minutes_above,
+           sum(greatest(temperature - temperature_limit, 0) * minutes_held) AS degree_minutes_above,
+           -1e4 / ln(sum(exp(-1e4 / (temperature + 273.15)) * minutes_held) / sum(minutes_held)) - 273.15
+               AS mean_kinetic_temperature
+    FROM held WHERE minutes_held > 0 GROUP BY ALL"""

@@ -58,3 +58,39 @@ GOLD_RECONCILIATION_SQL = f"""
            max(temperature) AS full_max, max(temperature) FILTER (NOT missed) AS streamed_max,
            (full_max > 80) IS TRUE AND (streamed_max > 80) IS NOT TRUE AS alert_missed
     FROM {sql.delivered_daily()} GROUP BY device_id, window_start HAVING missed_readings > 0"""
+
+
+def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose clocks run ahead, and so close everyone's windows early, or have been reset."""
+    return lateness.device_clock_skew(read_table(spark, data_dir, "silver_readings"))
+
+
+DEVICE_CLOCK_SKEW_SQL = """
+    SELECT device_id, count(*) AS reading_count, count(*) FILTER (lag < 0) AS ahead_readings,
+           coalesce(max(-lag) FILTER (lag < 0), 0) AS seconds_ahead,
+           count(*) FILTER (lag > 600 AND lag <= 365 * 86400) AS late_readings,
+           count(*) FILTER (lag > 365 * 86400) AS reset_readings
+    FROM (SELECT device_id, (epoch_us(_ingested_time) - epoch_us(event_time)) / 1e6 AS lag FROM silver_readings)
+    GROUP BY ALL"""
+
+
+def alert_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each alert takes to show in the live alert table, and how long to reach Gold."""
+    return lateness.alert_delays(read_table(spark, data_dir, "silver_readings"))
+
+
+ALERT_DELAYS_SQL = f"""
+    WITH windows AS (
+        SELECT device_id, window_start, window_end, min(event_time) AS first_overheat,
+               min(_ingested_time) AS first_ingested
+        FROM {sql.windowed()} WHERE temperature > 80 GROUP BY ALL),
+    closings AS (
+        FROM windows ASOF LEFT JOIN (
+            SELECT event_time - INTERVAL 10 MINUTE AS watermark,
+                   min(_ingested_time) OVER (ORDER BY event_time DESC) AS closed_at
+            FROM silver_readings) ON window_end <= watermark)
+    SELECT device_id, window_start, first_overheat, closed_at,
+           (epoch_us(first_ingested) - epoch_us(first_overheat)) / 1e6 AS live_delay,
+           CASE WHEN first_ingested <= closed_at THEN (epoch_us(closed_at) - epoch_us(first_overheat)) / 1e6 END
+               AS gold_delay
+    FROM closings"""

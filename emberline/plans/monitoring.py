@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline import schemas
 from emberline.operators.devices import limit_alerts
 from emberline.plans import sql
+from emberline.plans.alerts import OVERHEAT_INCIDENTS_SQL
 from emberline.plans.devices import CURRENT_DEVICE_STATE_SQL
 from emberline.sources.folders import scratch
 from emberline.sources.layers import Lake, read_layer, read_layer_stream
@@ -14,7 +15,7 @@ from emberline.streaming.devices import DeviceSilences, DeviceState, HealthChang
 from emberline.streaming.monitor import LiveMonitor
 from emberline.streaming.pipeline import append_to
 from emberline.streaming.runner import drain
-from emberline.streaming.windows import OpenWindowAlerts
+from emberline.streaming.windows import OpenWindowAlerts, incidents_stream
 
 
 def live_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,3 +118,15 @@ DEVICE_SILENCE_STREAM_SQL = """
            lead(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS resumed_at
     FROM (SELECT DISTINCT device_id, event_time FROM silver_readings)
     QUALIFY coalesce(resumed_at, max(event_time) OVER ()) > event_time + INTERVAL 10 MINUTE"""
+
+
+def overheat_incidents_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append one row per overheat incident as soon as it is over, for a ticket queue."""
+    lake = Lake(out_dir or scratch(spark, "incidents"))
+    incidents = incidents_stream(stream_table(spark, data_dir, "silver_readings"))
+    drain(append_to(lake, "incidents", incidents))
+    return read_layer(spark, lake.table("incidents"), incidents.schema)
+
+
+OVERHEAT_INCIDENTS_STREAM_SQL = f"""
+    FROM ({OVERHEAT_INCIDENTS_SQL}) WHERE incident_end + INTERVAL 5 MINUTE <= {sql.final_watermark()}"""

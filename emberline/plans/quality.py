@@ -11,6 +11,14 @@ from emberline.streaming.quality import QualityFunnel
 from emberline.streaming.runner import drain
 
 
+def cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive Silver from Bronze in batch and without storing it, to try the cleansing rules on history."""
+    return cleansing.cleanse(read_table(spark, data_dir, "bronze_readings"))
+
+
+CLEANSE_SQL = f"FROM {sql.silver()}"
+
+
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the raw, clean and filtered readings."""
     return quality.quality_funnel(read_table(spark, data_dir, "bronze_readings"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.clock import interval_text, micros
+from emberline.operators.alerts import overheat_incidents
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 from emberline.schemas import DATE_COLUMN
@@ -49,6 +50,15 @@ def window_alerts_stream(
     return window_stats(with_lateness(readings, lateness), size, slide, threshold, also)
 
 
+def incidents_stream(silver: DataFrame, lateness: timedelta = LATENESS, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
+    """Merge the critical windows of a Silver stream into incidents, each emitted when it is over."""
+    prefer(silver.sparkSession, _STATE_ON_DISK)
+    readings = with_lateness(silver.select("device_id", "event_time", "temperature"), lateness)
+    # Cool readings must move the watermark too. Spark keeps the filter behind it only if that involves the time.
+    timed = readings.withColumn("temperature", F.when(F.col("event_time").isNotNull(), F.col("temperature")))
+    return overheat_incidents(timed, threshold)
+
+
 def dropped_as_late(query: StreamingQuery) -> int:
     """Count the updates to closed windows that a query's recent batches dropped.
 

@@ -8,13 +8,14 @@ from tests.compare import assert_same_rows, run_sql
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
 ORDERED = {"file_audit", "device_overview", "critical_windows", "temperature_trend"}
 # Statistics that the two engines compute by different floating-point steps.
-INEXACT = {"sensor_drift", "reading_anomaly_scores"}
+INEXACT = {"sensor_drift", "reading_anomaly_scores", "thermal_exposure_daily"}
 SPLITTING_HOT_KEYS = [
     "rolling_alerts",
     "alert_total",
     "trailing_window_stats",
     "limit_excursions",
     "stuck_sensors",
+    "lone_spikes",
     "health_durations",
     "lateness_sweep",
     "co_overheat_groups",

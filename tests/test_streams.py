@@ -166,6 +166,18 @@ def test_an_alert_is_published_while_its_window_is_open_and_updated_until_it_clo
     assert after() == [(55.0, False)] * 3 + [(55.0, True)] * 2
 
 
+def test_an_incident_grows_across_restarts_and_is_closed_by_cool_readings(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+
+    def after(*readings):
+        feed.add_readings(*readings)
+        return rows_of(JOBS["overheat_incidents_stream"](spark, feed.data_dir, str(tmp_path / "out")))
+
+    assert after(("a", at(0), 90.0), ("b", at(18), 20.0)) == []
+    assert after(("a", at(9), 95.0), ("b", at(28, 59), 20.0)) == []
+    assert after(("b", at(29), 20.0)) == [("a", at(-4), at(14), 10, 2, 95.0)]
+
+
 def land(lake: Lake, name: str, *times_and_temperatures: tuple) -> None:
     readings = [
         {"device_id": "a", "timestamp": as_sent(time), "temperature": temperature, "humidity": 50}
