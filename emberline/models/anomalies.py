@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import exceeds
+from emberline.operators.skew import lookup
 from emberline.rules import OVERHEAT_ABOVE, PLAUSIBLE_HUMIDITY, PLAUSIBLE_TEMPERATURE
 
 # One in a thousand normally distributed readings scores higher (chi-squared, two degrees of freedom).
@@ -43,7 +44,7 @@ def score_anomalies(readings: DataFrame, models: DataFrame, anomalous: float = A
     correlation = F.col("correlation")
     score = heat**2 + (damp - correlation * heat) ** 2 / (1 - correlation**2)
     return (
-        readings.join(models, "device_id", "left")
+        lookup(readings, models, ["device_id"])
         .select("seq", "device_id", score.alias("score"))
         .withColumn("is_anomaly", exceeds(F.col("score"), anomalous))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import UNITS_PER_DEGREE, units
+from emberline.operators.skew import lookup
 from emberline.rules import PLAUSIBLE_HUMIDITY, PLAUSIBLE_TEMPERATURE
 from emberline.sources.folders import materialize
 
@@ -56,15 +57,13 @@ class HumidityModel:
         # A device has at most one row for each step of the plausible range.
         device = Window.partitionBy("device_id")
         near_usual = (F.abs("departure") <= _NEAR_USUAL).cast("int")
-        usual_humidity = F.sum(near_usual * F.col("total")).over(device) / F.sum(near_usual * F.col("readings")).over(
-            device
-        )
+        usual_total, usual_readings = (F.sum(near_usual * F.col(name)).over(device) for name in ("total", "readings"))
         steps = materialize(
             steps.withColumn("reached", F.sum("readings").over(device.orderBy("step")))
             .withColumn("past_middle", 2 * F.col("reached") >= F.sum("readings").over(device))
             .withColumn("usual_step", F.min(F.when(F.col("past_middle"), F.col("step"))).over(device))
             .withColumn("departure", _departure())
-            .withColumn("usual_humidity", F.rint(usual_humidity)),
+            .withColumn("usual_humidity", F.rint(usual_total / usual_readings)),
             "humidity-steps",
         )
 
@@ -86,8 +85,8 @@ class HumidityModel:
         own = F.col("level") + F.coalesce("response", F.lit(0))
         estimate = F.coalesce(own, F.col("total") / F.col("readings"), overall) / UNITS_PER_DEGREE
         return (
-            readings.withColumn("step", _step())
-            .join(self.devices, "device_id", "left")
+            lookup(readings, self.devices, ["device_id"])
+            .withColumn("step", _step())
             .withColumn("departure", _departure())
             .join(F.broadcast(self.response), "departure", "left")
             .join(F.broadcast(self.fleet), "step", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.clock import MINUTE, floor_time, micros, micros_between, minus, plus
 from emberline.models.trees import fit_tree, predict
+from emberline.operators.skew import lookup
 from emberline.operators.timeline import Timeline
 from emberline.operators.windows import overheating
 from emberline.rules import OVERHEAT_ABOVE
@@ -70,12 +71,9 @@ def risk_examples(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataF
         )
     )
     soon = (F.col("last_here") > F.col("event_time")) | (F.col("first_next") <= plus("event_time", HORIZON))
-    return (
-        _with_features(silver, threshold)
-        .where(F.col("temperature") <= threshold)
-        .withColumn("period", period)
-        .join(overheats, ["device_id", "period"], "left")
-        .select("seq", "device_id", "event_time", F.coalesce(soon, F.lit(False)).alias("overheats_soon"), *_BANDS)
+    cool = _with_features(silver, threshold).where(F.col("temperature") <= threshold)
+    return lookup(cool.withColumn("period", period), overheats, ["device_id", "period"]).select(
+        "seq", "device_id", "event_time", F.coalesce(soon, F.lit(False)).alias("overheats_soon"), *_BANDS
     )
 
 

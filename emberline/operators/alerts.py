@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.clock import HOUR, MINUTE, interval_text, micros, micros_between, utc_date
 from emberline.operators import cleansing
 from emberline.operators.episodes import activity, merge_activity
+from emberline.operators.skew import lookup
 from emberline.operators.windows import alerted_windows, flatten_window, in_first_slide, overheating, sliding
 from emberline.rules import OVERHEAT_ABOVE, WINDOW_SIZE
 
@@ -83,28 +84,34 @@ def alert_lineage(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataF
 
 def alert_threshold_sweep(silver: DataFrame, thresholds: Sequence[float] = SWEPT_THRESHOLDS) -> DataFrame:
     """Count the readings, windows and devices that each threshold would have alerted on, in one pass."""
-    per_window, per_device, per_threshold = [], [], []
-    for index, threshold in enumerate(thresholds):
-        readings, windows = f"readings_{index}", f"windows_{index}"
-        per_window.append(F.count_if(in_first_slide() & (F.col("temperature") > threshold)).alias(readings))
-        per_device += [F.sum(readings).alias(readings), F.count_if(F.col("peak") > threshold).alias(windows)]
-        per_threshold.append(
-            F.struct(
-                F.lit(threshold).alias("threshold"),
-                F.coalesce(F.sum(readings), F.lit(0)).alias("overheat_readings"),
-                F.coalesce(F.sum(windows), F.lit(0)).alias("critical_windows"),
-                F.count_if(F.col(windows) > 0).alias("alerting_devices"),
-            )
+    outcomes = [
+        F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.count_if(F.col("counts_here") & (F.col("temperature") > threshold)).alias("readings"),
         )
-    return (
+        for threshold in thresholds
+    ]
+    per_device = (
         overheating(silver, min(thresholds))
         .select("device_id", "event_time", "temperature", sliding())
+        .withColumn("counts_here", in_first_slide())
         .groupBy("device_id", "window.start")
-        .agg(F.max("temperature").alias("peak"), *per_window)
-        .groupBy("device_id")
-        .agg(*per_device)
-        .agg(F.array(*per_threshold).alias("sweep"))
-        .select(F.inline("sweep"))
+        .agg(F.max("temperature").alias("peak"), F.array(*outcomes).alias("outcomes"))
+        .select("device_id", "peak", F.inline("outcomes"))
+        .where(F.col("peak") > F.col("threshold"))
+        .groupBy("threshold", "device_id")
+        .agg(F.sum("readings").alias("readings"), F.count("*").alias("windows"))
+    )
+    every_threshold = silver.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit([*thresholds])).alias("threshold"))
+    return (
+        per_device.unionByName(every_threshold, allowMissingColumns=True)
+        .groupBy("threshold")
+        .agg(
+            F.sum("readings").alias("overheat_readings"),
+            F.sum("windows").alias("critical_windows"),
+            F.count("device_id").alias("alerting_devices"),
+        )
+        .fillna(0)
     )
 
 
@@ -125,7 +132,7 @@ def suppressed_overheats(bronze: DataFrame, threshold: float = OVERHEAT_ABOVE) -
     reading = ("seq", "device_id", "event_time", "temperature")
     dropped = hot.where(F.col("humidity").isNull()).select(*reading, sliding())
     return (
-        dropped.join(alerted_windows(cleansing.require_humidity(hot), threshold), ["device_id", "window"], "left")
+        lookup(dropped, alerted_windows(cleansing.require_humidity(hot), threshold), ["device_id", "window"])
         .groupBy(*reading)
         .agg(F.count("max_temperature").cast("int").alias("critical_windows"))
     )

@@ -11,6 +11,7 @@ from emberline.functions.clock import HOUR, minus
 from emberline.functions.measures import health, mean
 from emberline.operators.reports import top
 from emberline.operators.rolling import frame_columns
+from emberline.operators.skew import lookup
 from emberline.operators.timeline import EVENT_ORDER
 from emberline.rules import HISTORY, OVERHEAT_ABOVE, WARM_ABOVE
 
@@ -89,7 +90,7 @@ def fleet_status(roster: DataFrame, silver: DataFrame) -> DataFrame:
 
 def with_limits(readings: DataFrame, roster: DataFrame, default: float = OVERHEAT_ABOVE) -> DataFrame:
     """Add each device's ``site`` and ``temperature_limit``, which is ``default`` unless the roster has one."""
-    listed = readings.join(roster.select("device_id", "site", "temperature_limit"), "device_id", "left")
+    listed = lookup(readings, roster.select("device_id", "site", "temperature_limit"), ["device_id"])
     return listed.withColumn("temperature_limit", F.coalesce("temperature_limit", F.lit(default)))
 
 

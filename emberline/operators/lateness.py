@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from emberline.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros, micros_between, minus, plus
 from emberline.functions.measures import exceeds
-from emberline.operators.timeline import fleet_timeline
+from emberline.operators.skew import lookup
 from emberline.operators.windows import flatten_window, overheating, sliding
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
+from emberline.sources.folders import materialize
 
 SWEPT_DELAY_MINUTES = (1, 5, 10, 30, 60, 360)
 
@@ -21,26 +22,35 @@ def lateness_sweep(
     """Count the readings that would miss some or all of their windows under each allowed lateness.
 
     Readings arrive one by one in ``seq`` order, and the watermark trails the newest time seen so far.
+    They need not be sorted for that. Windows end on whole minutes, so it is enough to know, for each minute
+    of the calendar, the first ``seq`` that reached it.
     """
-    arrivals = silver.select("seq", "event_time", exceeds(F.col("temperature"), threshold).alias("overheats"))
-    # The front may include the reading itself: if that moves it, all of the reading's windows are open anyway.
-    fronts = fleet_timeline(arrivals, ["seq"]).with_running_max("front", F.col("event_time")).rows()
-    behind = micros_between(floor_time("event_time", WINDOW_SLIDE), "front")
-
-    outcomes = []
-    for minutes in delay_minutes:
-        misses_first = behind >= micros(minutes * MINUTE + WINDOW_SLIDE)
-        misses_last = behind >= micros(minutes * MINUTE + WINDOW_SIZE)
-        outcomes.append(
-            F.struct(
-                F.lit(minutes).alias("delay_minutes"),
-                F.count("*").alias("total_readings"),
-                F.count_if(misses_first & ~misses_last).alias("partly_dropped"),
-                F.count_if(misses_last).alias("fully_dropped"),
-                F.count_if(misses_last & F.col("overheats")).alias("overheats_dropped"),
-            )
-        )
-    return fronts.agg(F.array(*outcomes).alias("sweep")).select(F.inline("sweep"))
+    readings = silver.select("seq", "temperature", F.floor(F.unix_seconds("event_time") / 60).alias("minute"))
+
+    closers, counts, outcomes = [], [], []
+    for index, delay in enumerate(delay_minutes):
+        first, last = f"closes_first_{index}", f"closes_last_{index}"
+        for name, window_end in ((first, WINDOW_SLIDE), (last, WINDOW_SIZE)):
+            beyond = delay + window_end // MINUTE
+            later_minutes = Window.orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, -beyond)
+            closers.append(F.min("first_seq").over(later_minutes).alias(name))
+        misses_any, misses_all = F.col("seq") > F.col(first), F.col("seq") > F.col(last)
+        dropped = {
+            f"partly_{index}": F.count_if(misses_any) - F.count_if(misses_all),
+            f"fully_{index}": F.count_if(misses_all),
+            f"overheats_{index}": F.count_if(misses_all & (F.col("temperature") > threshold)),
+        }
+        counts += [count.alias(name) for name, count in dropped.items()]
+        outcomes += [F.lit(delay), "total", *dropped]
+
+    minutes = readings.groupBy("minute").agg(F.min("seq").alias("first_seq")).select("minute", *closers)
+    columns = ("delay_minutes", "total_readings", "partly_dropped", "fully_dropped", "overheats_dropped")
+    # Stored, the minutes have a known size, so Spark can broadcast them before it shuffles any reading.
+    return (
+        lookup(readings, materialize(minutes, "minutes"), ["minute"])
+        .agg(F.count("*").alias("total"), *counts)
+        .select(F.stack(F.lit(len(delay_minutes)), *outcomes).alias(*columns))
+    )
 
 
 def gold_reconciliation(
@@ -169,7 +179,7 @@ def alert_delays(silver: DataFrame, lateness_minutes: int = 10, threshold: float
     def seconds_until(time: str) -> Column:
         return micros_between("first_overheat", time) / micros(SECOND)
 
-    return windows.join(reached.distinct(), "minute").select(
+    return lookup(windows, reached.distinct(), ["minute"]).select(
         "device_id",
         "window_start",
         "first_overheat",

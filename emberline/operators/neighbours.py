@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import MINUTE, floor_time
+from emberline.operators.skew import lookup
 from emberline.operators.timeline import Timeline
 from emberline.operators.windows import overheating
 from emberline.rules import OVERHEAT_ABOVE
@@ -31,13 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
         onward = pointers.select(F.col("node").alias(column), F.col("root").alias("onward"))
-        return rows.join(onward, column, "left").withColumn(column, F.coalesce("onward", column)).select(*rows.columns)
+        return lookup(rows, onward, [column]).withColumn(column, F.coalesce("onward", column)).select(*rows.columns)
 
     edges = oriented(edges)
     roots = edges.withColumnRenamed("other", "root").limit(0)
     while not edges.isEmpty():
         trees = materialize(edges.groupBy("node").agg(F.min("other").alias("root")), "trees")
-        while not trees.join(trees.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+        while not trees.select("root").distinct().intersect(trees.select("node")).isEmpty():
             trees = materialize(follow(trees, "root", trees), "trees")
         roots = materialize(follow(roots, "root", trees).unionByName(trees), "roots")
         edges = oriented(follow(follow(edges, "node", trees), "other", trees))
@@ -130,4 +131,4 @@ def co_overheat_groups(
     members = with_parts(devices, "bit", "node").join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("root").agg(F.min("device_id").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "root").select("device_id", "site", "group_id", "group_size", "link_count")
+    return lookup(members, groups, ["root"]).select("device_id", "site", "group_id", "group_size", "link_count")

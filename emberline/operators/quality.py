@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.cleansing import has_bad_time, is_clean
 from emberline.operators.parsing import ANY_OBJECT, with_objects
+from emberline.operators.skew import lookup
 from emberline.rules import OVERHEAT_ABOVE
 from emberline.schemas import JSON_FIELDS, READING_COLUMNS
 from emberline.sources.folders import materialize
@@ -87,7 +88,7 @@ def validate_files(files: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("landed_time", "file_name"))["file_name"].alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return judged.join(uploaded_again, "digest", "left").select(
+    return lookup(judged, uploaded_again, ["digest"]).select(
         "file_name", "verdict", "record_count", "body_bytes", F.nullif("original", "file_name").alias("duplicate_of")
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions.clock import floor_time, minus, plus
 from emberline.functions.measures import alert_status, mean_of_units, units
-from emberline.operators.timeline import EVENT_ORDER, Timeline, split_hot_keys
+from emberline.operators.skew import lookup, split_hot_keys
+from emberline.operators.timeline import EVENT_ORDER, Timeline
 from emberline.operators.windows import flag_alerts
 from emberline.rules import HISTORY, OVERHEAT_ABOVE, WINDOW_SIZE
 from emberline.session import shuffle_partitions
@@ -126,5 +127,6 @@ def trailing_window_stats(
         instants = split.hot.groupBy(*instant).agg(
             *(F.sum(name).alias(name) for name in _ADDED_UP), F.max("max_temperature").alias("max_temperature")
         )
-        stats = stats.unionByName(split.hot.select(*identity).join(_trailing_totals(instants, span, instant), instant))
+        per_instant = _trailing_totals(instants, span, instant)
+        stats = stats.unionByName(lookup(split.hot.select(*identity), per_instant, instant))
     return flag_alerts(stats, threshold)

@@ -6,52 +6,18 @@ consecutive blocks by Spark's range partitioner. Each block is processed by itse
 from the others: their few adjoining rows, or one summary row each. The results are the same.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberline.session import shuffle_partitions
+from emberline.operators.skew import split_hot_keys
 from emberline.sources.folders import materialize
 
 EVENT_ORDER = ("event_time", "seq")
 BLOCK = "_block"
 
-# A key with at most this many rows is never split.
-HOT_KEY_MIN_ROWS = "spark.emberline.hotKeyMinRows"
-_DEFAULT_MIN_ROWS = "100000"
-# Blocks are smaller than a task's share, because hashing puts several of them in the same task.
-_BLOCKS_PER_SHARE = 4
-
-
-@dataclass(frozen=True)
-class Split:
-    """Rows divided into those of ordinary keys and those of hot keys, which need ``block_count`` tasks."""
-
-    ordinary: DataFrame
-    hot: DataFrame | None = None
-    block_count: int = 0
-
-
-def split_hot_keys(rows: DataFrame, key: str) -> Split:
-    """Find the keys that hold more than one task's share of the rows. Scans the key column right away.
-
-    A share is the row count divided by the shuffle partitions, so there are fewer hot keys than partitions.
-    """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    least = int(spark.conf.get(HOT_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
-    sizes = rows.groupBy(key).count().where(F.col("count") > least)
-    largest = dict(sizes.orderBy(F.desc("count")).limit(tasks).collect())
-    share = max(least, rows.count() / tasks) if largest else least
-    hot = {value: size for value, size in largest.items() if size > share}
-    if not hot:
-        return Split(rows)
-    is_hot = F.col(key).isin([value for value in hot if value is not None]) | F.col(key).isNull()
-    return Split(rows.where(~is_hot), rows.where(is_hot), math.ceil(_BLOCKS_PER_SHARE * sum(hot.values()) / share))
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -161,11 +127,7 @@ class Timeline:
         return replace(self, ordinary=ordinary, blocks=blocks)
 
 
-def fleet_timeline(rows: DataFrame, order: Sequence[str]) -> Timeline:
-    """Arrange all rows in one order, whatever their device. Adds the constant key column ``_fleet``."""
-    return Timeline.of(rows.withColumn("_fleet", F.lit(0)), "_fleet", order)
-
-
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 1, without gaps, in an order that has no ties."""
-    return fleet_timeline(rows, order).with_running_count(name).rows().select(name, *rows.columns)
+    """Number all rows from 1, without gaps, in an order that has no ties. They are treated as one hot key."""
+    timeline = Timeline.of(rows.withColumn("_all", F.lit(0)), "_all", order)
+    return timeline.with_running_count(name).rows().select(name, *rows.columns)

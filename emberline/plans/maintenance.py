@@ -31,11 +31,15 @@ LANDING_BACKFILL_SQL = f"""
 
 
 def silver_merge_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert a Bronze backlog of new, re-sent and revised readings into a stored copy of Silver."""
-    out_dir = out_dir or scratch(spark, "merge")
+    """Upsert a Bronze backlog of new, re-sent and revised readings into a stored copy of Silver.
+
+    The first merge starts from the Silver input, and each later one from the stored copy.
+    """
+    merged = VersionedTable(spark, f"{out_dir or scratch(spark, 'merge')}/merged_silver")
+    silver = read_table(spark, data_dir, "silver_readings") if merged.is_new() else merged.read()
     backlog = cleansing.cleanse(read_table(spark, data_dir, "bronze_readings"))
-    merged = maintenance.merge_backlog(read_table(spark, data_dir, "silver_readings"), backlog)
-    return publish(merged, f"{out_dir}/merged_silver").select(*schemas.READING_COLUMNS, "outcome")
+    merged.replace(maintenance.merge_backlog(silver, backlog))
+    return merged.read().select(*schemas.READING_COLUMNS, "outcome")
 
 
 _LAST_PER_KEY = "QUALIFY seq = max(seq) OVER (PARTITION BY device_id, event_time)"

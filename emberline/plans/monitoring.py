@@ -69,7 +69,7 @@ ROLLING_ALERTS_STREAM_SQL = sql.rolling_alerts("seq")
 def device_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one current rolling-state row per device, upserted as readings arrive."""
     state = DeviceState(spark, out_dir or scratch(spark, "device-state"))
-    drain(state.start(stream_table(spark, data_dir, "silver_readings")))
+    drain(state.start(stream_table(spark, data_dir, "silver_readings", in_steps=True)))
     return state.read()
 
 
@@ -80,7 +80,7 @@ def device_limit_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str
     """Alert on each reading above its own device's limit, such as a cold truck's, with the site to notify."""
     lake = Lake(out_dir or scratch(spark, "limit-alerts"))
     roster = read_table(spark, data_dir, "device_roster")
-    alerts = limit_alerts(stream_table(spark, data_dir, "silver_readings"), roster)
+    alerts = limit_alerts(stream_table(spark, data_dir, "silver_readings", in_steps=True), roster)
     drain(append_to(lake, "limit_alerts", alerts))
     return read_layer(spark, lake.table("limit_alerts"), alerts.schema)
 
@@ -109,7 +109,7 @@ HEALTH_CHANGES_STREAM_SQL = f"""
 def device_silence_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record each time a device stops reporting for over ten minutes, and when it returns."""
     silences = DeviceSilences(spark, out_dir or scratch(spark, "silences"))
-    drain(silences.start(stream_table(spark, data_dir, "silver_readings")))
+    drain(silences.start(stream_table(spark, data_dir, "silver_readings", in_steps=True)))
     return silences.read()
 
 

@@ -32,7 +32,8 @@ def _stored_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 def silver_cleanse_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow Bronze, parse times, drop invalid readings, round temperatures and append to the Silver table."""
     lake = Lake(out_dir or scratch(spark, "silver"))
-    drain(append_to(lake, "silver", cleansing.cleanse(stream_table(spark, data_dir, "bronze_readings"))))
+    bronze = stream_table(spark, data_dir, "bronze_readings", in_steps=True)
+    drain(append_to(lake, "silver", cleansing.cleanse(bronze)))
     return read_layer(spark, lake.table("silver"), schemas.TABLES["silver_readings"]).drop(schemas.DATE_COLUMN)
 
 

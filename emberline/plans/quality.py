@@ -32,7 +32,7 @@ QUALITY_FUNNEL_SQL = f"""
 def quality_funnel_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep running totals of raw, clean and filtered readings as Bronze grows."""
     funnel = QualityFunnel(spark, out_dir or scratch(spark, "funnel"))
-    drain(funnel.start(stream_table(spark, data_dir, "bronze_readings")))
+    drain(funnel.start(stream_table(spark, data_dir, "bronze_readings", in_steps=True)))
     return funnel.read()
 
 

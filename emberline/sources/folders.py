@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a single file."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
 def make(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     filesystem, location = _locate(spark, path)

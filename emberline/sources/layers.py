@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberline import schemas
+from emberline.session import backlog_step
 
 
 class Layers(NamedTuple):
@@ -57,6 +58,9 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | str, table_f
     return spark.read.format(table_format).schema(schema).load(path)
 
 
-def read_layer_stream(spark: SparkSession, path: str, schema: str, table_format: str = "parquet") -> DataFrame:
-    """Follow the rows appended to a layer."""
-    return spark.readStream.format(table_format).schema(schema).option("recursiveFileLookup", True).load(path)
+def read_layer_stream(
+    spark: SparkSession, path: str, schema: str, table_format: str = "parquet", in_steps: bool = False
+) -> DataFrame:
+    """Follow the rows appended to a layer. A backlog is one batch unless it is taken ``in_steps``."""
+    reader = spark.readStream.format(table_format).schema(schema).option("recursiveFileLookup", True)
+    return reader.options(**(backlog_step(spark) if in_steps else {})).load(path)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.schemas import TABLES
+from emberline.session import backlog_step
+from emberline.sources.folders import is_file
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,7 +12,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow an input table as a stream: its present files form one batch, and files added later follow."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_steps: bool = False) -> DataFrame:
+    """Follow an input table as a stream: first its present files, then the files added to it.
+
+    A backlog is one batch, because its files may be in any order. A stream to which neither order nor
+    lateness matters can take a large backlog ``in_steps``.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    reader = spark.readStream.schema(TABLES[name]).options(**(backlog_step(spark) if in_steps else {}))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{name}[.]parquet")
+    return reader.parquet(f"{data_dir}/{name}[.]parquet" if is_file(spark, path) else path)

@@ -31,7 +31,7 @@ def append_to(lake: Lake, layer: str, stream: DataFrame, every: timedelta | None
 
 
 def start_bronze(
-    spark: SparkSession, lake: Lake, every: timedelta | None = None, files_per_batch: int | None = None
+    spark: SparkSession, lake: Lake, every: timedelta | None = None, files_per_batch: int = 500_000
 ) -> StreamingQuery:
     """Ingest each landed file once, keeping every reading as it was sent, with its lineage."""
     readings = read_landing_stream(spark, lake.landing, files_per_batch)
@@ -40,7 +40,7 @@ def start_bronze(
 
 def start_silver(spark: SparkSession, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
     """Follow Bronze and append its clean readings to Silver."""
-    bronze = read_layer_stream(spark, lake.table("bronze"), schemas.BRONZE, lake.table_format)
+    bronze = read_layer_stream(spark, lake.table("bronze"), schemas.BRONZE, lake.table_format, in_steps=True)
     return append_to(lake, "silver", cleanse(bronze), every)
 
 

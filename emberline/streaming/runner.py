@@ -12,13 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.functions.clock import interval_text, utc_date
 from emberline.schemas import DATE_COLUMN
+from emberline.session import partition_per_core
 from emberline.sources.folders import scratch_scope
 from emberline.sources.versioned import VersionedTable
 
 
-def _writer(stream: DataFrame, checkpoint: str, every: timedelta | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
+    trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
+    with partition_per_core(spark):
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 def append_layer(
@@ -35,8 +37,8 @@ def append_layer(
     """
     if by_date_of:
         stream = stream.withColumn(DATE_COLUMN, utc_date(by_date_of))
-    writer = _writer(stream, checkpoint, every).format(table_format).outputMode("append")
-    return writer.start(path, partitionBy=DATE_COLUMN if by_date_of else None)
+    writer = stream.writeStream.format(table_format).outputMode("append").option("path", path)
+    return _start(stream.sparkSession, writer.partitionBy(DATE_COLUMN) if by_date_of else writer, checkpoint, every)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:
@@ -75,8 +77,8 @@ class TableKeeper(ABC):
             with scratch_scope():
                 self.apply(batch, batch_id)
 
-        writer = _writer(self.prepare(source), f"{self.base_dir}/_checkpoint", every)
-        return writer.outputMode(self.output_mode).foreachBatch(step).start()
+        writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(step)
+        return _start(self.spark, writer, f"{self.base_dir}/_checkpoint", every)
 
     def _table(self, name: str, schema: str, by_date_of: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.base_dir}/{name}", schema, by_date_of)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from emberline.operators.timeline import HOT_KEY_MIN_ROWS
+from emberline.operators.skew import HOT_KEY_MIN_ROWS
 from emberline.session import build_session
 from tests.fleet import write_awkward_fleet, write_tables
 
@@ -20,7 +20,10 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.codegen.fallback": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

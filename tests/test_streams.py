@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from emberline import schemas
 from emberline.operators.maintenance import with_seq
+from emberline.operators.synthetic import draw_readings, synthetic_readings
 from emberline.plans import sql
 from emberline.plans.catalog import JOBS, plain_sql
 from emberline.sources.layers import Lake
@@ -19,7 +20,15 @@ from emberline.sources.tables import read_table, stream_table
 from emberline.streaming.dashboard import DashboardLayers
 from emberline.streaming.devices import DeviceSilences, DeviceState, HealthChanges, RollingAlerts
 from emberline.streaming.monitor import LiveMonitor
-from emberline.streaming.pipeline import catch_up, run_pipeline, running_pipeline, start_bronze, start_gold, start_silver
+from emberline.streaming.pipeline import (
+    append_to,
+    catch_up,
+    run_pipeline,
+    running_pipeline,
+    start_bronze,
+    start_gold,
+    start_silver,
+)
 from emberline.streaming.quality import DistinctSilver, QualityFunnel
 from emberline.streaming.runner import drain
 from emberline.streaming.windows import OpenWindowAlerts, dropped_as_late
@@ -241,3 +250,24 @@ def test_the_continuous_job_reports_growing_layers_and_ends_with_every_reading(s
     expected = run_sql(awkward_dir, plain_sql("landing_to_gold_restart")).drop_columns("delivery_date")
     assert_same_rows(waves.selectExpr("bronze_rows", "silver_rows", "trend_rows AS gold_rows", "critical_rows"), expected)
     assert spark.streams.active == []
+
+
+def test_the_layers_can_be_stored_in_another_format_and_ingested_a_file_at_a_time(spark, tmp_path):
+    lake = Lake(str(tmp_path), table_format="orc")
+    land(lake, "newer.json", (at(60), 20))
+    land(lake, "older.json", (at(0), 90))
+    assert len(drain(start_bronze(spark, lake, files_per_batch=1)).recentProgress) == 2
+    run_pipeline(spark, lake)
+    assert [layer.count() for layer in lake.snapshot(spark)] == [2, 2, 5]
+    assert {path.parent.name for path in tmp_path.glob("gold/*/*.orc")} == {
+        "event_date=2025-03-08",
+        "event_date=2025-03-09",
+    }
+
+
+def test_an_endless_feed_draws_the_same_readings_as_a_table(spark, awkward_dir, tmp_path):
+    roster, lake = read_table(spark, awkward_dir, "device_roster"), Lake(str(tmp_path))
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 200).load()
+    drain(append_to(lake, "feed", draw_readings(ticks, roster)))
+    fed = spark.read.parquet(lake.table("feed"))
+    assert_same_rows(fed.drop("event_time"), synthetic_readings(roster, 200).drop("event_time"))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from emberline.operators.timeline import BLOCK, Timeline, split_hot_keys, with_row_number
+from emberline.operators.skew import lookup, split_hot_keys
+from emberline.operators.timeline import BLOCK, Timeline, with_row_number
 from tests.compare import assert_same_rows, rows_of
 from tests.fleet import at, silver_of
 
@@ -59,3 +60,19 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_evenly_by_default(spark):
 
 def test_small_keys_are_left_whole(readings):
     assert split_hot_keys(readings, "device_id").hot is None
+
+
+def test_a_lookup_in_a_large_aggregate_splits_the_hot_key_where_a_plain_join_does_not(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
+    firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
+
+    def is_split(joined) -> bool:
+        spans = joined.groupBy("key").agg(F.max(F.col("id") - F.col("first")))
+        assert dict(spans.collect())[0] == 99_999
+        return "skew=true" in spans._jdf.queryExecution().executedPlan().toString()
+
+    assert is_split(lookup(rows, firsts, ["key"]))
+    assert not is_split(rows.join(firsts, "key", "left"))
