@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.clock import SECOND
 from emberline.operators.cleansing import parse_event_time
+from emberline.operators.parsing import FRAMINGS
 from emberline.operators.reports import dashboard, register_views
 from emberline.operators.synthetic import synthetic_readings
 from emberline.plans.catalog import JOBS
@@ -55,7 +56,7 @@ def _feed(options: argparse.Namespace) -> None:
 
 def _pipeline(options: argparse.Namespace) -> None:
     """Carry landed files through Bronze, Silver and Gold."""
-    spark, lake = build_session(options.master), Lake(options.base)
+    spark, lake = build_session(options.master), Lake(options.base, options.framing)
     if options.layer:
         drain(LAYER_STREAMS[options.layer](spark, lake, options.every))
     elif options.every is None:
@@ -115,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--seed", type=int, default=0)
     pipeline = command("pipeline", _pipeline, spark, base, stream)
     pipeline.add_argument("--layer", choices=LAYER_STREAMS, help="run only the stream that writes this layer")
+    pipeline.add_argument("--framing", choices=FRAMINGS, default="array", help="one JSON array per file, or JSON Lines")
     command("monitor", _monitor, spark, base, data, stream, shown)
     command("dashboard", _dashboard, spark, base, shown).add_argument("--sql", help="query over the iot_*_view views")
     return parser

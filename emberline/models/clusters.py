@@ -1,8 +1,10 @@
 """Peer groups of devices that behave alike, such as freezers, chillers and machines prone to faults."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +48,11 @@ def device_behaviour_clusters(silver: DataFrame, k: int = 3, restarts: int = 3,
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     # Starting centres are sampled per partition. A layout that depends on the data alone makes them repeatable.
     laid_out = points.repartition(math.ceil(devices / _DEVICES_PER_TASK), "device_id").sortWithinPartitions("device_id")
-    with cached(laid_out):
-        runs = [
-            KMeans(k=k, seed=seed + run, maxIter=100, predictionCol="cluster_id").fit(laid_out)
-            for run in range(restarts)
-        ]
+
+    @inheritable_thread_target(silver.sparkSession)
+    def fit(run: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + run, maxIter=100, predictionCol="cluster_id").fit(laid_out)
+
+    with cached(laid_out), ThreadPoolExecutor(restarts) as threads:
+        runs = list(threads.map(fit, range(restarts)))
     return min(runs, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

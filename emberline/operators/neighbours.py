@@ -5,7 +5,7 @@ of them is one ``bigint``. A device meets one row per bank that is hot in the sa
 site of ordinary size is a single row. A huge site becomes many banks and spreads over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import MINUTE, floor_time
@@ -16,6 +16,7 @@ from emberline.rules import OVERHEAT_ABOVE
 from emberline.sources.folders import materialize
 
 _BANK_SIZE = 64
+_BANKS_PER_TILE = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -84,13 +85,18 @@ def _seats(hot_minutes: DataFrame, roster: DataFrame) -> DataFrame:
 
 def _partners(hot_minutes: DataFrame, min_minutes: int) -> DataFrame:
     """Return the set of each device's ``partners`` in every bank that has some."""
-    hot_banks = hot_minutes.groupBy("site", "minute", F.col("bank").alias("partner_bank")).agg(
-        F.bit_or("bit").alias("hot")
+    # Tiles salt the join, so that a huge site that is hot all at once does not meet in one task.
+    tiled = hot_minutes.withColumn("tile", F.expr(f"bank div {_BANKS_PER_TILE}"))
+    hot_banks = (
+        tiled.groupBy("site", "minute", "tile", F.col("bank").alias("partner_bank"))
+        .agg(F.bit_or("bit").alias("hot"))
+        .withColumn("hot_tiles", F.collect_set("tile").over(Window.partitionBy("site", "minute")))
+        .select("site", "minute", F.explode("hot_tiles").alias("tile"), "partner_bank", "hot")
     )
     itself = F.when(F.col("bank") == F.col("partner_bank"), F.col("bit")).otherwise(0)
     # The collected list has one entry per hot minute of one device, so the calendar bounds it.
     return (
-        hot_minutes.join(hot_banks, ["site", "minute"])
+        tiled.join(hot_banks, ["site", "minute", "tile"])
         .withColumn("hot", F.col("hot").bitwiseXOR(itself))
         .where(F.col("hot") != 0)
         .groupBy("device_id", "site", "bank", "bit", "partner_bank")
@@ -124,8 +130,8 @@ def co_overheat_groups(
         return met.withColumn(name, F.struct("site", "bank", "part")).drop("part")
 
     outward = with_parts(links.where(~same_bank), "bit", "node")
-    reached = outward.groupBy("node", "site", F.col("partner_bank").alias("bank")).agg(F.bit_or("partners").alias("all"))
-    roots = connected_components(with_parts(reached, "all", "other"))
+    other_banks = outward.groupBy("node", "site", F.col("partner_bank").alias("bank"))
+    roots = connected_components(with_parts(other_banks.agg(F.bit_or("partners").alias("reached")), "reached", "other"))
 
     devices = links.groupBy("device_id", "site", "bank", "bit").agg(F.sum(F.bit_count("partners")).alias("link_count"))
     members = with_parts(devices, "bit", "node").join(roots, "node", "left")

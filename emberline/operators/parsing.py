@@ -67,6 +67,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_line_files(files: DataFrame) -> DataFrame:
+    """Do what :func:`parse_files` does for files of JSON Lines. Each broken line gives one row of nulls."""
+    lines = files.select("*", F.posexplode(F.split("body", "\n")).alias("_position", "line_text")).drop("body")
+    return parse_lines(lines).drop("is_malformed")
+
+
+FRAMINGS = {"array": parse_files, "lines": parse_line_files}
+
+
 def with_ingested_time(rows: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add ``_ingested_time``: the time at which the batch runs, unless another clock is given."""
     return rows.withColumn("_ingested_time", F.current_timestamp() if clock is None else clock)

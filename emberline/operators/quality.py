@@ -67,13 +67,13 @@ def status_alert_agreement(silver: DataFrame, threshold: float = OVERHEAT_ABOVE)
 
 
 def validate_files(files: DataFrame) -> DataFrame:
-    """Judge each landed file ok, empty or malformed, and name the original of each one uploaded again.
+    """Class each landed file as ok, empty or malformed, and name the original of each one uploaded again.
 
     Bodies are read once and never shuffled; they are compared by their SHA-256 digests.
     """
     records = F.coalesce(F.array_size("objects"), F.lit(0))
     verdict = F.when(F.col("objects").isNull(), "malformed").when(records == 0, "empty").otherwise("ok")
-    judged = with_objects(files, F.col("body"), ANY_OBJECT).select(
+    checked = with_objects(files, F.col("body"), ANY_OBJECT).select(
         "file_name",
         "landed_time",
         verdict.alias("verdict"),
@@ -81,14 +81,14 @@ def validate_files(files: DataFrame) -> DataFrame:
         F.octet_length("body").cast("long").alias("body_bytes"),
         F.unhex(F.sha2("body", 256)).alias("digest"),
     )
-    judged = materialize(judged, "judged-files")
+    checked = materialize(checked, "checked-files")
     uploaded_again = (
-        judged.where(F.col("verdict") == "ok")
+        checked.where(F.col("verdict") == "ok")
         .groupBy("digest")
         .agg(F.min(F.struct("landed_time", "file_name"))["file_name"].alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return lookup(judged, uploaded_again, ["digest"]).select(
+    return lookup(checked, uploaded_again, ["digest"]).select(
         "file_name", "verdict", "record_count", "body_bytes", F.nullif("original", "file_name").alias("duplicate_of")
     )
 

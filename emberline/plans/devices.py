@@ -97,7 +97,7 @@ HEALTH_DURATIONS_SQL = f"""
 
 
 def thermal_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each device's daily time and degree-minutes above its limit, to judge whether cooled goods spoiled."""
+    """Give each device's daily time and degree-minutes above its limit, to tell whether cooled goods spoiled."""
     roster = read_table(spark, data_dir, "device_roster")
     return episodes.thermal_exposure_daily(read_table(spark, data_dir, "silver_readings"), roster)
 

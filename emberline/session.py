@@ -5,8 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Leave ``master`` out under spark-submit, which supplies it."""
@@ -28,26 +26,23 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings as :func:`prefer` does, for the length of the block only."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    prefer(spark, settings)
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def backlog_step(spark: SparkSession) -> dict[str, str]:
     """Return the reader options that cut a backlog into batches of a gigabyte per core, so a restart repeats little."""
     return {"maxBytesPerTrigger": f"{spark.sparkContext.defaultParallelism * 2**30}"}
-
-
-@contextmanager
-def partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started in the block one shuffle partition per core, unless a number has been chosen.
-
-    Spark never merges the partitions of streaming state, and its default of 200 suits few clusters.
-    """
-    chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-    prefer(spark, {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.clock import iso_millis
 from emberline.functions.payloads import batch_name, encode_json
-from emberline.operators.parsing import parse_files
+from emberline.operators.parsing import FRAMINGS
 from emberline.schemas import JSON_FIELDS, READING_COLUMNS
 from emberline.session import prefer
 from emberline.sources import folders
@@ -65,14 +65,16 @@ def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int | N
     return _as_landed_files(reader.text(folders.make(spark, path), wholetext=True, recursiveFileLookup=True))
 
 
-def read_json_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw readings in the JSON array files under a folder."""
-    return parse_files(read_landed_files(spark, path).drop("landed_time"))
+def read_json_batches(spark: SparkSession, path: str, framing: str = "array") -> DataFrame:
+    """Read the raw readings in the files under a folder, which each hold a JSON ``array`` or JSON ``lines``."""
+    return FRAMINGS[framing](read_landed_files(spark, path).drop("landed_time"))
 
 
-def read_landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the raw readings in the JSON array files that land under a folder."""
-    return parse_files(stream_landed_files(spark, path, files_per_batch).drop("landed_time"))
+def read_landing_stream(
+    spark: SparkSession, path: str, framing: str = "array", files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the raw readings in the files that land under a folder."""
+    return FRAMINGS[framing](stream_landed_files(spark, path, files_per_batch).drop("landed_time"))
 
 
 def write_files(files: DataFrame, path: str) -> None:

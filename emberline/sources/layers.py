@@ -20,9 +20,10 @@ class Layers(NamedTuple):
 
 @dataclass(frozen=True)
 class Lake:
-    """Every location of one pipeline. A layer and its checkpoint are kept or discarded together."""
+    """Every location and format of one pipeline. A layer and its checkpoint are kept or discarded together."""
 
     base_dir: str
+    framing: str = "array"
     table_format: str = "parquet"
 
     @property

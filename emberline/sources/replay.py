@@ -31,7 +31,7 @@ def deliver_rows(rows: DataFrame, inbox: str, period: timedelta = DAY) -> Iterat
     """Add Bronze or Silver rows to a Parquet folder, one period of ``_ingested_time`` at a time.
 
     Yields each period's start, oldest first, once its rows are there. A period that an earlier run
-    delivered is not added again.
+    delivered is not added again, so replay only periods that are complete.
     """
     staged = folders.new_folder(rows.sparkSession, inbox, "_staged")
     delivery = F.unix_seconds(floor_time("_ingested_time", period))

@@ -9,7 +9,6 @@ import json
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,13 +21,13 @@ from emberline.sources import folders
 ROWS_PER_FILE = 10_000_000
 
 
-def dates_of(rows: DataFrame, time: str) -> set[date]:
-    """Return the distinct UTC dates of a time column."""
-    return {day for (day,) in rows.select(utc_date(time)).distinct().collect()}
+def dates_of(rows: DataFrame, time: str) -> set[str]:
+    """Return the distinct UTC dates of a time column as ISO text, which also fits the years of wrong clocks."""
+    return {day for (day,) in rows.select(utc_date(time).alias("day")).distinct().selectExpr("string(day)").collect()}
 
 
-def _date_of(part: str) -> date:
-    return date.fromisoformat(part.rpartition("=")[2])
+def _date_of(part: str) -> str:
+    return part.rpartition("=")[2]
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ class VersionedTable:
         self._own_versions: deque[tuple[folders.Owned, _Version]] = deque()
         self._own_folders: list[folders.Owned] = []
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """Return the current version, or only the given dates of it. Later writes do not change the result."""
         return self._read(self._current(), dates)
 
@@ -110,14 +109,17 @@ class VersionedTable:
             return
         with folders.cached(rows):
             replaced = rows.select(*keys) if remove is None else rows.select(*keys).union(remove.select(*keys))
-            dates = dates_of(replaced, self._by_date_of) if self._by_date_of else None
-            if dates is None or dates:
-                untouched = [part for part in parts if dates and _date_of(part) not in dates]
-                kept = self.read(dates).join(replaced, list(keys), "left_anti")
-                self._write(kept.select(*rows.columns).union(rows), untouched, batch_id)
+            dates, untouched = None, []
+            if self._by_date_of:
+                dates = dates_of(replaced, self._by_date_of)
+                if not dates:
+                    return
+                untouched = [part for part in parts if _date_of(part) not in dates]
+            kept = self.read(dates).join(replaced, list(keys), "left_anti")
+            self._write(kept.select(*rows.columns).union(rows), untouched, batch_id)
 
     def unused_folders(self) -> list[str]:
-        """Return the folders of superseded and interrupted writes, for the operator's retention policy."""
+        """Return the folders of superseded and interrupted writes. Ask while no writer is at work."""
         used = self._current().folder_names()
         names = folders.names_in(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
@@ -133,7 +135,7 @@ class VersionedTable:
             return _Version()
         return _Version(**json.loads(folders.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
 
-    def _read(self, version: _Version, dates: Collection[date] | None = None) -> DataFrame:
+    def _read(self, version: _Version, dates: Collection[str] | None = None) -> DataFrame:
         if version.schema is None:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")

@@ -34,7 +34,7 @@ def start_bronze(
     spark: SparkSession, lake: Lake, every: timedelta | None = None, files_per_batch: int = 500_000
 ) -> StreamingQuery:
     """Ingest each landed file once, keeping every reading as it was sent, with its lineage."""
-    readings = read_landing_stream(spark, lake.landing, files_per_batch)
+    readings = read_landing_stream(spark, lake.landing, lake.framing, files_per_batch)
     return append_to(lake, "bronze", with_ingested_time(readings), every)
 
 
@@ -83,4 +83,5 @@ def stored_sizes(layers: Layers) -> DataFrame:
     gold = layers.gold.agg(
         F.count("*").alias("gold_rows"), F.count_if(F.col("alert_status") == "CRITICAL").alias("critical_rows")
     )
-    return gold.select(row_count(layers.bronze).alias("bronze_rows"), row_count(layers.silver).alias("silver_rows"), "*")
+    bronze_rows, silver_rows = row_count(layers.bronze), row_count(layers.silver)
+    return gold.select(bronze_rows.alias("bronze_rows"), silver_rows.alias("silver_rows"), "*")

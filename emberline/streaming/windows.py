@@ -17,19 +17,9 @@ from emberline.operators.alerts import overheat_incidents
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 from emberline.schemas import DATE_COLUMN
-from emberline.session import prefer
 from emberline.sources.folders import cached
 from emberline.streaming.runner import TableKeeper
 
-# A backlog opens all of its windows at once, more than the default state store could keep on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def with_lateness(stream: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Let the watermark trail the newest event time by ``lateness``."""
@@ -45,14 +35,12 @@ def window_alerts_stream(
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """Aggregate a Silver stream into Gold rows. The state of a window is freed when it closes."""
-    prefer(silver.sparkSession, _STATE_ON_DISK)
     readings = silver.select("device_id", "event_time", "temperature", "humidity")
     return window_stats(with_lateness(readings, lateness), size, slide, threshold, also)
 
 
 def incidents_stream(silver: DataFrame, lateness: timedelta = LATENESS, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
     """Merge the critical windows of a Silver stream into incidents, each emitted when it is over."""
-    prefer(silver.sparkSession, _STATE_ON_DISK)
     readings = with_lateness(silver.select("device_id", "event_time", "temperature"), lateness)
     # Cool readings must move the watermark too. Spark keeps the filter behind it only if that involves the time.
     timed = readings.withColumn("temperature", F.when(F.col("event_time").isNotNull(), F.col("temperature")))

@@ -23,7 +23,6 @@ def spark() -> SparkSession:
             "spark.sql.codegen.fallback": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

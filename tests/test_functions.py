@@ -100,4 +100,5 @@ def test_very_fine_and_very_large_measures_are_averaged_as_they_are(spark):
 
 def test_file_names(spark):
     assert evaluate(spark, "string", ["s3a://b/x/y.json", "y.json"], payloads.file_basename("value")) == ["y.json"] * 2
-    assert evaluate(spark, "timestamp", [at()], payloads.batch_name("value", F.lit(7))) == ["telemetry_1741478400_7.json"]
+    (name,) = evaluate(spark, "timestamp", [at()], payloads.batch_name("value", F.lit(7)))
+    assert name == "telemetry_1741478400_7.json"

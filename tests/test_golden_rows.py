@@ -118,8 +118,8 @@ def test_a_trailing_frame_leaves_out_the_reading_exactly_five_minutes_old(spark)
 
 
 def test_gaps_are_bridged_for_ten_minutes(spark):
-    filled = series.minute_series_fill(silver_of(spark, [("a", at(0, 5), 1.0), ("a", at(0, 5), 2.0), ("a", at(12), 3.0)]))
-    assert rows_of(filled, "minute_start", "temperature", "age_minutes") == [
+    readings = silver_of(spark, [("a", at(0, 5), 1.0), ("a", at(0, 5), 2.0), ("a", at(12), 3.0)])
+    assert rows_of(series.minute_series_fill(readings), "minute_start", "temperature", "age_minutes") == [
         (at(start + age), temperature, age) for start, temperature in ((0, 2.0), (12, 3.0)) for age in range(11)
     ]
 

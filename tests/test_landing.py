@@ -38,7 +38,8 @@ def test_a_second_export_replaces_no_file_of_the_first(spark, tmp_path):
 def test_lineage_keeps_unusual_paths_as_they_are(spark, tmp_path):
     folder = tmp_path / "zone 100%"
     landing.write_files(spark.createDataFrame([("a+b ü.json", "{}")], "file_name string, body string"), str(folder))
-    assert rows_of(landing.read_json_batches(spark, str(folder)), "_input_file_name") == [(f"file:{folder}/a+b ü.json",)]
+    readings = landing.read_json_batches(spark, str(folder))
+    assert rows_of(readings, "_input_file_name") == [(f"file:{folder}/a+b ü.json",)]
 
 
 @pytest.mark.parametrize("name", ["../outside.json", "_hidden.json"])

@@ -62,7 +62,8 @@ def test_risk_beats_the_base_rate_and_does_not_depend_on_later_readings(spark, m
     base_rate = run_sql(medium_dir, trained_on)[0][0].as_py()
     rows = to_pandas(scored)
     assert rows["risk"].between(0, 1).all()
-    assert ((rows["risk"] - rows["overheats_soon"]) ** 2).mean() < 0.8 * ((base_rate - rows["overheats_soon"]) ** 2).mean()
+    truth = rows["overheats_soon"]
+    assert ((rows["risk"] - truth) ** 2).mean() < 0.8 * ((base_rate - truth) ** 2).mean()
 
     cut, later = holdout_cut(silver), holdout_cut(silver, timedelta(hours=12))
     examples, path = risk.risk_examples(with_another_future(silver, later)), str(tmp_path / "model")
@@ -75,7 +76,8 @@ def test_forecasts_beat_the_previous_mean_and_do_not_depend_on_later_readings(sp
     forecasts = JOBS["temperature_forecast"](spark, medium_dir)
     assert_same_rows(forecasts.drop("forecast"), run_sql(medium_dir, INTERVAL_MEANS), tolerance=1e-12)
     rows = to_pandas(forecasts)
-    assert math.dist(rows["forecast"], rows["actual_mean"]) < 0.7 * math.dist(rows["previous_mean"], rows["actual_mean"])
+    truth = rows["actual_mean"]
+    assert math.dist(rows["forecast"], truth) < 0.7 * math.dist(rows["previous_mean"], truth)
 
     later = F.lit(rows["interval_start"].quantile(0.5, interpolation="lower").to_pydatetime())
     other = temperature_forecast(with_another_future(silver, later), holdout_cut(silver))
@@ -93,7 +95,8 @@ def test_humidity_estimates_beat_each_devices_mean(spark, medium_dir):
     history = pd.read_parquet(f"{medium_dir}/silver_readings.parquet").query("0 <= humidity <= 100")
     known = rows.query("0 <= humidity <= 100")
     means = known["device_id"].map(history.groupby("device_id")["humidity"].mean()).fillna(history["humidity"].mean())
-    assert (known["estimated_humidity"] - known["humidity"]).abs().mean() < 0.6 * (means - known["humidity"]).abs().mean()
+    truth = known["humidity"]
+    assert (known["estimated_humidity"] - truth).abs().mean() < 0.6 * (means - truth).abs().mean()
 
 
 def test_humidity_is_estimated_for_unseen_devices_and_without_a_temperature_or_any_history(spark):

@@ -17,6 +17,7 @@ def test_chains_cliques_and_near_misses_at_a_huge_site(spark, tmp_path):
     rng = random.Random(5)
     hot_minutes = [range(5 * link, 5 * link + 10) for link in range(70)]
     hot_minutes += [range(1000, 1005)] * 90
+    hot_minutes += [[1000]] * 1000
     hot_minutes += [range(1001, 1006), range(2000, 2004), range(2000, 2004)]
     hot_minutes += [rng.sample(range(3000, 3030), 7) for _ in range(60)]
     rng.shuffle(hot_minutes)

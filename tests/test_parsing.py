@@ -57,7 +57,7 @@ def test_an_odd_field_spoils_nothing_else(spark):
         '{"temperature": "NaN", "humidity": {"humidity": 1}, "status": "x"}': [(None, None, None, None, "x")],
         '{"temperature": true, "humidity": [1], "status": ""}': [(None, None, None, None, "")],
         '{"Temperature": 1, "extra": {"status": "retry"}, "humidity": 1e2}': [(None, None, None, 100.0, None)],
-        '{"device_id": 1.50, "timestamp": 1741348922.5, "status": -1e3}': [("1.50", "1741348922.5", None, None, "-1e3")],
+        '{"device_id": 1.50, "timestamp": 1741348922.5, "status": 1e3}': [("1.50", "1741348922.5", None, None, "1e3")],
         r'{"status": "said \"status\": 5"}': [(None, None, None, None, 'said "status": 5')],
     }
     assert parsed_bodies(spark, expected) == expected

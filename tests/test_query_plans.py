@@ -23,7 +23,8 @@ def shuffles(plan: str) -> int:
 
 
 def columns_read(plan: str) -> set[str]:
-    return {field.split(":")[0] for schema in re.findall("ReadSchema: struct<(.*)>", plan) for field in schema.split(",")}
+    schemas = re.findall("ReadSchema: struct<(.*)>", plan)
+    return {field.split(":")[0] for schema in schemas for field in schema.split(",")}
 
 
 @pytest.mark.parametrize(

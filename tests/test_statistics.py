@@ -22,7 +22,7 @@ def measured_by_device(data_dir: str):
 
 
 @pytest.mark.parametrize("split", [False, True])
-def test_smoothing_follows_its_recurrence_across_blocks_and_arrow_batches(spark, awkward_dir, configure, request, split):
+def test_smoothing_follows_its_recurrence_across_blocks_and_batches(spark, awkward_dir, configure, request, split):
     if split:
         request.getfixturevalue("hot_keys")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)

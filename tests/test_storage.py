@@ -1,6 +1,5 @@
 """Replaceable tables and scratch space."""
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,10 +49,10 @@ def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path):
 def test_an_upsert_rewrites_only_its_dates_and_can_empty_one(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), by_date_of="event_time")
     table.replace(readings(spark, (1, 1.0), (25, 2.0), (26, 3.0), (49, 4.0)))
-    first_day = table.read([date(2025, 3, 9)]).inputFiles()
+    first_day = table.read(["2025-03-09"]).inputFiles()
     table.upsert(readings(spark, (26, 30.0), (27, 40.0)), KEY, remove=readings(spark, (49, None)))
     assert temperatures(table.read()) == [1.0, 2.0, 30.0, 40.0]
-    assert table.read([date(2025, 3, 9)]).inputFiles() == first_day
+    assert table.read(["2025-03-09"]).inputFiles() == first_day
 
 
 def test_a_long_run_keeps_only_its_last_versions(spark, tmp_path):

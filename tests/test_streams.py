@@ -248,7 +248,8 @@ def test_files_of_a_batch_that_never_committed_are_invisible_to_readers_and_the_
 def test_the_continuous_job_reports_growing_layers_and_ends_with_every_reading(spark, awkward_dir):
     waves = JOBS["landing_to_gold_continuous"](spark, awkward_dir, wave=timedelta(days=1))
     expected = run_sql(awkward_dir, plain_sql("landing_to_gold_restart")).drop_columns("delivery_date")
-    assert_same_rows(waves.selectExpr("bronze_rows", "silver_rows", "trend_rows AS gold_rows", "critical_rows"), expected)
+    sizes = waves.selectExpr("bronze_rows", "silver_rows", "trend_rows AS gold_rows", "critical_rows")
+    assert_same_rows(sizes, expected)
     assert spark.streams.active == []
 
 
@@ -271,3 +272,22 @@ def test_an_endless_feed_draws_the_same_readings_as_a_table(spark, awkward_dir,
     drain(append_to(lake, "feed", draw_readings(ticks, roster)))
     fed = spark.read.parquet(lake.table("feed"))
     assert_same_rows(fed.drop("event_time"), synthetic_readings(roster, 200).drop("event_time"))
+
+
+def test_json_lines_can_be_ingested_as_a_stream(spark, tmp_path):
+    lake = Lake(str(tmp_path), framing="lines")
+    Path(lake.landing).mkdir()
+    # The cut-off line is made up for this test.
+    Path(lake.landing, "first.jsonl").write_text('{"device_id": "a"}\r\n\n{"device_id": \n{"device_id": "b"}\n')
+    drain(start_bronze(spark, lake))
+    bronze = spark.read.parquet(lake.table("bronze"))
+    assert rows_of(bronze, "_position", "device_id") == [(0, "a"), (2, None), (3, "b")]
+
+
+def test_clocks_at_either_end_of_the_calendar_do_not_stop_an_upsert(spark, tmp_path):
+    times = ["0001-01-01T00:00:00.000Z", "9999-12-31T23:59:59.999Z"]
+    batch = spark.createDataFrame(table("bronze_readings", ({"event_time": time} for time in times)))
+    layers = DashboardLayers(spark, str(tmp_path))
+    for batch_id in range(2):
+        layers.apply(batch, batch_id)
+    assert (layers.silver.read().count(), layers.gold.read().count()) == (4, 10)
