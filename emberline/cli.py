@@ -15,6 +15,7 @@ from emberline.operators.reports import dashboard, register_views
 from emberline.operators.synthetic import synthetic_readings
 from emberline.plans.catalog import JOBS
 from emberline.session import build_session
+from emberline.sources import folders
 from emberline.sources.landing import stream_landed_files, write_landing
 from emberline.sources.layers import Lake
 from emberline.sources.tables import read_table
@@ -78,8 +79,10 @@ def _monitor(options: argparse.Namespace) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Show the reports and widgets, or answer SQL over the layer views."""
-    spark = build_session(options.master)
-    register_views(**Lake(options.base).snapshot(spark)._asdict())
+    spark, lake = build_session(options.master), Lake(options.base)
+    if not folders.exists(spark, lake.table("gold")):
+        raise SystemExit(f"{options.base} has no Gold layer yet; run the pipeline first")
+    register_views(**lake.snapshot(spark)._asdict())
     panels = {"result": spark.sql(options.sql)} if options.sql else dashboard(spark, as_of=datetime.now(UTC))
     for title, rows in panels.items():
         _show(title, rows, options)

@@ -132,7 +132,7 @@ def landing_to_gold_continuous(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    wave: timedelta = timedelta(hours=8),
+    wave: timedelta = timedelta(hours=12),
     every: timedelta = timedelta(milliseconds=200),
 ) -> DataFrame:
     """Keep the three streams running side by side while files land in waves, and report after each wave.

@@ -74,7 +74,13 @@ class VersionedTable:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """Return the current version, or only the given dates of it. Later writes do not change the result."""
-        return self._read(self._current(), dates)
+        version = self._current()
+        if version.schema is not None:
+            parts = [part for part in version.parts if dates is None or _date_of(part) in dates]
+            return self._scan(StructType.fromJson(version.schema), parts)
+        if self._schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self._with_date(self._scan(self._schema, []))
 
     def is_new(self) -> bool:
         """Tell whether nothing has been written yet."""
@@ -86,13 +92,21 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the table."""
-        self._write(rows, self._current().parts, batch_id)
+        if not self.has_batch(batch_id):
+            rows = self._with_date(rows)
+            self._commit(rows.schema, [*self._current().parts, *self._store(rows)], batch_id)
 
     def replace(
         self, rows: DataFrame, batch_id: int | None = None, verify: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace all rows. ``verify`` sees the written rows before readers do, and raises to refuse them."""
-        self._write(rows, (), batch_id, verify)
+        if self.has_batch(batch_id):
+            return
+        rows = self._with_date(rows)
+        parts = self._store(rows)
+        if verify:
+            verify(self._scan(rows.schema, parts))
+        self._commit(rows.schema, parts, batch_id)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, remove: DataFrame | None = None
@@ -103,20 +117,18 @@ class VersionedTable:
         """
         if self.has_batch(batch_id):
             return
-        parts = self._current().parts
-        if not parts:
-            self._write(rows, (), batch_id)
-            return
-        with folders.cached(rows):
-            replaced = rows.select(*keys) if remove is None else rows.select(*keys).union(remove.select(*keys))
-            dates, untouched = None, []
-            if self._by_date_of:
-                dates = dates_of(replaced, self._by_date_of)
-                if not dates:
-                    return
-                untouched = [part for part in parts if _date_of(part) not in dates]
-            kept = self.read(dates).join(replaced, list(keys), "left_anti")
-            self._write(kept.select(*rows.columns).union(rows), untouched, batch_id)
+        rows = self._with_date(rows)
+        stored, added = self._current().parts, self._store(rows)
+        touched = set(stored)
+        if self._by_date_of and stored:
+            dates = set(map(_date_of, added)) | (set() if remove is None else dates_of(remove, self._by_date_of))
+            touched = {part for part in stored if _date_of(part) in dates}
+        if touched:
+            replaced = self._scan(rows.schema, added).select(*keys)
+            if remove is not None:
+                replaced = replaced.union(remove.select(*keys))
+            added += self._store(self._scan(rows.schema, touched).join(replaced, list(keys), "left_anti"))
+        self._commit(rows.schema, [part for part in stored if part not in touched] + added, batch_id)
 
     def unused_folders(self) -> list[str]:
         """Return the folders of superseded and interrupted writes. Ask while no writer is at work."""
@@ -135,44 +147,26 @@ class VersionedTable:
             return _Version()
         return _Version(**json.loads(folders.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
 
-    def _read(self, version: _Version, dates: Collection[str] | None = None) -> DataFrame:
-        if version.schema is None:
-            if self._schema is None:
-                raise FileNotFoundError(f"no table has been written at {self.path}")
-            return self._with_date(self.spark.read.schema(self._schema).parquet().limit(0))
-        schema = StructType.fromJson(version.schema)
-        paths = [f"{self.path}/{part}" for part in version.parts if dates is None or _date_of(part) in dates]
-        if not paths:
-            return self.spark.read.schema(schema).parquet().limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        kept: Sequence[str],
-        batch_id: int | None,
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        if self.has_batch(batch_id):
-            return
-        previous = self._current()
-        number = previous.number + 1
-        folder = folders.new_folder(self.spark, self.path, f"write={number}")
-        self._own_folders.append(folder)
+    def _scan(self, schema: StructType | str, parts: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if not parts:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{part}" for part in parts)).drop("write")
 
-        rows = self._with_date(rows)
+    def _store(self, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder, and return it, or its dates, as parts for a version to list."""
+        folder = folders.new_folder(self.spark, self.path, "write=part")
+        self._own_folders.append(folder)
         writer = rows.write.mode("append").option("maxRecordsPerFile", self._rows_per_file)
+        writer.parquet(folder.path, partitionBy=DATE_COLUMN if self._by_date_of else None)
         if self._by_date_of:
-            writer.partitionBy(DATE_COLUMN).parquet(folder.path)
-            added = [f"{folder.name}/{name}" for name in folders.names_in(self.spark, folder.path)]
-        else:
-            writer.parquet(folder.path)
-            added = [folder.name]
-
-        newest_batch = previous.batch_id if batch_id is None else batch_id
-        version = _Version(number, newest_batch, rows.schema.jsonValue(), [*kept, *added])
-        if verify:
-            verify(self._read(version))
+            return [f"{folder.name}/{name}" for name in folders.names_in(self.spark, folder.path)]
+        return [folder.name]
+
+    def _commit(self, schema: StructType, parts: Sequence[str], batch_id: int | None) -> None:
+        previous = self._current()
+        number = previous.number + 1
+        version = _Version(number, previous.batch_id if batch_id is None else batch_id, schema.jsonValue(), parts)
         listing = json.dumps(asdict(version))
         file = folders.new_text_file(self.spark, f"{self.path}/_versions", f"{number:012d}.json", listing)
         self._own_versions.append((file, version))

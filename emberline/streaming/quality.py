@@ -54,8 +54,8 @@ class DistinctSilver(TableKeeper):
         if self.readings.is_new():
             self.readings.append(firsts, batch_id)
             return
-        with cached(firsts):
-            seen = self.readings.read(dates_of(firsts, "event_time"))
+        with cached(batch):
+            seen = self.readings.read(dates_of(batch, "event_time"))
             same_reading = [firsts[name].eqNullSafe(seen[name]) for name in READING_COLUMNS]
             self.readings.append(firsts.join(seen, same_reading, "left_anti"), batch_id)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from emberline.functions.clock import interval_text, utc_date
 from emberline.schemas import DATE_COLUMN
 from emberline.session import preferring
-from emberline.sources.folders import scratch_scope
+from emberline.sources.folders import qualified, scratch_scope
 from emberline.sources.versioned import VersionedTable
 
 # A backlog opens all of its windows at once, more than the default state store could keep on the heap.
@@ -24,13 +24,21 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted folder, the default manager starts several shell processes for every checkpoint file.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     # Spark never merges the partitions of streaming state, so its default of 200 suits few clusters.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with preferring(spark, {**_STATE_ON_DISK, **one_per_core}):
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if qualified(spark, checkpoint).startswith("file:"):
+        settings |= _MOUNTED_CHECKPOINTS
+    with preferring(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
