@@ -1,13 +1,16 @@
 """The JSON that devices send, and the names of the files that carry it."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberline.schemas import JSON_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-_TEXT_KEYS = "|".join(key for key, kind in JSON_FIELDS.items() if kind == "string")
-_NUMBER_AS_TEXT = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_TEXT_KEYS = [key for key, kind in JSON_FIELDS.items() if kind == "string"]
+_NUMBER_AS_TEXT = rf'("(?:{"|".join(_TEXT_KEYS)})"\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
 def is_blank(text: Column) -> Column:
@@ -22,7 +25,9 @@ def starts_as_object(text: Column) -> Column:
 
 def quote_numeric_text(text: Column) -> Column:
     """Put quotes around numbers sent for text fields; Spark would otherwise respell 1741348922.5 as 1.7413489225E9."""
-    return F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"')
+    # Plain whole numbers keep their spelling. Looking for the others key by key is far cheaper than the rewrite.
+    at_risk = reduce(or_, (text.rlike(rf'"{key}"\s*+:\s*+(?:-|\d++[.eE])') for key in _TEXT_KEYS))
+    return F.when(at_risk, F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"')).otherwise(text)
 
 
 def parse_array(text: Column, element_type: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.clock import floor_time, plus, utc_date
 from emberline.operators.cleansing import cleanse
 from emberline.operators.parsing import parse_files, parse_lines, with_ingested_time
-from emberline.operators.skew import lookup
+from emberline.operators.skew import split_hot_keys
 from emberline.operators.timeline import EVENT_ORDER, with_row_number
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import WINDOW_SIZE
@@ -97,7 +97,11 @@ def touched_windows(history: DataFrame, new: DataFrame) -> DataFrame:
     needed = new.select("device_id", F.explode(neighbours).alias("period")).distinct()
     if DATE_COLUMN in history.columns:
         history = history.where(F.col(DATE_COLUMN).isin(dates_of(needed, "period")))
-    nearby = lookup(history.withColumn("period", period), needed, ["device_id", "period"], "left_semi")
+    # A hot device skips the join: the aggregation shrinks its readings before they are shuffled.
+    split = split_hot_keys(history.withColumn("period", period), "device_id")
+    nearby = split.ordinary.join(needed, ["device_id", "period"], "left_semi")
+    if split.hot is not None:
+        nearby = nearby.unionByName(split.hot)
 
     def marked(readings: DataFrame, is_new: bool) -> DataFrame:
         return readings.select("device_id", "event_time", "temperature", "humidity", F.lit(is_new).alias("is_new"))

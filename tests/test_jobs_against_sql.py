@@ -17,7 +17,7 @@ SPLITTING_HOT_KEYS = [
     "stuck_sensors",
     "lone_spikes",
     "health_durations",
-    "lateness_sweep",
+    "gold_incremental_repair",
     "co_overheat_groups",
     "rolling_alerts_stream",
     "health_changes_stream",
