@@ -20,7 +20,7 @@ from emberline.sources.landing import stream_landed_files, write_landing
 from emberline.sources.layers import Lake
 from emberline.sources.tables import read_table
 from emberline.streaming.monitor import LiveMonitor
-from emberline.streaming.pipeline import LAYER_STREAMS, run_pipeline, running_pipeline
+from emberline.streaming.pipeline import LAYERS, GoldRules, run_pipeline, running_pipeline
 from emberline.streaming.runner import drain
 
 
@@ -58,12 +58,11 @@ def _feed(options: argparse.Namespace) -> None:
 def _pipeline(options: argparse.Namespace) -> None:
     """Carry landed files through Bronze, Silver and Gold."""
     spark, lake = build_session(options.master), Lake(options.base, options.framing)
-    if options.layer:
-        drain(LAYER_STREAMS[options.layer](spark, lake, options.every))
-    elif options.every is None:
-        run_pipeline(spark, lake)
+    layers, rules = options.layer or LAYERS, GoldRules(options.threshold, options.lateness, options.max_ahead)
+    if options.every is None:
+        run_pipeline(spark, lake, layers, rules)
     else:
-        with running_pipeline(spark, lake, options.every):
+        with running_pipeline(spark, lake, options.every, layers, rules):
             spark.streams.awaitAnyTermination()
 
 
@@ -118,7 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--per-file", type=int, default=5, help="readings per file (default: %(default)s)")
     feed.add_argument("--seed", type=int, default=0)
     pipeline = command("pipeline", _pipeline, spark, base, stream)
-    pipeline.add_argument("--layer", choices=LAYER_STREAMS, help="run only the stream that writes this layer")
+    pipeline.add_argument("--layer", choices=LAYERS, action="append", help="run only this layer's stream")
+    pipeline.add_argument("--threshold", type=float, default=GoldRules.threshold, help="degrees above which to alert")
+    pipeline.add_argument("--lateness", type=_seconds, default=GoldRules.lateness, help="seconds to keep windows open")
+    pipeline.add_argument("--max-ahead", type=_seconds, help="keep clocks further ahead, in seconds, out of Gold")
     pipeline.add_argument("--framing", choices=FRAMINGS, default="array", help="one JSON array per file, or JSON Lines")
     command("monitor", _monitor, spark, base, data, stream, shown)
     command("dashboard", _dashboard, spark, base, shown).add_argument("--sql", help="query over the iot_*_view views")

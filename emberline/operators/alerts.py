@@ -102,7 +102,7 @@ def alert_threshold_sweep(silver: DataFrame, thresholds: Sequence[float] = SWEPT
         .groupBy("threshold", "device_id")
         .agg(F.sum("readings").alias("readings"), F.count("*").alias("windows"))
     )
-    every_threshold = silver.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit([*thresholds])).alias("threshold"))
+    every_threshold = silver.sparkSession.tvf.explode(F.lit([*thresholds])).toDF("threshold")
     return (
         per_device.unionByName(every_threshold, allowMissingColumns=True)
         .groupBy("threshold")

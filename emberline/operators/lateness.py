@@ -27,29 +27,34 @@ def lateness_sweep(
     """
     readings = silver.select("seq", "temperature", F.floor(F.unix_seconds("event_time") / 60).alias("minute"))
 
-    closers, counts, outcomes = [], [], []
-    for index, delay in enumerate(delay_minutes):
-        first, last = f"closes_first_{index}", f"closes_last_{index}"
-        for name, window_end in ((first, WINDOW_SLIDE), (last, WINDOW_SIZE)):
-            beyond = delay + window_end // MINUTE
-            later_minutes = Window.orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, -beyond)
-            closers.append(F.min("first_seq").over(later_minutes).alias(name))
-        misses_any, misses_all = F.col("seq") > F.col(first), F.col("seq") > F.col(last)
-        dropped = {
-            f"partly_{index}": F.count_if(misses_any) - F.count_if(misses_all),
-            f"fully_{index}": F.count_if(misses_all),
-            f"overheats_{index}": F.count_if(misses_all & (F.col("temperature") > threshold)),
-        }
-        counts += [count.alias(name) for name, count in dropped.items()]
-        outcomes += [F.lit(delay), "total", *dropped]
-
-    minutes = readings.groupBy("minute").agg(F.min("seq").alias("first_seq")).select("minute", *closers)
-    columns = ("delay_minutes", "total_readings", "partly_dropped", "fully_dropped", "overheats_dropped")
+    def closed_by(window_end: timedelta, delay: int) -> Column:
+        ahead = window_end // MINUTE + delay
+        return F.min("first_seq").over(Window.orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, -ahead))
+
+    closings = [
+        F.struct(
+            F.lit(delay).alias("delay_minutes"),
+            closed_by(WINDOW_SLIDE, delay).alias("closes_first_window"),
+            closed_by(WINDOW_SIZE, delay).alias("closes_last_window"),
+        )
+        for delay in delay_minutes
+    ]
+    minutes = readings.groupBy("minute").agg(F.min("seq").alias("first_seq"))
     # Stored, the minutes have a known size, so Spark can broadcast them before it shuffles any reading.
+    minutes = materialize(minutes.select("minute", F.array(*closings).alias("closings")), "minutes")
+    every_delay = silver.sparkSession.tvf.explode(F.lit([*delay_minutes])).toDF("delay_minutes")
+    misses_any, misses_all = F.col("seq") > F.col("closes_first_window"), F.col("seq") > F.col("closes_last_window")
     return (
-        lookup(readings, materialize(minutes, "minutes"), ["minute"])
-        .agg(F.count("*").alias("total"), *counts)
-        .select(F.stack(F.lit(len(delay_minutes)), *outcomes).alias(*columns))
+        lookup(readings, minutes, ["minute"])
+        .select("seq", "temperature", F.inline("closings"))
+        .unionByName(every_delay, allowMissingColumns=True)
+        .groupBy("delay_minutes")
+        .agg(
+            F.count("seq").alias("total_readings"),
+            (F.count_if(misses_any) - F.count_if(misses_all)).alias("partly_dropped"),
+            F.count_if(misses_all).alias("fully_dropped"),
+            F.count_if(misses_all & (F.col("temperature") > threshold)).alias("overheats_dropped"),
+        )
     )
 
 

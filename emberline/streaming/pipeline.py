@@ -4,9 +4,11 @@ The three streams share nothing but their tables. Each has its own checkpoint an
 resumed or run on another cluster without the others.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,33 @@ from emberline import schemas
 from emberline.operators.cleansing import cleanse
 from emberline.operators.parsing import with_ingested_time
 from emberline.operators.reports import row_count
+from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 from emberline.sources.landing import read_landing_stream
 from emberline.sources.layers import Lake, Layers, read_layer_stream
 from emberline.streaming.runner import append_layer, drain
-from emberline.streaming.windows import window_alerts_stream
+from emberline.streaming.windows import window_alerts_stream, without_fast_clocks
 
+LAYERS = Layers._fields
 _DIVIDED_BY_DATE_OF = {"silver": "event_time", "gold": "window_start"}
 
 
+@dataclass(frozen=True)
+class GoldRules:
+    """How a pipeline builds Gold. A new ``size`` or ``slide`` needs a new Gold table and checkpoint.
+
+    With ``max_ahead``, readings stamped further than that after their ingestion stay in Silver only.
+    """
+
+    threshold: float = OVERHEAT_ABOVE
+    lateness: timedelta = LATENESS
+    max_ahead: timedelta | None = None
+    size: timedelta = WINDOW_SIZE
+    slide: timedelta = WINDOW_SLIDE
+
+
+_USUAL_RULES = GoldRules()
+
+
 def append_to(lake: Lake, layer: str, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Append a stream to one of a lake's tables, under that table's own checkpoint."""
     path, checkpoint = lake.table(layer), lake.checkpoint(layer)
@@ -44,27 +65,38 @@ def start_silver(spark: SparkSession, lake: Lake, every: timedelta | None = None
     return append_to(lake, "silver", cleanse(bronze), every)
 
 
-def start_gold(spark: SparkSession, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
+def start_gold(
+    spark: SparkSession, lake: Lake, every: timedelta | None = None, rules: GoldRules = _USUAL_RULES
+) -> StreamingQuery:
     """Follow Silver and append each window to Gold once, when it closes."""
     silver = read_layer_stream(spark, lake.table("silver"), schemas.SILVER, lake.table_format)
-    return append_to(lake, "gold", window_alerts_stream(silver), every)
+    if rules.max_ahead is not None:
+        silver = without_fast_clocks(silver, rules.max_ahead)
+    gold = window_alerts_stream(silver, rules.lateness, rules.size, rules.slide, rules.threshold)
+    return append_to(lake, "gold", gold, every)
 
 
-LAYER_STREAMS = {"bronze": start_bronze, "silver": start_silver, "gold": start_gold}
+def _starters(layers: Collection[str], rules: GoldRules) -> list[Callable[..., StreamingQuery]]:
+    starters = (start_bronze, start_silver, partial(start_gold, rules=rules))
+    return [start for layer, start in zip(LAYERS, starters, strict=True) if layer in layers]
 
 
-def run_pipeline(spark: SparkSession, lake: Lake) -> None:
-    """Carry everything that has landed through the three layers in turn, then stop."""
-    for start in LAYER_STREAMS.values():
+def run_pipeline(
+    spark: SparkSession, lake: Lake, layers: Collection[str] = LAYERS, rules: GoldRules = _USUAL_RULES
+) -> None:
+    """Carry everything that has landed through the layers in turn, then stop."""
+    for start in _starters(layers, rules):
         drain(start(spark, lake))
 
 
 @contextmanager
-def running_pipeline(spark: SparkSession, lake: Lake, every: timedelta) -> Iterator[list[StreamingQuery]]:
-    """Keep the three streams running side by side for the length of the block; yields them, Bronze first."""
+def running_pipeline(
+    spark: SparkSession, lake: Lake, every: timedelta, layers: Collection[str] = LAYERS, rules: GoldRules = _USUAL_RULES
+) -> Iterator[list[StreamingQuery]]:
+    """Keep the layers' streams running side by side for the length of the block; yields them, Bronze first."""
     with ExitStack() as started:
         queries = []
-        for start in LAYER_STREAMS.values():
+        for start in _starters(layers, rules):
             queries.append(start(spark, lake, every))
             started.callback(queries[-1].stop)
         yield queries

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.clock import interval_text, micros
+from emberline.functions.clock import interval_text, micros, plus
 from emberline.operators.alerts import overheat_incidents
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
@@ -26,6 +26,14 @@ def with_lateness(stream: DataFrame, lateness: timedelta = LATENESS) -> DataFram
     return stream.withWatermark("event_time", interval_text(lateness))
 
 
+def without_fast_clocks(silver: DataFrame, max_ahead: timedelta) -> DataFrame:
+    """Leave out readings stamped more than ``max_ahead`` after their ingestion.
+
+    One such reading would move the watermark into the future, and all devices would be late until then.
+    """
+    return silver.where(F.col("event_time") <= plus("_ingested_time", max_ahead))
+
+
 def window_alerts_stream(
     silver: DataFrame,
     lateness: timedelta = LATENESS,
@@ -56,7 +64,7 @@ def dropped_as_late(query: StreamingQuery) -> int:
 
 
 class OpenWindowAlerts(TableKeeper):
-    """Publishes a window in the batch in which it turns critical, some 15 minutes before Gold would."""
+    """Publishes a window in the batch in which it turns critical, over ten minutes before Gold would."""
 
     output_mode = "update"
 

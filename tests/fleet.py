@@ -115,9 +115,9 @@ def _landing(bronze: list[dict]) -> dict[str, list[dict]]:
     }
 
 
-def write_awkward_fleet(folder: Path) -> str:
+def write_awkward_fleet(folder: Path, seed: int = 7) -> str:
     """Write a fleet with a dominant device, ties, repeats, nulls, stray ids, wrong clocks and late arrivals."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     statuses = ["OK", "OK", "OK", "WARNING", "warning", "WARNING ", "", None]
     readings = [
         {

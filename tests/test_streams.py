@@ -17,10 +17,12 @@ from emberline.plans import sql
 from emberline.plans.catalog import JOBS, plain_sql
 from emberline.sources.layers import Lake
 from emberline.sources.tables import read_table, stream_table
+from emberline.sources.versioned import VersionedTable
 from emberline.streaming.dashboard import DashboardLayers
 from emberline.streaming.devices import DeviceSilences, DeviceState, HealthChanges, RollingAlerts
 from emberline.streaming.monitor import LiveMonitor
 from emberline.streaming.pipeline import (
+    GoldRules,
     append_to,
     catch_up,
     run_pipeline,
@@ -33,7 +35,7 @@ from emberline.streaming.quality import DistinctSilver, QualityFunnel
 from emberline.streaming.runner import drain
 from emberline.streaming.windows import OpenWindowAlerts, dropped_as_late
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.fleet import as_sent, at, table
+from tests.fleet import as_sent, at, table, write_tables
 
 
 class Feed:
@@ -291,3 +293,22 @@ def test_clocks_at_either_end_of_the_calendar_do_not_stop_an_upsert(spark, tmp_p
     for batch_id in range(2):
         layers.apply(batch, batch_id)
     assert (layers.silver.read().count(), layers.gold.read().count()) == (4, 10)
+
+
+def test_a_clock_far_ahead_can_be_kept_from_closing_everyones_windows(spark, tmp_path):
+    lake, rules = Lake(str(tmp_path)), GoldRules(threshold=50.0, max_ahead=timedelta(minutes=10))
+    land(lake, "first.json", (at(hours=24 * 365 * 200), 20))
+    run_pipeline(spark, lake, rules=rules)
+    land(lake, "second.json", (at(0), 60), (at(60), 20))
+    run_pipeline(spark, lake, rules=rules)
+    layers = lake.snapshot(spark)
+    assert layers.silver.count() == 3
+    assert rows_of(layers.gold, "window_end", "alert_status") == [(at(end), "CRITICAL") for end in range(1, 6)]
+
+
+def test_dropped_late_data_is_stored_per_delivery(spark, tmp_path):
+    arrivals = [(at(30), at(30)), (at(17), at(hours=24))]
+    data_dir = write_tables(tmp_path, silver_readings=[{"event_time": t, "_ingested_time": i} for t, i in arrivals])
+    JOBS["gold_late_data_stream"](spark, data_dir, str(tmp_path / "out"))
+    report = VersionedTable(spark, str(tmp_path / "out" / "late_data")).read()
+    assert rows_of(report) == [(at().date(), 0), (at(hours=24).date(), 3)]
