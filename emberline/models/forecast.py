@@ -1,7 +1,7 @@
 """Forecasts of each device's mean temperature in the next interval.
 
-The model predicts how far that mean will lie from the device's last reading. It learns that faults keep
-rising, level off and cool down, and that a lone spike is gone at once.
+The model predicts how far that mean will lie from the mean of the interval before. It learns that faults
+keep rising, level off and cool down, and that a lone spike is gone at once.
 """
 
 from datetime import timedelta
@@ -68,7 +68,7 @@ def _examples(silver: DataFrame, cut: Column) -> DataFrame:
 def temperature_forecast(silver: DataFrame, cut: Column) -> DataFrame:
     """Train on the intervals that ended by the cut, and forecast those that start at or after it."""
     examples = materialize(_examples(silver, cut), "forecast-examples")
-    label = F.rint((F.col("actual_mean") - F.col("last")) * _LABEL_STEPS_PER_DEGREE)
+    label = F.rint((F.col("actual_mean") - F.col("previous_mean")) * _LABEL_STEPS_PER_DEGREE)
     history = examples.where(F.col("interval_start") <= minus(cut, INTERVAL))
     model = fit_tree(history.withColumn("label", label), _BANDS, min_leaf=5)
     return predict(model, examples.where(F.col("interval_start") >= cut)).select(
@@ -76,5 +76,5 @@ def temperature_forecast(silver: DataFrame, cut: Column) -> DataFrame:
         "interval_start",
         "actual_mean",
         "previous_mean",
-        (F.col("last") + F.col("prediction") / _LABEL_STEPS_PER_DEGREE).alias("forecast"),
+        (F.col("previous_mean") + F.col("prediction") / _LABEL_STEPS_PER_DEGREE).alias("forecast"),
     )
