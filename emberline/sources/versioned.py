@@ -36,6 +36,7 @@ class _Version:
     batch_id: int = -1
     schema: dict | None = None
     parts: Sequence[str] = ()
+    by_date_of: str | None = None
 
     def folder_names(self) -> set[str]:
         return {part.partition("/")[0] for part in self.parts}
@@ -46,6 +47,7 @@ class VersionedTable:
 
     ``schema`` describes the table before its first write. With ``by_date_of``, the table is divided by
     the UTC date of that column, readers get it as ``event_date``, and an upsert rewrites only its dates.
+    A table that is opened later keeps that division.
 
     Writes take an optional, rising ``batch_id``. A batch that the table holds is not written again, so a
     stream may replay it after a failure.
@@ -66,7 +68,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._by_date_of = by_date_of
+        self._by_date_of = by_date_of or self._current().by_date_of
         self._rows_per_file = rows_per_file
         self._retained = retained
         self._own_versions: deque[tuple[folders.Owned, _Version]] = deque()
@@ -166,7 +168,8 @@ class VersionedTable:
     def _commit(self, schema: StructType, parts: Sequence[str], batch_id: int | None) -> None:
         previous = self._current()
         number = previous.number + 1
-        version = _Version(number, previous.batch_id if batch_id is None else batch_id, schema.jsonValue(), parts)
+        newest_batch = previous.batch_id if batch_id is None else batch_id
+        version = _Version(number, newest_batch, schema.jsonValue(), parts, self._by_date_of)
         listing = json.dumps(asdict(version))
         file = folders.new_text_file(self.spark, f"{self.path}/_versions", f"{number:012d}.json", listing)
         self._own_versions.append((file, version))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from emberline.functions.clock import interval_text, utc_date
 from emberline.schemas import DATE_COLUMN
 from emberline.session import preferring
-from emberline.sources.folders import qualified, scratch_scope
+from emberline.sources.folders import exists, qualified, scratch_scope
 from emberline.sources.versioned import VersionedTable
 
 # A backlog opens all of its windows at once, more than the default state store could keep on the heap.
@@ -80,6 +80,7 @@ class TableKeeper(ABC):
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._tables: list[VersionedTable] = []
 
     @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -91,13 +92,18 @@ class TableKeeper(ABC):
 
     def start(self, source: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start following ``source``, or resume where an earlier run stopped."""
+        checkpoint = f"{self.base_dir}/_checkpoint"
+        # Batches would be numbered from 0 again, and the tables would skip them as already written.
+        if not exists(self.spark, checkpoint) and not all(table.is_new() for table in self._tables):
+            raise FileNotFoundError(f"{self.base_dir} holds tables without their checkpoint; start in a new folder")
 
         def step(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.apply(batch, batch_id)
 
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(step)
-        return _start(self.spark, writer, f"{self.base_dir}/_checkpoint", every)
+        return _start(self.spark, writer, checkpoint, every)
 
     def _table(self, name: str, schema: str, by_date_of: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.base_dir}/{name}", schema, by_date_of)
+        self._tables.append(VersionedTable(self.spark, f"{self.base_dir}/{name}", schema, by_date_of))
+        return self._tables[-1]

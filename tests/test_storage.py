@@ -85,3 +85,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.scratch(SimpleNamespace(sparkContext=context, conf={}), "blocks")
+
+
+def test_compacting_a_log_keeps_its_rows_and_its_place_in_the_stream(spark, tmp_path):
+    log = VersionedTable(spark, str(tmp_path), by_date_of="event_time")
+    for batch_id in range(2):
+        log.append(readings(spark, (batch_id, 5.0)), batch_id)
+    opened = VersionedTable(spark, str(tmp_path))
+    opened.replace(opened.read())
+    assert log.has_batch(1)
+    assert temperatures(log.read(["2025-03-09"])) == [5.0, 5.0]

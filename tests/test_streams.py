@@ -4,6 +4,7 @@ import json
 import random
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -35,7 +36,7 @@ from emberline.streaming.quality import DistinctSilver, QualityFunnel
 from emberline.streaming.runner import drain
 from emberline.streaming.windows import OpenWindowAlerts, dropped_as_late
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.fleet import as_sent, at, table, write_tables
+from tests.fleet import as_sent, at, silver_of, table, write_tables
 
 
 class Feed:
@@ -312,3 +313,22 @@ def test_dropped_late_data_is_stored_per_delivery(spark, tmp_path):
     JOBS["gold_late_data_stream"](spark, data_dir, str(tmp_path / "out"))
     report = VersionedTable(spark, str(tmp_path / "out" / "late_data")).read()
     assert rows_of(report) == [(at().date(), 0), (at(hours=24).date(), 3)]
+
+
+def test_tables_without_their_checkpoint_are_refused_rather_than_left_to_skip_batches(spark, tmp_path):
+    state = DeviceState(spark, str(tmp_path / "out"))
+    state.apply(state.prepare(silver_of(spark, [("a", at(), 20.0)])), 5)
+    with pytest.raises(FileNotFoundError, match="without their checkpoint"):
+        state.start(Feed(spark, tmp_path).stream)
+
+
+def test_a_batch_that_fails_between_its_log_and_its_memory_is_completed_by_the_replay(spark, tmp_path, monkeypatch):
+    feed, alerts = Feed(spark, tmp_path), RollingAlerts(spark, str(tmp_path / "out"))
+    feed.add_readings(("a", at(0), 90.0))
+    with monkeypatch.context() as patched:
+        patched.setattr(alerts.memory, "upsert", Mock(side_effect=ConnectionError("lost halfway")))
+        with pytest.raises(StreamingQueryException, match="lost halfway"):
+            drain(alerts.start(feed.stream))
+    feed.add_readings(("a", at(1), 20.0))
+    drain(alerts.start(feed.stream))
+    assert rows_of(alerts.read(), "window_end", "avg_temperature") == [(at(0), 90.0), (at(1), 55.0)]
