@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.session import prefer, shuffle_partitions
+from emberline.session import shuffle_partitions
 
 # A key with at most this many rows is never split.
 HOT_KEY_MIN_ROWS = "spark.emberline.hotKeyMinRows"
@@ -47,8 +47,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join rows, most of which may share a key, to a table of any size with one row per key.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the partitions of
-    hot keys, except in two cases that are ruled out here: when the table is still partitioned by the keys
-    from its own aggregation, and when a later step could reuse the join's partitioning.
+    hot keys. It would not if the table were still partitioned by the keys from its own aggregation, which is
+    ruled out here. ``session.SPLIT_SKEWED_JOINS`` covers the one other exception.
     """
-    prefer(rows.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     return rows.join(table.hint("rebalance"), list(keys), how)

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Without this, Spark leaves a hot key in one task whenever a later step could reuse the join's partitioning.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Leave ``master`` out under spark-submit, which supplies it."""
@@ -15,7 +18,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     at_start = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     spark = builder.config(map={**at_start, **(settings or {})}).getOrCreate()
     # Spark's default INT96 timestamps carry no statistics, so time filters could not skip row groups.
-    prefer(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+    prefer(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **SPLIT_SKEWED_JOINS})
     return spark
 
 

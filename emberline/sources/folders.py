@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.session import SPLIT_SKEWED_JOINS, preferring
+
 _scoped_folders: ContextVar[list["Owned"] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -112,15 +114,19 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch(spark: SparkSession, purpose: str) -> str:
-    """Return a new folder under ``spark.checkpoint.dir`` that lasts until the application or scope ends."""
+def _scratch_folder(spark: SparkSession, purpose: str) -> Owned:
     folder = new_folder(spark, _scratch_root(spark), purpose)
     filesystem, location = _locate(spark, folder.path)
     filesystem.deleteOnExit(location)
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch(spark: SparkSession, purpose: str) -> str:
+    """Return a new folder under ``spark.checkpoint.dir`` that lasts until the application or scope ends."""
+    return _scratch_folder(spark, purpose).path
 
 
 @contextmanager
@@ -136,12 +142,29 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _store(rows: DataFrame, folder: Owned) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder.path}/rows"
+    with preferring(spark, SPLIT_SKEWED_JOINS):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table and read them from there, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], purpose: str) -> DataFrame:
+    """Feed each step the stored result of the one before. Only the latest result and one step's scratch are kept."""
+    previous = None
+    for step in steps:
+        folder = _scratch_folder(rows.sparkSession, purpose)
+        with scratch_scope():
+            rows = _store(step(rows), folder)
+        if previous:
+            previous.remove()
+        previous = folder
+    return rows
 
 
 @contextmanager
