@@ -1,0 +1,63 @@
+"""Connected components of a graph of any size, by alternating large-star and small-star steps."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberline.operators.skew import lookup
+from emberline.sources.folders import materialize
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links by one from each node to the smallest node that it reaches through them.
+
+    Tasks do this before they hand links on, so a group of n near copies yields n - 1 links, not all its pairs.
+    """
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = roots != np.arange(len(nodes))
+    return nodes[linked], nodes[roots[linked]]
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Turn links (``left``, ``right``) into rows of ``node`` and ``root``, the smallest node of its component.
+
+    Roots themselves get no row. Links may repeat or be loops. The number of passes grows with the logarithm
+    of a component's size, and no node's neighbours are ever gathered in one place.
+    """
+    edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
+    edges = materialize(edges.where("node != root").distinct(), "links")
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)), "links")
+    return edges
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the smaller end of each edge on to that end's smallest neighbour."""
+    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    return lookup(edges, onward, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node, and its smaller neighbours, to the smallest of them."""
+    tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    joined = lookup(edges, _smallest_neighbours(edges), ["node"], "inner")
+    return joined.select(tied.alias("node"), F.col("smallest").alias("root")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Tell whether every node that points to a smaller one has no other edge."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
+    degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+    return degrees.where("points = 1 AND degree > 1").isEmpty()
