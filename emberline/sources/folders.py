@@ -93,6 +93,17 @@ def new_folder(spark: SparkSession, parent: str, prefix: str) -> Owned:
     return Owned(spark, make(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}"))
 
 
+@contextmanager
+def staged(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a hidden folder beside ``target`` that is renamed to it when the block ends, or removed if that fails."""
+    draft = new_folder(spark, target.rpartition("/")[0], "_draft")
+    try:
+        yield draft.path
+        move(spark, draft.path, target)
+    finally:
+        draft.remove()
+
+
 def new_text_file(spark: SparkSession, parent: str, name: str, text: str) -> Owned:
     """Create a small text file that appears whole or not at all. Fails if the name is taken."""
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
