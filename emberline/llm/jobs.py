@@ -9,8 +9,20 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import decontamination, mixing, secret_scan, simhash, toxicity
+from emberline.llm import (
+    decontamination,
+    embedding_dedup,
+    license_scan,
+    lm_scoring,
+    mixing,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc,
+)
+from emberline.llm.license_templates import NAME
 from emberline.llm.text import word_count
+from emberline.sources.folders import scratch
 
 # Given to the sources in the order of their names, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -103,3 +115,52 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         "shares[0].source AS source",
         "copies",
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that point almost the same way, and keep the first of each group."""
+    groups = embedding_dedup.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+    return groups.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept", "audited_recall")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a language model of six sevenths of them; the rest show how well it generalises."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = lm_scoring.train_language_model(docs.where(~held_out(LANGUAGE_MODEL_FOLDS)))
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id",
+        held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, then fetch each through the index and describe the record that was read."""
+    pages, archive = read_corpus_table(spark, data_dir, "pages"), out_dir or scratch(spark, "archive")
+    warc.write_archive(pages, archive)
+    records = warc.read_archive(pages.select(warc.capture_prefix("url", "page_id")), archive)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    return records.select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it names (the base columns) and those whose notices it carries."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    names = F.filter("matches", lambda match: match.kind == NAME)
+    return license_scan.find_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["word"]).alias("first_word"),
+        F.array_max(names["word"]).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+    )
