@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import MINUTE, floor_time
+from emberline.operators.components import connected_components
+from emberline.operators.devices import with_limits
 from emberline.operators.skew import lookup
 from emberline.operators.timeline import Timeline
-from emberline.operators.windows import overheating
+from emberline.operators.windows import flatten_window, overheating, sliding
 from emberline.rules import OVERHEAT_ABOVE
 from emberline.sources.folders import materialize
 
@@ -19,33 +21,6 @@ _BANK_SIZE = 64
 _BANKS_PER_TILE = 16
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Return the least node, ``root``, of the component of every other ``node`` in the edges ``(node, other)``.
-
-    Each pass hangs every node that has a smaller neighbour under the least one, flattens those trees by
-    pointer jumping, and contracts them to their roots. Long chains thus take few passes.
-    """
-
-    def oriented(pairs: DataFrame) -> DataFrame:
-        apart = pairs.where(F.col("node") != F.col("other"))
-        ordered = apart.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        return materialize(ordered.distinct(), "edges")
-
-    def follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-        onward = pointers.select(F.col("node").alias(column), F.col("root").alias("onward"))
-        return lookup(rows, onward, [column]).withColumn(column, F.coalesce("onward", column)).select(*rows.columns)
-
-    edges = oriented(edges)
-    roots = edges.withColumnRenamed("other", "root").limit(0)
-    while not edges.isEmpty():
-        trees = materialize(edges.groupBy("node").agg(F.min("other").alias("root")), "trees")
-        while not trees.select("root").distinct().intersect(trees.select("node")).isEmpty():
-            trees = materialize(follow(trees, "root", trees), "trees")
-        roots = materialize(follow(roots, "root", trees).unionByName(trees), "roots")
-        edges = oriented(follow(follow(edges, "node", trees), "other", trees))
-    return roots
-
-
 def _meet(devices: Column, others: Column) -> Column:
     return devices.bitwiseAND(others) != 0
 
@@ -131,10 +106,33 @@ def co_overheat_groups(
 
     outward = with_parts(links.where(~same_bank), "bit", "node")
     other_banks = outward.groupBy("node", "site", F.col("partner_bank").alias("bank"))
-    roots = connected_components(with_parts(other_banks.agg(F.bit_or("partners").alias("reached")), "reached", "other"))
+    across = with_parts(other_banks.agg(F.bit_or("partners").alias("reached")), "reached", "right")
+    roots = connected_components(across.withColumnRenamed("node", "left"))
 
     devices = links.groupBy("device_id", "site", "bank", "bit").agg(F.sum(F.bit_count("partners")).alias("link_count"))
     members = with_parts(devices, "bit", "node").join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("root").agg(F.min("device_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["root"]).select("device_id", "site", "group_id", "group_size", "link_count")
+
+
+def cooling_failures(silver: DataFrame, roster: DataFrame, min_devices: int = 2) -> DataFrame:
+    """Return each site and window in which over half of the reporting devices, and ``min_devices``, are hot.
+
+    A device is hot above its own limit. Readings are first reduced to one row per device and window, so the roster
+    is joined to those and the devices need no distinct count. Works on a batch, and on a stream with a watermark.
+    """
+    peaks = silver.groupBy("device_id", sliding()).agg(F.max("temperature").alias("peak"))
+    is_hot = F.col("peak") > F.col("temperature_limit")
+    sites = (
+        with_limits(peaks, roster)
+        .where(F.col("site").isNotNull())
+        .groupBy("site", "window")
+        .agg(
+            F.count("peak").alias("reporting_devices"),
+            F.count_if(is_hot).alias("hot_devices"),
+            F.max(F.when(is_hot, F.col("peak"))).alias("max_temperature"),
+        )
+    )
+    hot = F.col("hot_devices")
+    return flatten_window(sites.where((hot >= min_devices) & (2 * hot > F.col("reporting_devices"))))

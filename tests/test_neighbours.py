@@ -1,18 +1,27 @@
 """Groups that overheat together, at sites far larger than one bank of devices."""
 
+import itertools
 import random
 
-from emberline.operators.neighbours import connected_components
+from emberline.operators.components import connected_components
 from emberline.plans.alerts import CO_OVERHEAT_GROUPS_SQL, co_overheat_groups
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.fleet import at, write_tables
 
 
 def test_a_long_chain_has_one_root(spark):
-    edges = spark.range(1, 40).selectExpr("id AS node", "if(id = 30, id, id - 1) AS other")
+    edges = spark.range(1, 40).selectExpr("id AS left", "if(id = 30, id, id - 1) AS right")
     assert rows_of(connected_components(edges)) == [(node, node // 30 * 30) for node in range(1, 40) if node != 30]
 
 
+def test_shuffled_chains_and_a_star_on_its_largest_node_get_their_smallest_nodes(spark):
+    nodes = random.Random(1).sample(range(600), 600)
+    first, second, star = nodes[:200], nodes[200:400], sorted(nodes[400:])
+    links = [*itertools.pairwise(first), *itertools.pairwise(second), *((star[-1], node) for node in star)]
+    expected = sorted((node, min(group)) for group in (first, second, star) for node in group if node != min(group))
+    assert rows_of(connected_components(spark.createDataFrame(links * 2, "left long, right long"))) == expected
+
+
 def test_chains_cliques_and_near_misses_at_a_huge_site(spark, tmp_path):
     rng = random.Random(5)
     hot_minutes = [range(5 * link, 5 * link + 10) for link in range(70)]
