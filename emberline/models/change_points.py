@@ -1,18 +1,20 @@
 """Lasting shifts of a device's normal temperature, as after a repair or a cooling failure.
 
-Three things look like a shift and are not. Faults come and go, and are kept out of the hourly levels.
+Three things look like a shift and are not. Faults pass, so overheating counts only once it has lasted for hours.
 The daily cycle is shared by the fleet, and is subtracted. Drift is slow, so only nearby hours are compared.
 All windows run over a device's hours, which the calendar bounds, not over its readings.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import DAY, HOUR, floor_time, micros_between, utc_date
+from emberline.functions.clock import DAY, HOUR, floor_time, micros, micros_between, utc_date
 from emberline.rules import OVERHEAT_ABOVE, PLAUSIBLE_TEMPERATURE
 from emberline.sources.folders import materialize
 
-_MIN_HOURLY_READINGS = 3
+_MIN_READINGS = 3
 # Degrees. In an hour whose cooler readings spread wider than this, the device was heating or cooling.
 _STEADY_SPREAD = 1.5
 _MIN_SHIFT_TO_NOISE = 6
@@ -23,19 +25,34 @@ def _median_of(values: Column) -> Column:
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
-def hourly_levels(silver: DataFrame) -> DataFrame:
-    """Return the ``level`` of each device's steady hours: the lower quartile, since faults only add heat."""
+def hourly_levels(silver: DataFrame, longest_fault: timedelta) -> DataFrame:
+    """Return the ``level`` of each device's steady hours: the lower quartile, since faults only add heat.
+
+    An hour with very few readings is the ragged edge of a run, unless the device seldom sends more. Overheated
+    hours in a row are a fault unless they were seen to last longer than ``longest_fault``.
+    """
     lowest, level, upper = (F.percentile("temperature", [0.1, 0.25, 0.4])[index] for index in range(3))
-    return (
-        silver.where(F.col("temperature").between(PLAUSIBLE_TEMPERATURE[0], OVERHEAT_ABOVE))
+    hours = (
+        silver.where(F.col("temperature").between(*PLAUSIBLE_TEMPERATURE))
         .groupBy("device_id", floor_time("event_time", HOUR).alias("hour_start"))
         .agg(
             level.alias("level"),
             F.min("event_time").alias("first_time"),
-            ((F.count("*") >= _MIN_HOURLY_READINGS) & (upper - lowest <= _STEADY_SPREAD)).alias("steady"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("readings"),
+            (upper - lowest <= _STEADY_SPREAD).alias("steady"),
         )
-        .where("steady")
-        .drop("steady")
+    )
+    device = Window.partitionBy("device_id")
+    is_hot = F.col("level") > OVERHEAT_ABOVE
+    seen_for = F.when(F.col("is_slow"), micros(HOUR)).otherwise(micros_between("first_time", "last_time"))
+    return (
+        hours.withColumn("is_slow", F.median("readings").over(device) < _MIN_READINGS)
+        .withColumn("spell", F.count_if(~is_hot).over(device.orderBy("hour_start")))
+        .withColumn("hot_for", F.sum(F.when(is_hot, seen_for)).over(Window.partitionBy("device_id", "spell")))
+        .where(F.col("steady") & (F.col("is_slow") | (F.col("readings") >= _MIN_READINGS)))
+        .where(~is_hot | (F.col("hot_for") > micros(longest_fault)))
+        .select("device_id", "hour_start", "level", "first_time", "readings")
     )
 
 
@@ -51,16 +68,18 @@ def _without_daily_cycle(levels: DataFrame) -> DataFrame:
 
 
 def temperature_change_points(
-    silver: DataFrame, min_shift: float = 3.0, hours: int = 4, min_hours: int = 2
+    silver: DataFrame, min_shift: float = 3.0, hours: int = 4, min_hours: int = 2, longest_fault: timedelta = 2 * HOUR
 ) -> DataFrame:
     """Return each shift of at least ``min_shift`` degrees, with the levels around it, to within an hour.
 
-    Up to ``hours`` steady hours on either side of a boundary are compared, and ``min_hours`` are needed.
+    Up to ``hours`` steady hours on either side of a boundary are compared. Each side needs ``min_hours``, and
+    for a slow device as many more as hold three readings.
     ``changed_at`` is the first reading of the first hour at the new level and ``unchanged_at`` that of the
     last hour at the old one; they lie far apart if the device was switched off in between.
     """
-    levels = _without_daily_cycle(materialize(hourly_levels(silver), "hourly-levels"))
+    levels = _without_daily_cycle(materialize(hourly_levels(silver, longest_fault), "hourly-levels"))
     in_order = Window.partitionBy("device_id").orderBy("hour_start")
+    before, after = in_order.rowsBetween(-hours, -1), in_order.rowsBetween(0, hours - 1)
     size = F.abs("shift")
 
     def distances(side: Column | str, centre: str) -> Column:
@@ -78,10 +97,11 @@ def temperature_change_points(
             F.col("first_time").alias("changed_at"),
             F.lag("level").over(in_order).alias("last_before"),
             F.col("level").alias("first_after"),
-            F.collect_list("level").over(in_order.rowsBetween(-hours, -1)).alias("before"),
-            F.collect_list("level").over(in_order.rowsBetween(0, hours - 1)).alias("after"),
+            F.collect_list("level").over(before).alias("before"),
+            F.collect_list("level").over(after).alias("after"),
+            F.least(F.sum("readings").over(before), F.sum("readings").over(after)).alias("support"),
         )
-        .where(F.least(F.size("before"), F.size("after")) >= min_hours)
+        .where((F.least(F.size("before"), F.size("after")) >= min_hours) & (F.col("support") >= _MIN_READINGS))
         .withColumns({"level_before": _median_of(F.col("before")), "level_after": _median_of(F.col("after"))})
         .withColumn("shift", F.col("level_after") - F.col("level_before"))
         .where(size >= min_shift)

@@ -169,3 +169,25 @@ def test_lasting_shifts_are_found_and_faults_drift_and_the_daily_cycle_are_not(s
         ("repaired", at(hours=30), pytest.approx(-5, abs=1)),
         ("two-runs-a-day", at(hours=48), pytest.approx(5, abs=1)),
     ]
+
+
+def test_a_lasting_overheat_and_a_slow_reporters_shift_are_found_and_passing_faults_are_not(spark):
+    minutes_apart_and_behaviours = {
+        "cooling-failed": (6, lambda hour: 85 if hour >= 30 else 25),
+        "half-hourly": (30, lambda hour: 40 if hour >= 20 else 25),
+        "every-three-hours": (180, lambda hour: 40 if hour >= 36 else 25),
+        "long-faults": (6, lambda hour: 88 if hour % 17 < 1.9 else 25),
+        "slow-and-faulty": (30, lambda hour: 88 if hour % 17 < 1.2 else 25),
+        "slow-and-drifting": (30, lambda hour: 25 + hour / 12),
+    }
+    rng = random.Random(4)
+    readings = [
+        (device, at(minute), round(level(minute / 60) + math.sin(minute * math.tau / 1440) + rng.gauss(0, 0.3), 1))
+        for device, (apart, level) in minutes_apart_and_behaviours.items()
+        for minute in range(0, 70 * 60, apart)
+    ]
+    assert rows_of(temperature_change_points(silver_of(spark, readings)), "device_id", "changed_at", "shift") == [
+        ("cooling-failed", at(hours=30), pytest.approx(60, abs=1)),
+        ("every-three-hours", at(hours=36), pytest.approx(15, abs=1)),
+        ("half-hourly", at(hours=20), pytest.approx(15, abs=1)),
+    ]
