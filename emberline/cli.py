@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.clock import SECOND
 from emberline.operators.cleansing import parse_event_time
-from emberline.operators.parsing import FRAMINGS
 from emberline.operators.reports import dashboard, register_views
 from emberline.operators.synthetic import synthetic_readings
 from emberline.plans.catalog import JOBS
+from emberline.schemas import Feed
 from emberline.session import build_session
 from emberline.sources import folders
-from emberline.sources.landing import stream_landed_files, write_landing
+from emberline.sources.landing import FRAMINGS, stream_landed_files, write_landing
 from emberline.sources.layers import Lake
 from emberline.sources.tables import read_table
 from emberline.streaming.monitor import LiveMonitor
@@ -57,7 +57,8 @@ def _feed(options: argparse.Namespace) -> None:
 
 def _pipeline(options: argparse.Namespace) -> None:
     """Carry landed files through Bronze, Silver and Gold."""
-    spark, lake = build_session(options.master), Lake(options.base, options.framing)
+    spark, feed = build_session(options.master), Feed(dict(options.field), options.time_pattern)
+    lake = Lake(options.base, options.framing, feed=feed, archiving=options.archive)
     layers, rules = options.layer or LAYERS, GoldRules(options.threshold, options.lateness, options.max_ahead)
     if options.every is None:
         run_pipeline(spark, lake, layers, rules)
@@ -91,6 +92,11 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _field(text: str) -> tuple[str, str]:
+    name, kind = text.split(":")
+    return name, kind
+
+
 def _parser() -> argparse.ArgumentParser:
     spark, data, base, shown, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     spark.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -122,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--lateness", type=_seconds, default=GoldRules.lateness, help="seconds to keep windows open")
     pipeline.add_argument("--max-ahead", type=_seconds, help="keep clocks further ahead, in seconds, out of Gold")
     pipeline.add_argument("--framing", choices=FRAMINGS, default="array", help="one JSON array per file, or JSON Lines")
+    pipeline.add_argument("--field", type=_field, action="append", default=[], help="a further field, as NAME:double")
+    pipeline.add_argument("--time-pattern", default=Feed.time_pattern, help="regular expression for valid ISO times")
+    pipeline.add_argument("--archive", action="store_true", help="move ingested files out of the landing folder")
     command("monitor", _monitor, spark, base, data, stream, shown)
     command("dashboard", _dashboard, spark, base, shown).add_argument("--sql", help="query over the iot_*_view views")
     return parser

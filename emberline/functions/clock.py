@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emberline.rules import UTC_TIME
+
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_DEVICE_TIME = r"^\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d\.\d{1,3}[Zz]\z"
 _ANY_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?"
 
 
@@ -67,9 +68,12 @@ def iso_millis(time: Column | str) -> Column:
     return F.concat(utc_date(time).cast("string"), F.lit("T"), time_of_day(time, millis=True), F.lit("Z"))
 
 
-def parse_device_time(text: Column | str) -> Column:
-    """The instant of a real UTC time with 1 to 3 fraction digits and a final Z; null for any other text."""
-    return F.when(F.rlike(text, F.lit(_DEVICE_TIME)), F.upper(text).try_cast("timestamp"))
+def parse_device_time(text: Column | str, pattern: str = UTC_TIME) -> Column:
+    """The instant of a real ISO time that matches ``pattern`` as a whole; null for any other text.
+
+    The pattern must demand a zone. By default that is a final Z, after 1 to 3 fraction digits.
+    """
+    return F.when(F.rlike(text, F.lit(rf"^(?:{pattern})\z")), F.upper(text).try_cast("timestamp"))
 
 
 def parse_any_time(text: Column | str) -> Column:

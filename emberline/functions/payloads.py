@@ -1,16 +1,17 @@
 """The JSON that devices send, and the names of the files that carry it."""
 
+import uuid
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberline.schemas import JSON_FIELDS
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-_TEXT_KEYS = [key for key, kind in JSON_FIELDS.items() if kind == "string"]
-_NUMBER_AS_TEXT = rf'("(?:{"|".join(_TEXT_KEYS)})"\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# A key that no landed text can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def is_blank(text: Column) -> Column:
@@ -23,22 +24,33 @@ def starts_as_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
-def quote_numeric_text(text: Column) -> Column:
+def quote_numeric_text(text: Column, fields: Mapping[str, str]) -> Column:
     """Put quotes around numbers sent for text fields; Spark would otherwise respell 1741348922.5 as 1.7413489225E9."""
+    keys = [key for key, kind in fields.items() if kind == "string"]
     # Plain whole numbers keep their spelling. Looking for the others key by key is far cheaper than the rewrite.
-    at_risk = reduce(or_, (text.rlike(rf'"{key}"\s*+:\s*+(?:-|\d++[.eE])') for key in _TEXT_KEYS))
-    return F.when(at_risk, F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"')).otherwise(text)
+    at_risk = reduce(or_, (text.rlike(rf'"{key}"\s*+:\s*+(?:-|\d++[.eE])') for key in keys))
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    return F.when(at_risk, quoted).otherwise(text)
+
+
+def tag_strings(text: Column) -> Column:
+    """Put an ``s`` at the start of every JSON string, keys included, so that values read as text show their type."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')
 
 
 def parse_array(text: Column, element_type: str) -> Column:
-    """Parse a JSON array into ``struct<items, closed, damage>``.
+    """Parse a JSON array into a struct for :func:`array_items`, whose ``damage`` is set after any error.
 
-    Spark stops reading after the first JSON value, so the array is placed in an object with a final
-    ``closed`` field, which is reached only if nothing trails the array. ``damage`` is set after any
-    error, be it bad syntax or a value of the wrong type.
+    That may be bad syntax or only a value of the wrong type. Spark stops reading after the first JSON value, so to
+    notice what trails the array, it is made the first entry of a map whose second and last must be the seal.
     """
-    envelope = F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"items array<{element_type}>, closed boolean, damage string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"items":'), text, F.lit(f',"{_SEAL}":[]}}}}'))
+    return F.from_json(envelope, f"{_SEAL} map<string, array<{element_type}>>, damage string", _STRICT_JSON)
+
+
+def array_items(parsed: Column) -> Column:
+    """The items from :func:`parse_array`; null if the text was anything more or less than one array."""
+    return F.when(F.map_keys(parsed[_SEAL]) == F.lit(["items", _SEAL]), parsed[_SEAL]["items"])
 
 
 def encode_json(value: Column) -> Column:

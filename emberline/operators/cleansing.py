@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from emberline.functions.clock import parse_any_time, parse_device_time, time_of_day
 from emberline.functions.measures import exceeds
 from emberline.functions.payloads import file_basename
-from emberline.rules import OVERHEAT_ABOVE
+from emberline.rules import OVERHEAT_ABOVE, UTC_TIME
 
 
-def parse_event_time(readings: DataFrame) -> DataFrame:
-    """Turn the text of ``event_time`` into an instant, or into null unless it is a device's UTC time."""
+def parse_event_time(readings: DataFrame, pattern: str = UTC_TIME) -> DataFrame:
+    """Turn the text of ``event_time`` into an instant, or into null unless it is a real time of that pattern."""
     # Spark would copy a plain expression into the filter that follows, and parse every time twice.
-    return readings.withColumn("event_time", F.explode(F.array(parse_device_time("event_time"))))
+    return readings.withColumn("event_time", F.explode(F.array(parse_device_time("event_time", pattern))))
 
 
 def require_device(readings: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ def round_temperature(readings: DataFrame, scale: int = 1) -> DataFrame:
     return readings.withColumn("temperature", F.round("temperature", scale))
 
 
-def cleanse(bronze: DataFrame) -> DataFrame:
+def cleanse(bronze: DataFrame, time_pattern: str = UTC_TIME) -> DataFrame:
     """Return the Silver rows of Bronze. Repeats, null temperatures and implausible measures all pass."""
     return (
         bronze.transform(require_device)
         .transform(require_humidity)
-        .transform(parse_event_time)
+        .transform(parse_event_time, time_pattern)
         .transform(require_event_time)
         .transform(round_temperature)
     )

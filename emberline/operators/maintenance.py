@@ -1,21 +1,18 @@
-"""Keeping stored layers right in batch: rebuilding, merging a backlog, repairing Gold and compacting."""
+"""Keeping stored layers right in batch: rebuilding, merging a backlog and compacting."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import floor_time, plus, utc_date
+from emberline.functions.clock import utc_date
 from emberline.operators.cleansing import cleanse
 from emberline.operators.parsing import parse_files, parse_lines, with_ingested_time
-from emberline.operators.skew import split_hot_keys
 from emberline.operators.timeline import EVENT_ORDER, with_row_number
-from emberline.operators.windows import GOLD_KEY, window_stats
-from emberline.rules import WINDOW_SIZE
-from emberline.schemas import DATE_COLUMN
-from emberline.sources.folders import cached, materialize
+from emberline.operators.windows import window_stats
+from emberline.schemas import DATE_COLUMN, READING_COLUMNS
 from emberline.sources.layers import Layers
-from emberline.sources.versioned import ROWS_PER_FILE, VersionedTable, dates_of, publish
+from emberline.sources.stored import ROWS_PER_FILE, by_date, publish, read_stored, replace_table
 
 # A table that would fit in fewer files than this is still written by up to this many tasks.
 _FEW_FILES = 8
@@ -27,8 +24,11 @@ class LostRowsError(RuntimeError):
 
 
 def with_seq(layer: DataFrame) -> DataFrame:
-    """Number a layer written by the ingestion streams in arrival order, as the per-device reports need."""
-    return with_row_number(layer, "seq", ["_ingested_time", "_input_file_name", "_position"])
+    """Number a layer written by the ingestion streams in arrival order, as the per-device reports need.
+
+    Readings from JSON Lines have no position, so within one such file they go by device and time.
+    """
+    return with_row_number(layer, "seq", ["_ingested_time", "_input_file_name", "_position", *READING_COLUMNS])
 
 
 def backfill(files: DataFrame, lines: DataFrame, base_dir: str) -> Layers:
@@ -40,8 +40,8 @@ def backfill(files: DataFrame, lines: DataFrame, base_dir: str) -> Layers:
     from_files = parse_files(files.select("_input_file_name", "body")).drop("_position")
     from_lines = parse_lines(lines.select("_input_file_name", "line_text")).drop("is_malformed")
     bronze = publish(with_ingested_time(from_files.unionByName(from_lines)), f"{base_dir}/bronze")
-    silver = publish(cleanse(bronze), f"{base_dir}/silver", by_date_of="event_time")
-    gold = publish(window_stats(silver), f"{base_dir}/gold", by_date_of="window_start")
+    silver = publish(cleanse(bronze), f"{base_dir}/silver", by_date("event_time"))
+    gold = publish(window_stats(silver), f"{base_dir}/gold", by_date("window_start"))
     return Layers(bronze, silver, gold)
 
 
@@ -86,44 +86,6 @@ def merge_backlog(silver: DataFrame, backlog: DataFrame) -> DataFrame:
     )
 
 
-def touched_windows(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Return the Gold rows of the windows that hold a new reading, computed over old and new readings.
-
-    Only old readings near a new one of the same device are aggregated. If the history is divided by date,
-    the other dates are not even read.
-    """
-    period = floor_time("event_time", WINDOW_SIZE)
-    neighbours = F.array(*(plus(period, step * WINDOW_SIZE) for step in (-1, 0, 1)))
-    needed = new.select("device_id", F.explode(neighbours).alias("period")).distinct()
-    if DATE_COLUMN in history.columns:
-        history = history.where(F.col(DATE_COLUMN).isin(dates_of(needed, "period")))
-    # A hot device skips the join: the aggregation shrinks its readings before they are shuffled.
-    split = split_hot_keys(history.withColumn("period", period), "device_id")
-    nearby = split.ordinary.join(needed, ["device_id", "period"], "left_semi")
-    if split.hot is not None:
-        nearby = nearby.unionByName(split.hot)
-
-    def marked(readings: DataFrame, is_new: bool) -> DataFrame:
-        return readings.select("device_id", "event_time", "temperature", "humidity", F.lit(is_new).alias("is_new"))
-
-    gold = window_stats(marked(new, True).union(marked(nearby, False)), also=[F.bool_or("is_new").alias("touched")])
-    return gold.where("touched").drop("touched")
-
-
-def repair_gold(gold: VersionedTable, history: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert the windows that new readings touch, and return them with their ``previous_alert_status``.
-
-    ``history`` is the Silver that Gold was built from. The windows are recomputed rather than adjusted,
-    so running the same repair again changes nothing.
-    """
-    with cached(new.select("device_id", "event_time", "temperature", "humidity")) as readings:
-        repaired = materialize(touched_windows(history, readings), "repaired-windows")
-    before = gold.read(dates_of(repaired, "window_start"))
-    gold.upsert(repaired, GOLD_KEY)
-    previous = before.select(*GOLD_KEY, F.col("alert_status").alias("previous_alert_status"))
-    return repaired.join(previous, list(GOLD_KEY), "left")
-
-
 def compact_by_date(silver: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Copy Silver into few large files per date, and return the copy.
 
@@ -131,26 +93,28 @@ def compact_by_date(silver: DataFrame, path: str, rows_per_file: int = ROWS_PER_
     and readers can skip files by device. The copy replaces an earlier one only if the row count and a
     checksum over all columns match the source on every date.
     """
-    dated = silver.withColumn(DATE_COLUMN, utc_date("event_time"))
+    spark, dated = silver.sparkSession, silver.withColumn(DATE_COLUMN, utc_date("event_time"))
 
     def fingerprints(rows: DataFrame) -> dict:
         per_date = rows.groupBy(DATE_COLUMN).agg(F.count("*"), F.bit_xor(F.xxhash64(*dated.columns)))
         return {day: (count, checksum) for day, count, checksum in per_date.collect()}
 
     expected = fingerprints(dated)
-
-    def verify(copy: DataFrame) -> None:
-        differing = sorted({day for day, _ in fingerprints(copy).items() ^ expected.items()})
-        if differing:
-            raise LostRowsError(f"the copy differs from its source on {', '.join(map(str, differing))}")
-
     order = (DATE_COLUMN, "device_id", *EVENT_ORDER)
     rows = sum(count for count, _ in expected.values())
     # Range bounds are estimates. Aiming below the limit keeps most ranges from spilling into a second file.
     ranges = max(math.ceil(rows / (0.8 * rows_per_file)), min(_FEW_FILES, 1 + rows // _ROWS_WORTH_A_TASK))
-    table = VersionedTable(silver.sparkSession, path, by_date_of="event_time", rows_per_file=rows_per_file)
-    table.replace(dated.repartitionByRange(ranges, *order).sortWithinPartitions(*order), verify=verify)
-    return table.read()
+
+    def write_checked(draft: str) -> None:
+        writer = dated.repartitionByRange(ranges, *order).sortWithinPartitions(*order).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(draft, partitionBy=DATE_COLUMN)
+        copied = fingerprints(read_stored(spark, draft, dated.schema))
+        differing = sorted({day for day, _ in copied.items() ^ expected.items()})
+        if differing:
+            raise LostRowsError(f"the copy differs from its source on {', '.join(map(str, differing))}")
+
+    replace_table(spark, path, write_checked)
+    return read_stored(spark, path, dated.schema)
 
 
 def date_manifest(silver: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ Keys match case-sensitively, unknown keys are ignored and missing ones give null
 a JSON number is null and spoils nothing else. Broken text never raises an error.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.payloads import is_blank, parse_array, quote_numeric_text, starts_as_object
-from emberline.schemas import JSON_FIELDS, READING_COLUMNS
+from emberline.functions.payloads import array_items, is_blank, parse_array, quote_numeric_text, starts_as_object
+from emberline.schemas import JSON_FIELDS
 
 ANY_OBJECT = "struct<>"
-_READING = "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in JSON_FIELDS.items()) + ">"
 
 
 def with_objects(texts: DataFrame, text: Column, object_type: str) -> DataFrame:
@@ -25,57 +26,50 @@ def with_objects(texts: DataFrame, text: Column, object_type: str) -> DataFrame:
         .when(lone, F.concat(F.lit("["), "_text", F.lit("]")))
         .otherwise(F.col("_text"))
     )
-    items = F.col("_parsed.items")
+    items = array_items(F.col("_parsed"))
     # Damage may be no more than a mistyped value. A second parse that reads no values tells the two apart.
-    valid_json = F.col("_parsed.closed") & (
-        F.col("_parsed.damage").isNull() | parse_array(F.col("_array"), ANY_OBJECT)["damage"].isNull()
-    )
+    valid_json = F.col("_parsed.damage").isNull() | parse_array(F.col("_array"), ANY_OBJECT)["damage"].isNull()
     only_objects = F.forall(items, lambda item: item.isNotNull()) & (~lone | (F.size(items) == 1))
     return (
         texts.withColumn("_text", text)
         .withColumn("_array", as_array)
         .withColumn("_parsed", parse_array(F.col("_array"), object_type))
-        .select(*texts.columns, F.when(valid_json & only_objects, items).alias("objects"))
+        .select(*texts.columns, F.when(only_objects & valid_json, items).alias("objects"))
     )
 
 
-def _reading_columns(reading: Column) -> list[Column]:
-    return [reading[key].alias(name) for key, name in zip(JSON_FIELDS, READING_COLUMNS, strict=True)]
+def _reading_type(fields: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in fields.items()) + ">"
+
+
+def _reading_columns(reading: Column, fields: Mapping[str, str]) -> list[Column]:
+    return [reading[key].alias("event_time" if key == "timestamp" else key) for key in fields]
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, fields: Mapping[str, str] = JSON_FIELDS) -> DataFrame:
     """Replace each file's ``body`` by one row per reading, with its ``_position`` in the file.
 
     A blank or empty file gives no row. A broken file gives one row of nulls, so it shows in the audit.
     """
     others = [name for name in files.columns if name != "body"]
-    readings = F.coalesce("objects", F.array(F.lit(None).cast(_READING)))
+    readings = F.coalesce("objects", F.array(F.lit(None).cast(_reading_type(fields))))
     return (
-        with_objects(files, quote_numeric_text(F.col("body")), _READING)
+        with_objects(files, quote_numeric_text(F.col("body"), fields), _reading_type(fields))
         .select(*others, F.posexplode(readings).alias("_position", "reading"))
-        .select(*_reading_columns(F.col("reading")), *others, "_position")
+        .select(*_reading_columns(F.col("reading"), fields), *others, "_position")
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Mapping[str, str] = JSON_FIELDS) -> DataFrame:
     """Replace each ``line_text`` that is not blank by its reading, or by nulls marked ``is_malformed``."""
     others = [name for name in lines.columns if name != "line_text"]
     line = F.col("line_text")
-    one_object = F.when(starts_as_object(line), quote_numeric_text(line))
-    return with_objects(lines.where(~is_blank(line)), one_object, _READING).select(
-        *_reading_columns(F.get("objects", 0)), *others, F.col("objects").isNull().alias("is_malformed")
+    one_object = F.when(starts_as_object(line), quote_numeric_text(line, fields))
+    return with_objects(lines.where(~is_blank(line)), one_object, _reading_type(fields)).select(
+        *_reading_columns(F.get("objects", 0), fields), *others, F.col("objects").isNull().alias("is_malformed")
     )
 
 
-def parse_line_files(files: DataFrame) -> DataFrame:
-    """Do what :func:`parse_files` does for files of JSON Lines. Each broken line gives one row of nulls."""
-    lines = files.select("*", F.posexplode(F.split("body", "\n")).alias("_position", "line_text")).drop("body")
-    return parse_lines(lines).drop("is_malformed")
-
-
-FRAMINGS = {"array": parse_files, "lines": parse_line_files}
-
-
 def with_ingested_time(rows: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add ``_ingested_time``: the time at which the batch runs, unless another clock is given."""
     return rows.withColumn("_ingested_time", F.current_timestamp() if clock is None else clock)

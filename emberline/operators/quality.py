@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.payloads import tag_strings
 from emberline.operators.cleansing import has_bad_time, is_clean
 from emberline.operators.parsing import ANY_OBJECT, with_objects
 from emberline.operators.skew import lookup
@@ -10,8 +11,8 @@ from emberline.rules import OVERHEAT_ABOVE
 from emberline.schemas import JSON_FIELDS, READING_COLUMNS
 from emberline.sources.folders import materialize
 
-# The names that Spark gives to the JSON values that fit each declared type. VOID is null.
-_FITTING_JSON_TYPES = {"string": "^(STRING|VOID)", "double": "^(BIGINT|DECIMAL|DOUBLE|VOID)"}
+# How the text of a JSON value of each declared type begins, once strings are tagged.
+_FITTING_START = {"string": "^s", "double": "^[-0-9]"}
 
 
 def quality_funnel(bronze: DataFrame) -> DataFrame:
@@ -94,19 +95,17 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 
 def _issues_of(fields: Column) -> Column:
-    """The ``(field_name, issue)`` pairs of one JSON object, given as a map from keys to variants."""
+    """The ``(field_name, issue)`` pairs of one JSON object with tagged strings, given as a map of texts."""
     declared = F.lit(list(JSON_FIELDS))
-    mistyped = [
-        F.when(~F.schema_of_variant(fields[key]).rlike(_FITTING_JSON_TYPES[kind]), key)
-        for key, kind in JSON_FIELDS.items()
-    ]
+    present = F.transform(F.map_keys(fields), lambda key: F.substr(key, F.lit(2)))
+    mistyped = [F.when(~fields[f"s{key}"].rlike(_FITTING_START[kind]), key) for key, kind in JSON_FIELDS.items()]
 
     def labelled(keys: Column, issue: str) -> Column:
         return F.transform(keys, lambda key: F.struct(key.alias("field_name"), F.lit(issue).alias("issue")))
 
     return F.concat(
-        labelled(F.array_except(F.map_keys(fields), declared), "unknown"),
-        labelled(F.array_except(declared, F.map_keys(fields)), "missing"),
+        labelled(F.array_except(present, declared), "unknown"),
+        labelled(F.array_except(declared, present), "missing"),
         labelled(F.array_compact(F.array(*mistyped)), "wrong_type"),
     )
 
@@ -114,7 +113,7 @@ def _issues_of(fields: Column) -> Column:
 def schema_drift_report(files: DataFrame) -> DataFrame:
     """Count the objects and files in which a key is unknown, missing or of the wrong type, and since when."""
     return (
-        with_objects(files, F.col("body"), "map<string, variant>")
+        with_objects(files, tag_strings(F.col("body")), "map<string, string>")
         # A plain explode would make Spark add a filter that parses every body a second time.
         .select("file_name", "landed_time", F.explode_outer("objects").alias("fields"))
         .select("file_name", "landed_time", F.inline(_issues_of(F.col("fields"))))

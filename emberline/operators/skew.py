@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberline.session import shuffle_partitions
@@ -33,9 +33,10 @@ def split_hot_keys(rows: DataFrame, key: str) -> Split:
     spark = rows.sparkSession
     tasks = shuffle_partitions(spark)
     least = int(spark.conf.get(HOT_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
-    sizes = rows.groupBy(key).count().where(F.col("count") > least)
+    total = Observation()
+    sizes = rows.groupBy(key).count().observe(total, F.sum("count").alias("rows")).where(F.col("count") > least)
     largest = dict(sizes.orderBy(F.desc("count")).limit(tasks).collect())
-    share = max(least, rows.count() / tasks) if largest else least
+    share = max(least, total.get["rows"] / tasks) if largest else least
     hot = {value: size for value, size in largest.items() if size > share}
     if not hot:
         return Split(rows)

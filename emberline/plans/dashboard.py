@@ -8,9 +8,9 @@ from emberline.operators import cleansing, quality, reports, windows
 from emberline.plans import sql
 from emberline.sources.folders import scratch
 from emberline.sources.layers import read_layer
-from emberline.sources.replay import deliver_rows, delivery_folder
+from emberline.sources.replay import deliver_rows
+from emberline.sources.stored import read_stored, upsert
 from emberline.sources.tables import read_table
-from emberline.sources.versioned import VersionedTable
 from emberline.streaming.dashboard import DashboardLayers
 
 
@@ -127,15 +127,12 @@ LATEST_FILES_SQL = f"""
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each daily delivery in the three layers, refresh the SQL views, and record what the dashboard shows."""
     out_dir = out_dir or scratch(spark, "dashboard")
-    inbox = f"{out_dir}/inbox"
-    layers = DashboardLayers(spark, out_dir)
-    refreshes = VersionedTable(spark, f"{out_dir}/refreshes", f"delivery_date date, {reports.SUMMARY}")
-    for day in deliver_rows(read_table(spark, data_dir, "bronze_readings"), inbox):
-        delivery = read_layer(spark, delivery_folder(inbox, day), schemas.TABLES["bronze_readings"])
-        layers.apply(delivery, day.toordinal())
+    layers, refreshes = DashboardLayers(spark, out_dir), f"{out_dir}/refreshes"
+    for delivery in deliver_rows(read_table(spark, data_dir, "bronze_readings"), f"{out_dir}/inbox"):
+        layers.apply(read_layer(spark, delivery.folder, schemas.TABLES["bronze_readings"]), delivery.number)
         summary = reports.dashboard_summary(layers.refresh())
-        refreshes.append(summary.select(F.lit(day.date()).alias("delivery_date"), "*"), day.toordinal())
-    return refreshes.read()
+        upsert(summary.select(F.lit(delivery.start.date()).alias("delivery_date"), "*"), refreshes, ["delivery_date"])
+    return read_stored(spark, refreshes, f"delivery_date date, {reports.SUMMARY}")
 
 
 DASHBOARD_REFRESH_SQL = f"""

@@ -1,16 +1,18 @@
 """Jobs at the landing folder: reading, checking and writing the JSON that devices send."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.functions.payloads import file_basename
 from emberline.operators import parsing, quality
 from emberline.plans import sql
 from emberline.sources import landing
-from emberline.sources.folders import scratch
+from emberline.sources.folders import make, scratch, without_scheme
 from emberline.sources.layers import Lake, read_layer
+from emberline.sources.replay import deliver_files
 from emberline.sources.tables import read_table
-from emberline.streaming.pipeline import start_bronze
+from emberline.streaming.pipeline import run_pipeline, start_bronze
 from emberline.streaming.runner import drain
 
 
@@ -29,6 +31,31 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 BRONZE_INGEST_STREAM_SQL = f"SELECT * EXCLUDE (landed_time, place) FROM {sql.FILE_READINGS}"
 
 
+def landing_archive_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest daily deliveries, move ingested files to an archive, and account for every file that landed.
+
+    A batch's files are archived when the next batch starts, so those of the last delivery are still in the landing
+    folder. Each file is listed with its place, size and digest, and its number of rows in Bronze.
+    """
+    lake = Lake(out_dir or scratch(spark, "archiving-lake"), archiving=True)
+    for _ in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing):
+        run_pipeline(spark, lake, ["bronze"])
+    waiting = landing.file_digests(spark, lake.landing).withColumn("location", F.lit("landing"))
+    archived = landing.file_digests(spark, lake.archive + without_scheme(spark, lake.landing))
+    bronze = _readings_by_file(read_layer(spark, make(spark, lake.table("bronze")), schemas.BRONZE))
+    return (
+        waiting.union(archived.withColumn("location", F.lit("archive")))
+        .join(bronze.groupBy("file_name").count(), "file_name", "left")
+        .selectExpr("file_name", "location", "body_bytes", "body_sha256", "coalesce(count, 0) AS bronze_rows")
+    )
+
+
+LANDING_ARCHIVE_STREAM_SQL = f"""
+    SELECT file_name, if(landed_time::DATE < max(landed_time::DATE) OVER (), 'archive', 'landing') AS location,
+           strlen(body) AS body_bytes, sha256(body) AS body_sha256, coalesce(len(items), 1) AS bronze_rows
+    FROM {sql.FILE_ITEMS}"""
+
+
 def json_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read JSON Lines under the declared schema, marking broken lines instead of failing."""
     return parsing.parse_lines(read_table(spark, data_dir, "landing_lines"))

@@ -1,13 +1,13 @@
-"""Batch jobs that rebuild, merge, repair and compact the stored layers."""
+"""Batch jobs that rebuild, merge, repair, retract from and compact the stored layers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import schemas
-from emberline.operators import cleansing, maintenance, windows
+from emberline.operators import cleansing, maintenance, repairs, windows
 from emberline.plans import sql
 from emberline.sources.folders import scratch
+from emberline.sources.stored import by_date, publish, read_stored, reopen
 from emberline.sources.tables import read_table
-from emberline.sources.versioned import VersionedTable, publish
 
 
 def landing_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,11 +35,13 @@ def silver_merge_backlog(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The first merge starts from the Silver input, and each later one from the stored copy.
     """
-    merged = VersionedTable(spark, f"{out_dir or scratch(spark, 'merge')}/merged_silver")
-    silver = read_table(spark, data_dir, "silver_readings") if merged.is_new() else merged.read()
+    path = f"{out_dir or scratch(spark, 'merge')}/merged_silver"
+    if reopen(spark, path):
+        silver = read_stored(spark, path, schemas.TABLES["silver_readings"])
+    else:
+        silver = read_table(spark, data_dir, "silver_readings")
     backlog = cleansing.cleanse(read_table(spark, data_dir, "bronze_readings"))
-    merged.replace(maintenance.merge_backlog(silver, backlog))
-    return merged.read().select(*schemas.READING_COLUMNS, "outcome")
+    return publish(maintenance.merge_backlog(silver, backlog), path).select(*schemas.READING_COLUMNS, "outcome")
 
 
 _LAST_PER_KEY = "QUALIFY seq = max(seq) OVER (PARTITION BY device_id, event_time)"
@@ -60,14 +62,13 @@ SILVER_MERGE_BACKLOG_SQL = f"""
 def gold_incremental_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring a stored Gold table up to date with a Bronze backlog, recomputing only the windows that it touches.
 
-    If no Gold table is stored yet, it is first built from Silver.
+    If no Gold table is stored yet, it is first built from Silver. Backlogs applied earlier keep counting.
     """
     out_dir = out_dir or scratch(spark, "repair")
     silver = read_table(spark, data_dir, "silver_readings")
-    gold = VersionedTable(spark, f"{out_dir}/gold", by_date_of="window_start")
-    if gold.is_new():
-        publish(windows.window_stats(silver), gold.path, by_date_of="window_start")
-    return maintenance.repair_gold(gold, silver, cleansing.cleanse(read_table(spark, data_dir, "bronze_readings")))
+    if not reopen(spark, f"{out_dir}/gold"):
+        publish(windows.window_stats(silver), f"{out_dir}/gold", by_date("window_start"))
+    return repairs.repair_gold(out_dir, silver, cleansing.cleanse(read_table(spark, data_dir, "bronze_readings")))
 
 
 GOLD_INCREMENTAL_REPAIR_SQL = f"""
@@ -78,6 +79,42 @@ GOLD_INCREMENTAL_REPAIR_SQL = f"""
     LEFT JOIN {sql.gold()} AS earlier USING (device_id, window_start)"""
 
 
+def source_file_retraction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Withdraw source files from stored Silver, and correct the Gold windows and alerts that they fed.
+
+    ``files`` names them in ``_input_file_name``; by default they are those with an impossible measure. Silver and
+    Gold are first built from Bronze if they are not stored yet. Returns the windows that lost a reading.
+    """
+    out_dir = out_dir or scratch(spark, "retraction")
+    bronze = read_table(spark, data_dir, "bronze_readings")
+    if not reopen(spark, f"{out_dir}/silver"):
+        publish(cleansing.cleanse(bronze), f"{out_dir}/silver", by_date("event_time"))
+    if not reopen(spark, f"{out_dir}/gold"):
+        silver = read_stored(spark, f"{out_dir}/silver", schemas.TABLES["silver_readings"])
+        publish(windows.window_stats(silver), f"{out_dir}/gold", by_date("window_start"))
+    corrected = repairs.retract_files(out_dir, repairs.suspicious_files(bronze) if files is None else files)
+    counts, statuses = ("removed_readings", "remaining_readings"), ("alert_status", "previous_alert_status")
+    return corrected.select(*windows.GOLD_KEY, *counts, "avg_temperature", "avg_humidity", "max_temperature", *statuses)
+
+
+SOURCE_FILE_RETRACTION_SQL = f"""
+    WITH placed AS (
+        SELECT *, _input_file_name IN (
+            SELECT _input_file_name FROM bronze_readings
+            WHERE temperature < -50 OR temperature > 150 OR humidity < 0 OR humidity > 100) AS withdrawn
+        FROM {sql.windowed(sql.silver())}),
+    losses AS (
+        SELECT device_id, window_start, count(*) FILTER (withdrawn) AS removed_readings,
+               count(*) FILTER (NOT withdrawn) AS remaining_readings
+        FROM placed GROUP BY ALL HAVING removed_readings > 0)
+    SELECT losses.*, rebuilt.* EXCLUDE (device_id, window_start, window_end),
+           earlier.alert_status AS previous_alert_status
+    FROM losses JOIN {sql.gold("placed")} AS earlier USING (device_id, window_start)
+    LEFT JOIN {sql.gold("(FROM placed WHERE NOT withdrawn)")} AS rebuilt USING (device_id, window_start)"""
+
+
 def silver_compact_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite Silver into few large files per event date, prove that nothing was lost, and describe the copy."""
     out_dir = out_dir or scratch(spark, "compaction")

@@ -8,9 +8,9 @@ from emberline.models.holdout import holdout_cut
 from emberline.models.humidity import HumidityModel
 from emberline.operators.cleansing import require_device
 from emberline.plans import sql
-from emberline.sources.folders import new_folder, scratch
+from emberline.sources.folders import materialize, new_folder, scratch
+from emberline.sources.stored import publish
 from emberline.sources.tables import read_table
-from emberline.sources.versioned import publish
 
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def overheat_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """Learn to warn five minutes before a device overheats, store the model, and score the last day with it."""
     silver = read_table(spark, data_dir, "silver_readings")
     cut = holdout_cut(silver)
-    examples = risk.risk_examples(silver)
+    examples = materialize(risk.risk_examples(silver), "risk-examples")
     path = f"{new_folder(spark, out_dir or scratch(spark, 'risk'), 'overheat-risk').path}/model"
     risk.train_risk_model(examples, cut, path)
     return risk.score_risk(examples.where(F.col("event_time") >= cut), path)

@@ -15,7 +15,7 @@ from emberline.streaming.devices import DeviceSilences, DeviceState, HealthChang
 from emberline.streaming.monitor import LiveMonitor
 from emberline.streaming.pipeline import append_to
 from emberline.streaming.runner import drain
-from emberline.streaming.windows import OpenWindowAlerts, incidents_stream
+from emberline.streaming.windows import OpenWindowAlerts, cooling_failures_stream, incidents_stream
 
 
 def live_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,3 +130,22 @@ def overheat_incidents_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
 OVERHEAT_INCIDENTS_STREAM_SQL = f"""
     FROM ({OVERHEAT_INCIDENTS_SQL}) WHERE incident_end + INTERVAL 5 MINUTE <= {sql.final_watermark()}"""
+
+
+def site_cooling_failure_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append an alert for each site and closed window in which most of its sensors exceed their own limits."""
+    lake = Lake(out_dir or scratch(spark, "cooling-failures"))
+    roster = read_table(spark, data_dir, "device_roster")
+    failures = cooling_failures_stream(stream_table(spark, data_dir, "silver_readings"), roster)
+    drain(append_to(lake, "cooling_failures", failures))
+    return read_layer(spark, lake.table("cooling_failures"), failures.schema)
+
+
+SITE_COOLING_FAILURE_STREAM_SQL = f"""
+    SELECT site, window_start, window_end, count(DISTINCT device_id) AS reporting_devices,
+           count(DISTINCT device_id) FILTER (is_hot) AS hot_devices,
+           max(temperature) FILTER (is_hot) AS max_temperature
+    FROM (SELECT *, temperature > coalesce(temperature_limit, 80) AS is_hot
+          FROM {sql.windowed(sql.MEASURED)} JOIN device_roster USING (device_id))
+    WHERE site IS NOT NULL AND window_end <= {sql.final_watermark()}
+    GROUP BY ALL HAVING hot_devices >= 2 AND 2 * hot_devices > reporting_devices"""

@@ -1,28 +1,34 @@
 """Jobs that stream readings through the layers: one hop at a time, or the whole chain."""
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline import schemas
+from emberline.functions.payloads import file_basename
 from emberline.operators import cleansing, reports
 from emberline.plans import sql
+from emberline.rules import MAX_CLOCK_LEAD, UTC_OR_OFFSET_TIME
+from emberline.sources.batches import BatchLog
 from emberline.sources.folders import make, scratch
 from emberline.sources.landing import write_files
 from emberline.sources.layers import Lake, read_layer, read_layer_stream
-from emberline.sources.replay import deliver_files, deliver_rows
+from emberline.sources.replay import Delivery, deliver_files, deliver_rows, deliveries_in
+from emberline.sources.stored import read_stored, upsert
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.versioned import VersionedTable
 from emberline.streaming.pipeline import append_to, catch_up, run_pipeline, running_pipeline, stored_sizes
 from emberline.streaming.quality import DistinctSilver
 from emberline.streaming.runner import drain
-from emberline.streaming.windows import dropped_as_late, window_alerts_stream
+from emberline.streaming.windows import LATE_DATA, from_fast_clock, late_data, window_alerts_stream
 
 _log = logging.getLogger(__name__)
 
 _SIZES = "bronze_rows bigint, silver_rows bigint, gold_rows bigint, critical_rows bigint"
+_FIRST_FEED = schemas.Feed(version=1)
+_UPGRADED_FEED = schemas.Feed({"vibration": "double", "firmware": "string"}, UTC_OR_OFFSET_TIME, version=2)
 
 
 def _stored_gold(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -67,17 +73,18 @@ GOLD_WINDOW_ALERTS_STREAM_SQL = f"FROM {sql.gold()} WHERE window_end <= {sql.fin
 def gold_late_data_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build Gold from daily deliveries: a late reading counts in open windows and is dropped from closed ones.
 
-    The stream stops after each delivery and resumes for the next. What it dropped is logged, and stored
-    per delivery in the table ``late_data``.
+    The stream stops after each delivery and resumes for the next. How many readings it dropped, in part or in
+    whole, is logged, and stored per delivery in the table ``late_data``.
     """
-    lake = Lake(out_dir or scratch(spark, "late-gold"))
-    late_data = VersionedTable(spark, lake.table("late_data"))
-    for day in deliver_rows(read_table(spark, data_dir, "silver_readings"), lake.table("silver")):
-        silver = read_layer_stream(spark, lake.table("silver"), schemas.TABLES["silver_readings"])
-        dropped = dropped_as_late(drain(append_to(lake, "gold", window_alerts_stream(silver))))
-        _log.info("delivery of %s: dropped %d late updates to closed windows", day.date(), dropped)
-        report = spark.sql("SELECT ? AS delivery_date, bigint(?) AS dropped_updates", [day.date(), dropped])
-        late_data.append(report, day.toordinal())
+    lake, schema = Lake(out_dir or scratch(spark, "late-gold")), schemas.TABLES["silver_readings"]
+    losses = BatchLog(spark, lake.table("late_data"), f"delivery_date date, {LATE_DATA}")
+    for delivery in deliver_rows(read_table(spark, data_dir, "silver_readings"), lake.table("silver")):
+        drain(append_to(lake, "gold", window_alerts_stream(read_layer_stream(spark, lake.table("silver"), schema))))
+        watermark = losses.read(before=delivery.number).agg(F.max("watermark")).scalar()
+        lost = late_data(read_layer(spark, delivery.folder, schema), watermark)
+        losses.append(lost.select(F.lit(delivery.start.date()).alias("delivery_date"), "*"), delivery.number)
+    totals = losses.read().groupBy().sum("wholly_dropped", "partly_dropped", "readings").fillna(0).first()
+    _log.info("so far %d readings were dropped from all their windows and %d from some, of %d", *totals)
     return _stored_gold(spark, lake)
 
 
@@ -86,6 +93,70 @@ GOLD_LATE_DATA_STREAM_SQL = f"""
     FROM {sql.gold("counted")} WHERE window_end <= {sql.final_watermark()}"""
 
 
+def gold_guarded_watermark_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_ahead: timedelta = MAX_CLOCK_LEAD
+) -> DataFrame:
+    """Build Gold from daily deliveries in which one fast clock cannot close every device's windows.
+
+    Readings stamped more than ``max_ahead`` after their ingestion go to the table ``quarantine`` instead, unchanged.
+    """
+    lake = Lake(out_dir or scratch(spark, "guarded-gold"))
+    readings = read_table(spark, data_dir, "silver_readings").union(read_table(spark, data_dir, "fast_clock_readings"))
+    for _ in deliver_rows(readings, lake.table("silver")):
+        silver = read_layer_stream(spark, lake.table("silver"), schemas.TABLES["silver_readings"])
+        drain(append_to(lake, "quarantine", silver.where(from_fast_clock(max_ahead))))
+        drain(append_to(lake, "gold", window_alerts_stream(silver.where(~from_fast_clock(max_ahead)))))
+    return _stored_gold(spark, lake)
+
+
+GOLD_GUARDED_WATERMARK_STREAM_SQL = f"""
+    WITH accepted AS (
+        FROM (FROM silver_readings UNION ALL FROM fast_clock_readings)
+        WHERE event_time <= _ingested_time + INTERVAL 10 MINUTE),
+    counted AS (FROM {sql.delivered_daily("accepted")} WHERE NOT missed)
+    FROM {sql.gold("counted")} WHERE window_end <= {sql.final_watermark("accepted")}"""
+
+
+def schema_upgrade_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    before: schemas.Feed = _FIRST_FEED,
+    after: schemas.Feed = _UPGRADED_FEED,
+) -> DataFrame:
+    """Add fields and a time pattern to a pipeline in service, without rebuilding its stored Bronze and Silver.
+
+    The first day's files are ingested under the feed ``before`` and all later ones under ``after``, which by
+    default adds vibration, firmware and times with an offset. Returns the old and new Silver rows together.
+    """
+    lake = Lake(out_dir or scratch(spark, "upgraded-lake"))
+    for delivery in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing):
+        upgraded = delivery.start > deliveries_in(spark, lake.landing)[0].start
+        run_pipeline(spark, replace(lake, feed=after if upgraded else before), ["bronze", "silver"])
+    silver = read_layer(spark, make(spark, lake.table("silver")), after.silver)
+    file_name = file_basename("_input_file_name").alias("file_name")
+    version = [] if after.version is None else ["schema_version"]
+    return silver.select(*schemas.READING_COLUMNS, *after.extra_fields, file_name, *version)
+
+
+SCHEMA_UPGRADE_STREAM_SQL = rf"""
+    WITH objects AS (
+        SELECT file_name, unnest(items) AS item,
+               landed_time::DATE > (SELECT min(landed_time)::DATE FROM landing_files) AS upgraded
+        FROM {sql.FILE_ITEMS}),
+    raw AS (SELECT {sql.READING_FIELDS}, * FROM objects),
+    timed AS (
+        SELECT * REPLACE (coalesce({sql.DEVICE_TIME}, CASE WHEN upgraded AND regexp_full_match(event_time,
+            '\d{{4}}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{1,3}}[+-]((0\d|1[0-7]):[0-5]\d|18:00)')
+            THEN try_cast(upper(event_time) AS TIMESTAMPTZ) END) AS event_time)
+        FROM raw)
+    SELECT device_id, event_time, {sql.rounded("temperature")} AS temperature, humidity, status,
+           CASE WHEN upgraded AND json_type(item, '$.vibration') IN {sql.JSON_NUMBER}
+                THEN (item ->> 'vibration')::DOUBLE END AS vibration,
+           CASE WHEN upgraded THEN item ->> 'firmware' END AS firmware, file_name, 1 + upgraded::INT AS schema_version
+    FROM timed WHERE device_id IS NOT NULL AND humidity IS NOT NULL AND event_time IS NOT NULL"""
+
+
 def landing_to_gold_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the archived files, carry them through Bronze and Silver, and return the Gold table."""
     lake = Lake(out_dir or scratch(spark, "lake"))
@@ -102,12 +173,11 @@ LANDING_TO_GOLD_STREAM_SQL = f"""
 def landing_to_gold_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the three layers once per daily delivery, as a scheduler would, and record their sizes after each."""
     lake = Lake(out_dir or scratch(spark, "scheduled-lake"))
-    runs = VersionedTable(spark, lake.table("runs"), f"delivery_date date, {_SIZES}")
-    for day in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing):
+    for delivery in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing):
         run_pipeline(spark, lake)
-        sizes = stored_sizes(lake.snapshot(spark))
-        runs.append(sizes.select(F.lit(day.date()).alias("delivery_date"), "*"), day.toordinal())
-    return runs.read()
+        sizes = stored_sizes(lake.snapshot(spark)).select(F.lit(delivery.start.date()).alias("delivery_date"), "*")
+        upsert(sizes, lake.table("runs"), ["delivery_date"])
+    return read_stored(spark, lake.table("runs"), f"delivery_date date, {_SIZES}")
 
 
 LANDING_TO_GOLD_RESTART_SQL = f"""
@@ -135,25 +205,31 @@ def landing_to_gold_continuous(
     wave: timedelta = timedelta(hours=12),
     every: timedelta = timedelta(milliseconds=200),
 ) -> DataFrame:
-    """Keep the three streams running side by side while files land in waves, and report after each wave.
+    """Keep the three streams running side by side while files land in waves, and report while they write.
 
-    The streams are never stopped for a report. Once they have caught up with a wave, the dashboard is
-    answered from one snapshot of the layers, and a row with the sizes of Bronze, Silver and every panel
-    is stored.
+    The streams are never stopped for a report. The dashboard is answered from one snapshot of the layers as soon
+    as a wave is in Bronze, while Silver and Gold are at work on it, and again when they have ``caught_up``. Each
+    time, a row with the sizes of Bronze, Silver and every panel is stored.
     """
     lake = Lake(out_dir or scratch(spark, "live-lake"))
-    schema = f"wave_start timestamp, bronze_rows bigint, silver_rows bigint, {reports.SUMMARY}"
-    refreshes = VersionedTable(spark, lake.table("refreshes"), schema)
-    with running_pipeline(spark, lake, every) as queries:
-        for start in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing, wave):
-            catch_up(queries)
-            layers = lake.snapshot(spark)
-            reports.register_views(**layers._asdict())
-            summary = reports.dashboard_summary(reports.dashboard(spark)).select(
-                F.lit(start).alias("wave_start"),
-                reports.row_count(layers.bronze).alias("bronze_rows"),
-                reports.row_count(layers.silver).alias("silver_rows"),
-                "*",
-            )
-            refreshes.append(summary, int(start.timestamp()))
-    return refreshes.read()
+
+    def report(delivery: Delivery, caught_up: bool) -> None:
+        layers = lake.snapshot(spark)
+        reports.register_views(**layers._asdict())
+        summary = reports.dashboard_summary(reports.dashboard(spark)).select(
+            F.lit(delivery.start).alias("wave_start"),
+            F.lit(caught_up).alias("caught_up"),
+            reports.row_count(layers.bronze).alias("bronze_rows"),
+            reports.row_count(layers.silver).alias("silver_rows"),
+            "*",
+        )
+        upsert(summary, lake.table("refreshes"), ["wave_start", "caught_up"])
+
+    with running_pipeline(spark, lake, every) as (bronze, *downstream):
+        for delivery in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing, wave):
+            catch_up([bronze])
+            report(delivery, caught_up=False)
+            catch_up(downstream)
+            report(delivery, caught_up=True)
+    schema = f"wave_start timestamp, caught_up boolean, bronze_rows bigint, silver_rows bigint, {reports.SUMMARY}"
+    return read_stored(spark, lake.table("refreshes"), schema)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators import cleansing, episodes, quality
 from emberline.plans import sql
 from emberline.sources.folders import scratch
+from emberline.sources.stored import publish
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.versioned import publish
 from emberline.streaming.quality import QualityFunnel
 from emberline.streaming.runner import drain
 

@@ -6,15 +6,15 @@ from emberline.operators import rollups
 from emberline.plans import sql
 from emberline.schemas import DATE_COLUMN
 from emberline.sources.folders import scratch
+from emberline.sources.stored import by_date, publish
 from emberline.sources.tables import read_table
-from emberline.sources.versioned import publish
 
 
 def hourly_device_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Condense readings into a stored table with one row per device and hour."""
     out_dir = out_dir or scratch(spark, "hourly")
     hours = rollups.hourly_device_rollup(read_table(spark, data_dir, "silver_readings"))
-    return publish(hours, f"{out_dir}/device_hours", by_date_of="hour_start").drop(DATE_COLUMN)
+    return publish(hours, f"{out_dir}/device_hours", by_date("hour_start")).drop(DATE_COLUMN)
 
 
 HOURLY_DEVICE_ROLLUP_SQL = f"""

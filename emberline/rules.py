@@ -10,11 +10,18 @@ WARM_ABOVE = 30.0
 PLAUSIBLE_TEMPERATURE = (-50.0, 150.0)
 PLAUSIBLE_HUMIDITY = (0.0, 100.0)
 
+# Patterns, as regular expressions, of the ISO 8601 times that cleansing can be told to accept.
+UTC_TIME = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d\.\d{1,3}[Zz]"
+UTC_OR_OFFSET_TIME = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d\.\d{1,3}([Zz]|[+-]\d\d:\d\d)"
+
 # Gold windows, and how long after its end a window still accepts readings.
 WINDOW_SIZE = timedelta(minutes=5)
 WINDOW_SLIDE = timedelta(minutes=1)
 LATENESS = timedelta(minutes=10)
 
+# A reading stamped further than this after its ingestion comes from a wrongly set clock.
+MAX_CLOCK_LEAD = timedelta(minutes=10)
+
 # Readings in a device's rolling frame.
 HISTORY = 15
 

@@ -1,5 +1,10 @@
 """Declared schemas, as Spark DDL. No reader infers one."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from emberline.rules import UTC_TIME
+
 # The keys of a reading in landed JSON, with their types. The key "timestamp" is stored as ``event_time``.
 JSON_FIELDS = {
     "device_id": "string",
@@ -31,5 +36,44 @@ TABLES = {
     "landing_lines": "file_name string, line_text string",
     "bronze_readings": f"seq bigint, {_RAW}, {_LINEAGE}",
     "silver_readings": f"seq bigint, {_CLEAN}, {_LINEAGE}",
+    "fast_clock_readings": f"seq bigint, {_CLEAN}, {_LINEAGE}",
     "device_roster": "device_id string, site string, asset_type string, temperature_limit double",
 }
+
+
+@dataclass(frozen=True)
+class Feed:
+    """What devices send: any ``extra_fields``, each a ``double`` or a ``string``, and the pattern of their times.
+
+    A pipeline in service can resume with more fields or another pattern. Its earlier rows stay as they are and
+    read as null in the new fields. With a ``version``, each ingested row records it as ``schema_version``.
+    """
+
+    extra_fields: Mapping[str, str] = field(default_factory=dict, hash=False)
+    time_pattern: str = UTC_TIME
+    version: int | None = None
+
+    def __post_init__(self):
+        taken = {*JSON_FIELDS, *READING_COLUMNS, DATE_COLUMN, "schema_version"}
+        for name, kind in self.extra_fields.items():
+            if kind not in ("double", "string") or not name.isidentifier() or name[0] == "_" or name.lower() in taken:
+                raise ValueError(f"{name} {kind} is not a new, plainly named field of type double or string")
+
+    @property
+    def fields(self) -> dict[str, str]:
+        """All declared JSON keys, with their types."""
+        return {**JSON_FIELDS, **self.extra_fields}
+
+    @property
+    def bronze(self) -> str:
+        """The schema of Bronze."""
+        return self._extend(BRONZE)
+
+    @property
+    def silver(self) -> str:
+        """The schema of Silver."""
+        return self._extend(SILVER)
+
+    def _extend(self, schema: str) -> str:
+        added = {**self.extra_fields, **({} if self.version is None else {"schema_version": "int"})}
+        return ", ".join([schema, *(f"`{name}` {kind}" for name, kind in added.items())])

@@ -1,4 +1,7 @@
-"""Spark sessions. Results never depend on these settings, nor on the session's time zone."""
+"""Spark sessions. Results never depend on these settings, nor on the session's time zone.
+
+Only :func:`build_session` sets anything for good. Jobs and operators leave a session as they found it.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +10,7 @@ from pyspark.sql import SparkSession
 
 # Without this, Spark leaves a hot key in one task whenever a later step could reuse the join's partitioning.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_LISTING_TASKS_ON_A_CLUSTER = 1000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -17,27 +21,41 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     # Recording the Python call site of every Column takes longer than planning most of the reports.
     at_start = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     spark = builder.config(map={**at_start, **(settings or {})}).getOrCreate()
-    # Spark's default INT96 timestamps carry no statistics, so time filters could not skip row groups.
-    prefer(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **SPLIT_SKEWED_JOINS})
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism if is_local(spark) else _LISTING_TASKS_ON_A_CLUSTER
+    _prefer(
+        spark,
+        {
+            # Spark's default INT96 timestamps carry no statistics, so time filters could not skip row groups.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Landed files are tiny. By default Spark lists each in a task of its own and reads only 32 per task.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+            "spark.sql.files.openCostInBytes": "256k",
+            **SPLIT_SKEWED_JOINS,
+        },
+    )
     return spark
 
 
-def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply each setting unless the cluster or the caller has already chosen a value for it."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs on one machine, with a fixed number of cores."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    return unchosen
 
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings as :func:`prefer` does, for the length of the block only."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    prefer(spark, settings)
+    """For the length of the block, apply each setting for which neither cluster nor caller has chosen a value."""
+    applied = _prefer(spark, settings)
     try:
         yield
     finally:
-        for key in unchosen:
+        for key in applied:
             spark.conf.unset(key)
 
 
@@ -46,6 +64,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def backlog_step(spark: SparkSession) -> dict[str, str]:
-    """Return the reader options that cut a backlog into batches of a gigabyte per core, so a restart repeats little."""
-    return {"maxBytesPerTrigger": f"{spark.sparkContext.defaultParallelism * 2**30}"}
+def file_stream_options(spark: SparkSession, in_steps: bool = False) -> dict[str, str]:
+    """Return the options of every stream that follows files.
+
+    By default Spark skips, without a word, any file dated seven days before the newest one. ``in_steps`` cuts a
+    backlog into batches of a gigabyte per core, so that a restart repeats little. That must not be done anywhere
+    ahead of a watermark, which the first step would move past the readings of the later ones.
+    """
+    steps = {"maxBytesPerTrigger": f"{spark.sparkContext.defaultParallelism * 2**30}"} if in_steps else {}
+    return {"maxFileAge": "3650000d", **steps}

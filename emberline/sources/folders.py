@@ -3,15 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.session import SPLIT_SKEWED_JOINS, preferring
+from emberline.session import SPLIT_SKEWED_JOINS, is_local, preferring
 
 _scoped_folders: ContextVar[list["Owned"] | None] = ContextVar("scoped_folders", default=None)
+_SIGNATURE = f"_run-{uuid.uuid4().hex}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,6 +26,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def without_scheme(spark: SparkSession, path: str) -> str:
+    """Return the absolute form of a path within its file system."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     filesystem, location = _locate(spark, path)
@@ -62,13 +69,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Return the content of a small text file."""
-    filesystem, location = _locate(spark, path)
-    with closing(filesystem.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
 @dataclass(frozen=True)
 class Owned:
     """A file or folder that this run created. These are the only paths that the library ever removes."""
@@ -94,24 +94,31 @@ def new_folder(spark: SparkSession, parent: str, prefix: str) -> Owned:
 
 
 @contextmanager
-def staged(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden folder beside ``target`` that is renamed to it when the block ends, or removed if that fails."""
-    draft = new_folder(spark, target.rpartition("/")[0], "_draft")
+def draft_in(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new folder that Spark's readers skip. Whatever is still in it when the block ends is removed."""
+    draft = new_folder(spark, parent, "_draft")
     try:
         yield draft.path
-        move(spark, draft.path, target)
     finally:
         draft.remove()
 
 
-def new_text_file(spark: SparkSession, parent: str, name: str, text: str) -> Owned:
-    """Create a small text file that appears whole or not at all. Fails if the name is taken."""
-    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, draft)
-    with closing(filesystem.create(location, False)) as stream:
-        stream.write(text.encode())
-    move(spark, draft, f"{parent}/{name}")
-    return Owned(spark, f"{parent}/{name}")
+@contextmanager
+def staged(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a draft folder beside ``target`` that is renamed to it if the block succeeds."""
+    with draft_in(spark, target.rpartition("/")[0]) as draft:
+        yield draft
+        move(spark, draft, target)
+
+
+def sign(spark: SparkSession, draft: str) -> None:
+    """Mark a folder that this run has just written, so that :func:`made_in_this_run` knows it after a rename."""
+    make(spark, f"{draft}/{_SIGNATURE}")
+
+
+def made_in_this_run(spark: SparkSession, path: str) -> Owned | None:
+    """Return a folder as removable if this run signed it."""
+    return Owned(spark, path) if exists(spark, f"{path}/{_SIGNATURE}") else None
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -119,7 +126,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
     return context.getCheckpointDir()

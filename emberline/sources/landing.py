@@ -1,31 +1,25 @@
 """The landing folder: reading the JSON files that devices upload, and writing such files."""
 
+import hashlib
 import re
+from collections.abc import Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from emberline.functions.clock import iso_millis
-from emberline.functions.payloads import batch_name, encode_json
-from emberline.operators.parsing import FRAMINGS
+from emberline.functions.payloads import batch_name, encode_json, file_basename
+from emberline.operators.parsing import parse_files, parse_lines
 from emberline.schemas import JSON_FIELDS, READING_COLUMNS
-from emberline.session import prefer
+from emberline.session import file_stream_options, shuffle_partitions
 from emberline.sources import folders
 
-
-def _expect_small_files(spark: SparkSession) -> None:
-    """By default Spark lists each file in a task of its own and reads only 32 files per task."""
-    prefer(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "256k",
-        },
-    )
+FRAMINGS = ("array", "lines")
 
 
 def with_source_file(scan: DataFrame) -> DataFrame:
@@ -35,46 +29,111 @@ def with_source_file(scan: DataFrame) -> DataFrame:
     return scan.withColumn("_input_file_name", path)
 
 
-def _as_landed_files(scan: DataFrame) -> DataFrame:
-    return with_source_file(scan).select(
+def _files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return with_source_file(reader.text(path, wholetext=True, recursiveFileLookup=True)).select(
         "_input_file_name",
         F.col("_metadata.file_modification_time").alias("landed_time"),
         F.col("value").alias("body"),
     )
 
 
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    scan = reader.text(path, recursiveFileLookup=True)
+    return with_source_file(scan).select("_input_file_name", F.col("value").alias("line_text"))
+
+
+def _readings(
+    reader: DataFrameReader | DataStreamReader, path: str, framing: str, fields: Mapping[str, str]
+) -> DataFrame:
+    if framing not in FRAMINGS:
+        raise ValueError(f"framing must be one of {FRAMINGS}")
+    if framing == "array":
+        return parse_files(_files(reader, path).drop("landed_time"), fields)
+    # Several tasks may share a large file of lines, so none of them knows a line's place in it.
+    readings = parse_lines(_lines(reader, path), fields).drop("is_malformed")
+    return readings.withColumn("_position", F.lit(None).cast("int"))
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None, archive: str | None) -> DataStreamReader:
+    reader = spark.readStream.options(**file_stream_options(spark))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.options(cleanSource="archive", sourceArchiveDir=archive) if archive else reader
+
+
 def read_landed_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """Read one row per file under a folder: ``_input_file_name``, ``landed_time`` and ``body``."""
-    _expect_small_files(spark)
-    return _as_landed_files(spark.read.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True))
+    return _files(spark.read.option("pathGlobFilter", pattern), path)
 
 
 def read_landed_lines(spark: SparkSession, path: str, pattern: str = "*.jsonl") -> DataFrame:
     """Read one row per line of the JSON Lines files under a folder: ``_input_file_name`` and ``line_text``."""
-    _expect_small_files(spark)
-    scan = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return with_source_file(scan).select("_input_file_name", F.col("value").alias("line_text"))
+    return _lines(spark.read.option("pathGlobFilter", pattern), path)
 
 
 def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Discover the files under a folder as they land, each once, with the columns of :func:`read_landed_files`."""
-    _expect_small_files(spark)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_landed_files(reader.text(folders.make(spark, path), wholetext=True, recursiveFileLookup=True))
+    return _files(_stream_reader(spark, files_per_batch, None), folders.make(spark, path))
 
 
-def read_json_batches(spark: SparkSession, path: str, framing: str = "array") -> DataFrame:
+def read_json_batches(
+    spark: SparkSession, path: str, framing: str = "array", fields: Mapping[str, str] = JSON_FIELDS
+) -> DataFrame:
     """Read the raw readings in the files under a folder, which each hold a JSON ``array`` or JSON ``lines``."""
-    return FRAMINGS[framing](read_landed_files(spark, path).drop("landed_time"))
+    return _readings(spark.read, path, framing, fields)
 
 
 def read_landing_stream(
-    spark: SparkSession, path: str, framing: str = "array", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    framing: str = "array",
+    files_per_batch: int | None = None,
+    fields: Mapping[str, str] = JSON_FIELDS,
+    archive: str | None = None,
 ) -> DataFrame:
-    """Follow the raw readings in the files that land under a folder."""
-    return FRAMINGS[framing](stream_landed_files(spark, path, files_per_batch).drop("landed_time"))
+    """Follow the raw readings in the files that land under a folder, however old their modification times.
+
+    With an ``archive``, Spark moves the files of a committed batch there when it starts the next batch.
+    """
+    return _readings(_stream_reader(spark, files_per_batch, archive), folders.make(spark, path), framing, fields)
+
+
+def _through_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    uri = re.sub(r"^s3[an]:", "s3:", folders.qualified(spark, path))
+    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def file_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Return the ``file_name``, ``body_bytes`` and ``body_sha256`` of every visible file under a folder, if it exists.
+
+    Spark's scans pass over files of no bytes, so the tasks list the subfolders and read the files through Arrow.
+    """
+    filesystem, root = _through_arrow(spark, path)
+
+    def list_files(batches):
+        given = [f"{root}/{name}" for batch in batches for name in batch["name"].to_pylist()]
+        entries, pending = filesystem.get_file_info(given), []
+        while True:
+            visible = [entry for entry in entries if not entry.base_name.startswith(("_", "."))]
+            pending += [entry.path for entry in visible if not entry.is_file]
+            yield pa.record_batch({"path": pa.array([entry.path for entry in visible if entry.is_file], pa.string())})
+            if not pending:
+                return
+            entries = filesystem.get_file_info(pyarrow.fs.FileSelector(pending.pop()))
+
+    def measure(file: str) -> dict:
+        with filesystem.open_input_file(file) as body:
+            digest = hashlib.sha256(body.read()).hexdigest()
+            return {"path": file, "body_bytes": body.size(), "body_sha256": digest}
+
+    def read_files(batches):
+        return (pa.RecordBatch.from_pylist([*map(measure, batch["path"].to_pylist())]) for batch in batches)
+
+    tasks = shuffle_partitions(spark)
+    names = spark.createDataFrame(pa.table({"name": pa.array(folders.names_in(spark, path), pa.string())}))
+    files = names.repartition(tasks, "name").mapInArrow(list_files, "path string").repartition(tasks, "path")
+    measured = files.mapInArrow(read_files, "path string, body_bytes long, body_sha256 string")
+    return measured.select(file_basename("path").alias("file_name"), "body_bytes", "body_sha256")
 
 
 def write_files(files: DataFrame, path: str) -> None:
@@ -85,8 +144,7 @@ def write_files(files: DataFrame, path: str) -> None:
     files that are still missing.
     """
     spark = files.sparkSession
-    uri = re.sub(r"^s3[an]:", "s3:", folders.qualified(spark, folders.make(spark, path)))
-    filesystem, root = pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    filesystem, root = _through_arrow(spark, folders.make(spark, path))
 
     def write(batches):
         made = {root}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberline import schemas
-from emberline.session import backlog_step
+from emberline.session import file_stream_options
 
 
 class Layers(NamedTuple):
@@ -20,17 +20,28 @@ class Layers(NamedTuple):
 
 @dataclass(frozen=True)
 class Lake:
-    """Every location and format of one pipeline. A layer and its checkpoint are kept or discarded together."""
+    """Every location and format of one pipeline. A layer and its checkpoint are kept or discarded together.
+
+    With ``archiving``, ingested files are moved out of the landing folder, which Spark lists for every batch.
+    Use it only if no other stream follows that folder.
+    """
 
     base_dir: str
     framing: str = "array"
     table_format: str = "parquet"
+    feed: schemas.Feed = schemas.Feed()
+    archiving: bool = False
 
     @property
     def landing(self) -> str:
         """The folder in which JSON files land."""
         return f"{self.base_dir}/landing_zone"
 
+    @property
+    def archive(self) -> str:
+        """The folder under which an archived file keeps its whole former path."""
+        return f"{self.base_dir}/archive"
+
     def table(self, layer: str) -> str:
         """Return the folder of a layer's table."""
         return f"{self.base_dir}/{layer}"
@@ -46,8 +57,8 @@ class Lake:
         """
         dated = f"{schemas.DATE_COLUMN} date"
         gold = read_layer(spark, self.table("gold"), f"{schemas.GOLD}, {dated}", self.table_format)
-        silver = read_layer(spark, self.table("silver"), f"{schemas.SILVER}, {dated}", self.table_format)
-        bronze = read_layer(spark, self.table("bronze"), schemas.BRONZE, self.table_format)
+        silver = read_layer(spark, self.table("silver"), f"{self.feed.silver}, {dated}", self.table_format)
+        bronze = read_layer(spark, self.table("bronze"), self.feed.bronze, self.table_format)
         return Layers(bronze, silver, gold)
 
 
@@ -59,9 +70,7 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | str, table_f
     return spark.read.format(table_format).schema(schema).load(path)
 
 
-def read_layer_stream(
-    spark: SparkSession, path: str, schema: str, table_format: str = "parquet", in_steps: bool = False
-) -> DataFrame:
-    """Follow the rows appended to a layer. A backlog is one batch unless it is taken ``in_steps``."""
+def read_layer_stream(spark: SparkSession, path: str, schema: str, table_format: str = "parquet") -> DataFrame:
+    """Follow the rows appended to a layer. A backlog is one batch."""
     reader = spark.readStream.format(table_format).schema(schema).option("recursiveFileLookup", True)
-    return reader.options(**(backlog_step(spark) if in_steps else {})).load(path)
+    return reader.options(**file_stream_options(spark)).load(path)

@@ -2,12 +2,17 @@
 
 What a watermarked stream emits depends on when each reading arrived. Reprocessing history therefore
 hands it to the streams period by period. The history is read once, however many periods it spans.
+
+Deliveries are numbered, and each appears at once, as a folder. A replay that is resumed delivers whatever is not
+there yet, so a period that has grown gets a further delivery, and stragglers of earlier periods come with it. It
+first yields the last delivery of the run before, whose processing may have been interrupted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import DAY, floor_time
@@ -15,50 +20,91 @@ from emberline.functions.payloads import file_basename
 from emberline.sources import folders
 from emberline.sources.landing import stream_landed_files, write_files
 
+_PREFIX = "delivery="
+# Lists a delivery's files, which may be archived later. Ingestion skips folders that begin with an underscore.
+_PACKING_LIST = "_contents/names"
 
-def _release(spark: SparkSession, staged: folders.Owned, inbox: str) -> Iterator[datetime]:
-    try:
-        seconds = sorted(int(name.removeprefix("delivery=")) for name in folders.names_in(spark, staged.path))
-        for start in seconds:
-            if not folders.exists(spark, f"{inbox}/delivery={start}"):
-                folders.move(spark, f"{staged.path}/delivery={start}", f"{inbox}/delivery={start}")
-            yield datetime.fromtimestamp(start, UTC)
-    finally:
-        staged.remove()
 
+@dataclass(frozen=True, order=True)
+class Delivery:
+    """The ``number``-th delivery, counted from 0, of rows or files from the period that begins at ``start``."""
 
-def deliver_rows(rows: DataFrame, inbox: str, period: timedelta = DAY) -> Iterator[datetime]:
-    """Add Bronze or Silver rows to a Parquet folder, one period of ``_ingested_time`` at a time.
+    number: int
+    start: datetime
+    inbox: str
+
+    @property
+    def folder(self) -> str:
+        """The folder that holds it."""
+        return f"{self.inbox}/{_PREFIX}{self.number}_{int(self.start.timestamp())}"
+
+
+def deliveries_in(spark: SparkSession, inbox: str) -> list[Delivery]:
+    """Return the deliveries made to a folder so far, in order."""
+    names = (name.removeprefix(_PREFIX) for name in folders.names_in(spark, inbox) if name.startswith(_PREFIX))
+    numbers = (map(int, name.split("_")) for name in names)
+    return sorted(Delivery(number, datetime.fromtimestamp(start, UTC), inbox) for number, start in numbers)
+
+
+def _period(time: str, period: timedelta, earlier: list[Delivery]) -> Column:
+    own = F.unix_seconds(floor_time(time, period))
+    return F.greatest(own, F.lit(int(earlier[-1].start.timestamp()))) if earlier else own
 
-    Yields each period's start, oldest first, once its rows are there. A period that an earlier run
-    delivered is not added again, so replay only periods that are complete.
-    """
-    staged = folders.new_folder(rows.sparkSession, inbox, "_staged")
-    delivery = F.unix_seconds(floor_time("_ingested_time", period))
-    rows.withColumn("delivery", delivery).write.mode("append").partitionBy("delivery").parquet(staged.path)
-    return _release(rows.sparkSession, staged, inbox)
 
+def _release(
+    spark: SparkSession, inbox: str, earlier: list[Delivery], stage: Callable[[str], None]
+) -> Iterator[Delivery]:
+    """Have ``stage`` fill a new path with one folder ``period=<epoch second>`` per delivery, and move them in."""
+    yield from earlier[-1:]
+    with folders.draft_in(spark, inbox) as draft:
+        stage(f"{draft}/periods")
+        starts = sorted(int(name.removeprefix("period=")) for name in folders.names_in(spark, f"{draft}/periods"))
+        for number, start in enumerate(starts, earlier[-1].number + 1 if earlier else 0):
+            delivery = Delivery(number, datetime.fromtimestamp(start, UTC), inbox)
+            folders.move(spark, f"{draft}/periods/period={start}", delivery.folder)
+            yield delivery
 
-def deliver_files(archive: DataFrame, landing: str, period: timedelta = DAY) -> Iterator[datetime]:
-    """Land archived files again, one period of ``landed_time`` at a time, as :func:`deliver_rows` does."""
-    staged = folders.new_folder(archive.sparkSession, landing, "_staged")
-    path = F.format_string("delivery=%d/%s", F.unix_seconds(floor_time("landed_time", period)), "file_name")
-    write_files(archive.withColumn("file_name", path), staged.path)
-    return _release(archive.sparkSession, staged, landing)
+
+def deliver_rows(rows: DataFrame, inbox: str, period: timedelta = DAY) -> Iterator[Delivery]:
+    """Add Bronze or Silver rows to a Parquet folder, one period of ``_ingested_time`` at a time, oldest first."""
+    spark = rows.sparkSession
+    earlier = deliveries_in(spark, inbox)
+    if earlier:
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(*(delivery.folder for delivery in earlier)))
+    writer = rows.withColumn("period", _period("_ingested_time", period, earlier)).write.partitionBy("period")
+    return _release(spark, inbox, earlier, writer.parquet)
+
+
+def deliver_files(archive: DataFrame, landing: str, period: timedelta = DAY) -> Iterator[Delivery]:
+    """Land archived files again, one period of ``landed_time`` at a time, oldest first."""
+    spark = archive.sparkSession
+    earlier = deliveries_in(spark, landing)
+    if earlier:
+        lists = (f"{delivery.folder}/{_PACKING_LIST}" for delivery in earlier)
+        archive = archive.join(spark.read.schema("file_name string").parquet(*lists), "file_name", "left_anti")
+    files = archive.withColumn("period", _period("landed_time", period, earlier))
+
+    def stage(path: str) -> None:
+        write_files(files.withColumn("file_name", F.format_string("period=%d/%s", "period", "file_name")), path)
+        files.select("period", "file_name").write.partitionBy("period").parquet(f"{path}-names")
+        for name in folders.names_in(spark, path):
+            packing_list = f"{path}/{name}/{_PACKING_LIST}"
+            folders.make(spark, packing_list.rpartition("/")[0])
+            folders.move(spark, f"{path}-names/{name}", packing_list)
+
+    return _release(spark, landing, earlier, stage)
 
 
 def stream_archive(archive: DataFrame, landing: str) -> DataFrame:
     """Land archived files again and follow them as a stream with the archive's columns.
 
-    Their modification times would all be now, so each file carries its first ``landed_time`` in its name.
+    Their modification times would all be now, so each file carries its first ``landed_time`` in its name. An
+    empty body lands as a line break, because Spark's scans pass over files of no bytes.
     """
-    write_files(archive.withColumn("file_name", F.concat_ws("@", F.unix_micros("landed_time"), "file_name")), landing)
-    name = F.split(file_basename("_input_file_name"), "@", 2)
+    name = F.concat_ws("@", F.unix_micros("landed_time"), "file_name")
+    body = F.when(F.col("body") == "", "\n").otherwise(F.col("body"))
+    write_files(archive.withColumns({"file_name": name, "body": body}), landing)
+    parts = F.split(file_basename("_input_file_name"), "@", 2)
     return stream_landed_files(archive.sparkSession, landing).select(
-        name[1].alias("file_name"), F.timestamp_micros(name[0].cast("long")).alias("landed_time"), "body"
+        parts[1].alias("file_name"), F.timestamp_micros(parts[0].cast("long")).alias("landed_time"), "body"
     )
-
-
-def delivery_folder(inbox: str, start: datetime) -> str:
-    """Return the folder that holds the delivery of the period beginning at ``start``."""
-    return f"{inbox}/delivery={int(start.timestamp())}"

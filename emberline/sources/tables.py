@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.schemas import TABLES
-from emberline.session import backlog_step
+from emberline.session import file_stream_options
 from emberline.sources.folders import is_file
 
 
@@ -19,6 +19,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, in_steps: bool =
     lateness matters can take a large backlog ``in_steps``.
     """
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.schema(TABLES[name]).options(**(backlog_step(spark) if in_steps else {}))
+    reader = spark.readStream.schema(TABLES[name]).options(**file_stream_options(spark, in_steps))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{name}[.]parquet" if is_file(spark, path) else path)

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import schemas
 from emberline.operators.cleansing import cleanse
-from emberline.operators.maintenance import touched_windows
+from emberline.operators.repairs import periods_near, touched_windows
 from emberline.operators.reports import dashboard, register_views
 from emberline.operators.windows import GOLD_KEY
+from emberline.sources.batches import BatchLog
 from emberline.sources.folders import cached
+from emberline.sources.stored import by_hour, read_stored, upsert
 from emberline.streaming.runner import TableKeeper
 
 
 class DashboardLayers(TableKeeper):
-    """Stores each batch of Bronze rows, its clean readings, and the Gold windows that they change."""
+    """Stores each batch of Bronze rows, its clean readings, and the Gold windows that they change.
+
+    Silver and Gold are divided by hour, and a batch reads and rewrites only the hours of its own readings.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         super().__init__(spark, base_dir)
-        self.bronze = self._table("bronze", schemas.TABLES["bronze_readings"])
-        self.silver = self._table("silver", schemas.TABLES["silver_readings"], by_date_of="event_time")
-        self.gold = self._table("gold", schemas.GOLD, by_date_of="window_start")
+        self.bronze = BatchLog(spark, self._table("bronze"), schemas.TABLES["bronze_readings"])
+        self.silver = BatchLog(spark, self._table("silver"), schemas.TABLES["silver_readings"], by_hour("event_time"))
+        self.gold_path = self._table("gold")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source
@@ -26,12 +31,13 @@ class DashboardLayers(TableKeeper):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.bronze.append(batch, batch_id)
         with cached(cleanse(batch)) as clean:
-            # Gold goes first: a repeated batch must not find its own readings in the history.
-            self.gold.upsert(touched_windows(self.silver.read(), clean), GOLD_KEY, batch_id)
             self.silver.append(clean, batch_id)
+            history = self.silver.read(before=batch_id, partitions=by_hour("period").folders_of(periods_near(clean)))
+            with cached(touched_windows(history, clean).drop("previous_alert_status")) as windows:
+                upsert(windows, self.gold_path, GOLD_KEY, by_hour("window_start"))
 
     def refresh(self) -> dict[str, DataFrame]:
         """Point the SQL views at everything committed so far, and answer the reports and widgets from them."""
-        silver, gold = self.silver.read().drop(schemas.DATE_COLUMN), self.gold.read().drop(schemas.DATE_COLUMN)
-        register_views(bronze=self.bronze.read(), silver=silver, gold=gold)
+        gold = read_stored(self.spark, self.gold_path, schemas.GOLD)
+        register_views(bronze=self.bronze.read(), silver=self.silver.read(), gold=gold)
         return dashboard(self.spark)

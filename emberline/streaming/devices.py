@@ -1,26 +1,24 @@
 """Streams that remember something about each device between batches.
 
 Spark's per-key state operators give all of a device's rows in a batch to one Python task, so the busiest
-device would set the pace. These streams keep their memory in a table instead. Each batch is put after the
-remembered rows of its devices and goes through the batch operators, which split hot devices.
-
-The memory is written last. If a batch fails before that, it is repeated from the same memory, and the
-tables that already hold it skip it.
+device would set the pace. Instead, each batch is put after the latest logged rows of its devices and goes through
+the batch operators, which split hot devices. It then logs new rows for those devices alone.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import minus
+from emberline.functions.clock import DAY, minus, plus, utc_date
 from emberline.operators.devices import device_state_with_history, newest_frames, newest_readings
 from emberline.operators.episodes import activity, health_changes, merge_activity
 from emberline.operators.rolling import frame_columns, rolling_stats
 from emberline.rules import HISTORY, OVERHEAT_ABOVE, SILENCE
+from emberline.sources.batches import BatchLog, ChangeLog
 from emberline.sources.folders import cached
-from emberline.sources.versioned import VersionedTable
+from emberline.sources.stored import Division
 from emberline.streaming.runner import TableKeeper
 
 _FRAME = (
@@ -29,11 +27,6 @@ _FRAME = (
 )
 
 
-def remembered(memory: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Return the stored rows of the devices that occur in a batch."""
-    return memory.read().join(batch.select("device_id").distinct(), "device_id", "left_semi")
-
-
 def after_history(arrivals: DataFrame, stored: DataFrame, order: Sequence[str]) -> tuple[DataFrame, tuple[str, ...]]:
     """Put arrivals, marked ``is_new``, after each device's stored ``history``; return the rows and their order."""
     history = stored.select("device_id", F.posexplode("history").alias("slot", "reading"))
@@ -49,18 +42,19 @@ class RollingAlerts(TableKeeper):
         super().__init__(spark, base_dir)
         self.n = n
         self.threshold = threshold
-        self.log = self._table("log", f"seq bigint, {_FRAME}")
-        self.memory = self._table("memory", "device_id string, history array<struct<temperature: double>>")
+        self.log = BatchLog(spark, self._table("log"), f"seq bigint, {_FRAME}")
+        history = "history array<struct<temperature: double>>"
+        self.memory = ChangeLog(spark, self._table("memory"), f"device_id string, {history}")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select("seq", "device_id", "event_time", "temperature")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows, order = after_history(batch, remembered(self.memory, batch), ["seq"])
+        rows, order = after_history(batch, self.memory.read(before=batch_id, only=batch), ["seq"])
         stats = rolling_stats(rows, self.n, order).where("is_new")
         self.log.append(stats.select("seq", "device_id", *frame_columns(F.col("event_time"), self.threshold)), batch_id)
         frames = newest_frames(rows, self.n, ["temperature"], order)
-        self.memory.upsert(frames.select("device_id", "history"), ["device_id"], batch_id)
+        self.memory.write(frames.select("device_id", "history"), batch_id)
 
     def read(self) -> DataFrame:
         """Return the log: one row per reading, never revised."""
@@ -75,15 +69,14 @@ class DeviceState(TableKeeper):
         self.n = n
         self.threshold = threshold
         history = "history array<struct<event_time: timestamp, seq: bigint, temperature: double>>"
-        self.state = self._table("state", f"{_FRAME}, {history}")
+        self.state = ChangeLog(spark, self._table("state"), f"{_FRAME}, {history}")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select("seq", "device_id", "event_time", "temperature")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = remembered(self.state, batch).select("device_id", F.inline("history"))
-        current = device_state_with_history(batch.unionByName(earlier), self.n, self.threshold)
-        self.state.upsert(current, ["device_id"], batch_id)
+        earlier = self.state.read(before=batch_id, only=batch).select("device_id", F.inline("history"))
+        self.state.write(device_state_with_history(batch.unionByName(earlier), self.n, self.threshold), batch_id)
 
     def read(self) -> DataFrame:
         """Return the current row of every device."""
@@ -96,17 +89,17 @@ class HealthChanges(TableKeeper):
     def __init__(self, spark: SparkSession, base_dir: str):
         super().__init__(spark, base_dir)
         reading = "device_id string, event_time timestamp, temperature double"
-        self.log = self._table("log", f"seq bigint, {reading}, previous_health string, health string")
-        self.memory = self._table("memory", reading)
+        self.log = BatchLog(spark, self._table("log"), f"seq bigint, {reading}, previous_health string, health string")
+        self.memory = ChangeLog(spark, self._table("memory"), reading)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where(F.col("temperature").isNotNull()).select("seq", "device_id", "event_time", "temperature")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The remembered reading has no seq, which puts it first and keeps it out of the log.
-        rows = batch.unionByName(remembered(self.memory, batch), allowMissingColumns=True)
+        rows = batch.unionByName(self.memory.read(before=batch_id, only=batch), allowMissingColumns=True)
         self.log.append(health_changes(rows).where(F.col("seq").isNotNull()), batch_id)
-        self.memory.upsert(newest_readings(rows, 1).drop("seq"), ["device_id"], batch_id)
+        self.memory.write(newest_readings(rows, 1).drop("seq"), batch_id)
 
     def read(self) -> DataFrame:
         """Return all notices."""
@@ -116,34 +109,68 @@ class HealthChanges(TableKeeper):
 class DeviceSilences(TableKeeper):
     """Records when a device stops reporting for longer than ``gap``, and when it returns.
 
-    The table has one row per unbroken span of activity. A device's last span is marked ``silent`` as soon
-    as the fleet's clock has moved on without it. No reading is too late: one that falls into a recorded
-    silence shortens, splits or removes it.
+    ``devices`` has the first and last sign of life of each device, which is marked ``silent`` as soon as the
+    fleet's clock has moved on without it. When it returns, the completed silence goes to ``ended``. No reading is
+    too late: one that falls into an ended silence cancels it, by a row of the opposite ``sign``, and logs what is
+    left of it. Silences of up to a day are filed under the date of their end and the few longer ones together, so
+    a late reading is held only against those that it can fall into.
     """
 
+    _LONG = "long"
+
     def __init__(self, spark: SparkSession, base_dir: str, gap: timedelta = SILENCE):
         super().__init__(spark, base_dir)
         self.gap = gap
-        self.spans = self._table(
-            "spans",
-            "device_id string, first_seen timestamp, last_seen timestamp, resumed_at timestamp, silent boolean",
-            by_date_of="last_seen",
-        )
+        seen = "device_id string, first_seen timestamp, last_seen timestamp, silent boolean"
+        self.devices = ChangeLog(spark, self._table("devices"), seen)
+        is_short = F.col("resumed_at") <= plus("last_seen", DAY)
+        by_end = Division("ended", F.when(is_short, utc_date("resumed_at").cast("string")).otherwise(self._LONG))
+        silence = "device_id string, last_seen timestamp, resumed_at timestamp, sign int"
+        self.ended = BatchLog(spark, self._table("ended"), silence, by_end)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select("device_id", "event_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(activity(batch, self.gap)) as arrived:
-            earliest = arrived.groupBy("device_id").agg(F.min("first_seen").alias("earliest"))
-            reached = F.coalesce("resumed_at", "earliest") >= F.col("earliest")
-            unsettled = self.spans.read().join(earliest, "device_id", "left").where(~F.col("silent") | reached)
-            spans = arrived.union(unsettled.select(*arrived.columns))
-            # The span with the fleet's newest reading is never silent, so it is always among these.
-            overdue = F.col("last_seen") < minus(spans.agg(F.max("last_seen")).scalar(), self.gap)
-            merged = merge_activity(spans, self.gap).withColumn("silent", overdue)
-            self.spans.upsert(merged, ["device_id", "last_seen"], batch_id, remove=unsettled)
+        with cached(activity(batch, self.gap)) as arrived, cached(self.devices.read(before=batch_id)) as fleet:
+            known = fleet.join(arrived, "device_id", "left_semi").drop("silent")
+            broken = self._silences_reached(arrived, known, batch_id)
+            spans = merge_activity(arrived.union(_activity_around(broken, known)), self.gap)
+            ended = spans.where("resumed_at IS NOT NULL").select(*broken.columns)
+            self.ended.append(ended.withColumn("sign", F.lit(1)).union(broken.withColumn("sign", F.lit(-1))), batch_id)
+
+            now = arrived.select("last_seen").union(fleet.select("last_seen")).agg(F.max("last_seen")).scalar()
+            overdue = F.col("last_seen") < minus(now, self.gap)
+            heard = arrived.union(known).groupBy("device_id")
+            heard = heard.agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+            fallen_silent = fleet.where(~F.col("silent") & overdue).join(arrived, "device_id", "left_anti")
+            self.devices.write(heard.union(fallen_silent.drop("silent")).withColumn("silent", overdue), batch_id)
+
+    def _silences_reached(self, arrived: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+        newest = known.selectExpr("device_id", "last_seen AS newest")
+        late = arrived.join(newest, "device_id").where("first_seen < newest")
+        days = F.explode(F.sequence(utc_date("first_seen"), F.date_add(utc_date("last_seen"), 1)))
+        dates = Division("ended", F.col("day")).folders_of(late.select(days.alias("day")))
+        nearby = _standing(self.ended.read(before=batch_id, partitions=dates and {*dates, f"ended={self._LONG}"}))
+        reach = late.groupBy("device_id").agg(F.min("first_seen").alias("since"), F.max("last_seen").alias("until"))
+        return nearby.join(reach, "device_id").where("resumed_at > since AND last_seen < until").select(*nearby.columns)
 
     def read(self) -> DataFrame:
         """Return all silences; ``resumed_at`` is null while one lasts."""
-        return self.spans.read().where("silent").select("device_id", "last_seen", "resumed_at")
+        lasting = self.devices.read().where("silent").select("device_id", "last_seen")
+        return _standing(self.ended.read()).unionByName(lasting, allowMissingColumns=True)
+
+
+def _standing(signed: DataFrame) -> DataFrame:
+    net = signed.groupBy("device_id", "last_seen", "resumed_at").agg(F.sum("sign").alias("sign"))
+    return net.where("sign > 0").drop("sign")
+
+
+def _activity_around(silences: DataFrame, known: DataFrame) -> DataFrame:
+    """Return the spans that remain of each device's known time once the given silences are cut out."""
+    starts = known.select("device_id", "first_seen", F.col("last_seen").alias("newest"))
+    resumed = silences.selectExpr("device_id", "resumed_at AS first_seen", "last_seen AS paused_at")
+    device = Window.partitionBy("device_id")
+    end = F.coalesce(F.lead("paused_at").over(device.orderBy("first_seen")), F.max("newest").over(device))
+    spans = starts.unionByName(resumed, allowMissingColumns=True)
+    return spans.select("device_id", "first_seen", end.alias("last_seen"))

@@ -9,8 +9,9 @@ from emberline.operators.devices import newest_frames
 from emberline.operators.parsing import parse_files
 from emberline.operators.rolling import rolling_stats
 from emberline.rules import HISTORY, OVERHEAT_ABOVE
+from emberline.sources.batches import ChangeLog
 from emberline.sources.folders import cached
-from emberline.streaming.devices import after_history, remembered
+from emberline.streaming.devices import after_history
 from emberline.streaming.runner import TableKeeper
 
 _ARRIVAL_ORDER = ("landed_time", "file_name", "_position")
@@ -30,19 +31,23 @@ class LiveMonitor(TableKeeper):
         super().__init__(spark, base_dir)
         self.n = n
         self.threshold = threshold
-        self.counters = self._table("counters", ", ".join(f"{name} bigint" for name in _FLEET_COUNTERS))
-        self.devices = self._table(
-            "devices",
+        counters = ", ".join(f"{name} bigint" for name in _FLEET_COUNTERS)
+        self.counters = ChangeLog(spark, self._table("counters"), counters, keys=())
+        self.devices = ChangeLog(
+            spark,
+            self._table("devices"),
             "device_id string, clean_readings bigint, alert_readings bigint, avg_temperature double, "
             "max_temperature double, history array<struct<temperature: double, humidity: double>>",
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_files(source.select("file_name", "landed_time", "body"))
+        return source.select("file_name", "landed_time", "body")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(cleanse(batch).select("device_id", *_MEASURES, *_ARRIVAL_ORDER)) as clean:
-            stored = remembered(self.devices, clean)
+        raw = parse_files(batch)
+        clean = cleanse(raw).select("device_id", *_MEASURES, *_ARRIVAL_ORDER)
+        with cached(batch), cached(raw), cached(clean):
+            stored = self.devices.read(before=batch_id, only=clean)
             rows, order = after_history(clean, stored, _ARRIVAL_ORDER)
             added = (
                 rolling_stats(rows, self.n, order)
@@ -54,24 +59,24 @@ class LiveMonitor(TableKeeper):
                 )
             )
             with cached(added):
-                self.counters.replace(self._counters_after(batch, added), batch_id)
+                self.counters.write(self._counters_after(batch_id, batch, raw, added), batch_id)
                 totals = added.union(stored.select(*added.columns)).groupBy("device_id")
                 totals = totals.agg(*(F.sum(name).alias(name) for name in _DEVICE_COUNTERS))
                 cards = totals.join(newest_frames(rows, self.n, _MEASURES, order), "device_id")
-                self.devices.upsert(cards, ["device_id"], batch_id)
+                self.devices.write(cards, batch_id)
 
-    def _counters_after(self, raw: DataFrame, added: DataFrame) -> DataFrame:
-        landed = raw.agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("raw_rows"))
+    def _counters_after(self, batch_id: int, files: DataFrame, raw: DataFrame, added: DataFrame) -> DataFrame:
+        landed = files.selectExpr("1L AS files").unionByName(raw.selectExpr("1L AS raw_rows"), allowMissingColumns=True)
         kept = added.select(F.col("clean_readings").alias("clean_rows"), F.col("alert_readings").alias("alerts"))
         return (
             landed.unionByName(kept, allowMissingColumns=True)
-            .unionByName(self.counters.read(), allowMissingColumns=True)
+            .unionByName(self.counters.read(before=batch_id), allowMissingColumns=True)
             .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _FLEET_COUNTERS))
             .withColumn("filtered_rows", F.col("raw_rows") - F.col("clean_rows"))
         )
 
     def read_counters(self) -> DataFrame:
-        """Return one row: the files that held any rows, the raw, clean and filtered readings, and the alerts."""
+        """Return one row: the files, with or without readings, the raw, clean and filtered readings, and the alerts."""
         return self.counters.read()
 
     def read_cards(self, roster: DataFrame) -> DataFrame:

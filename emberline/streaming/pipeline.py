@@ -1,7 +1,8 @@
 """The chain from landed files to Bronze, Silver and Gold.
 
 The three streams share nothing but their tables. Each has its own checkpoint and can be stopped,
-resumed or run on another cluster without the others.
+resumed or run on another cluster without the others. Each takes a backlog as one batch: its files are in no
+order, so after a first slice Gold's watermark would have passed readings that are still to come.
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -14,18 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline import schemas
 from emberline.operators.cleansing import cleanse
 from emberline.operators.parsing import with_ingested_time
 from emberline.operators.reports import row_count
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
+from emberline.session import preferring
 from emberline.sources.landing import read_landing_stream
 from emberline.sources.layers import Lake, Layers, read_layer_stream
 from emberline.streaming.runner import append_layer, drain
-from emberline.streaming.windows import window_alerts_stream, without_fast_clocks
+from emberline.streaming.windows import from_fast_clock, window_alerts_stream
 
 LAYERS = Layers._fields
 _DIVIDED_BY_DATE_OF = {"silver": "event_time", "gold": "window_start"}
+# By default Spark archives in the background, and gives up on the files that are left when the stream ends.
+_ARCHIVE_IN_STEP = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
 
 
 @dataclass(frozen=True)
@@ -52,26 +55,32 @@ def append_to(lake: Lake, layer: str, stream: DataFrame, every: timedelta | None
 
 
 def start_bronze(
-    spark: SparkSession, lake: Lake, every: timedelta | None = None, files_per_batch: int = 500_000
+    spark: SparkSession, lake: Lake, every: timedelta | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Ingest each landed file once, keeping every reading as it was sent, with its lineage."""
-    readings = read_landing_stream(spark, lake.landing, lake.framing, files_per_batch)
+    """Ingest each landed file once, keeping every reading as it was sent, with its lineage.
+
+    Limit the ``files_per_batch`` of a huge backlog only while Gold is stopped.
+    """
+    archive = lake.archive if lake.archiving else None
+    readings = read_landing_stream(spark, lake.landing, lake.framing, files_per_batch, lake.feed.fields, archive)
+    if lake.feed.version is not None:
+        readings = readings.withColumn("schema_version", F.lit(lake.feed.version))
     return append_to(lake, "bronze", with_ingested_time(readings), every)
 
 
 def start_silver(spark: SparkSession, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
     """Follow Bronze and append its clean readings to Silver."""
-    bronze = read_layer_stream(spark, lake.table("bronze"), schemas.BRONZE, lake.table_format, in_steps=True)
-    return append_to(lake, "silver", cleanse(bronze), every)
+    bronze = read_layer_stream(spark, lake.table("bronze"), lake.feed.bronze, lake.table_format)
+    return append_to(lake, "silver", cleanse(bronze, lake.feed.time_pattern), every)
 
 
 def start_gold(
     spark: SparkSession, lake: Lake, every: timedelta | None = None, rules: GoldRules = _USUAL_RULES
 ) -> StreamingQuery:
     """Follow Silver and append each window to Gold once, when it closes."""
-    silver = read_layer_stream(spark, lake.table("silver"), schemas.SILVER, lake.table_format)
+    silver = read_layer_stream(spark, lake.table("silver"), lake.feed.silver, lake.table_format)
     if rules.max_ahead is not None:
-        silver = without_fast_clocks(silver, rules.max_ahead)
+        silver = silver.where(~from_fast_clock(rules.max_ahead))
     gold = window_alerts_stream(silver, rules.lateness, rules.size, rules.slide, rules.threshold)
     return append_to(lake, "gold", gold, every)
 
@@ -85,8 +94,9 @@ def run_pipeline(
     spark: SparkSession, lake: Lake, layers: Collection[str] = LAYERS, rules: GoldRules = _USUAL_RULES
 ) -> None:
     """Carry everything that has landed through the layers in turn, then stop."""
-    for start in _starters(layers, rules):
-        drain(start(spark, lake))
+    with preferring(spark, _ARCHIVE_IN_STEP):
+        for start in _starters(layers, rules):
+            drain(start(spark, lake))
 
 
 @contextmanager
@@ -94,7 +104,7 @@ def running_pipeline(
     spark: SparkSession, lake: Lake, every: timedelta, layers: Collection[str] = LAYERS, rules: GoldRules = _USUAL_RULES
 ) -> Iterator[list[StreamingQuery]]:
     """Keep the layers' streams running side by side for the length of the block; yields them, Bronze first."""
-    with ExitStack() as started:
+    with preferring(spark, _ARCHIVE_IN_STEP), ExitStack() as started:
         queries = []
         for start in _starters(layers, rules):
             queries.append(start(spark, lake, every))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from emberline.operators.cleansing import cleanse
 from emberline.operators.quality import quality_funnel
-from emberline.schemas import DATE_COLUMN, READING_COLUMNS
-from emberline.sources.folders import cached
-from emberline.sources.versioned import dates_of
+from emberline.schemas import READING_COLUMNS
+from emberline.sources.batches import BatchLog, ChangeLog
+from emberline.sources.folders import cached, materialize
+from emberline.sources.stored import by_hour
 from emberline.streaming.runner import TableKeeper
 
+_READING = "seq bigint, device_id string, event_time timestamp, temperature double, humidity double, status string"
+
 
 class QualityFunnel(TableKeeper):
     """Publishes the running totals of raw, clean and filtered readings after every batch."""
@@ -18,13 +21,15 @@ class QualityFunnel(TableKeeper):
 
     def __init__(self, spark: SparkSession, base_dir: str):
         super().__init__(spark, base_dir)
-        self.totals = self._table("totals", "raw_rows bigint, clean_rows bigint, filtered_rows bigint")
+        totals = "raw_rows bigint, clean_rows bigint, filtered_rows bigint"
+        self.totals = ChangeLog(spark, self._table("totals"), totals, keys=())
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return quality_funnel(source)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.replace(batch)
+        # Even a replayed batch must be computed: Spark saves the running totals only as the batch is read.
+        self.totals.write(materialize(batch, "totals"), batch_id)
 
     def read(self) -> DataFrame:
         """Return the totals published last."""
@@ -35,30 +40,23 @@ class DistinctSilver(TableKeeper):
     """Keeps a Silver table with only the first arrival of each reading, however late its repeats come.
 
     ``dropDuplicates`` would have to hold every reading in state forever. The table itself is that memory,
-    and a batch is compared only with the dates that it has readings for.
+    and a batch is compared only with the hours that it has readings for.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         super().__init__(spark, base_dir)
-        self.readings = self._table(
-            "readings",
-            "seq bigint, device_id string, event_time timestamp, temperature double, humidity double, status string",
-            by_date_of="event_time",
-        )
+        self.readings = BatchLog(spark, self._table("readings"), _READING, by_hour("event_time"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return cleanse(source).select("seq", *READING_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(*READING_COLUMNS).agg(F.min("seq").alias("seq")).select(*batch.columns)
-        if self.readings.is_new():
-            self.readings.append(firsts, batch_id)
-            return
         with cached(batch):
-            seen = self.readings.read(dates_of(batch, "event_time"))
+            seen = self.readings.read(before=batch_id, partitions=self.readings.division.folders_of(batch))
             same_reading = [firsts[name].eqNullSafe(seen[name]) for name in READING_COLUMNS]
             self.readings.append(firsts.join(seen, same_reading, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         """Return the distinct readings."""
-        return self.readings.read().drop(DATE_COLUMN)
+        return self.readings.read()

@@ -12,9 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.functions.clock import interval_text, utc_date
 from emberline.schemas import DATE_COLUMN
-from emberline.session import preferring
-from emberline.sources.folders import exists, qualified, scratch_scope
-from emberline.sources.versioned import VersionedTable
+from emberline.session import SPLIT_SKEWED_JOINS, is_local, preferring
+from emberline.sources.folders import exists, names_in, qualified, scratch_scope
 
 # A backlog opens all of its windows at once, more than the default state store could keep on the heap.
 _STATE_ON_DISK = {
@@ -34,8 +33,11 @@ _MOUNTED_CHECKPOINTS = {
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
-    # Spark never merges the partitions of streaming state, so its default of 200 suits few clusters.
-    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = {**_STATE_ON_DISK, **SPLIT_SKEWED_JOINS}
+    # A checkpoint fixes the number of state partitions for good. A cluster may have only a few of its cores yet,
+    # so there that number comes from the setting alone.
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if qualified(spark, checkpoint).startswith("file:"):
         settings |= _MOUNTED_CHECKPOINTS
     with preferring(spark, settings):
@@ -70,7 +72,7 @@ def drain(query: StreamingQuery) -> StreamingQuery:
 
 
 class TableKeeper(ABC):
-    """A stream that keeps replaceable tables under ``base_dir`` up to date, one batch at a time.
+    """A stream that keeps tables under ``base_dir`` up to date, one batch at a time.
 
     After a failure Spark hands over the last batch again, so :meth:`apply` must be safe to repeat.
     """
@@ -80,7 +82,7 @@ class TableKeeper(ABC):
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
-        self._tables: list[VersionedTable] = []
+        self._tables: list[str] = []
 
     @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ class TableKeeper(ABC):
         """Start following ``source``, or resume where an earlier run stopped."""
         checkpoint = f"{self.base_dir}/_checkpoint"
         # Batches would be numbered from 0 again, and the tables would skip them as already written.
-        if not exists(self.spark, checkpoint) and not all(table.is_new() for table in self._tables):
+        if not exists(self.spark, checkpoint) and any(names_in(self.spark, table) for table in self._tables):
             raise FileNotFoundError(f"{self.base_dir} holds tables without their checkpoint; start in a new folder")
 
         def step(batch: DataFrame, batch_id: int) -> None:
@@ -104,6 +106,7 @@ class TableKeeper(ABC):
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(step)
         return _start(self.spark, writer, checkpoint, every)
 
-    def _table(self, name: str, schema: str, by_date_of: str | None = None) -> VersionedTable:
-        self._tables.append(VersionedTable(self.spark, f"{self.base_dir}/{name}", schema, by_date_of))
+    def _table(self, name: str) -> str:
+        """Return the path of a table that stands or falls with this stream's checkpoint."""
+        self._tables.append(f"{self.base_dir}/{name}")
         return self._tables[-1]

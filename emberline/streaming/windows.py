@@ -10,28 +10,34 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.clock import interval_text, micros, plus
+from emberline.functions.clock import floor_time, interval_text, micros, micros_between, minus, plus
 from emberline.operators.alerts import overheat_incidents
+from emberline.operators.neighbours import cooling_failures
 from emberline.operators.windows import GOLD_KEY, window_stats
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
-from emberline.schemas import DATE_COLUMN
+from emberline.sources.batches import ChangeLog
 from emberline.sources.folders import cached
+from emberline.sources.stored import by_hour, read_stored, upsert
 from emberline.streaming.runner import TableKeeper
 
+LATE_DATA = "readings bigint, partly_dropped bigint, wholly_dropped bigint, dropped_updates bigint, watermark timestamp"
+_OPEN_ALERT = (
+    "device_id string, window_start timestamp, window_end timestamp, avg_temperature double, max_temperature double"
+)
+
 
 def with_lateness(stream: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Let the watermark trail the newest event time by ``lateness``."""
     return stream.withWatermark("event_time", interval_text(lateness))
 
 
-def without_fast_clocks(silver: DataFrame, max_ahead: timedelta) -> DataFrame:
-    """Leave out readings stamped more than ``max_ahead`` after their ingestion.
+def from_fast_clock(max_ahead: timedelta) -> Column:
+    """Whether a reading is stamped more than ``max_ahead`` after its ingestion.
 
     One such reading would move the watermark into the future, and all devices would be late until then.
     """
-    return silver.where(F.col("event_time") <= plus("_ingested_time", max_ahead))
+    return F.col("event_time") > plus("_ingested_time", max_ahead)
 
 
 def window_alerts_stream(
@@ -55,12 +61,29 @@ def incidents_stream(silver: DataFrame, lateness: timedelta = LATENESS, threshol
     return overheat_incidents(timed, threshold)
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """Count the updates to closed windows that a query's recent batches dropped.
+def cooling_failures_stream(silver: DataFrame, roster: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Emit each site's alert when its window closes. All readings move the watermark, of listed devices or not."""
+    return cooling_failures(with_lateness(silver.select("device_id", "event_time", "temperature"), lateness), roster)
+
+
+def late_data(batch: DataFrame, watermark: Column, lateness: timedelta = LATENESS) -> DataFrame:
+    """Count what a batch of Silver loses to the ``watermark`` before it, which is null for the first batch.
 
-    One reading updates five windows, but a task first merges its updates to the same device and window.
+    Returns one row of ``LATE_DATA``: the readings dropped from some of their windows, those dropped from all, the
+    pairs of reading and window that this makes, and the watermark after the batch.
     """
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    watermark = F.coalesce(watermark, F.timestamp_seconds(F.lit(0)))
+    windows = WINDOW_SIZE // WINDOW_SLIDE
+    ends_passed = F.floor(micros_between(floor_time("event_time", WINDOW_SLIDE), watermark) / micros(WINDOW_SLIDE))
+    closed = F.col("closed")
+    totals = batch.withColumn("closed", F.least(F.greatest(ends_passed, F.lit(0)), F.lit(windows))).agg(
+        F.count("*").alias("readings"),
+        F.count_if(closed.between(1, windows - 1)).alias("partly_dropped"),
+        F.count_if(closed == windows).alias("wholly_dropped"),
+        F.coalesce(F.sum(closed), F.lit(0)).alias("dropped_updates"),
+        minus(F.max("event_time"), lateness).alias("watermark"),
+    )
+    return totals.withColumn("watermark", F.greatest("watermark", watermark))
 
 
 class OpenWindowAlerts(TableKeeper):
@@ -74,13 +97,8 @@ class OpenWindowAlerts(TableKeeper):
         super().__init__(spark, base_dir)
         self.lateness = lateness
         self.threshold = threshold
-        self.alerts = self._table(
-            "alerts",
-            "device_id string, window_start timestamp, window_end timestamp, "
-            "avg_temperature double, max_temperature double",
-            by_date_of="window_start",
-        )
-        self.watermark = self._table("watermark", "watermark timestamp")
+        self.alerts_path = self._table("alerts")
+        self.watermark = ChangeLog(spark, self._table("watermark"), "watermark timestamp", keys=())
 
     def prepare(self, source: DataFrame) -> DataFrame:
         newest = F.max(F.unix_micros("event_time")).alias("newest")
@@ -93,11 +111,12 @@ class OpenWindowAlerts(TableKeeper):
             if newest is None:
                 return
             # A window's maximum never falls, so an alert is never withdrawn.
-            self.alerts.upsert(batch.where(F.col("max_temperature") > self.threshold).drop("newest"), GOLD_KEY)
-        reached = F.timestamp_micros(F.lit(newest - micros(self.lateness)))
-        self.watermark.replace(self.watermark.read().agg(F.greatest(F.max("watermark"), reached).alias("watermark")))
+            alerts = batch.where(F.col("max_temperature") > self.threshold).drop("newest")
+            upsert(alerts, self.alerts_path, GOLD_KEY, by_hour("window_start"))
+        reached = F.greatest(F.max("watermark"), F.timestamp_micros(F.lit(newest - micros(self.lateness))))
+        self.watermark.write(self.watermark.read().agg(reached.alias("watermark")), batch_id)
 
     def read(self) -> DataFrame:
         """Return the alerts, each with whether its window ``is_closed`` and thus final."""
         is_closed = F.coalesce(F.col("window_end") <= self.watermark.read().scalar(), F.lit(False))
-        return self.alerts.read().drop(DATE_COLUMN).withColumn("is_closed", is_closed)
+        return read_stored(self.spark, self.alerts_path, _OPEN_ALERT).withColumn("is_closed", is_closed)

@@ -7,17 +7,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberline.schemas import TABLES
-
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run SQL in DuckDB over the tables that a data folder holds."""
     with duckdb.connect() as connection:
         connection.sql("SET timezone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in query:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 

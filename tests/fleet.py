@@ -1,5 +1,6 @@
 """Small tables for the tests. All devices, readings and damaged files here are made up."""
 
+import itertools
 import json
 import random
 from collections.abc import Iterable
@@ -101,7 +102,15 @@ def _landing(bronze: list[dict]) -> dict[str, list[dict]]:
     ]
     damaged = ["", " \n", "[]", "gateway full", "null", "[1]", "[{}, null]", "[{}] more", "{},{}", landed[0][1][:-20]]
     odd_bodies = [*damaged, json.dumps(odd_objects), json.dumps(reading), landed[1][1], landed[1][1], "[]"]
+    odd_bodies += [f'[{json.dumps(reading)}], "gateway": "g1"', '{"x": {"k": 1, "k": 2}, "humidity": [1]}']
     landed += [(at(-1), body) for body in odd_bodies]
+    zones = ["Z", "+02:00", "-03:30", "+18:00", "+18:01", "+0200"]
+    upgraded = [
+        reading | {"timestamp": f"2025-03-09T01:00:00.5{zone}", "vibration": 0.125, "firmware": 7} for zone in zones
+    ]
+    landed += [
+        (time, json.dumps([*upgraded, reading | {"vibration": "1", "firmware": " b "}])) for time in (at(-1), at(90))
+    ]
     lines = [json.dumps(row) for row in [*map(sent, bronze[:200]), *odd_objects, reading, reading]]
     return {
         "landing_files": [
@@ -153,4 +162,8 @@ def write_awkward_fleet(folder: Path) -> str:
         *({"device_id": f"rack-{n}", "site": "rüm", "asset_type": "server_room"} for n in range(5)),
     ]
     shuffled = {"silver_readings": rng.sample(silver, len(silver)), "bronze_readings": rng.sample(bronze, len(bronze))}
-    return write_tables(folder, device_roster=roster, **shuffled, **_landing(bronze))
+    leads = [timedelta(minutes=10), timedelta(minutes=10, milliseconds=1), timedelta(hours=5), timedelta(days=9000)]
+    fast = [
+        row | {"event_time": row["_ingested_time"] + lead} for row, lead in zip(silver[::50], itertools.cycle(leads))
+    ]
+    return write_tables(folder, device_roster=roster, fast_clock_readings=fast, **shuffled, **_landing(bronze))

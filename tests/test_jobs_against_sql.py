@@ -18,6 +18,7 @@ SPLITTING_HOT_KEYS = [
     "lone_spikes",
     "health_durations",
     "gold_incremental_repair",
+    "source_file_retraction",
     "co_overheat_groups",
     "rolling_alerts_stream",
     "health_changes_stream",
@@ -47,9 +48,12 @@ def test_with_hot_devices_split(spark, awkward_dir, hot_keys, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables_and_leaves_the_session_as_it_was(spark, empty_dir, name):
+    spark = spark.newSession()
+    settings = spark.conf.getAll
     if name in WITH_SQL:
         check(spark, empty_dir, name)
     else:
         totals = [("all", None, 0, 0, 0)] if name == "approx_active_devices" else []
         assert JOBS[name](spark, empty_dir).collect() == totals
+    assert spark.conf.getAll == settings

@@ -1,17 +1,21 @@
 """Merges, repairs and compactions can be run again, and refuse to lose rows."""
 
+import contextlib
+import re
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.operators import maintenance
+from emberline.operators import maintenance, repairs
 from emberline.operators.cleansing import cleanse
 from emberline.operators.windows import window_stats
 from emberline.plans.catalog import JOBS, plain_sql
 from emberline.schemas import DATE_COLUMN
 from emberline.sources.tables import read_table
-from emberline.sources.versioned import VersionedTable
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.fleet import as_sent, at, silver_of, write_tables
 
 
 @pytest.fixture
@@ -37,12 +41,13 @@ def test_repaired_gold_equals_a_full_rebuild_however_often_it_is_repaired(
 ):
     rebuilt = window_stats(silver.union(backlog)).toArrow()
     for _ in range(2):
-        JOBS["gold_incremental_repair"](spark, awkward_dir, str(tmp_path))
-        assert_same_rows(VersionedTable(spark, str(tmp_path / "gold")).read().drop(DATE_COLUMN), rebuilt)
+        repaired = JOBS["gold_incremental_repair"](spark, awkward_dir, str(tmp_path))
+        assert_same_rows(repaired, run_sql(awkward_dir, plain_sql("gold_incremental_repair")))
+        assert_same_rows(spark.read.parquet(str(tmp_path / "gold")).drop(DATE_COLUMN), rebuilt)
 
 
 def test_compaction_keeps_every_value_in_few_files_of_bounded_size(silver, tmp_path):
-    copy = maintenance.compact_by_date(silver, str(tmp_path), rows_per_file=400)
+    copy = maintenance.compact_by_date(silver, str(tmp_path / "copy"), rows_per_file=400)
     assert_same_rows(copy.drop(DATE_COLUMN), silver)
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     assert max(sizes) <= 400
@@ -50,14 +55,70 @@ def test_compaction_keeps_every_value_in_few_files_of_bounded_size(silver, tmp_p
 
 
 def test_a_copy_that_differs_from_its_source_is_not_published(spark, silver, tmp_path):
-    maintenance.compact_by_date(silver, str(tmp_path))
+    maintenance.compact_by_date(silver, str(tmp_path / "copy"))
     changing = silver.withColumn("_ingested_time", F.current_timestamp())
     with pytest.raises(maintenance.LostRowsError, match="2025-03-09"):
-        maintenance.compact_by_date(changing, str(tmp_path))
-    assert_same_rows(VersionedTable(spark, str(tmp_path)).read().drop(DATE_COLUMN), silver)
-
-
-@pytest.mark.parametrize("name", ["hourly_device_rollup", "silver_compact_by_date", "rejected_readings"])
-def test_a_rerun_replaces_the_earlier_output(spark, small_dir, awkward_dir, tmp_path, name):
-    JOBS[name](spark, small_dir, str(tmp_path))
-    assert_same_rows(JOBS[name](spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, plain_sql(name)))
+        maintenance.compact_by_date(changing, str(tmp_path / "copy"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "copy")).drop(DATE_COLUMN), silver)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("hourly_device_rollup", "device_hours"),
+        ("silver_compact_by_date", "silver_by_date"),
+        ("rejected_readings", "quarantine"),
+        ("landing_backfill", "gold"),
+    ],
+)
+def test_a_rerun_replaces_the_earlier_output_for_any_reader(spark, small_dir, awkward_dir, tmp_path, name, table):
+    sizes = []
+    for data_dir in (awkward_dir, small_dir, awkward_dir):
+        assert_same_rows(JOBS[name](spark, data_dir, str(tmp_path)), run_sql(data_dir, plain_sql(name)))
+        sizes.append((spark.read.parquet(str(tmp_path / table)).count(), len(list(tmp_path.rglob("*.parquet")))))
+    assert sizes[0] == sizes[2]
+
+
+def test_a_second_backlog_keeps_the_alerts_of_the_first(spark, tmp_path):
+    def repair(temperature: float) -> list[tuple]:
+        backlog = [{"event_time": as_sent(at(30)), "temperature": temperature}]
+        data_dir = write_tables(tmp_path, silver_readings=[{"event_time": at(30)}], bronze_readings=backlog)
+        repaired = JOBS["gold_incremental_repair"](spark, data_dir, str(tmp_path / "out"))
+        stored = spark.read.parquet(str(tmp_path / "out" / "gold")).drop(DATE_COLUMN)
+        assert_same_rows(stored, repaired.drop("previous_alert_status"))
+        return rows_of(repaired, "avg_temperature", "max_temperature", "previous_alert_status", "alert_status")
+
+    assert repair(95.0) == repair(95.0) == [(57.5, 95.0, "NORMAL", "CRITICAL")] * 5
+    assert repair(23.0) == repair(23.0) == [(46.0, 95.0, "CRITICAL", "CRITICAL")] * 5
+
+
+def test_a_repair_scans_only_the_times_near_its_readings(spark, silver, capsys):
+    repairs.touched_windows(silver, silver_of(spark, [("press", at(30), 90.0)])).explain("formatted")
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(event_time.*LessThanOrEqual\(event_time", capsys.readouterr().out
+    )
+
+
+def test_a_backlog_scattered_over_many_hours_loses_none_of_its_history(spark):
+    history, new = (
+        silver_of(spark, [("a", at(minute, hours=n * n), 20.0 + minute) for n in range(40)]) for minute in (-1, 1)
+    )
+    touched = repairs.touched_windows(history, new).drop("previous_alert_status")
+    assert_same_rows(touched, window_stats(history.union(new)).where("max_temperature = 21"))
+
+
+@pytest.mark.parametrize("steps_done", [1, 2, 3])
+def test_a_retraction_can_be_rerun_after_any_of_its_steps(
+    spark, awkward_dir, backlog, tmp_path, monkeypatch, steps_done
+):
+    steps = [repairs.upsert] * steps_done + [Mock(side_effect=ConnectionError)]
+    with monkeypatch.context() as patched, contextlib.suppress(ConnectionError):
+        patched.setattr(repairs, "upsert", lambda *arguments, **options: steps.pop(0)(*arguments, **options))
+        JOBS["source_file_retraction"](spark, awkward_dir, str(tmp_path))
+    corrected = JOBS["source_file_retraction"](spark, awkward_dir, str(tmp_path))
+    assert_same_rows(corrected, run_sql(awkward_dir, plain_sql("source_file_retraction")))
+
+    files = repairs.suspicious_files(read_table(spark, awkward_dir, "bronze_readings"))
+    left, withdrawn = (backlog.join(files, files.columns, how).select(*backlog.columns) for how in ("anti", "semi"))
+    for table, expected in {"silver": left, "quarantine": withdrawn, "gold": window_stats(left)}.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / table)).drop(DATE_COLUMN), expected)

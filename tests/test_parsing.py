@@ -1,9 +1,16 @@
 """What landed text becomes. The damaged JSON here is made up for the tests."""
 
+import json
+import random
 from collections import defaultdict
 
+import pytest
+
 from emberline.operators.parsing import parse_files, parse_lines
-from emberline.schemas import READING_COLUMNS
+from emberline.operators.quality import schema_drift_report, validate_files
+from emberline.schemas import READING_COLUMNS, Feed
+from tests.compare import rows_of
+from tests.fleet import table
 
 NULLS = (None,) * 5
 READING = '{"device_id": "a", "timestamp": "t", "temperature": 1.5, "humidity": 2, "status": " OK"}'
@@ -35,6 +42,12 @@ def test_a_broken_file_gives_exactly_one_row_of_nulls(spark):
         f"[{READING},]",
         f"[{READING}] and more",
         f"[{READING}]}}",
+        f"[{READING}]}}}}",
+        f'[{READING}], "gateway": "g1"',
+        f'[{READING}], "gateway": []',
+        f'[], "items": [{READING}]',
+        f'[{READING}], "closed": true}}',
+        f'[{READING}]}}, "other": {{"items": []',
         f"[{READING}][{READING}]",
         f"{READING}\n{READING}",
         f"{READING},{READING}",
@@ -67,3 +80,43 @@ def test_each_line_stands_alone(spark):
     lines = [READING, "", " \t", f"  {READING} ", READING[:-1], f"[{READING}]", READING * 2, '{"humidity": "wet"}']
     parsed = parse_lines(spark.createDataFrame([(line,) for line in lines], "line_text string"))
     assert parsed.collect() == [(*VALUES, False)] * 2 + [(*NULLS, True)] * 3 + [(*NULLS, False)]
+
+
+def landed(spark, bodies):
+    return spark.createDataFrame(table("landing_files", ({"file_name": body, "body": body} for body in bodies)))
+
+
+def test_randomly_damaged_files_get_the_verdict_of_a_strict_parser(spark):
+    def is_sound(body: str) -> bool:
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            return False
+        return all(isinstance(item, dict) for item in (parsed if isinstance(parsed, list) else [parsed]))
+
+    rng, whole = random.Random(5), f'[{READING}, {{"temperature": "hot", "device_id": "b"}}]'
+    insertions = ["", "]", "}", ",", '"', '], "k": [', '}], "k": [{', ', "k": 1', "{}"]
+    cuts = ((rng.randrange(len(whole) + 1), rng.randrange(3)) for _ in range(3000))
+    bodies = {whole[:place] + rng.choice(insertions) + whole[place + length :] for place, length in cuts}
+    verdicts = dict(rows_of(validate_files(landed(spark, bodies)), "file_name", "verdict"))
+    assert verdicts == {body: "ok" if is_sound(body) else "malformed" for body in bodies}
+    assert {body: rows != [NULLS] for body, rows in parsed_bodies(spark, bodies).items()} == {
+        body: is_sound(body) for body in bodies
+    }
+
+
+def test_drift_is_reported_whatever_the_values_hold(spark):
+    body = r'{"x": {"k": 1, "k": 2}, "device_id": {"k":1, "k":2}, "st\u0061tus": "5", "humidity": "5", "timestamp": 5}'
+    assert rows_of(schema_drift_report(landed(spark, [body])), "field_name", "issue") == [
+        ("device_id", "wrong_type"),
+        ("humidity", "wrong_type"),
+        ("temperature", "missing"),
+        ("timestamp", "wrong_type"),
+        ("x", "unknown"),
+    ]
+
+
+@pytest.mark.parametrize("extra", [{"Humidity": "double"}, {"a`b": "double"}, {"_position": "string"}, {"rpm": "int"}])
+def test_a_field_that_clashes_or_has_another_type_is_refused(extra):
+    with pytest.raises(ValueError, match="plainly named field"):
+        Feed(extra)

@@ -1,4 +1,4 @@
-"""Replaceable tables and scratch space."""
+"""Replaceable tables, logs of batches, and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from emberline.sources import folders
-from emberline.sources.versioned import VersionedTable, publish
+from emberline.sources.batches import BatchLog, ChangeLog
+from emberline.sources.stored import SUPERSEDED, by_date, by_hour, publish, read_stored, reopen, upsert
 from tests.compare import rows_of
 from tests.fleet import at, silver_of
 
 KEY = ["device_id", "event_time"]
+SCHEMA = "device_id string, event_time timestamp, temperature double"
 
 
 def readings(spark, *hours_and_temperatures):
@@ -24,51 +26,101 @@ def temperatures(rows) -> list[float]:
     return [temperature for _, temperature in rows_of(rows, "event_time", "temperature")]
 
 
-def test_replacing_keeps_an_earlier_reader_whole_and_removes_nothing_of_an_earlier_run(spark, tmp_path):
-    first = publish(readings(spark, (0, 1.0)), str(tmp_path))
-    second = publish(readings(spark, (0, 2.0)), str(tmp_path))
-    assert (temperatures(first), temperatures(second)) == ([1.0], [2.0])
-    (unused,) = VersionedTable(spark, str(tmp_path)).unused_folders()
-    assert temperatures(spark.read.parquet(unused)) == [1.0]
+@pytest.fixture
+def path(tmp_path) -> str:
+    return str(tmp_path / "table")
 
 
-def test_an_interrupted_write_leaves_the_table_readable(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(spark.range(3))
+@pytest.fixture
+def next_run(monkeypatch):
+    """Makes what has been written so far look like the work of an earlier run."""
+    return lambda: monkeypatch.setattr(folders, "_SIGNATURE", f"{folders._SIGNATURE}-next")
+
+
+def test_replacing_removes_this_runs_rows_and_sets_those_of_an_earlier_run_aside(spark, tmp_path, path, next_run):
+    publish(readings(spark, (0, 1.0)), path)
+    next_run()
+    for temperature in (2.0, 3.0):
+        publish(readings(spark, (0, temperature)), path)
+    assert temperatures(spark.read.parquet(path)) == [3.0]
+    (set_aside,) = tmp_path.glob(f"{SUPERSEDED}/*/table")
+    assert temperatures(spark.read.parquet(str(set_aside))) == [1.0]
+
+
+def test_files_that_the_library_did_not_write_are_never_deleted(spark, tmp_path, path):
+    Path(folders.make(spark, path), "notes.txt").write_text("not ours")
+    publish(spark.range(3), path)
+    assert [notes.read_text() for notes in tmp_path.rglob("notes.txt")] == ["not ours"]
+
+
+def test_an_interrupted_write_leaves_the_table_readable(spark, tmp_path, path):
+    publish(spark.range(3), path)
     with pytest.raises(PySparkException, match="disk lost"):
-        table.replace(spark.range(8).where(F.assert_true(F.col("id") < 7, "disk lost").isNull()))
-    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+        publish(spark.range(8).where(F.assert_true(F.col("id") < 7, "disk lost").isNull()), path)
+    assert rows_of(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_a_swap_that_stopped_between_its_renames_is_undone(spark, path, monkeypatch, divided):
+    division, move = by_date("event_time") if divided else None, folders.move
+    publish(readings(spark, (1, 1.0)), path, division)
 
+    def move_only_out(session, source, target):
+        if "_draft" in source:
+            raise ConnectionError("lost halfway")
+        move(session, source, target)
 
-def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path):
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(folders, "move", move_only_out)
+        upsert(readings(spark, (2, 2.0)), path, KEY, division)
+    assert reopen(spark, path)
+    assert temperatures(spark.read.parquet(path)) == [1.0]
+
+
+def test_an_upsert_rewrites_only_its_dates_and_can_empty_one(spark, path):
+    publish(readings(spark, (1, 1.0), (25, 2.0), (26, 3.0), (49, 4.0)), path, by_date("event_time"))
+    first_day = read_stored(spark, path, SCHEMA, ["event_date=2025-03-09"]).inputFiles()
+    upsert(readings(spark, (26, 30.0), (27, 40.0)), path, KEY, by_date("event_time"), readings(spark, (49, None)))
+    assert temperatures(spark.read.parquet(path)) == [1.0, 2.0, 30.0, 40.0]
+    assert read_stored(spark, path, SCHEMA, ["event_date=2025-03-09"]).inputFiles() == first_day != []
+
+
+def test_a_table_that_was_never_written_has_no_rows(spark, path):
+    assert not reopen(spark, path)
+    assert read_stored(spark, path, SCHEMA).collect() == ChangeLog(spark, path, SCHEMA).read().collect() == []
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_a_replayed_batch_is_not_appended_twice_and_does_not_see_itself(spark, path, divided):
+    log = BatchLog(spark, path, SCHEMA, by_hour("event_time") if divided else None)
     for batch_id in (0, 1, 1):
-        VersionedTable(spark, str(tmp_path)).append(readings(spark, (batch_id, 5.0)), batch_id)
-    assert temperatures(VersionedTable(spark, str(tmp_path)).read()) == [5.0, 5.0]
+        log.append(readings(spark, (batch_id, 5.0 + batch_id), (3, 9.0)), batch_id)
+    assert temperatures(spark.read.parquet(path)) == [5.0, 6.0, 9.0, 9.0]
+    assert temperatures(log.read(before=1)) == [5.0, 9.0]
 
 
-def test_an_upsert_rewrites_only_its_dates_and_can_empty_one(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), by_date_of="event_time")
-    table.replace(readings(spark, (1, 1.0), (25, 2.0), (26, 3.0), (49, 4.0)))
-    first_day = table.read(["2025-03-09"]).inputFiles()
-    table.upsert(readings(spark, (26, 30.0), (27, 40.0)), KEY, remove=readings(spark, (49, None)))
-    assert temperatures(table.read()) == [1.0, 2.0, 30.0, 40.0]
-    assert table.read(["2025-03-09"]).inputFiles() == first_day
+def test_a_change_log_keeps_every_key_while_a_long_run_reads_and_keeps_few_batches(spark, path, next_run):
+    log = ChangeLog(spark, path, SCHEMA, KEY, compact_every=2)
+    log.write(readings(spark, (0, 0.0), (1, 50.0)), 0)
+    next_run()
+    for batch_id in range(1, 8):
+        log.write(readings(spark, (0, float(batch_id))), batch_id)
+        assert temperatures(log.read(before=batch_id)) == [batch_id - 1, 50.0]
+    assert temperatures(log.read()) == [7.0, 50.0]
+    assert {Path(file).parent.name for file in log.read().inputFiles()} == {"batch=6", "batch=7"}
+    assert folders.names_in(spark, path) == [f"batch={batch_id}" for batch_id in (0, 4, 5, 6, 7)]
 
 
-def test_a_long_run_keeps_only_its_last_versions(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
-    table = VersionedTable(spark, str(tmp_path), retained=2)
-    for batch_id in range(4):
-        table.replace(readings(spark, (0, float(batch_id))), batch_id)
-    assert temperatures(table.read()) == [3.0]
-    assert len(list(tmp_path.glob("write=*"))) == 2
-    assert (tmp_path / "notes.txt").exists()
+def test_steps_in_turn_keep_only_the_latest_result(spark):
+    inputs = []
 
+    def double(rows):
+        inputs.extend(rows.inputFiles())
+        return rows.withColumn("id", F.col("id") * 2)
 
-def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_known(spark, tmp_path):
-    assert VersionedTable(spark, str(tmp_path), "id bigint").read().collect() == []
-    with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, str(tmp_path)).read()
+    assert rows_of(folders.materialize_in_turn(spark.range(1, 3), [double] * 3, "doubled")) == [(8,), (16,)]
+    assert inputs
+    assert not any(folders.exists(spark, file) for file in inputs)
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
@@ -85,13 +137,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.scratch(SimpleNamespace(sparkContext=context, conf={}), "blocks")
-
-
-def test_compacting_a_log_keeps_its_rows_and_its_place_in_the_stream(spark, tmp_path):
-    log = VersionedTable(spark, str(tmp_path), by_date_of="event_time")
-    for batch_id in range(2):
-        log.append(readings(spark, (batch_id, 5.0)), batch_id)
-    opened = VersionedTable(spark, str(tmp_path))
-    opened.replace(opened.read())
-    assert log.has_batch(1)
-    assert temperatures(log.read(["2025-03-09"])) == [5.0, 5.0]

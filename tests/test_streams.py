@@ -1,15 +1,20 @@
 """Streams across batches, restarts and failures."""
 
 import json
+import os
 import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from time import sleep
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.operators.maintenance import with_seq
@@ -18,7 +23,6 @@ from emberline.plans import sql
 from emberline.plans.catalog import JOBS, plain_sql
 from emberline.sources.layers import Lake
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.versioned import VersionedTable
 from emberline.streaming.dashboard import DashboardLayers
 from emberline.streaming.devices import DeviceSilences, DeviceState, HealthChanges, RollingAlerts
 from emberline.streaming.monitor import LiveMonitor
@@ -34,9 +38,9 @@ from emberline.streaming.pipeline import (
 )
 from emberline.streaming.quality import DistinctSilver, QualityFunnel
 from emberline.streaming.runner import drain
-from emberline.streaming.windows import OpenWindowAlerts, dropped_as_late
+from emberline.streaming.windows import OpenWindowAlerts, late_data
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.fleet import as_sent, at, silver_of, table, write_tables
+from tests.fleet import as_sent, at, silver_of, table
 
 
 class Feed:
@@ -122,7 +126,7 @@ def test_the_monitor_keeps_its_counters_and_bounded_history_across_restarts(spar
     cards = monitor.read_cards(read_table(spark, awkward_dir, "device_roster"))
     assert_same_rows(cards, run_sql(awkward_dir, plain_sql("live_monitor_stream")))
     counted = f"""
-        SELECT count(DISTINCT file_name) AS files, count(*) AS raw_rows,
+        SELECT (SELECT count(*) FROM landing_files) AS files, count(*) AS raw_rows,
                count(*) FILTER ({sql.IS_CLEAN}) AS clean_rows, raw_rows - clean_rows AS filtered_rows
         FROM {sql.FILE_READINGS}"""
     assert_same_rows(monitor.read_counters().drop("alerts"), run_sql(awkward_dir, counted))
@@ -215,7 +219,10 @@ def test_late_readings_count_only_in_open_windows_and_nothing_is_written_twice(s
     land(lake, "second.json", (at(1), 99), (at(17, 30), 40), (at(50), 50))
     drain(start_bronze(spark, lake))
     drain(start_silver(spark, lake))
-    assert dropped_as_late(drain(start_gold(spark, lake))) == 5 + 3
+    progress = drain(start_gold(spark, lake)).recentProgress
+    second = lake.snapshot(spark).silver.where(F.col("_input_file_name").endswith("second.json"))
+    assert rows_of(late_data(second, F.lit(at(20)))) == [(3, 1, 1, 5 + 3, at(40))]
+    assert sum(state.numRowsDroppedByWatermark for batch in progress for state in batch.stateOperators) == 5 + 3
     closed += [(at(21), 30.0), (at(22), 30.0), (at(23), 20.0)] + [(at(end), 30.0) for end in range(31, 36)]
     assert gold() == closed
 
@@ -251,8 +258,13 @@ def test_files_of_a_batch_that_never_committed_are_invisible_to_readers_and_the_
 def test_the_continuous_job_reports_growing_layers_and_ends_with_every_reading(spark, awkward_dir):
     waves = JOBS["landing_to_gold_continuous"](spark, awkward_dir, wave=timedelta(days=1))
     expected = run_sql(awkward_dir, plain_sql("landing_to_gold_restart")).drop_columns("delivery_date")
-    sizes = waves.selectExpr("bronze_rows", "silver_rows", "trend_rows AS gold_rows", "critical_rows")
+    sizes = waves.where("caught_up").selectExpr(
+        "bronze_rows", "silver_rows", "trend_rows AS gold_rows", "critical_rows"
+    )
     assert_same_rows(sizes, expected)
+    in_order = rows_of(waves, "wave_start", "caught_up", "bronze_rows", "silver_rows", "trend_rows")
+    assert len(in_order) == 2 * len(expected)
+    assert all(list(counts) == sorted(counts) for counts in list(zip(*in_order))[2:])
     assert spark.streams.active == []
 
 
@@ -277,14 +289,16 @@ def test_an_endless_feed_draws_the_same_readings_as_a_table(spark, awkward_dir,
     assert_same_rows(fed.drop("event_time"), synthetic_readings(roster, 200).drop("event_time"))
 
 
-def test_json_lines_can_be_ingested_as_a_stream(spark, tmp_path):
+def test_json_lines_are_ingested_as_a_stream_with_a_large_file_shared_by_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 20)
     lake = Lake(str(tmp_path), framing="lines")
     Path(lake.landing).mkdir()
     # The cut-off line is made up for this test.
     Path(lake.landing, "first.jsonl").write_text('{"device_id": "a"}\r\n\n{"device_id": \n{"device_id": "b"}\n')
     drain(start_bronze(spark, lake))
     bronze = spark.read.parquet(lake.table("bronze"))
-    assert rows_of(bronze, "_position", "device_id") == [(0, "a"), (2, None), (3, "b")]
+    assert rows_of(bronze, "device_id") == [("a",), ("b",), (None,)]
+    assert len(bronze.inputFiles()) > 1
 
 
 def test_clocks_at_either_end_of_the_calendar_do_not_stop_an_upsert(spark, tmp_path):
@@ -293,7 +307,8 @@ def test_clocks_at_either_end_of_the_calendar_do_not_stop_an_upsert(spark, tmp_p
     layers = DashboardLayers(spark, str(tmp_path))
     for batch_id in range(2):
         layers.apply(batch, batch_id)
-    assert (layers.silver.read().count(), layers.gold.read().count()) == (4, 10)
+    layers.refresh()
+    assert (spark.table("iot_silver_view").count(), spark.table("iot_gold_view").count()) == (4, 10)
 
 
 def test_a_clock_far_ahead_can_be_kept_from_closing_everyones_windows(spark, tmp_path):
@@ -307,12 +322,18 @@ def test_a_clock_far_ahead_can_be_kept_from_closing_everyones_windows(spark, tmp
     assert rows_of(layers.gold, "window_end", "alert_status") == [(at(end), "CRITICAL") for end in range(1, 6)]
 
 
-def test_dropped_late_data_is_stored_per_delivery(spark, tmp_path):
-    arrivals = [(at(30), at(30)), (at(17), at(hours=24))]
-    data_dir = write_tables(tmp_path, silver_readings=[{"event_time": t, "_ingested_time": i} for t, i in arrivals])
-    JOBS["gold_late_data_stream"](spark, data_dir, str(tmp_path / "out"))
-    report = VersionedTable(spark, str(tmp_path / "out" / "late_data")).read()
-    assert rows_of(report) == [(at().date(), 0), (at(hours=24).date(), 3)]
+@pytest.mark.parametrize("files", [1, 7])
+def test_dropped_readings_are_counted_per_delivery_however_they_are_spread_over_tasks(spark, tmp_path, files):
+    arrivals = [(at(30), at(30)), (at(17), at(hours=24)), (at(20), at(hours=24)), *[(at(3), at(hours=24))] * 1000]
+    rows, feed = [{"event_time": t, "_ingested_time": i} for t, i in arrivals], Feed(spark, tmp_path)
+    for share in range(files):
+        feed.add(table("silver_readings", rows[share::files]))
+    JOBS["gold_late_data_stream"](spark, feed.data_dir, str(tmp_path / "out"))
+    report = spark.read.parquet(str(tmp_path / "out" / "late_data"))
+    assert rows_of(report, "delivery_date", "readings", "partly_dropped", "wholly_dropped", "dropped_updates") == [
+        (at().date(), 1, 0, 0, 0),
+        (at(hours=24).date(), 1002, 1, 1000, 5003),
+    ]
 
 
 def test_tables_without_their_checkpoint_are_refused_rather_than_left_to_skip_batches(spark, tmp_path):
@@ -326,9 +347,114 @@ def test_a_batch_that_fails_between_its_log_and_its_memory_is_completed_by_the_r
     feed, alerts = Feed(spark, tmp_path), RollingAlerts(spark, str(tmp_path / "out"))
     feed.add_readings(("a", at(0), 90.0))
     with monkeypatch.context() as patched:
-        patched.setattr(alerts.memory, "upsert", Mock(side_effect=ConnectionError("lost halfway")))
+        patched.setattr(type(alerts.memory), "write", Mock(side_effect=ConnectionError("lost halfway")))
         with pytest.raises(StreamingQueryException, match="lost halfway"):
             drain(alerts.start(feed.stream))
     feed.add_readings(("a", at(1), 20.0))
     drain(alerts.start(feed.stream))
     assert rows_of(alerts.read(), "window_end", "avg_temperature") == [(at(0), 90.0), (at(1), 55.0)]
+
+
+def test_a_file_dated_long_before_the_newest_is_ingested_once(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    land(lake, "today.json", (at(0), 20))
+    run_pipeline(spark, lake, ["bronze"])
+    land(lake, "restored.json", (at(1), 21))
+    restored = Path(lake.landing, "restored.json")
+    os.utime(restored, (0, restored.stat().st_mtime - timedelta(days=30).total_seconds()))
+    for _ in range(2):
+        run_pipeline(spark, lake, ["bronze"])
+    assert rows_of(spark.read.parquet(lake.table("bronze")), "temperature") == [(20.0,), (21.0,)]
+
+
+def test_a_backlog_is_one_batch_per_layer_and_gives_the_same_gold_side_by_side_as_in_turn(spark, tmp_path):
+    in_turn, side_by_side = Lake(str(tmp_path / "in-turn")), Lake(str(tmp_path / "side-by-side"))
+    for lake in (in_turn, side_by_side):
+        Path(lake.base_dir).mkdir()
+        for age in range(8):
+            land(lake, f"{age}.json", (at(hours=-age), 90))
+    run_pipeline(spark, in_turn)
+    with running_pipeline(spark, side_by_side, timedelta(milliseconds=100)) as queries:
+        catch_up(queries)
+        assert [[b.numInputRows for b in query.recentProgress if b.numInputRows] for query in queries] == [[8]] * 3
+    assert in_turn.snapshot(spark).gold.count() == 35
+    assert_same_rows(side_by_side.snapshot(spark).gold, in_turn.snapshot(spark).gold)
+
+
+def test_snapshots_taken_while_batches_are_in_flight_are_consistent(spark, tmp_path):
+    lake, files, snapshots = Lake(str(tmp_path)), 12, []
+
+    def keep_landing(queries):
+        for number in range(files):
+            land(lake, f"{number}.json", *((at(30 * number, second), 90) for second in range(5)))
+            sleep(0.15)
+        catch_up(queries)
+
+    with running_pipeline(spark, lake, timedelta(milliseconds=50)) as queries, ThreadPoolExecutor(1) as pool:
+        landing = pool.submit(keep_landing, queries)
+        while not landing.done():
+            if any(query.status["isDataAvailable"] for query in queries):
+                snapshots.append(lake.snapshot(spark))
+            sleep(0.2)
+        landing.result()
+    assert snapshots
+
+    sizes = []
+    for bronze, silver, gold in [*snapshots, lake.snapshot(spark)]:
+        raw, clean = (Counter(rows_of(layer, "_input_file_name")) for layer in (bronze, silver))
+        assert {*raw.values(), *clean.values()} <= {5}
+        assert clean <= raw
+        sizes.append((raw.total(), clean.total(), gold.count()))
+    assert all(list(counts) == sorted(counts) for counts in zip(*sizes))
+    assert sizes[-1] == (5 * files, 5 * files, 5 * (files - 1))
+
+
+@pytest.mark.parametrize(
+    ("keeper_type", "state"),
+    [(RollingAlerts, "memory"), (HealthChanges, "memory"), (DeviceState, "state"), (DeviceSilences, "devices")],
+)
+def test_a_batch_from_one_device_writes_the_state_of_that_device_alone(spark, tmp_path, keeper_type, state):
+    keeper = keeper_type(spark, str(tmp_path))
+    keeper.apply(keeper.prepare(silver_of(spark, [(f"d{n}", at(), 20.0) for n in range(500)])), 0)
+    keeper.apply(keeper.prepare(silver_of(spark, [("d7", at(1), 90.0)])), 1)
+    assert rows_of(spark.read.parquet(str(tmp_path / state / "batch=1")), "device_id") == [("d7",)]
+
+
+@pytest.mark.parametrize("keeper_type", [DashboardLayers, DistinctSilver, DeviceSilences])
+def test_a_batch_does_not_read_the_history_of_other_days(spark, tmp_path, keeper_type):
+    keeper, source = keeper_type(spark, str(tmp_path)), "silver" if keeper_type is DeviceSilences else "bronze"
+
+    def apply(batch_id, *times):
+        rows = ({"event_time": time if source == "silver" else as_sent(time)} for time in times)
+        keeper.apply(keeper.prepare(spark.createDataFrame(table(f"{source}_readings", rows))), batch_id)
+
+    apply(0, at(hours=1), at(hours=2), at(hours=100), at(hours=101))
+    old_files = list(tmp_path.glob("*/*=2025-03-09*/**/*.parquet"))
+    assert old_files
+    # The files are corrupted on purpose, so that reading them would fail.
+    for path in old_files:
+        path.write_bytes(b"unreadable")
+    apply(1, at(hours=100.5), at(hours=102))
+
+
+def test_late_readings_split_silences_of_any_length(spark, tmp_path):
+    silences, times = DeviceSilences(spark, str(tmp_path)), []
+    for batch_id, hours in enumerate([(0, 20, 30, 200, 201), (22, 100), (-50, 110, 300)]):
+        times = sorted([*times, *(at(hours=hour) for hour in hours)])
+        silences.apply(silences.prepare(silver_of(spark, [("a", at(hours=hour)) for hour in hours])), batch_id)
+        assert rows_of(silences.read(), "last_seen", "resumed_at") == list(zip(times, times[1:]))
+
+
+def test_a_cooling_failure_needs_most_sensors_and_is_written_once_its_window_closes(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    roster = [{"device_id": name, "site": "room", "temperature_limit": 30.0} for name in "abcd"]
+    pq.write_table(table("device_roster", roster), Path(feed.data_dir, "device_roster.parquet"))
+
+    def after(*readings):
+        feed.add_readings(*readings)
+        failures = JOBS["site_cooling_failure_stream"](spark, feed.data_dir, str(tmp_path / "out"))
+        return rows_of(failures, "window_end", "reporting_devices", "hot_devices", "max_temperature")
+
+    assert after(("a", at(0), 35.0), ("a", at(0), 36.0), ("c", at(0), 20.0), ("d", at(0), None)) == []
+    assert after(("b", at(0), 31.0), ("d", at(2), 30.0), ("unlisted", at(11), None)) == [(at(1), 3, 2, 36.0)]
+    assert after(("unlisted", at(60), 20.0)) == [(at(1), 3, 2, 36.0), (at(2), 3, 2, 36.0)]
