@@ -65,6 +65,24 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links by one from each node to the smallest node that it reaches through them.
+
+    Tasks do this before they hand links on, so a group of n near copies yields n - 1 links, not all its pairs.
+    """
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = roots != np.arange(len(nodes))
+    return nodes[linked], nodes[roots[linked]]
+
+
 class HashIndex:
     """Finds unsigned 64-bit hashes in a fixed list. A bitmap turns most of the absent ones away before the search."""
 

@@ -22,6 +22,7 @@ from emberline.sources import folders
 
 BLOCK_LINES = 1000
 _SHARDS = "first_line string, blocks string, directory string"
+_LOCATED = "prefix string, file string, offset long, length long"
 # Sorts after every character of a line.
 _BEYOND = "\x7f"
 _DEFAULT_PORTS = {("http", 80), ("https", 443)}
@@ -122,6 +123,6 @@ def search_index(prefixes: DataFrame, path: str) -> DataFrame:
     folder = folders.qualified(spark, path)
     shards = sorted(map(tuple, spark.read.schema(_SHARDS).parquet(f"{path}/shards").collect()))
     wanted = prefixes.select("prefix").dropna().distinct().repartitionByRange("prefix").sortWithinPartitions("prefix")
-    located = wanted.mapInArrow(partial(_find_blocks, folder, shards), "prefix string, file string, offset long, length long")
+    located = wanted.mapInArrow(partial(_find_blocks, folder, shards), _LOCATED)
     by_block = located.repartition("file", "offset", F.pmod(F.xxhash64("prefix"), F.lit(_TASKS_PER_BLOCK)))
     return by_block.sortWithinPartitions("file", "offset").mapInArrow(partial(_search_blocks, folder), "line string")

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import blocks, column, ranges, slabs, starts_of
-from emberline.llm.components import connected_components, spanning_links
+from emberline.llm.arrays import blocks, column, ranges, slabs, spanning_links, starts_of
 from emberline.llm.vector_graph import Graph, paired_dots, robust_prune
 from emberline.llm.vector_shards import apply_in_blocks, directions, overlapping_shards, vectors_of
+from emberline.operators.components import connected_components
 from emberline.operators.skew import lookup
 from emberline.sources.folders import materialize
 
@@ -142,7 +142,8 @@ def _search_shard(min_cosine: float, beam: int, visits: pa.Table, members: pa.Ta
         "links": _structs(left=left, right=right),
         "onward": _structs(node=np.concatenate(leaving), shard=onward.field("shard"), entry=onward.field("entry")),
     }
-    return pa.table({"shard": members["shard"][:1]} | {name: _lists(rows, [len(rows)]) for name, rows in findings.items()})
+    in_one_row = {name: _lists(rows, [len(rows)]) for name, rows in findings.items()}
+    return pa.table({"shard": members["shard"][:1], **in_one_row})
 
 
 def _search_graph(points: DataFrame, graph: DataFrame, min_cosine: float, beam: int) -> DataFrame:
@@ -181,7 +182,8 @@ def _audit(points: DataFrame, min_cosine: float, queries: int) -> DataFrame:
 
 def _recall(counts: DataFrame, truth: DataFrame) -> float:
     """Return the lower of the recall over all audited links and the mean recall per vector. Copies do not count."""
-    audited = counts.join(F.broadcast(truth), "node").selectExpr("in_range - weight found", "truly_in_range - weight due")
+    audited = counts.join(F.broadcast(truth), "node")
+    audited = audited.selectExpr("in_range - weight AS found", "truly_in_range - weight AS due")
     return audited.selectExpr("least(sum(found) / sum(due), avg(found / due), 1D)").first()[0]
 
 

@@ -20,9 +20,11 @@ def running_totals(numbers: Column) -> Column:
     Appending copies an array, so the sums are built in blocks: a long array is copied once per block, not per item.
     """
 
+    def add(sums: Column, number: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + number)
+
     def extend(totals: Column, block: Column) -> Column:
-        own = F.aggregate(block, F.slice(totals, -1, 1), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
-        return F.concat(totals, F.slice(own, 2, _BLOCK))
+        return F.concat(totals, F.slice(F.aggregate(block, F.slice(totals, -1, 1), add), 2, _BLOCK))
 
     def in_blocks(items: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK))

@@ -1,8 +1,4 @@
-"""The corpus jobs: each applies one operator, with production settings, to a whole table of a data folder.
-
-Where plain SQL can state a job's columns, that SQL stands beside the job. It is written for DuckDB, with no regard
-for scale, and the tests hold the job to it.
-"""
+"""The corpus jobs: each applies one operator, with production settings, to a whole table of a data folder."""
 
 import itertools
 

@@ -143,8 +143,8 @@ def fit_class_models(examples: DataFrame, min_ratio: float = 4.0, max_ngrams: in
         triples = examples.select("text", "label").mapInArrow(
             _triples, "label boolean, before int, context long, piece long"
         )
-        pairs = triples.distinct().groupBy("context", "piece")
-        pairs = materialize(pairs.agg(F.expr("count_if(NOT label) count_0"), F.expr("count_if(label) count_1")), "pairs")
+        by_label = [F.expr("count_if(NOT label) AS count_0"), F.expr("count_if(label) AS count_1")]
+        pairs = materialize(triples.distinct().groupBy("context", "piece").agg(*by_label), "pairs")
         pieces = pairs.groupBy("piece").agg(*(F.count_if(F.col(count) > 0).alias(count) for count in _COUNTS))
         pieces = materialize(pieces, "pieces")
 

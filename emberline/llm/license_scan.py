@@ -50,9 +50,12 @@ class _Wording:
 def _index_files(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Store each row's number of words and the positions of its licence words, so that texts are read only once."""
 
+    def hit(word: Column, position: Column) -> Column:
+        return F.when(word.isin(vocabulary), F.struct(word.alias("word"), position.alias("position")))
+
     def index(words: Column) -> Column:
-        hits = F.transform(words, lambda w, i: F.when(w.isin(vocabulary), F.struct(w.alias("word"), i.alias("position"))))
-        return F.struct(F.size(words).cast("long").alias("n_words"), F.array_compact(hits).alias("hits"))
+        hits = F.array_compact(F.transform(words, hit))
+        return F.struct(F.size(words).cast("long").alias("n_words"), hits.alias("hits"))
 
     words = F.regexp_extract_all(lower_ascii(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
     files = docs.select("doc_id", F.inline(F.array(let(words, index))))
@@ -78,7 +81,8 @@ def _key_phrases_intact() -> Column:
     """Tell whether each key phrase stands unbroken under some shift, and the first one exactly in its place."""
 
     def intact(phrase: Column, shift: Column) -> Column:
-        return F.forall(phrase, lambda at: F.array_contains("found", F.struct(at.alias("offset"), shift.alias("shift"))))
+        due = F.transform(phrase, lambda offset: F.struct(offset.alias("offset"), shift.alias("shift")))
+        return F.forall(due, lambda word: F.array_contains("found", word))
 
     shifts = F.array_distinct("found.shift")
     anywhere = F.forall("key_phrases", lambda phrase: F.exists(shifts, lambda shift: intact(phrase, shift)))
@@ -101,7 +105,8 @@ def find_licenses(
     """
     spark, wordings = docs.sparkSession, [_Wording.of(template) for template in templates]
     files = _index_files(docs, sorted({word for wording in wordings for word in wording.words}))
-    files_with = dict(files.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").count().collect())
+    distinct_words = files.select(F.explode(F.array_distinct("hits.word")).alias("word"))
+    files_with = dict(distinct_words.groupBy("word").count().collect())
 
     posting_rows, template_rows, rarest = [], [], set()
     for number, (template, wording) in enumerate(zip(templates, wordings)):
@@ -128,4 +133,5 @@ def find_licenses(
     )
     match = F.struct(F.expr("bigint(start + key_phrases[0][0]) AS word"), "label", "kind", "coverage")
     matches = verified.groupBy("file").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    return files.join(matches, "file", "left").select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
+    scanned = files.join(matches, "file", "left")
+    return scanned.select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))

@@ -56,8 +56,8 @@ def train_language_model(
     which every token is the unseen word, with probability 1.
     """
     texts = docs.select("text")
-    counts = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "word-counts")
+    counts = texts.mapInArrow(_count_words, "word binary, count long")
+    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     tokens, types = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     frequent = counts.orderBy(F.desc("count"), "word").limit(max(frequent_words, settings.shortlist_size)).toArrow()
 
@@ -82,6 +82,7 @@ def _score_in_task(
             ranks = ranks_in(words, tokens)
             is_rare = ranks == len(words)
             rare_counts = tokens.total(is_rare.astype(np.int64))
+            rare_words = tokens.spellings().filter(is_rare)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
@@ -89,7 +90,7 @@ def _score_in_task(
                     "n_frequent": tokens.per_text - rare_counts,
                     "frequent_logs": tokens.total(count_logs[ranks]),
                     "model_logs": tokens.total(maxent.log10_probabilities(tokens, ranks) + within_last_class[ranks]),
-                    "rare": pa.ListArray.from_arrays(np.append(0, rare_counts.cumsum()), tokens.spellings().filter(is_rare)),
+                    "rare": pa.ListArray.from_arrays(np.append(0, rare_counts.cumsum()), rare_words),
                 }
             )
 
@@ -103,9 +104,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    scored = texts.mapInArrow(
-        partial(_score_in_task, model.maxent, model.frequent, model.mass), f"doc_id {texts.dtypes[0][1]}, {_PARTIAL_SCORES}"
-    )
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {_PARTIAL_SCORES}"
+    scored = texts.mapInArrow(partial(_score_in_task, model.maxent, model.frequent, model.mass), schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     known = lookup(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
     known = known.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS rare_logs"))

@@ -146,7 +146,7 @@ def train(model: MaxEnt, texts: DataFrame, updates: int) -> MaxEnt:
     """
     spark, schema = texts.sparkSession, "start long, counts binary"
     # Each task sends a whole gradient, so a minibatch gets only its share of the tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // updates)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // max(1, updates))
     for update in range(updates):
         minibatch = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update).select("text").coalesce(tasks)
         partial_counts = minibatch.mapInArrow(model.feature_counts, schema)

@@ -136,7 +136,8 @@ def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
     """Add the words before each row in the seeded order of its pattern, summed in ranges of that order."""
     # More ranges than tasks, so that even a pattern with all rows is spread evenly. Their number moves no row.
     bits = (8 * shuffle_partitions(rows.sparkSession)).bit_length()
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).withColumn("range", F.shiftright("draw", 64 - bits))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    rows = rows.withColumn("range", F.shiftright("draw", 64 - bits))
     earlier_ranges = Window.partitionBy("pattern").orderBy("range")
     ranges = rows.groupBy("pattern", "range").agg(F.sum("size").alias("words"))
     ranges = ranges.select("pattern", "range", (F.sum("words").over(earlier_ranges) - F.col("words")).alias("base"))

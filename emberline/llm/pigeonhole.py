@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import blocks, column, ranges, scramble, slabs, whole_groups
-from emberline.llm.components import spanning_links
+from emberline.llm.arrays import blocks, column, ranges, scramble, slabs, spanning_links, whole_groups
 from emberline.operators.skew import lookup
 
 BITS = 64

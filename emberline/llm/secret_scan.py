@@ -34,8 +34,9 @@ class CharacterClass:
     min_entropy: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_chars=6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -81,7 +82,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
 
     def least_total(stretch: Column) -> Column:
         def symbol(position: Column) -> Column:
-            return F.when(position > 0, F.position(F.substr(stretch, position, F.lit(1)), F.lit(_ALPHABET))).otherwise(0)
+            character = F.substr(stretch, position, F.lit(1))
+            return F.when(position > 0, F.position(character, F.lit(_ALPHABET))).otherwise(0)
 
         def step(before: Column, position: Column) -> Column:
             symbols = F.array(symbol(position), symbol(position - window))
@@ -137,7 +139,8 @@ class Scanner:
         candidates = f"[A-Za-z0-9+/_=-]{{{self.window},}}"
         by_entropy = _spans(text, len(self.rules), ENTROPY, candidates, self._looks_random)
         ranked = F.sort_array(F.concat(*(by_rule(rank, rule) for rank, rule in enumerate(self.rules)), by_entropy))
-        return F.transform(ranked, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        fields = ("kind", "start", "end")
+        return F.transform(ranked, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
     def _looks_random(self, candidate: Column) -> Column:
         allowed = [F.when(candidate.rlike(pattern), math.inf) for pattern in self.allow_list]

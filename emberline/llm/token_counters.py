@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 from emberline.llm.text import text_chunks, word_count
 
 # How byte-level BPE vocabularies of the GPT-2 family split text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# That pattern overflows its stack on so much white space, unless the text is cut where the pattern would cut it.
+_LONG_WHITE_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}+(?=.)")
 
 
 @dataclass(frozen=True)
@@ -30,21 +34,28 @@ class TokenCounter:
 WORDS = TokenCounter("words", word_count)
 
 
-def _load_ranks(vocabulary: bytes) -> Callable[[str], Sequence]:
+def _load_ranks(vocabulary: bytes) -> Callable[[str], int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def count(text: str) -> int:
+        cuts = [0, *(run.end() - 1 for run in _LONG_WHITE_SPACE.finditer(text)), len(text)]
+        return sum(len(encoding.encode_ordinary(text[start:stop])) for start, stop in pairwise(cuts))
 
-def _load_json(vocabulary: bytes) -> Callable[[str], Sequence]:
+    return count
+
+
+def _load_json(vocabulary: bytes) -> Callable[[str], int]:
     tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False)
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
-def _load_pieces(vocabulary: bytes) -> Callable[[str], Sequence]:
-    return sentencepiece.SentencePieceProcessor(model_proto=vocabulary).encode
+def _load_pieces(vocabulary: bytes) -> Callable[[str], int]:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    return lambda text: len(processor.encode(text))
 
 
 _LOADERS = {".tiktoken": _load_ranks, ".json": _load_json, ".model": _load_pieces}
@@ -63,10 +74,10 @@ def load_counter(path: str | Path) -> TokenCounter:
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = None
+        count = None
         for texts in batches:
-            encode = encode or load(vocabulary)
-            counts = [len(encode(text.decode(errors="replace"))) for _, chunk in text_chunks(texts) for text in chunk]
+            count = count or load(vocabulary)
+            counts = [count(text.decode(errors="replace")) for _, chunk in text_chunks(texts) for text in chunk]
             yield pa.array(counts, pa.int64())
 
     return TokenCounter(f"{path.stem}@{hashlib.sha256(vocabulary).hexdigest()[:8]}", token_count)

@@ -35,7 +35,7 @@ class TokenRollup:
         return sorted(int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH))
 
     def totals(self, as_of: int | None = None) -> DataFrame:
-        """Return ``documents`` and ``tokens`` by group, now or after batch ``as_of``. Before any batch there is no row."""
+        """Return ``documents`` and ``tokens`` by group, now or after batch ``as_of``; no row before any batch."""
         batches = [batch for batch in self.batches() if as_of is None or batch <= as_of]
         return self._read(_TOTALS, *(f"{self._folder(batch)}/totals" for batch in batches[-1:]))
 

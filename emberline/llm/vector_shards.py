@@ -65,7 +65,8 @@ def _assign(overlap: int, rows: pa.Table, model: pa.Table) -> pa.Table:
     at_home = column(rows, "at_home")
     row, rank = np.nonzero(at_home[:, None] | (np.arange(nearest.shape[1]) == 0))
     children = pa.array([f"{parent}/{cluster}" for cluster in range(len(centroids))])
-    moved = rows.select(["node", "weight", "vector"]).take(row).append_column("shard", children.take(nearest[row, rank]))
+    moved = rows.select(["node", "weight", "vector"]).take(row)
+    moved = moved.append_column("shard", children.take(nearest[row, rank]))
     return moved.append_column("at_home", pa.array(at_home[row] & (rank == 0)))
 
 

@@ -29,6 +29,9 @@ _VERSION = "WARC/1.1"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
+# A reading task takes runs of neighbouring records of this many bytes, front to back.
+_RUN_BYTES = 2**18
 _PLACE = "struct<file: string, offset: long, length: long>"
 _CAPTURES = f"key string, page_id long, digest string, is_revisit boolean, record {_PLACE}"
 _RECORDS = pa.schema(
@@ -53,7 +56,7 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
 
 
 def _format_record(page: dict, payload: bytes, digest: str, date: str) -> bytes:
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    block = _HTTP_HEAD % len(payload) + _BLANK_LINE
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page["page_id"], digest, date),
@@ -85,13 +88,15 @@ def _parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[: int(headers["Content-Length"])].partition(_BLANK_LINE)[2]
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def published(file: NewFile, captures: list[tuple]) -> pa.RecordBatch:
         keys, ids, digests, revisits, offsets, lengths = map(list, zip(*captures))
         names = pa.repeat(file.publish(".warc.gz"), len(keys))
         places = pa.StructArray.from_arrays([names, offsets, lengths], ["file", "offset", "length"])
-        ids = pa.array(ids, pa.int64())
-        return pa.record_batch({"key": keys, "page_id": ids, "digest": digests, "is_revisit": revisits, "record": places})
+        columns = [keys, pa.array(ids, pa.int64()), digests, revisits, places]
+        return pa.record_batch(columns, names=["key", "page_id", "digest", "is_revisit", "record"])
 
     file, captures = None, []
     for batch in batches:
@@ -113,7 +118,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     # SHA-1 collisions can be made on purpose, so they must not decide which payload is left out.
     pages = pages.withColumn("content", F.unhex(F.sha2("html", 256)))
     digests = folders.materialize(pages.where(F.octet_length("html") >= min_revisit_bytes).drop("html"), "digests")
-    originals = digests.groupBy("content").agg(F.expr("min(page_id) refers_to"), F.expr("min_by(url, page_id) refers_to_url"))
+    originals = digests.groupBy("content").agg(
+        F.min("page_id").alias("refers_to"), F.min_by("url", "page_id").alias("refers_to_url")
+    )
     revisits = lookup(digests.drop("url"), originals, ["content"], "inner").where("page_id > refers_to").distinct()
     return pages.join(folders.materialize(revisits, "revisits"), ["page_id", "content"], "left").drop("content")
 
@@ -145,8 +152,8 @@ def write_archive(
     folder = folders.qualified(spark, folders.make(spark, f"{path}/warc"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with folders.scratch_scope():
-        write = partial(_write_files, folder, date, file_bytes)
-        captures = folders.materialize(_with_originals(pages, min_revisit_bytes).mapInArrow(write, _CAPTURES), "captures")
+        planned, write = _with_originals(pages, min_revisit_bytes), partial(_write_files, folder, date, file_bytes)
+        captures = folders.materialize(planned.mapInArrow(write, _CAPTURES), "captures")
         responses = captures.where("NOT is_revisit")
         originals = responses.groupBy("digest").agg(F.min("record").alias("original"))
         revisits = lookup(captures.where("is_revisit"), originals, ["digest"])
@@ -210,7 +217,8 @@ def read_archive(prefixes: DataFrame, path: str) -> DataFrame:
     """
     places = F.from_json(F.substring_index("line", " ", -1), f"record {_PLACE}, original {_PLACE}")
     captures = search_index(prefixes, f"{path}/index").select(places.alias("places")).select("places.*")
-    # Each task reads runs of neighbouring records, front to back.
-    runs = captures.repartition(shuffle_partitions(prefixes.sparkSession), "record.file", F.shiftright("record.offset", 18))
+    # These rows are far smaller than their records, so Spark must not merge the partitions by size.
+    run = F.floor(F.col("record.offset") / _RUN_BYTES)
+    runs = captures.repartition(shuffle_partitions(prefixes.sparkSession), "record.file", run)
     read = partial(_read_records, folders.qualified(prefixes.sparkSession, f"{path}/warc"))
     return runs.sortWithinPartitions("record").mapInArrow(read, from_arrow_schema(_RECORDS))
