@@ -6,7 +6,8 @@ piece. Copies of a document therefore add nothing.
 
 A class keeps its own estimate only for pieces and pairs whose rates differ clearly between the classes. All
 rare or neutral expressions back off to the pooled counts, where their sampling noise is the same on both sides
-and cancels in a comparison.
+and cancels in a comparison. So does whatever follows a piece that one class has never used, as there is nothing
+to compare it with.
 """
 
 import math
@@ -63,8 +64,8 @@ class ClassModels:
         self._shared_weights = np.log1p(-own.sum(axis=1, keepdims=True))
 
         self._contexts = HashIndex(_hashes(contexts, "context"))
-        _, context_of = self._contexts.find(_hashes(pairs, "context"))
-        seen = contexts.take(context_of)
+        comparable, context_of = self._contexts.find(_hashes(pairs, "context"))
+        pairs, seen = pairs.take(comparable), contexts.take(context_of)
         lower = np.exp(self._without_context(_hashes(pairs, "piece")))
         own = _discounted(_by_class(pairs, _COUNTS), _by_class(seen, _COUNTS), _by_class(seen, _TYPES), lower)
         self._pairs = HashIndex(pair_hash(_hashes(pairs, "context"), _hashes(pairs, "piece")))
@@ -154,6 +155,11 @@ def fit_class_models(examples: DataFrame, min_ratio: float = 4.0, max_ngrams: in
             .groupBy(F.pmod("piece", F.lit(SHARED_BUCKETS)).alias("bucket"))
             .agg(F.expr("sum(count_0 + count_1) AS count"))
         )
-        contexts = pairs.join(F.broadcast(own_pairs), "context", "left_semi").groupBy("context")
-        tables = (pieces.agg(*_counts_and_types()), own_pieces, shared, own_pairs, contexts.agg(*_counts_and_types()))
+        contexts = (
+            pairs.join(F.broadcast(own_pairs), "context", "left_semi")
+            .groupBy("context")
+            .agg(*_counts_and_types())
+            .where("count_0 > 0 AND count_1 > 0")
+        )
+        tables = (pieces.agg(*_counts_and_types()), own_pieces, shared, own_pairs, contexts)
         return ClassModels(*(table.toArrow() for table in tables))
