@@ -8,7 +8,7 @@ hands consecutive stretches of that order, round and round, to the sources that
 
 import itertools
 from collections import defaultdict, deque
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -41,6 +41,70 @@ def capped_targets(
     return targets
 
 
+class _Network:
+    """The residual network between patterns, which have words to ``spare``, and the sources that lack them."""
+
+    def __init__(self, patterns: Iterable[Pattern], quotas: Mapping[Source, int]):
+        self.spare = dict.fromkeys(patterns, 0)
+        self.flows: dict[Source, dict[Pattern, int]] = {}
+        for pattern in self.spare:
+            for source in pattern:
+                self.flows.setdefault(source, {})[pattern] = 0
+        self._lacking = {source: quotas.get(source, 0) for source in self.flows}
+        # The words that each source could take over from each other one. Paths are sought among sources alone.
+        self._claims = {source: defaultdict(int) for source in self.flows}
+
+    def saturate(self) -> None:
+        """Route spare words until no source that lacks any can reach them."""
+        dry, cut_off = set(), set()
+        for needy in self.flows:
+            while self._lacking[needy] and (path := self._path_to_spare_words(needy, dry, cut_off)):
+                self._push(path)
+
+    def _path_to_spare_words(self, needy: Source, dry: set[Source], cut_off: set[Source]) -> list[Source]:
+        """Find the shortest chain of sources, each giving way to the one before, whose last has spare words."""
+        paths, queue = {needy: [needy]}, deque([needy])
+        while queue:
+            source = queue.popleft()
+            if source not in dry and any(self.spare[pattern] for pattern in self.flows[source]):
+                return paths[source]
+            dry.add(source)
+            for giver, words in self._claims[source].items():
+                if words and giver not in paths and giver not in cut_off:
+                    paths[giver] = [*paths[source], giver]
+                    queue.append(giver)
+        cut_off.update(paths)
+        return []
+
+    def _push(self, path: list[Source]) -> None:
+        handovers, last = list(itertools.pairwise(path)), path[-1]
+        spare = {pattern: self.spare[pattern] for pattern in self.flows[last]}
+        claims = (self._claims[taker][giver] for taker, giver in handovers)
+        amount = min(self._lacking[path[0]], sum(spare.values()), *claims)
+        for taker, giver in handovers:
+            shared = {pattern: words for pattern, words in self.flows[giver].items() if taker in pattern}
+            for pattern, words in _first(amount, shared):
+                self._draw(giver, pattern, -words)
+                self._draw(taker, pattern, words)
+        for pattern, words in _first(amount, spare):
+            self.spare[pattern] -= words
+            self._draw(last, pattern, words)
+        self._lacking[path[0]] -= amount
+
+    def _draw(self, source: Source, pattern: Pattern, words: int) -> None:
+        self.flows[source][pattern] += words
+        for other in pattern:
+            self._claims[other][source] += words
+
+
+def _first(amount: int, offers: Mapping[Pattern, int]) -> Iterator[tuple[Pattern, int]]:
+    """Take words from the offers, in their order, until they make ``amount``."""
+    for pattern, words in offers.items():
+        if taken := min(amount, words):
+            amount -= taken
+            yield pattern, taken
+
+
 def route(
     supplies: Mapping[Pattern, int], quotas: Mapping[Source, int], max_repeats: int
 ) -> dict[Source, dict[Pattern, int]]:
@@ -49,51 +113,12 @@ def route(
     Only the arcs that feed the patterns have costs, so the shortest augmenting paths are those through the
     cheapest step that is still open. Steps are opened in turn, and each is exhausted before the next.
     """
-    patterns_of = defaultdict(list)
-    for pattern in supplies:
-        for source in pattern:
-            patterns_of[source].append(pattern)
-    flows = {source: dict.fromkeys(patterns, 0) for source, patterns in patterns_of.items()}
-    lacking = {source: quotas.get(source, 0) for source in patterns_of}
-    spare = dict.fromkeys(supplies, 0)
-
-    def augment(needy: Source) -> bool:
-        """Find a spare pattern, if need be by having other sources give way and draw elsewhere."""
-        gives_way, seen, queue = {needy: None}, set(), deque([needy])
-        while queue:
-            source = queue.popleft()
-            for pattern in patterns_of[source]:
-                if spare[pattern]:
-                    push(needy, source, pattern, gives_way)
-                    return True
-                if pattern not in seen:
-                    seen.add(pattern)
-                    others = [other for other in pattern if other not in gives_way and flows[other][pattern]]
-                    gives_way.update(dict.fromkeys(others, (pattern, source)))
-                    queue.extend(others)
-        return False
-
-    def push(needy: Source, source: Source, pattern: Pattern, gives_way: dict) -> None:
-        handovers, giver = [], source
-        while gives_way[giver]:
-            shared, taker = gives_way[giver]
-            handovers.append((giver, shared, taker))
-            giver = taker
-        amount = min(lacking[needy], spare[pattern], *(flows[giver][shared] for giver, shared, _ in handovers))
-        for giver, shared, taker in handovers:
-            flows[giver][shared] -= amount
-            flows[taker][shared] += amount
-        flows[source][pattern] += amount
-        spare[pattern] -= amount
-        lacking[needy] -= amount
-
+    network = _Network(supplies, quotas)
     for step in range(COST_STEPS * max_repeats):
         for pattern, size in supplies.items():
-            spare[pattern] += size * (step + 1) // COST_STEPS - size * step // COST_STEPS
-        for source in patterns_of:
-            while lacking[source] and augment(source):
-                pass
-    return flows
+            network.spare[pattern] += size * (step + 1) // COST_STEPS - size * step // COST_STEPS
+        network.saturate()
+    return network.flows
 
 
 @dataclass(frozen=True)
