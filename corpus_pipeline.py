@@ -5,10 +5,13 @@ All but the last return the columns that they were given, extra ones included. I
 empty, texts of any length are read whole, and no documents in gives no documents out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import decontamination, jobs, mixing, secret_scan, simhash, toxicity
+from emberline.session import build_session
 from emberline.sources.folders import materialize_in_turn
 
 
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
     steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
     return materialize_in_turn(jobs.read_corpus_table(spark, sf_dir, "documents"), steps, "corpus")
+
+
+def main() -> None:
+    """Turn the documents of a data folder into a training mix."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--save", required=True, help="new folder to write the mix to, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
