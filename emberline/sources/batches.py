@@ -59,12 +59,14 @@ class ChangeLog:
         batches = self._batches()
         if batch_id in batches:
             return
-        if self.keys and batches and batches[-1] < self._compaction_before(batch_id):
+        compacting = bool(batches) and batches[-1] < self._compaction_before(batch_id)
+        if compacting and self.keys:
             changed = self._latest(self._rows(batches).unionByName(changed.withColumn("batch", F.lit(batch_id))))
         with folders.staged(self.spark, f"{self.path}/batch={batch_id}") as draft:
             changed.write.mode("append").parquet(draft)
             folders.sign(self.spark, draft)
-        if batches and batches[-1] < self._compaction_before(batch_id):
+        if compacting:
+            # The batches since the compaction before stay a while longer, for readers that have listed them.
             self._remove_own([batch for batch in batches if batch < self._compaction_before(batches[-1])])
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
