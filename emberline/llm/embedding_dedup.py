@@ -100,8 +100,7 @@ def _graph_within(members: pa.Table, points: np.ndarray) -> Graph:
     named = neighbours.flatten().to_numpy()
     targets = np.searchsorted(nodes, named).clip(max=len(nodes) - 1)
     inside = nodes[targets] == named
-    degrees = np.bincount(neighbours.value_parent_indices().to_numpy()[inside], minlength=len(nodes))
-    return Graph(points, degrees, targets[inside])
+    return Graph(points, neighbours.value_parent_indices().to_numpy()[inside], targets[inside])
 
 
 def _search_shard(min_cosine: float, beam: int, visits: pa.Table, members: pa.Table) -> pa.Table:
@@ -226,7 +225,8 @@ def embedding_groups(
         warnings.warn(f"audited recall is only {recall:.3f}: raise degree, beam or shard_size", stacklevel=2)
 
     linked = counts.join(connected_components(findings.select(F.inline("links"))), "node", "left")
-    nodes = lookup(usable, points, ["space", "vector"], "inner").select("vec_id", "node")
+    copied = materialize(points.where("weight > 1"), "copied")
+    nodes = lookup(usable, copied, ["space", "vector"]).selectExpr("vec_id", "coalesce(node, vec_id) AS node")
     grouped = lookup(nodes, linked, ["node"], "inner")
     grouped = grouped.selectExpr("vec_id", "in_range - 1 AS n_links", "coalesce(root, node) AS component_id")
     alone = rows.where("space IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")

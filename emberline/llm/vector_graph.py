@@ -1,10 +1,8 @@
 """What a task does with one shard: build a robust-pruned neighbour graph, and search it for a range."""
 
-from dataclasses import dataclass
-
 import numpy as np
 
-from emberline.llm.arrays import blocks, ranges, slabs, starts_of
+from emberline.llm.arrays import blocks
 
 _NODES_AT_ONCE = 256
 _VALUES_AT_ONCE = 2**18
@@ -46,13 +44,14 @@ def paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, righ
     return dots
 
 
-@dataclass(frozen=True)
 class Graph:
-    """Unit vectors, and their adjacency lists laid end to end."""
+    """Unit vectors and the edges between them. A shard is small, so each adjacency list is a row of bits."""
 
-    points: np.ndarray
-    degrees: np.ndarray
-    targets: np.ndarray
+    def __init__(self, points: np.ndarray, sources: np.ndarray, targets: np.ndarray):
+        self.points = points
+        adjacent = np.zeros((len(points), -(-len(points) // 64) * 64), bool)
+        adjacent[sources, targets] = True
+        self._neighbours = np.packbits(adjacent, axis=1).view(np.uint64)
 
     def medoid(self) -> int:
         """Return the point that is most similar to all the others."""
@@ -66,7 +65,7 @@ class Graph:
         The search expands the ``beam`` best points out of range and every point in range, so it widens for as
         long as it keeps finding results.
         """
-        first, beam = starts_of(self.degrees), min(beam, len(self.points))
+        beam = min(beam, len(self.points))
         cosines = np.full((len(queries), len(self.points)), -np.inf, np.float32)
         reached, expanded = np.zeros((2, *cosines.shape), bool)
         np.put_along_axis(reached, seeds, True, axis=1)
@@ -78,6 +77,6 @@ class Graph:
             floor = np.partition(np.where(cosines < min_cosine, cosines, -np.inf), -beam, axis=1)[:, -beam, None]
             query, point = np.nonzero(reached & ~expanded & (cosines >= floor))
             expanded[query, point] = True
-            for part in slabs(self.degrees[point], _VALUES_AT_ONCE):
-                degrees = self.degrees[point[part]]
-                reached[np.repeat(query[part], degrees), self.targets[ranges(first[point[part]], degrees)]] = True
+            searching, first = np.unique(query, return_index=True)
+            next_door = np.bitwise_or.reduceat(self._neighbours[point], first).view(np.uint8)
+            reached[searching] |= np.unpackbits(next_door, axis=1, count=len(self.points)).view(bool)

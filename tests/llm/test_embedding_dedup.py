@@ -110,6 +110,6 @@ def test_pruning_drops_occluded_neighbours_and_a_search_from_the_medoid_finds_it
     sources, targets = robust_prune(points, degree=24, alpha=1.2)
     degrees = np.bincount(sources)
     assert 2 <= degrees.min() <= degrees.max() < 24
-    graph = Graph(points, degrees, targets)
+    graph = Graph(points, sources, targets)
     found = graph.range_search(points[:50], np.full((50, 1), graph.medoid()), 0.9, beam=4)
     assert np.array_equal(found, np.nonzero(points[:50] @ points.T >= 0.9))
