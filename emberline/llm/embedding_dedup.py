@@ -14,12 +14,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import blocks, column, ranges, slabs, spanning_links, starts_of
 from emberline.llm.vector_graph import Graph, paired_dots, robust_prune
-from emberline.llm.vector_shards import apply_in_blocks, directions, overlapping_shards, vectors_of
+from emberline.llm.vector_shards import (
+    apply_in_blocks,
+    apply_to_groups,
+    directions,
+    overlapping_shards,
+    pack,
+    vectors_of,
+)
 from emberline.operators.components import connected_components
 from emberline.operators.skew import lookup
 from emberline.sources.folders import materialize
@@ -29,7 +36,9 @@ MIN_COSINE = 0.93
 _SLACK = 1e-4
 _QUERIES_AT_ONCE = 128
 _EXITS_AT_ONCE = 2**20
-_ADJACENCY = "node long, neighbours array<long>, exits array<struct<shard: string, entry: long>>"
+_MEMBERS = """
+    shard string, node long, weight long, at_home boolean, vector binary,
+    neighbours array<long>, exits array<struct<shard: string, entry: long>>"""
 _FINDINGS = """
     shard string,
     counts array<struct<node: long, in_range: long>>,
@@ -63,8 +72,8 @@ def _structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _build_shard(min_cosine: float, settings: GraphSettings, members: pa.Table) -> pa.Table:
-    """Return each member's two-way neighbours, and its exits: its home and the homes of its neighbours in range."""
+def _build_shard(min_cosine: float, settings: GraphSettings, members: pa.Table, homes: pa.Table) -> pa.Table:
+    """Add each member's two-way neighbours, and its exits: its home and the homes of its neighbours in range."""
     members = members.sort_by("node")
     points, nodes, count = directions(vectors_of(members)), column(members, "node"), members.num_rows
     sources, targets = robust_prune(points, settings.degree, settings.alpha)
@@ -72,27 +81,25 @@ def _build_shard(min_cosine: float, settings: GraphSettings, members: pa.Table)
     edges = np.unique(np.concatenate([sources * count + targets, targets * count + sources, loops]))
     sources, targets = np.divmod(edges, count)
 
-    homes = members["home"].combine_chunks()
+    homes = homes.sort_by("node")["home"].combine_chunks()
     close = np.flatnonzero(paired_dots(points, sources, points, targets) >= min_cosine - _SLACK)
     home_numbers = homes.dictionary_encode().indices.to_numpy()
     exits = close[np.unique(sources[close] * count + home_numbers[targets[close]], return_index=True)[1]]
     ways_out = _structs(shard=homes.take(targets[exits]), entry=nodes[targets[exits]])
-    return pa.table(
-        {
-            "node": nodes,
-            "neighbours": _lists(pa.array(nodes[targets]), np.bincount(sources, minlength=count)),
-            "exits": _lists(ways_out, np.bincount(sources[exits], minlength=count)),
-        }
-    )
+    members = members.append_column("neighbours", _lists(pa.array(nodes[targets]), np.bincount(sources)))
+    return members.append_column("exits", _lists(ways_out, np.bincount(sources[exits], minlength=count)))
 
 
 def _build_graph(points: DataFrame, min_cosine: float, settings: GraphSettings, overlap: int) -> DataFrame:
     """Return the members of all shards, each with the union of its adjacency lists."""
     members = overlapping_shards(points, settings.shard_size, overlap)
-    members = materialize(members.join(members.where("at_home").selectExpr("node", "shard AS home"), "node"), "members")
-    lists = members.groupBy("shard").applyInArrow(lambda rows: _build_shard(min_cosine, settings, rows), _ADJACENCY)
-    united = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in lists.columns[1:]]
-    return materialize(members.drop("home").join(lists.groupBy("node").agg(*united), "node"), "graph")
+    homes = members.select("shard", "node").join(members.where("at_home").selectExpr("node", "shard AS home"), "node")
+    built = apply_to_groups(members, homes, ["shard"], partial(_build_shard, min_cosine, settings), _MEMBERS)
+
+    def united(lists: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(lists).over(Window.partitionBy("node")))))
+
+    return materialize(built.withColumns({name: united(name) for name in ("neighbours", "exits")}), "graph")
 
 
 def _graph_within(members: pa.Table, points: np.ndarray) -> Graph:
@@ -148,16 +155,20 @@ def _search_shard(min_cosine: float, beam: int, visits: pa.Table, members: pa.Ta
 def _search_graph(points: DataFrame, graph: DataFrame, min_cosine: float, beam: int) -> DataFrame:
     """Let every vector search its own shards, and then those to which it finds exits, until no visit is new."""
     search = partial(_search_shard, min_cosine, beam)
-    visits, findings = graph.selectExpr("shard", "node", "node AS entry", "vector"), None
+
+    def search_own(members: pa.Table) -> pa.Table:
+        return search(members.append_column("entry", members["node"]), members)
+
+    findings = latest = materialize(graph.groupBy("shard").applyInArrow(search_own, _FINDINGS), "findings")
     while True:
-        latest = materialize(apply_in_blocks(visits, graph, search, _FINDINGS), "findings")
-        findings = latest if findings is None else findings.union(latest)
         visited = findings.select("shard", F.explode("counts.node").alias("node"))
         onward = latest.select(F.inline("onward")).groupBy("shard", "node").agg(F.min("entry").alias("entry"))
         onward = materialize(onward.join(visited, ["shard", "node"], "left_anti"), "visits")
         if onward.isEmpty():
             return findings
         visits = lookup(onward, points.select("node", "vector"), ["node"], "inner")
+        latest = materialize(apply_in_blocks(visits, graph, search, _FINDINGS), "findings")
+        findings = findings.union(latest)
 
 
 def _count_exactly(sample: pa.Table, min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +202,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     space = F.to_json(F.struct("label", F.size("embedding").alias("size")))
-    point = F.when(usable, F.struct(space.alias("space"), F.col("embedding").alias("vector")))
+    precision = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    point = F.when(usable, F.struct(space.alias("space"), pack(F.col("embedding").cast(precision)).alias("vector")))
     identified = embeddings.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return identified.agg(F.min(point).alias("point")).select("vec_id", "point.*")
 

@@ -2,26 +2,41 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import column, pair_hash
 from emberline.operators.skew import lookup
 from emberline.sources.folders import materialize
 
+GroupWork = Callable[[pa.Table, pa.Table], pa.Table]
+
 _MAX_CLUSTERS = 256
 _SAMPLES_PER_CLUSTER = 32
 _LLOYD_STEPS = 5
 _BLOCK_ROWS = 4096
 
 
+def pack(vector: Column) -> Column:
+    """Turn an array of floats or doubles into a type code and its bytes, which Spark moves and compares far faster."""
+
+    @F.arrow_udf("binary")
+    def packed(vectors: pa.Array) -> pa.Array:
+        values = vectors.values.to_numpy(zero_copy_only=False)
+        code, bounds = values.dtype.char.encode(), pairwise(vectors.offsets.to_pylist())
+        return pa.array([code + values[start:stop].tobytes() for start, stop in bounds], pa.binary())
+
+    return packed(vector)
+
+
 def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Return equally long vectors as doubles, each scaled by a power of two so that no square can overflow."""
-    values = pa.chunked_array(rows["vector"]).combine_chunks().flatten()
-    vectors = values.to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
+    """Unpack equally long vectors to doubles, each scaled by a power of two so that no square can overflow."""
+    packed = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+    vectors = packed[:, 1:].copy().view(chr(packed[0, 0])).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -30,17 +45,19 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)).astype(np.float32)
 
 
-def apply_in_blocks(
-    many: DataFrame, few: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def apply_to_groups(left: DataFrame, right: DataFrame, keys: list[str], work: GroupWork, schema: str) -> DataFrame:
+    """Hand ``work`` the rows of both sides for each value of the keys."""
+    # Both sides stem from one table, and Spark can tell their columns apart only under fresh aliases.
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return left.cogroup(right).applyInArrow(lambda first, second: work(first, second), schema)
+
+
+def apply_in_blocks(many: DataFrame, few: DataFrame, work: GroupWork, schema: str) -> DataFrame:
     """Hand ``work`` each bounded block of a shard's ``many`` rows together with all its ``few`` rows."""
-    counts = many.groupBy("shard").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
+    counts = materialize(many.groupBy("shard").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks")), "blocks")
     many = lookup(many, counts, ["shard"], "inner").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     few = few.join(counts, "shard").withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
-    # Both sides stem from one table, and Spark can tell their columns apart only under fresh aliases.
-    many, few = (side.drop("blocks") for side in (many, few))
-    many, few = (side.toDF(*side.columns).groupBy("shard", "block") for side in (many, few))
-    return many.cogroup(few).applyInArrow(lambda left, right: work(left, right), schema)
+    return apply_to_groups(many.drop("blocks"), few.drop("blocks"), ["shard", "block"], work, schema)
 
 
 def _fit_centroids(sample: pa.Table) -> pa.Table:
@@ -71,7 +88,7 @@ def _assign(overlap: int, rows: pa.Table, model: pa.Table) -> pa.Table:
 
 
 def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> DataFrame:
-    """Place ``points`` (``node``, ``weight``, ``vector``, ``space``) in shards of at most ``shard_size`` rows.
+    """Place ``points`` (``node``, ``weight``, packed ``vector``, ``space``) in shards of at most ``shard_size`` rows.
 
     Each space starts as one shard. A shard that is too large is clustered on a sample of about 32 rows per
     cluster, and split, until none is. Returns one row per point and ``shard``; in just one it is ``at_home``.

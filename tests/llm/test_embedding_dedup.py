@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.embedding_dedup import MIN_COSINE, GraphSettings, embedding_groups
 from emberline.llm.vector_graph import Graph, robust_prune
-from emberline.llm.vector_shards import directions, overlapping_shards
+from emberline.llm.vector_shards import directions, overlapping_shards, pack
 from tests.llm.corpus import by_id, smallest_reachable, with_clashing_columns
 
 
@@ -96,9 +96,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_shards_are_bounded_overlap_and_give_each_point_one_home(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 8))
-    points = embeddings(spark, vectors).selectExpr(
-        "vec_id AS node", "1L AS weight", "embedding AS vector", "'s' AS space"
-    )
+    packed = embeddings(spark, vectors).withColumn("vector", pack(F.col("embedding")))
+    points = packed.selectExpr("vec_id AS node", "1L AS weight", "vector", "'s' AS space")
     members = overlapping_shards(points, shard_size=100, overlap=2).toPandas()
     assert members.groupby("shard").size().max() <= 100
     assert members.groupby("node").at_home.sum().tolist() == [1] * 600
