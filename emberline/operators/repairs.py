@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.functions.clock import HOUR, floor_time, micros, plus, utc_date
+from emberline.functions.clock import HOUR, floor_time, micros, utc_date
 from emberline.functions.measures import alert_status
 from emberline.operators.skew import lookup, split_hot_keys
-from emberline.operators.windows import GOLD_KEY, window_stats
+from emberline.operators.windows import GOLD_KEY, periods_near, window_stats
 from emberline.rules import PLAUSIBLE_HUMIDITY, PLAUSIBLE_TEMPERATURE, WINDOW_SIZE
 from emberline.schemas import DATE_COLUMN, GOLD, TABLES
 from emberline.sources.folders import materialize
@@ -28,13 +28,6 @@ _SILVER = TABLES["silver_readings"]
 _READING_KEY = ("seq", "device_id", "event_time", "_input_file_name", "_ingested_time")
 
 
-def periods_near(readings: DataFrame) -> DataFrame:
-    """Return each ``device_id`` and window-long ``period`` in which a reading may share a window with a given one."""
-    own = readings.select("device_id", floor_time("event_time", WINDOW_SIZE).alias("period"))
-    neighbours = F.array(*(plus("period", step * WINDOW_SIZE) for step in (-1, 0, 1)))
-    return own.withColumn("period", F.explode(neighbours)).distinct()
-
-
 def _within_hours_of(history: DataFrame, periods: DataFrame) -> DataFrame:
     """Narrow readings by time ranges that reach the scan, and by dates too if the table is divided by them."""
     hours = sorted(hour for (hour,) in periods.select(F.unix_micros(floor_time("period", HOUR))).distinct().collect())

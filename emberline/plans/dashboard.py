@@ -39,10 +39,16 @@ DEVICE_OVERVIEW_SQL = f"""
 
 
 def critical_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw readings, report which devices overheated and in which five-minute windows, newest first."""
-    silver = cleansing.cleanse(read_table(spark, data_dir, "bronze_readings"))
+    """From raw readings, report which devices overheated and in which five-minute windows, newest first.
+
+    The whole Gold view is registered for SQL, but this report aggregates only the readings near an overheat.
+    """
+    bronze = read_table(spark, data_dir, "bronze_readings")
+    silver = cleansing.cleanse(bronze)
     reports.register_views(gold=windows.window_stats(silver))
-    return spark.sql(reports.REPORT_SQL["critical_windows"])
+    # Whatever overheats once it is rounded did so before, and only a filter on the raw value reaches the scan.
+    overheats = cleansing.cleanse(windows.overheating(bronze))
+    return reports.critical_windows(windows.window_stats(windows.readings_near(silver, overheats)))
 
 
 CRITICAL_WINDOWS_SQL = f"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import schemas
 from emberline.operators.cleansing import cleanse
-from emberline.operators.repairs import periods_near, touched_windows
+from emberline.operators.repairs import touched_windows
 from emberline.operators.reports import dashboard, register_views
-from emberline.operators.windows import GOLD_KEY
+from emberline.operators.windows import GOLD_KEY, periods_near
 from emberline.sources.batches import BatchLog
 from emberline.sources.folders import cached
 from emberline.sources.stored import by_hour, read_stored, upsert

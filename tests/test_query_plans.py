@@ -73,6 +73,12 @@ def test_the_roster_is_broadcast_only_while_spark_finds_it_small(plan_of, config
     assert "Broadcast" not in plan_of(name)
 
 
+def test_critical_windows_are_expanded_only_from_readings_near_an_overheat(plan_of):
+    plan = plan_of("critical_windows")
+    assert re.search(r"PushedFilters: .*GreaterThan\(temperature", plan)
+    assert plan.index("Expand") < plan.index("LeftSemi")
+
+
 def test_json_is_parsed_once_with_a_second_look_only_at_damaged_text(spark, small_dir, plan_of):
     for job in ("json_lines_ingest", "schema_drift_report", parse_files(read_table(spark, small_dir, "landing_files"))):
         assert plan_of(job).count("from_json(") == 2
