@@ -44,7 +44,7 @@ class LanguageModel:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, chunk in text_chunks(batch["text"], 4 * CHUNK_BYTES):
-            yield pa.record_batch(Tokens.split(chunk).spellings().value_counts().flatten(), names=["word", "count"])
+            yield pa.record_batch(Tokens.split(chunk).spellings.value_counts().flatten(), names=["word", "count"])
 
 
 def train_language_model(
@@ -82,7 +82,7 @@ def _score_in_task(
             ranks = ranks_in(words, tokens)
             is_rare = ranks == len(words)
             rare_counts = tokens.total(is_rare.astype(np.int64))
-            rare_words = tokens.spellings().filter(is_rare)
+            rare_words = tokens.spellings.filter(is_rare)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],

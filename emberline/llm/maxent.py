@@ -9,6 +9,7 @@ word before the previous one. As history, a word outside the shortlist is known
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import blocks, column, pair_hash, scramble
+from emberline.llm.arrays import blocks, column, scramble
 from emberline.llm.text import Tokens, text_chunks
 from emberline.session import shuffle_partitions
 
 _FEATURES = 3
-_START = -1
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 2**18
+_ROWS_AT_ONCE = 2048
 # A gradient travels in blocks of this many weights.
 _BLOCK = 4096
 # A weight moves only once its feature has been seen about this often.
@@ -44,6 +45,16 @@ class MaxEntSettings:
         return self.width * (self.width - 1)
 
 
+class _Softmaxes(NamedTuple):
+    """A batch of tokens, each with the ``case`` that it falls under. Each distinct case is computed only once."""
+
+    positions: np.ndarray
+    outcomes: np.ndarray
+    case: np.ndarray
+    active_rows: np.ndarray
+    probabilities: np.ndarray
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """The model. Row 0 of ``priors`` has the unigram shares of the classes, and row 1 + c those within class c.
@@ -68,45 +79,54 @@ class MaxEnt:
     def log10_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         """Return each token's log10 probability; for one whose rank lies beyond the shortlist, that of its class."""
         logs = np.zeros(len(ranks))
-        for positions, _, outcomes, probabilities in self._decisions(tokens, ranks):
-            logs[positions] += np.log10(probabilities[np.arange(len(outcomes)), outcomes])
+        for batch in self._softmaxes(tokens, ranks):
+            logs[batch.positions] += np.log10(batch.probabilities[batch.case, batch.outcomes])
         return logs
 
-    def _decisions(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yield batches of softmaxes: their tokens, their active weight rows, the outcomes and the distributions."""
+    def _softmaxes(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[_Softmaxes]:
+        """Yield the softmaxes over the classes, and then those over the words of a shortlisted token's class."""
         *_, table_rows, width = self.factors.shape
         listed, ends = ranks < len(self.shortlist), tokens.starts + tokens.lengths
         endings = 256 * tokens.buffer[ends - 2].astype(np.int64) + tokens.buffer[ends - 1] + width**2
-        last = tokens.previous(np.where(listed, ranks, endings), _START)
-        skipped = tokens.previous(last, _START)
-        features = np.array([scramble(last), pair_hash(skipped, last), scramble(skipped)]).view(np.int64)
+        text_start = width**2 + 256**2
+        last = tokens.previous(np.where(listed, ranks, endings), text_start)
+        skipped = tokens.previous(last, text_start)
         classes = np.where(listed, ranks // width, width - 1)
         levels = [(np.arange(len(ranks)), 0 * classes, classes), (np.flatnonzero(listed), 1 + classes, ranks % width)]
 
-        factors = self.factors.reshape(-1, width)
         for level, (deciding, prior_rows, outcomes) in enumerate(levels):
             tables = (level * _FEATURES + np.arange(_FEATURES))[:, None] * table_rows
+            cases = (last * (text_start + 1) + skipped) * width + prior_rows
             for part in blocks(len(deciding), _TOKENS_AT_ONCE):
                 positions = deciding[part]
-                rows = tables + ((features[:, positions] + prior_rows[positions]) & (table_rows - 1))
-                scores = self.priors.take(prior_rows[positions], axis=0)
-                for active in rows:
-                    scores *= factors.take(active, axis=0)
-                scores /= np.einsum("ij->i", scores)[:, None]
-                yield positions, rows, outcomes[positions], scores
+                distinct = pa.array(cases[positions]).dictionary_encode()
+                histories, priors = np.divmod(distinct.dictionary.to_numpy(), width)
+                features = scramble(np.array([histories, *np.divmod(histories, text_start + 1)])).view(np.int64)
+                rows = tables + ((features + priors) & (table_rows - 1))
+                case = distinct.indices.to_numpy()
+                yield _Softmaxes(positions, outcomes[positions], case, rows, self._distributions(priors, rows))
+
+    def _distributions(self, prior_rows: np.ndarray, active_rows: np.ndarray) -> np.ndarray:
+        factors, scores = self.factors.reshape(-1, self.factors.shape[-1]), self.priors.take(prior_rows, axis=0)
+        for part in blocks(len(scores), _ROWS_AT_ONCE):
+            for rows in active_rows[:, part]:
+                scores[part] *= factors.take(rows, axis=0)
+            scores[part] /= np.einsum("ij->i", scores[part])[:, None]
+        return scores
 
     def feature_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum the observed and the expected count of every weight over a task's texts; the gradient is their gap."""
         width = self.factors.shape[-1]
         observed, expected = np.zeros((2, self.factors.size))
-        for batch in batches:
-            for _, chunk in text_chunks(batch["text"]):
-                tokens = Tokens.split(chunk)
-                for _, rows, outcomes, probabilities in self._decisions(tokens, ranks_in(self.shortlist, tokens)):
-                    shares = probabilities.astype(float).ravel()
-                    for active in rows * width:
-                        np.add.at(observed, active + outcomes, 1.0)
-                        np.add.at(expected, (active[:, None] + np.arange(width)).ravel(), shares)
+        for chunk in (chunk for texts in batches for _, chunk in text_chunks(texts["text"])):
+            tokens = Tokens.split(chunk)
+            for batch in self._softmaxes(tokens, ranks_in(self.shortlist, tokens)):
+                firsts, times = batch.active_rows * width, np.bincount(batch.case).astype(float)
+                np.add.at(observed, (firsts.take(batch.case, axis=1) + batch.outcomes).ravel(), 1.0)
+                for part in blocks(len(times), _ROWS_AT_ONCE):
+                    shares = (batch.probabilities[part] * times[part, None]).ravel()
+                    for first in firsts[:, part]:
+                        np.add.at(expected, (first[:, None] + np.arange(width)).ravel(), shares)
         for part in blocks(len(expected), _BLOCK):
             if expected[part].any():
                 yield _block(part.start, np.concatenate([observed[part], expected[part]]))
@@ -123,7 +143,7 @@ class MaxEnt:
 
 def ranks_in(words: pa.Array, tokens: Tokens) -> np.ndarray:
     """Return each token's position among ``words``, or their number if it is none of them."""
-    return pc.index_in(tokens.spellings(), words).fill_null(len(words)).to_numpy().astype(np.int64)
+    return pc.index_in(tokens.spellings, words).fill_null(len(words)).to_numpy().astype(np.int64)
 
 
 def _block(start: int, counts: np.ndarray) -> pa.RecordBatch:

@@ -3,6 +3,7 @@
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +70,9 @@ class Tokens:
         lengths = np.insert(stops - starts, closing, 0)
         return cls(buffer, np.insert(starts, closing, text_ends), lengths, np.diff(closing, prepend=0) + 1)
 
+    @cached_property
     def spellings(self) -> pa.Array:
-        """Return the tokens' bytes."""
+        """The tokens' bytes."""
         offsets = np.concatenate([[0], np.cumsum(self.lengths)])
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.buffer.tobytes().translate(None, b" "))]
         return pa.Array.from_buffers(pa.large_binary(), len(self.lengths), buffers).cast(pa.binary())

@@ -22,13 +22,13 @@ texts = st.lists(st.text("aAbé\U0001f600.\x00 \n\x1c", max_size=30), min_size=1
 def test_tokens_are_the_words_of_each_text_and_its_end(texts):
     tokens = Tokens.split([text.encode() for text in texts])
     expected = [[*words_of(text), ""] for text in texts]
-    assert [word.decode() for word in tokens.spellings().to_pylist()] == list(itertools.chain(*expected))
+    assert [word.decode() for word in tokens.spellings.to_pylist()] == list(itertools.chain(*expected))
     assert tokens.per_text.tolist() == [len(words) for words in expected]
 
 
 def test_pieces_have_five_characters_and_know_whether_they_begin_a_word():
     tokens = Tokens.split(["Ééééé ééééés, s!".encode()], AT_PUNCTUATION, 5)
-    assert [piece.decode() for piece in tokens.spellings().to_pylist()] == ["Ééééé", "ééééé", "s", "s", ""]
+    assert [piece.decode() for piece in tokens.spellings.to_pylist()] == ["Ééééé", "ééééé", "s", "s", ""]
     assert len(set(tokens.hashes())) == 5
 
 
