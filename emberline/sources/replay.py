@@ -65,12 +65,23 @@ def _release(
             yield delivery
 
 
+def _undelivered(rows: DataFrame, delivered: DataFrame, period: timedelta) -> DataFrame:
+    """Subtract row by row only in the periods whose count or checksum differs, so settled history is not shuffled."""
+    start = floor_time("_ingested_time", period)
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))
+    now, before = (side.groupBy(start.alias("start")).agg(F.count("*"), checksum) for side in (rows, delivered))
+    changed = F.broadcast(folders.materialize(now.exceptAll(before).select("start"), "changed-periods"))
+    rows, delivered = (side.join(changed, start == F.col("start"), "left_semi") for side in (rows, delivered))
+    return rows.exceptAll(delivered)
+
+
 def deliver_rows(rows: DataFrame, inbox: str, period: timedelta = DAY) -> Iterator[Delivery]:
     """Add Bronze or Silver rows to a Parquet folder, one period of ``_ingested_time`` at a time, oldest first."""
     spark = rows.sparkSession
     earlier = deliveries_in(spark, inbox)
     if earlier:
-        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(*(delivery.folder for delivery in earlier)))
+        delivered = spark.read.schema(rows.schema).parquet(*(delivery.folder for delivery in earlier))
+        rows = _undelivered(rows, delivered, period)
     writer = rows.withColumn("period", _period("_ingested_time", period, earlier)).write.partitionBy("period")
     return _release(spark, inbox, earlier, writer.parquet)
 
