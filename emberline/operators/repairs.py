@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from emberline.functions.clock import HOUR, floor_time, micros, utc_date
 from emberline.functions.measures import alert_status
 from emberline.operators.skew import lookup, split_hot_keys
-from emberline.operators.windows import GOLD_KEY, periods_near, window_stats
-from emberline.rules import PLAUSIBLE_HUMIDITY, PLAUSIBLE_TEMPERATURE, WINDOW_SIZE
+from emberline.operators.windows import GOLD_KEY, periods_near, readings_near, window_stats
+from emberline.rules import PLAUSIBLE_HUMIDITY, PLAUSIBLE_TEMPERATURE
 from emberline.schemas import DATE_COLUMN, GOLD, TABLES
 from emberline.sources.folders import materialize
 from emberline.sources.stored import by_date, read_stored, reopen, upsert
@@ -46,11 +46,9 @@ def _within_hours_of(history: DataFrame, periods: DataFrame) -> DataFrame:
 
 def _with_neighbours(changed: DataFrame, history: DataFrame) -> DataFrame:
     """Return the readings marked ``is_changed``, and those of the history that may share a window with them."""
-    periods = periods_near(changed)
-    recent = _within_hours_of(history, periods).withColumn("period", floor_time("event_time", WINDOW_SIZE))
     # A hot device skips the join: the aggregation shrinks its readings before they are shuffled.
-    split = split_hot_keys(recent, "device_id")
-    nearby = split.ordinary.join(periods, ["device_id", "period"], "left_semi")
+    split = split_hot_keys(_within_hours_of(history, periods_near(changed)), "device_id")
+    nearby = readings_near(split.ordinary, changed)
     if split.hot is not None:
         nearby = nearby.unionByName(split.hot)
     columns = ("device_id", "event_time", "temperature", "humidity")

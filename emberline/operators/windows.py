@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.clock import floor_time, interval_text, plus
 from emberline.functions.measures import alert_status, mean
-from emberline.operators.skew import lookup
 from emberline.rules import OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 
 GOLD_KEY = ("device_id", "window_start")
@@ -61,16 +60,18 @@ def window_stats(
 
 
 def periods_near(readings: DataFrame) -> DataFrame:
-    """Return each ``device_id`` and window-long ``period`` in which a reading may share a window with a given one."""
-    own = readings.select("device_id", floor_time("event_time", WINDOW_SIZE).alias("period"))
-    neighbours = F.array(*(plus("period", step * WINDOW_SIZE) for step in (-1, 0, 1)))
-    return own.withColumn("period", F.explode(neighbours)).distinct()
+    """Return each ``device_id`` and window-long ``period`` in which a reading may share a window with a given one.
+
+    A pair comes up to three times, which no semi-join minds.
+    """
+    own = readings.select("device_id", floor_time("event_time", WINDOW_SIZE).alias("period")).distinct()
+    return own.withColumn("period", F.explode(F.array(*(plus("period", step * WINDOW_SIZE) for step in (-1, 0, 1)))))
 
 
-def readings_near(silver: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Keep enough of Silver to compute, in full, every window that holds one of the ``anchors``."""
-    placed = silver.withColumn("period", floor_time("event_time", WINDOW_SIZE))
-    return lookup(placed, periods_near(anchors), ["device_id", "period"], "left_semi").select(*silver.columns)
+def readings_near(readings: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Keep enough readings to compute, in full, every window that holds one of the ``anchors``."""
+    placed = readings.withColumn("period", floor_time("event_time", WINDOW_SIZE))
+    return placed.join(periods_near(anchors), ["device_id", "period"], "left_semi").select(*readings.columns)
 
 
 def overheating(silver: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataFrame:
