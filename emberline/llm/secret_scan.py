@@ -58,7 +58,7 @@ ENTROPY = "entropy"
 MASK = "[REDACTED]"
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-# Long candidates are read in overlapping stretches, because finding a character costs the length before it.
+# Finding a character costs the length before it, so candidates are read in overlapping stretches, until one passes.
 _STRETCH = 256
 
 
@@ -80,20 +80,17 @@ def peak_entropy(candidate: Column, window: int) -> Column:
         total = before.total + F.when(entering != leaving, growth[before.counts[entering]] - lost).otherwise(0.0)
         return state(counts, total, F.when(position >= window, F.least(before.least, total)))
 
-    def least_total(stretch: Column) -> Column:
-        def symbol(position: Column) -> Column:
-            character = F.substr(stretch, position, F.lit(1))
-            return F.when(position > 0, F.position(character, F.lit(_ALPHABET))).otherwise(0)
+    def symbol(position: Column) -> Column:
+        character = F.substr(candidate, position, F.lit(1))
+        return F.when(position > 0, F.position(character, F.lit(_ALPHABET))).otherwise(0)
 
-        def step(before: Column, position: Column) -> Column:
-            symbols = F.array(symbol(position), symbol(position - window))
-            return let(symbols, lambda pair: slide(before, position, pair[0], pair[1]))
+    def step(before: Column, position: Column) -> Column:
+        symbols = F.array(symbol(position), symbol(position - window))
+        return let(symbols, lambda pair: slide(before, position, pair[0], pair[1]))
 
-        empty = state(F.array_repeat(F.lit(0), len(_ALPHABET) + 1), F.lit(0.0), F.lit(None).cast("double"))
-        return F.aggregate(F.sequence(F.lit(1), F.length(stretch)), empty, step).least
-
-    stretches = F.regexp_extract_all(candidate, F.lit(f"(?=(.{{1,{_STRETCH + window - 1}}})).{{1,{_STRETCH}}}"), 1)
-    return F.round(math.log2(window) - F.array_min(F.transform(stretches, least_total)) / window, 9)
+    empty = state(F.array_repeat(F.lit(0), len(_ALPHABET) + 1), F.lit(0.0), F.lit(None).cast("double"))
+    least_total = F.aggregate(F.sequence(F.lit(1), F.length(candidate)), empty, step).least
+    return F.round(math.log2(window) - least_total / window, 9)
 
 
 def _spans(text: Column, rank: int, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
@@ -146,7 +143,13 @@ class Scanner:
         allowed = [F.when(candidate.rlike(pattern), math.inf) for pattern in self.allow_list]
         by_class = [F.when(candidate.rlike(f"^(?:{own.pattern})$"), own.min_entropy) for own in self.classes]
         threshold = F.coalesce(*allowed, *by_class, F.lit(math.inf))
-        return let(threshold, lambda bits: F.when(bits < math.inf, peak_entropy(candidate, self.window) >= bits))
+        overlapping = f"(?=(.{{1,{_STRETCH + self.window - 1}}})).{{1,{_STRETCH}}}"
+
+        def reaches(bits: Column) -> Column:
+            stretches = F.regexp_extract_all(candidate, F.lit(overlapping), 1)
+            return F.exists(stretches, lambda stretch: peak_entropy(stretch, self.window) >= bits)
+
+        return let(threshold, lambda bits: F.when(bits < math.inf, reaches(bits)))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
