@@ -20,6 +20,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def split(path: str) -> tuple[str, str]:
+    """Return the folder that a path lies in, and its name there."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return parent if slash else ".", name
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the absolute form of a path, with the scheme of the file system that Spark resolves it on."""
     filesystem, location = _locate(spark, path)
@@ -106,7 +112,7 @@ def draft_in(spark: SparkSession, parent: str) -> Iterator[str]:
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a draft folder beside ``target`` that is renamed to it if the block succeeds."""
-    with draft_in(spark, target.rpartition("/")[0]) as draft:
+    with draft_in(spark, split(target)[0]) as draft:
         yield draft
         move(spark, draft, target)
 

@@ -100,7 +100,7 @@ def deliver_files(archive: DataFrame, landing: str, period: timedelta = DAY) ->
         files.select("period", "file_name").write.partitionBy("period").parquet(f"{path}-names")
         for name in folders.names_in(spark, path):
             packing_list = f"{path}/{name}/{_PACKING_LIST}"
-            folders.make(spark, packing_list.rpartition("/")[0])
+            folders.make(spark, folders.split(packing_list)[0])
             folders.move(spark, f"{path}-names/{name}", packing_list)
 
     return _release(spark, landing, earlier, stage)

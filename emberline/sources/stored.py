@@ -62,12 +62,12 @@ def read_stored(
 
 
 def _parent(path: str) -> str:
-    return path.rpartition("/")[0]
+    return folders.split(path)[0]
 
 
 def _settle(spark: SparkSession, target: str, table: str) -> None:
     """End a swap, even an interrupted one: retire the outgoing folder, or put it back if nothing took its place."""
-    parent, _, name = target.rpartition("/")
+    parent, name = folders.split(target)
     outgoing = f"{parent}/{_OUTGOING}/{name}"
     if not folders.exists(spark, outgoing):
         return
@@ -76,12 +76,12 @@ def _settle(spark: SparkSession, target: str, table: str) -> None:
     elif own := folders.made_in_this_run(spark, outgoing):
         own.remove()
     else:
-        kept = folders.new_folder(spark, f"{_parent(table)}/{SUPERSEDED}", table.rpartition("/")[2])
+        kept = folders.new_folder(spark, f"{_parent(table)}/{SUPERSEDED}", folders.split(table)[1])
         folders.move(spark, outgoing, f"{kept.path}/{name}")
 
 
 def _swap(spark: SparkSession, draft: str, target: str, table: str) -> None:
-    parent, _, name = target.rpartition("/")
+    parent, name = folders.split(target)
     folders.sign(spark, draft)
     if folders.exists(spark, target):
         folders.move(spark, target, f"{folders.make(spark, f'{parent}/{_OUTGOING}')}/{name}")

@@ -53,7 +53,12 @@ def test_files_that_the_library_did_not_write_are_never_deleted(spark, tmp_path,
     assert [notes.read_text() for notes in tmp_path.rglob("notes.txt")] == ["not ours"]
 
 
-def test_an_interrupted_write_leaves_the_table_readable(spark, tmp_path, path):
+def test_a_path_may_be_a_bare_name_or_end_in_a_slash(spark, path):
+    assert folders.split("table") == (".", "table")
+    assert [publish(spark.range(rows), f"{path}/").count() for rows in (2, 3)] == [2, 3]
+
+
+def test_an_interrupted_write_leaves_the_table_readable(spark, path):
     publish(spark.range(3), path)
     with pytest.raises(PySparkException, match="disk lost"):
         publish(spark.range(8).where(F.assert_true(F.col("id") < 7, "disk lost").isNull()), path)
