@@ -4,6 +4,9 @@ Divide the bits into m partitions with thresholds t(i) >= -1 that add up to d -
 distance d then differ in at most t(i) bits of some partition i. Every fingerprint is indexed under each
 partition, and probes under thresholds of its own: a partition in which it has a crowd of neighbours gets -1 and
 is skipped, at the price of a wider probe elsewhere. The estimates decide only the cost, never the result.
+
+Very many near copies of one text crowd every partition at once. The largest such crowd is linked beforehand, and is
+then indexed but does not probe: each of a close pair can find the other, so whatever else is near it finds it.
 """
 
 import itertools
@@ -17,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import blocks, column, ranges, scramble, slabs, spanning_links, whole_groups
+from emberline.llm.crowds import crowd_share, largest_crowd
 from emberline.operators.skew import lookup
+from emberline.sources.folders import materialize
 
 BITS = 64
 # Shuffling one probe takes about as long as this many comparisons.
@@ -128,11 +133,12 @@ def _choose_partitions(sample: np.ndarray, population: int, distance: int) -> li
 def _index_and_probe(partitions: list[_Partition], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fingerprints = column(batch, "fingerprint").view(np.uint64)
-        thresholds, _ = allocate_thresholds(np.array([partition.costs(fingerprints) for partition in partitions]))
+        queries = fingerprints[~column(batch, "in_crowd")]
+        thresholds, _ = allocate_thresholds(np.array([partition.costs(queries) for partition in partitions]))
         for partition, own in zip(partitions, thresholds):
             yield from partition.entries(fingerprints, 0, probing=False)
             for radius in range(own.max(initial=-1) + 1):
-                yield from partition.entries(fingerprints[own >= radius], radius, probing=True)
+                yield from partition.entries(queries[own >= radius], radius, probing=True)
 
 
 def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
@@ -157,29 +163,41 @@ def _verify(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         sizes = np.searchsorted(tiles[~probing], tiles[probing], side="right") - first
         for part in slabs(sizes, _ROWS_AT_ONCE):
             left, right = np.repeat(probes[part], sizes[part]), indexed[ranges(first[part], sizes[part])]
-            # Each of a pair finds the other, so one direction is enough.
-            close = (np.bitwise_count((left ^ right).view(np.uint64)) <= distance) & (left < right)
+            close = (np.bitwise_count((left ^ right).view(np.uint64)) <= distance) & (left != right)
             yield pa.record_batch(list(spanning_links(left[close], right[close])), names=["left", "right"])
 
 
+def _sample(marked: DataFrame, size: int) -> np.ndarray:
+    """Draw fingerprints by their hashes. Those that probe come first, as the partitions are chosen by their cost."""
+    drawn = marked.orderBy(F.xxhash64("fingerprint")).limit(size).toArrow()
+    return column(drawn.sort_by("in_crowd"), "fingerprint").view(np.uint64)
+
+
 def hamming_links(
-    fingerprints: DataFrame, distance: int, sample_size: int = 65_536, tile_rows: int = 1024
+    fingerprints: DataFrame, distance: int, sample_size: int = 65_536, tile_rows: int = 1024, min_crowd: int = 20_000
 ) -> DataFrame:
     """Return links (``left``, ``right``) that connect exactly what the pairs within ``distance`` bits connect.
 
     ``fingerprints`` has one row for each distinct ``fingerprint`` and is read more than once. Partitions and
     estimates come from at most ``sample_size`` of them. No task holds more of a bucket than about ``tile_rows``
-    probes and as many indexed rows.
+    probes and as many indexed rows. The largest crowd is linked by sorting if it seems to have over ``min_crowd``
+    members. None of these settings changes what is connected.
     """
     if not 0 <= distance < BITS:
         raise ValueError(f"distance must be from 0 to {BITS - 1}")
-    fingerprints = fingerprints.select("fingerprint")
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(sample_size).toArrow()
-    if not sample.num_rows:
-        return fingerprints.selectExpr("fingerprint AS left", "fingerprint AS right")
-    partitions = _choose_partitions(column(sample, "fingerprint").view(np.uint64), fingerprints.count(), distance)
-    entries = fingerprints.repartition("fingerprint").mapInArrow(
+    marked = fingerprints.selectExpr("fingerprint", "false AS in_crowd")
+    sample, population = _sample(marked, sample_size), marked.count()
+    crowd = marked.selectExpr("fingerprint", "fingerprint AS root").limit(0)
+    if not population:
+        return crowd.toDF("left", "right")
+    if crowd_share(sample, distance) * population > min_crowd:
+        crowd = largest_crowd(marked, distance)
+        marked = marked.join(crowd, "fingerprint", "left").selectExpr("fingerprint", "root IS NOT NULL AS in_crowd")
+        marked = materialize(marked, "marked-prints")
+        sample = _sample(marked, sample_size)
+    partitions = _choose_partitions(sample, population, distance)
+    entries = marked.repartition("fingerprint").mapInArrow(
         partial(_index_and_probe, partitions), "bucket long, fingerprint long, probing boolean"
     )
     tiles = _in_tiles(entries, tile_rows).repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(partial(_verify, distance), "left long, right long")
+    return tiles.mapInArrow(partial(_verify, distance), "left long, right long").union(crowd)

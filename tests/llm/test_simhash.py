@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from emberline.llm import pigeonhole
+from emberline.llm import crowds, pigeonhole
 from emberline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose, smallest_reachable, words_of
 
@@ -68,6 +68,35 @@ def test_a_crowd_of_near_copies_is_connected_without_listing_its_pairs(spark):
     assert len(links) < 10 * len(nodes)
 
 
+def near_copy_fingerprints(rng: np.random.Generator, votes: np.ndarray, count: int) -> np.ndarray:
+    """The fingerprints of edited copies of a text whose bits were decided by these margins of votes."""
+    return np.packbits(votes + rng.normal(0, 5, (count, 64)) > 0, axis=1).view(np.int64).ravel()
+
+
+def test_overlapping_crowds_and_their_fringes_lose_no_link(spark):
+    rng = np.random.default_rng(4)
+    votes = rng.normal(0, 20, 64)
+    relatives = [near_copy_fingerprints(rng, votes + rng.normal(0, 6, 64), count) for count in (900, 500, 500, 100)]
+    nodes = np.unique(np.concatenate(relatives))
+    prints = spark.createDataFrame(pa.table({"fingerprint": nodes}))
+    close = nodes[np.argwhere(np.bitwise_count((nodes[:, None] ^ nodes).view(np.uint64)) <= 4)]
+    expected = smallest_reachable(nodes.tolist(), close.tolist())
+
+    by_sorting = crowds.largest_crowd(prints, 4).collect()
+    assert all(expected[node] == expected[root] for node, root in by_sorting)
+    assert 500 < len(by_sorting) + 1 < list(expected.values()).count(expected[by_sorting[0].root])
+    links = pigeonhole.hamming_links(prints, 4, tile_rows=64, min_crowd=100).collect()
+    assert smallest_reachable(nodes.tolist(), links) == expected
+
+
+def test_a_crowd_that_sorting_links_is_not_compared_with_itself(spark):
+    nodes = list(range(4096))
+    prints = spark.createDataFrame(pa.table({"fingerprint": nodes}))
+    links = pigeonhole.hamming_links(prints, 4, tile_rows=64, min_crowd=100).collect()
+    assert set(smallest_reachable(nodes, links).values()) == {0}
+    assert len(links) < 2 * len(nodes)
+
+
 def test_the_dynamic_programme_finds_the_cheapest_valid_thresholds():
     costs = np.cumsum(np.random.default_rng(3).exponential(size=(3, 6, 50)) ** 3, axis=1)
     thresholds, least = pigeonhole.allocate_thresholds(costs)
