@@ -9,9 +9,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import HOUR, minus
+from emberline.functions.clock import HOUR, minus, utc_date
 from emberline.functions.measures import mean_sql
 from emberline.functions.payloads import file_basename
+from emberline.schemas import INGESTION_DATE_COLUMN
 
 VIEWS = {"bronze": "iot_bronze_view", "silver": "iot_silver_view", "gold": "iot_gold_view"}
 
@@ -107,8 +108,14 @@ def temperature_trend(gold: DataFrame) -> DataFrame:
 
 
 def ingested_last_hour(bronze: DataFrame, as_of: datetime | None = None, span: timedelta = HOUR) -> DataFrame:
-    """Count the rows ingested in the ``span`` that ends at ``as_of``, by default the newest ingestion."""
+    """Count the rows ingested in the ``span`` that ends at ``as_of``, by default the newest ingestion.
+
+    Given ``as_of``, a Bronze that is divided by ingestion date has only the dates of the span opened.
+    """
     end = bronze.agg(F.max("_ingested_time")).scalar() if as_of is None else F.lit(as_of)
+    if as_of is not None and INGESTION_DATE_COLUMN in bronze.columns:
+        date = F.col(INGESTION_DATE_COLUMN)
+        bronze = bronze.where(date.isNull() | date.between(utc_date(minus(end, span)), utc_date(end)))
     recent = bronze.where((F.col("_ingested_time") > minus(end, span)) & (F.col("_ingested_time") <= end))
     return recent.agg(F.count("*").alias("record_count")).select(end.alias("as_of"), "record_count")
 

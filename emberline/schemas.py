@@ -29,6 +29,8 @@ GOLD = (
 
 # The column by which stored tables are divided: the UTC date of the time that a row is about.
 DATE_COLUMN = "event_date"
+# Bronze has no valid event times yet, so it is divided by the UTC date of ingestion.
+INGESTION_DATE_COLUMN = "ingestion_date"
 
 # The tables of a data folder. ``seq`` is the unique arrival order that breaks ties between equal times.
 TABLES = {
@@ -54,7 +56,7 @@ class Feed:
     version: int | None = None
 
     def __post_init__(self):
-        taken = {*JSON_FIELDS, *READING_COLUMNS, DATE_COLUMN, "schema_version"}
+        taken = {*JSON_FIELDS, *READING_COLUMNS, DATE_COLUMN, INGESTION_DATE_COLUMN, "schema_version"}
         for name, kind in self.extra_fields.items():
             if kind not in ("double", "string") or not name.isidentifier() or name[0] == "_" or name.lower() in taken:
                 raise ValueError(f"{name} {kind} is not a new, plainly named field of type double or string")

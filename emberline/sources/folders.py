@@ -66,6 +66,11 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def holds_part_files(spark: SparkSession, path: str) -> bool:
+    """Tell whether Spark has written data files straight into a folder, rather than into partitions of it."""
+    return any(name.startswith("part-") for name in names_in(spark, path))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, refusing to replace anything."""
     filesystem, location = _locate(spark, target)

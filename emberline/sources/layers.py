@@ -55,17 +55,17 @@ class Lake:
 
         Gold is pinned first and Bronze last, so whatever a row was derived from is in the snapshot too.
         """
-        dated = f"{schemas.DATE_COLUMN} date"
+        dated, ingested = f"{schemas.DATE_COLUMN} date", f"{schemas.INGESTION_DATE_COLUMN} date"
         gold = read_layer(spark, self.table("gold"), f"{schemas.GOLD}, {dated}", self.table_format)
         silver = read_layer(spark, self.table("silver"), f"{self.feed.silver}, {dated}", self.table_format)
-        bronze = read_layer(spark, self.table("bronze"), self.feed.bronze, self.table_format)
+        bronze = read_layer(spark, self.table("bronze"), f"{self.feed.bronze}, {ingested}", self.table_format)
         return Layers(bronze, silver, gold)
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType | str, table_format: str = "parquet") -> DataFrame:
     """Read the batches committed to a layer so far. Later batches need another call.
 
-    A layer that is divided by date also has ``event_date``; a filter on it skips the other dates' files.
+    A divided layer also has ``event_date`` or ``ingestion_date``; a filter on it skips the other dates' files.
     """
     return spark.read.format(table_format).schema(schema).load(path)
 

@@ -40,9 +40,9 @@ class Division:
         return rows.withColumn(self.column, self.value).hint("rebalance", self.column)
 
 
-def by_date(time: str) -> Division:
-    """Divide a table by the UTC date of a column, as ``event_date``."""
-    return Division(DATE_COLUMN, utc_date(time))
+def by_date(time: str, column: str = DATE_COLUMN) -> Division:
+    """Divide a table by the UTC date of a column, by default as ``event_date``."""
+    return Division(column, utc_date(time))
 
 
 def by_hour(time: str) -> Division:

@@ -19,14 +19,15 @@ from emberline.operators.cleansing import cleanse
 from emberline.operators.parsing import with_ingested_time
 from emberline.operators.reports import row_count
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
+from emberline.schemas import INGESTION_DATE_COLUMN
 from emberline.session import preferring
 from emberline.sources.landing import read_landing_stream
 from emberline.sources.layers import Lake, Layers, read_layer_stream
+from emberline.sources.stored import by_date
 from emberline.streaming.runner import append_layer, drain
 from emberline.streaming.windows import from_fast_clock, window_alerts_stream
 
 LAYERS = Layers._fields
-_DIVIDED_BY_DATE_OF = {"silver": "event_time", "gold": "window_start"}
 # By default Spark archives in the background, and gives up on the files that are left when the stream ends.
 _ARCHIVE_IN_STEP = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
 
@@ -50,8 +51,13 @@ _USUAL_RULES = GoldRules()
 
 def append_to(lake: Lake, layer: str, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Append a stream to one of a lake's tables, under that table's own checkpoint."""
+    divisions = {
+        "bronze": by_date("_ingested_time", INGESTION_DATE_COLUMN),
+        "silver": by_date("event_time"),
+        "gold": by_date("window_start"),
+    }
     path, checkpoint = lake.table(layer), lake.checkpoint(layer)
-    return append_layer(stream, path, checkpoint, every, lake.table_format, _DIVIDED_BY_DATE_OF.get(layer))
+    return append_layer(stream, path, checkpoint, every, lake.table_format, divisions.get(layer))
 
 
 def start_bronze(

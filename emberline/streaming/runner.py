@@ -10,10 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.functions.clock import interval_text, utc_date
-from emberline.schemas import DATE_COLUMN
+from emberline.functions.clock import interval_text
 from emberline.session import SPLIT_SKEWED_JOINS, is_local, preferring
-from emberline.sources.folders import exists, names_in, qualified, scratch_scope
+from emberline.sources.folders import exists, holds_part_files, names_in, qualified, scratch_scope
+from emberline.sources.stored import Division
 
 # A backlog opens all of its windows at once, more than the default state store could keep on the heap.
 _STATE_ON_DISK = {
@@ -50,16 +50,17 @@ def append_layer(
     checkpoint: str,
     every: timedelta | None = None,
     table_format: str = "parquet",
-    by_date_of: str | None = None,
+    division: Division | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a table exactly once, divided by the UTC date of a column if one is named.
+    """Append a stream to a table exactly once, in partitions if a ``division`` is given.
 
-    Readers see a batch only after all of it is written.
+    Readers see a batch only after all of it is written. A table that was begun undivided stays so, because Spark
+    would no longer read its earlier files beside partition folders.
     """
-    if by_date_of:
-        stream = stream.withColumn(DATE_COLUMN, utc_date(by_date_of))
-    writer = stream.writeStream.format(table_format).outputMode("append").option("path", path)
-    return _start(stream.sparkSession, writer.partitionBy(DATE_COLUMN) if by_date_of else writer, checkpoint, every)
+    spark, writer = stream.sparkSession, stream.writeStream
+    if division and not holds_part_files(spark, path):
+        writer = stream.withColumn(division.column, division.value).writeStream.partitionBy(division.column)
+    return _start(spark, writer.format(table_format).outputMode("append").option("path", path), checkpoint, every)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:

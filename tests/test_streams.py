@@ -5,7 +5,7 @@ import os
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from time import sleep
 from unittest.mock import Mock
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.operators.maintenance import with_seq
+from emberline.operators.parsing import with_ingested_time
+from emberline.operators.reports import ingested_last_hour
 from emberline.operators.synthetic import draw_readings, synthetic_readings
 from emberline.plans import sql
 from emberline.plans.catalog import JOBS, plain_sql
+from emberline.sources.landing import read_landing_stream
 from emberline.sources.layers import Lake
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming.dashboard import DashboardLayers
@@ -37,7 +40,7 @@ from emberline.streaming.pipeline import (
     start_silver,
 )
 from emberline.streaming.quality import DistinctSilver, QualityFunnel
-from emberline.streaming.runner import drain
+from emberline.streaming.runner import append_layer, drain
 from emberline.streaming.windows import OpenWindowAlerts, late_data
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.fleet import as_sent, at, silver_of, table
@@ -248,7 +251,7 @@ def test_files_of_a_batch_that_never_committed_are_invisible_to_readers_and_the_
     lake = Lake(str(tmp_path))
     land(lake, "first.json", (at(0), 20))
     drain(start_bronze(spark, lake))
-    (written,) = Path(lake.table("bronze")).glob("*.parquet")
+    (written,) = Path(lake.table("bronze")).glob("*/*.parquet")
     written.with_name("left-by-a-lost-executor.parquet").write_bytes(written.read_bytes())
     drain(start_silver(spark, lake))
     assert spark.read.schema(schemas.BRONZE).parquet(lake.table("bronze")).count() == 1
@@ -268,6 +271,30 @@ def test_the_continuous_job_reports_growing_layers_and_ends_with_every_reading(s
     assert spark.streams.active == []
 
 
+def test_the_last_hour_is_counted_across_midnight_without_opening_older_dates(spark, tmp_path):
+    lake, feed = Lake(str(tmp_path / "lake")), Feed(spark, tmp_path, "bronze_readings")
+    midnight = datetime(2025, 3, 8, tzinfo=UTC)
+    times = (midnight + timedelta(minutes=minutes) for minutes in (-3000, -50, -10, 10, 30))
+    feed.add(table("bronze_readings", ({"_ingested_time": time} for time in times)))
+    drain(append_to(lake, "bronze", stream_table(spark, feed.data_dir, "bronze_readings")))
+    bronze = spark.read.parquet(lake.table("bronze"))
+    # This damage is made up for the test: a scan that opened the file would fail.
+    (oldest,) = Path(lake.table("bronze")).glob("ingestion_date=2025-03-05/*.parquet")
+    oldest.write_bytes(bytes(oldest.stat().st_size))
+    assert ingested_last_hour(bronze, midnight + timedelta(minutes=20)).first().record_count == 2
+
+
+def test_a_bronze_that_was_begun_undivided_keeps_all_its_rows(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    land(lake, "first.json", (at(0), 20))
+    readings = with_ingested_time(read_landing_stream(spark, lake.landing))
+    drain(append_layer(readings, lake.table("bronze"), lake.checkpoint("bronze")))
+    land(lake, "second.json", (at(1), 21))
+    run_pipeline(spark, lake)
+    bronze, silver, _ = lake.snapshot(spark)
+    assert silver.count() == ingested_last_hour(bronze, datetime.now(UTC)).first().record_count == 2
+
+
 def test_the_layers_can_be_stored_in_another_format_and_ingested_a_file_at_a_time(spark, tmp_path):
     lake = Lake(str(tmp_path), table_format="orc")
     land(lake, "newer.json", (at(60), 20))
