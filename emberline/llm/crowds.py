@@ -1,7 +1,8 @@
-"""Linking a crowd of near-equal fingerprints by sorting, so that an exact search can skip the pairs within it.
+"""Linking crowds of near-equal fingerprints by sorting, so that an exact search can skip the pairs within each.
 
 Near copies of one text differ in the same few undecided bits. Sorted, they lie next to each other, and comparing
-each with the rows that follow it, under a few orders of the bits, connects all but the crowd's fringe.
+each with the rows that follow it, under a few orders of the bits, connects all but the crowd's fringe. The bits on
+which a whole crowd agrees then prove that it is too far from the other crowds to be linked with them.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from emberline.operators.components import connected_components
 # Each order has a rotation, so that other bits lead, and a mask that leaves every fourth bit to be sorted by last.
 _ORDERS = [(16 * order, (2**63 - 1) & ~(0x1111111111111111 << order)) for order in range(4)]
 _NEIGHBOURS = 32
+_MAX_CROWDS = 1024
 
 
 def _neighbour_links(ordered: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,14 +39,11 @@ def crowd_share(sample: np.ndarray, distance: int) -> float:
     """Estimate the largest crowd's share of all fingerprints from a sample of them, unsigned and not empty."""
     keys = ((sample & mask) << by | (sample & mask) >> (-by % 64) for by, mask in _ORDERS)
     _, roots = _neighbour_links(np.concatenate([sample[np.lexsort([sample, key])] for key in keys]), distance)
-    return np.unique(roots, return_counts=True)[1].max(initial=0) / len(sample)
+    return (np.unique(roots, return_counts=True)[1].max(initial=0) + 1) / len(sample)
 
 
-def largest_crowd(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Return ``fingerprint`` and ``root`` for the largest group that sorting links. The root itself gets no row.
-
-    The group is truly connected by steps of at most ``distance`` bits, but further fingerprints may be linked to it.
-    """
+def _groups_by_sorting(fingerprints: DataFrame, distance: int) -> DataFrame:
+    """Return ``node`` and ``root`` of groups that are truly connected, though further links may have been missed."""
 
     def key(by: int, mask: int) -> Column:
         bits = F.col("fingerprint").bitwiseAND(mask)
@@ -53,6 +52,27 @@ def largest_crowd(fingerprints: DataFrame, distance: int) -> DataFrame:
     keys = F.array(*(key(by, mask) for by, mask in _ORDERS))
     orders = fingerprints.select(F.posexplode(keys).alias("order", "key"), "fingerprint")
     orders = orders.repartitionByRange(*orders.columns).sortWithinPartitions(*orders.columns)
-    roots = connected_components(orders.mapInArrow(partial(_link_batches, distance), "left long, right long"))
-    largest = roots.groupBy("root").count().orderBy(F.desc("count"), "root").limit(1)
-    return roots.join(F.broadcast(largest), "root", "left_semi").selectExpr("node AS fingerprint", "root")
+    return connected_components(orders.mapInArrow(partial(_link_batches, distance), "left long, right long"))
+
+
+def settled_members(fingerprints: DataFrame, distance: int, min_members: int) -> DataFrame:
+    """Return ``fingerprint`` and ``root`` for the members of crowds that need not search for their neighbours.
+
+    Each is connected to its root by steps of at most ``distance`` bits, and none is that close to one with another
+    root. Left to the search are the roots themselves, members that could touch a larger crowd, and all of the crowds
+    that have under ``min_members`` or are not among the 1,024 largest.
+    """
+    members = _groups_by_sorting(fingerprints, distance)
+    crowds = members.groupBy("root").agg(F.bit_and("node"), F.bit_or("node"), F.count("*").alias("size"))
+    crowds = crowds.where(F.col("size") >= min_members).orderBy(F.desc("size"), "root").take(_MAX_CROWDS)
+
+    @F.arrow_udf("boolean")
+    def touches_no_larger_crowd(nodes: pa.Array, roots: pa.Array) -> pa.Array:
+        nodes, roots, settled = nodes.to_numpy(), roots.to_numpy(), np.zeros(len(nodes), bool)
+        for root, set_in_all, set_in_any, _ in reversed(crowds):
+            sure_to_differ = set_in_all & ~nodes | nodes & ~set_in_any
+            near = np.bitwise_count(sure_to_differ.view(np.uint64)) <= distance
+            settled[near] = roots[near] == root
+        return pa.array(settled)
+
+    return members.where(touches_no_larger_crowd("node", "root")).selectExpr("node AS fingerprint", "root")

@@ -5,8 +5,8 @@ distance d then differ in at most t(i) bits of some partition i. Every fingerpri
 partition, and probes under thresholds of its own: a partition in which it has a crowd of neighbours gets -1 and
 is skipped, at the price of a wider probe elsewhere. The estimates decide only the cost, never the result.
 
-Very many near copies of one text crowd every partition at once. The largest such crowd is linked beforehand, and is
-then indexed but does not probe: each of a close pair can find the other, so whatever else is near it finds it.
+Very many near copies of one text crowd every partition at once. Such crowds are linked beforehand, and are then
+indexed but do not probe: each of a close pair can find the other, so whatever else is near a crowd finds it.
 """
 
 import itertools
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import blocks, column, ranges, scramble, slabs, spanning_links, whole_groups
-from emberline.llm.crowds import crowd_share, largest_crowd
+from emberline.llm.crowds import crowd_share, settled_members
 from emberline.operators.skew import lookup
 from emberline.sources.folders import materialize
 
@@ -180,8 +180,8 @@ def hamming_links(
 
     ``fingerprints`` has one row for each distinct ``fingerprint`` and is read more than once. Partitions and
     estimates come from at most ``sample_size`` of them. No task holds more of a bucket than about ``tile_rows``
-    probes and as many indexed rows. The largest crowd is linked by sorting if it seems to have over ``min_crowd``
-    members. None of these settings changes what is connected.
+    probes and as many indexed rows. If the sample suggests a crowd of over ``min_crowd`` members, the crowds that
+    fill a tile are linked by sorting. None of these settings changes what is connected.
     """
     if not 0 <= distance < BITS:
         raise ValueError(f"distance must be from 0 to {BITS - 1}")
@@ -191,7 +191,7 @@ def hamming_links(
     if not population:
         return crowd.toDF("left", "right")
     if crowd_share(sample, distance) * population > min_crowd:
-        crowd = largest_crowd(marked, distance)
+        crowd = materialize(settled_members(marked, distance, tile_rows), "crowds")
         marked = marked.join(crowd, "fingerprint", "left").selectExpr("fingerprint", "root IS NOT NULL AS in_crowd")
         marked = materialize(marked, "marked-prints")
         sample = _sample(marked, sample_size)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,26 +78,41 @@ def test_overlapping_crowds_and_their_fringes_lose_no_link(spark):
     rng = np.random.default_rng(4)
     votes = rng.normal(0, 20, 64)
     relatives = [near_copy_fingerprints(rng, votes + rng.normal(0, 6, 64), count) for count in (900, 500, 500, 100)]
-    nodes = np.unique(np.concatenate(relatives))
+    nodes = np.unique(np.concatenate([*relatives, near_copy_fingerprints(rng, -votes, 300)]))
     prints = spark.createDataFrame(pa.table({"fingerprint": nodes}))
     close = nodes[np.argwhere(np.bitwise_count((nodes[:, None] ^ nodes).view(np.uint64)) <= 4)]
     expected = smallest_reachable(nodes.tolist(), close.tolist())
 
-    by_sorting = crowds.largest_crowd(prints, 4).collect()
-    assert all(expected[node] == expected[root] for node, root in by_sorting)
-    assert 500 < len(by_sorting) + 1 < list(expected.values()).count(expected[by_sorting[0].root])
+    settled, roots = np.array(crowds.settled_members(prints, 4, min_members=1).collect()).T
+    assert all(expected[node] == expected[root] for node, root in zip(settled, roots))
+    (largest, members), (_, next_most) = Counter(roots).most_common(2)
+    assert 500 < members + 1 < list(expected.values()).count(expected[largest]) and next_most > 100
+    touching = np.bitwise_count((settled[:, None] ^ settled).view(np.uint64)) <= 4
+    assert (roots[:, None] == roots)[touching].all()
     links = pigeonhole.hamming_links(prints, 4, tile_rows=64, min_crowd=100).collect()
     assert smallest_reachable(nodes.tolist(), links) == expected
 
 
-def test_a_crowd_that_sorting_links_is_not_compared_with_itself(spark):
-    nodes = list(range(4096))
+def test_no_crowd_that_sorting_links_is_compared_with_itself(spark):
+    firsts = {-(2**40), 0, 0xFFFF << 20}
+    nodes = [first + offset for first in firsts for offset in range(2048)]
     prints = spark.createDataFrame(pa.table({"fingerprint": nodes}))
     links = pigeonhole.hamming_links(prints, 4, tile_rows=64, min_crowd=100).collect()
-    assert set(smallest_reachable(nodes, links).values()) == {0}
+    assert set(smallest_reachable(nodes, links).values()) == firsts
     assert len(links) < 2 * len(nodes)
 
 
+def test_two_crowds_whose_only_link_sorting_missed_are_still_joined(spark, monkeypatch):
+    # Two chains in steps of four bits. Only their last members are that close to each other.
+    chain = [2 ** (4 * step) - 1 for step in range(9)]
+    groups = [(node, chain[0]) for node in chain[1:5]] + [(node, chain[-1]) for node in chain[5:-1]]
+    monkeypatch.setattr(crowds, "_groups_by_sorting", lambda *_: spark.createDataFrame(groups, "node long, root long"))
+    prints = spark.createDataFrame(pa.table({"fingerprint": chain}))
+    assert set(by_id(crowds.settled_members(prints, 4, 2), "fingerprint")) == {*chain[1:5], *chain[6:-1]}
+    links = pigeonhole.hamming_links(prints, 4, tile_rows=2, min_crowd=1).collect()
+    assert set(smallest_reachable(chain, links).values()) == {0}
+
+
 def test_the_dynamic_programme_finds_the_cheapest_valid_thresholds():
     costs = np.cumsum(np.random.default_rng(3).exponential(size=(3, 6, 50)) ** 3, axis=1)
     thresholds, least = pigeonhole.allocate_thresholds(costs)
