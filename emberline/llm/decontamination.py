@@ -7,9 +7,9 @@ shared q-grams in overlapping bands of diagonals, and to align only the bands th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrays import blocks, ranges, slabs, starts_of
 from emberline.llm.text import AT_PUNCTUATION, text_chunks
+from emberline.operators.skew import lookup
 from emberline.sources.folders import materialize
 
 _CHUNK_BYTES = 2**18
@@ -195,6 +196,19 @@ def _searches(benchmark: DataFrame, rule: MatchRule, index_passages: int) -> Ite
         yield _matches_in(own.toArrow(), rule)
 
 
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
+def _leaks_by_digest(docs: DataFrame, searches: Iterable[Column]) -> DataFrame | None:
+    """Run the searches one after the other, storing only what they find: ``more`` matches by the text's ``digest``."""
+    found = [materialize(docs.select(_digest("text"), F.explode(search).alias("leak")), "leaks") for search in searches]
+    if not found:
+        return None
+    by_text = reduce(DataFrame.union, found).groupBy("digest")
+    return materialize(by_text.agg(F.collect_set("leak").alias("more")), "leaks")
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), index_passages: int = 20_000
 ) -> DataFrame:
@@ -203,15 +217,15 @@ def find_contamination(
     ``matches`` is sorted by ``item_id`` and has the ``edits`` and ``length`` of each item's closest passage. It
     is empty for clean, empty and null texts. Every passage within the rule is found, in texts of any length.
 
-    Texts are never shuffled. A benchmark of over ``index_passages`` passages is searched in several passes, so
-    that what is sent to the executors stays bounded. Rows are judged one by one, whatever their ids; repeated
-    items count once, and null or blank items match nothing. Other columns are ignored, and an empty ``docs``
-    gives an empty result.
+    Texts are never shuffled or stored. A benchmark of over ``index_passages`` passages is searched in several
+    passes, so that what is sent to the executors stays bounded. Rows are judged one by one, whatever their ids;
+    repeated items count once, and null or blank items match nothing. Other columns are ignored, and an empty
+    ``docs`` gives an empty result.
     """
     searches = _searches(benchmark, rule, index_passages)
-    found = docs.select("doc_id", "text", next(searches).alias("matches"))
-    for search in searches:
-        found = materialize(found, "searched").withColumn("matches", F.concat("matches", search))
+    found = docs.select("doc_id", _digest("text"), next(searches).alias("matches"))
+    if (leaks := _leaks_by_digest(docs, searches)) is not None:
+        found = lookup(found, leaks, ["digest"]).selectExpr("doc_id", "matches || coalesce(more, array()) AS matches")
     ranked = found.select("doc_id", F.sort_array("matches").alias("ranked"))
     closest = "filter(ranked, (match, i) -> i = 0 OR NOT match.item_id <=> get(ranked, i - 1).item_id)"
     return ranked.select("doc_id", F.expr(closest).alias("matches"))
@@ -220,7 +234,12 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), index_passages: int = 20_000
 ) -> DataFrame:
-    """Keep the rows, with all their columns, in which :func:`find_contamination` finds nothing."""
-    for done, search in enumerate(_searches(benchmark, rule, index_passages)):
-        docs = (materialize(docs, "searched") if done else docs).where(F.size(search) == 0)
-    return docs
+    """Keep the rows, with all their columns, in which :func:`find_contamination` finds nothing.
+
+    Texts are shuffled once at most, and only if later passes find too many leaks for Spark to broadcast.
+    """
+    searches = _searches(benchmark, rule, index_passages)
+    clean = docs.where(F.size(next(searches)) == 0)
+    if (leaks := _leaks_by_digest(docs, searches)) is None:
+        return clean
+    return clean.join(leaks, _digest(clean["text"]) == leaks["digest"], "left_anti")

@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.llm import decontamination
 from emberline.llm.decontamination import MatchRule, PassageIndex, drop_contaminated, find_contamination
+from emberline.sources.folders import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose
 
 
@@ -83,6 +85,25 @@ def test_repeated_rows_null_ids_clashing_columns_and_an_empty_benchmark(spark):
     assert drop_contaminated(docs, benchmark_of(spark, [])).collect() == docs.collect()
 
 
+def test_a_benchmark_that_takes_several_passes_stores_no_text_and_judges_odd_rows_alike(spark, monkeypatch):
+    stored = set()
+
+    def store(rows, purpose):
+        stored.update(rows.columns)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "materialize", store)
+    rng = random.Random(4)
+    items = [prose(rng, 12) for _ in range(6)]
+    docs = odd_documents(spark, " ".join(items)).union(odd_documents(spark, None)).union(odd_documents(spark, "clean"))
+    docs, benchmark = docs.withColumns(dict.fromkeys(["digest", "more", "leak"], F.lit(1))), benchmark_of(spark, items)
+    found = find_contamination(docs, benchmark, index_passages=2).collect()
+    assert sorted(len(row.matches) for row in found) == [0] * 8 + [6] * 4
+    kept = drop_contaminated(docs, benchmark, index_passages=2).collect()
+    assert sorted(kept, key=repr) == sorted(docs.collect()[4:], key=repr)
+    assert "digest" in stored and "text" not in stored
+
+
 def test_a_rule_under_which_the_filter_could_miss_a_match_is_refused():
     with pytest.raises(ValueError, match="destroy every q-gram"):
         MatchRule(error_rate=0.2)
