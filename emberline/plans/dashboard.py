@@ -10,9 +10,12 @@ from emberline.sources.folders import scratch
 from emberline.sources.layers import read_layer
 from emberline.sources.replay import deliver_rows
 from emberline.sources.stored import read_stored, upsert
-from emberline.sources.tables import read_table
+from emberline.sources.tables import read_table, table_bytes
 from emberline.streaming.dashboard import DashboardLayers
 
+# About a million readings. With fewer, finding the overheats first costs more than it saves.
+PRUNE_FROM_BYTES = 2**24
+
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit ingestion: the records and the first and last ingestion time of every file, newest first."""
@@ -41,11 +44,14 @@ DEVICE_OVERVIEW_SQL = f"""
 def critical_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw readings, report which devices overheated and in which five-minute windows, newest first.
 
-    The whole Gold view is registered for SQL, but this report aggregates only the readings near an overheat.
+    The whole Gold view is registered for SQL. Unless the table is small, the report gets the same rows by
+    aggregating only the readings near an overheat.
     """
     bronze = read_table(spark, data_dir, "bronze_readings")
     silver = cleansing.cleanse(bronze)
     reports.register_views(gold=windows.window_stats(silver))
+    if table_bytes(spark, data_dir, "bronze_readings") < PRUNE_FROM_BYTES:
+        return spark.sql(reports.REPORT_SQL["critical_windows"])
     # Whatever overheats once it is rounded did so before, and only a filter on the raw value reaches the scan.
     overheats = cleansing.cleanse(windows.overheating(bronze))
     return reports.critical_windows(windows.window_stats(windows.readings_near(silver, overheats)))

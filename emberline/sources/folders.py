@@ -50,6 +50,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all files under a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     filesystem, location = _locate(spark, path)

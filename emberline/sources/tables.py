@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.schemas import TABLES
 from emberline.session import file_stream_options
-from emberline.sources.folders import is_file
+from emberline.sources.folders import is_file, size_of
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Return the stored size of an input table."""
+    return size_of(spark, f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_steps: bool = False) -> DataFrame:
     """Follow an input table as a stream: first its present files, then the files added to it.
 

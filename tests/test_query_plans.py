@@ -5,8 +5,10 @@ import re
 import pytest
 
 from emberline.operators.parsing import parse_files
+from emberline.plans import dashboard
 from emberline.plans.catalog import JOBS
 from emberline.sources.tables import read_table
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -73,12 +75,21 @@ def test_the_roster_is_broadcast_only_while_spark_finds_it_small(plan_of, config
     assert "Broadcast" not in plan_of(name)
 
 
-def test_critical_windows_are_expanded_only_from_readings_near_an_overheat(plan_of):
+def test_critical_windows_are_expanded_only_from_readings_near_an_overheat(plan_of, monkeypatch):
+    monkeypatch.setattr(dashboard, "PRUNE_FROM_BYTES", 1)
     plan = plan_of("critical_windows")
     assert re.search(r"PushedFilters: .*GreaterThan\(temperature", plan)
     assert plan.index("Expand") < plan.index("LeftSemi")
 
 
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_critical_windows_are_the_same_under_the_plans_for_small_and_large_tables(spark, request, monkeypatch, folder):
+    data_dir = request.getfixturevalue(folder)
+    unpruned = dashboard.critical_windows(spark, data_dir)
+    monkeypatch.setattr(dashboard, "PRUNE_FROM_BYTES", 0)
+    assert_same_rows(dashboard.critical_windows(spark, data_dir), unpruned)
+
+
 def test_json_is_parsed_once_with_a_second_look_only_at_damaged_text(spark, small_dir, plan_of):
     for job in ("json_lines_ingest", "schema_drift_report", parse_files(read_table(spark, small_dir, "landing_files"))):
         assert plan_of(job).count("from_json(") == 2
