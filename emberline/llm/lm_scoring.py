@@ -1,9 +1,8 @@
 """Scoring texts by their probability under a language model of the corpus; junk gets low scores per token.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. The counts of all words
-stay in a table. Only the most frequent are sent to the tasks, and the others are looked up by a join, which
-therefore has no frequent key. Within the class of words outside the model's shortlist, probability follows the
-counts plus one, and one more share stands for all unseen words.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. The model predicts every
+training word, and one more that stands for all unseen words, starting from their counts plus one. Tasks score the
+frequent words at once; the other tokens take their histories through a join and are then scored in the same way.
 """
 
 import math
@@ -17,21 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import column
-from emberline.llm.maxent import MaxEnt, MaxEntSettings, ranks_in, train
-from emberline.llm.text import CHUNK_BYTES, Tokens, text_chunks
-from emberline.operators.skew import lookup
+from emberline.llm.maxent import MaxEnt, MaxEntSettings, histories_of, train
+from emberline.llm.text import Tokens, text_chunks
+from emberline.llm.vocabulary import Vocabulary, count_vocabulary, ranks_in
 from emberline.sources.folders import materialize
 
-_PARTIAL_SCORES = "n_tokens long, n_frequent long, frequent_logs double, model_logs double, rare array<binary>"
+_PARTIAL_SCORES = (
+    "n_tokens long, n_frequent long, frequent_logs double, model_logs double, "
+    "rare array<struct<word: binary, history: long>>"
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model, the ``counts`` of all training words, the ``frequent`` rows of those, and their totals."""
+    """A trained model, the ``vocabulary`` of all training words, and its totals."""
 
     maxent: MaxEnt
-    counts: DataFrame
-    frequent: pa.Table
+    vocabulary: Vocabulary
     tokens: int
     types: int
 
@@ -41,12 +42,6 @@ class LanguageModel:
         return self.tokens + self.types + 1
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, chunk in text_chunks(batch["text"], 4 * CHUNK_BYTES):
-            yield pa.record_batch(Tokens.split(chunk).spellings.value_counts().flatten(), names=["word", "count"])
-
-
 def train_language_model(
     docs: DataFrame, settings: MaxEntSettings = MaxEntSettings(), frequent_words: int = 65_536
 ) -> LanguageModel:
@@ -56,45 +51,44 @@ def train_language_model(
     which every token is the unseen word, with probability 1.
     """
     texts = docs.select("text")
-    counts = texts.mapInArrow(_count_words, "word binary, count long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    tokens, types = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(max(frequent_words, settings.shortlist_size)).toArrow()
-
-    shortlist = frequent.slice(0, settings.shortlist_size)
-    smoothed = column(shortlist, "count") + 1
-    rest = tokens + types + 1 - smoothed.sum()
-    unigrams = MaxEnt.from_counts(pa.array(shortlist["word"].to_pylist(), pa.binary()), smoothed, rest, settings)
-    return LanguageModel(train(unigrams, texts, settings.updates), counts, frequent, tokens, types)
+    vocabulary = count_vocabulary(texts, frequent_words)
+    unigrams = MaxEnt.from_counts(vocabulary.counts + 1, vocabulary.words, settings)
+    maxent = train(unigrams, texts, vocabulary, settings.updates)
+    return LanguageModel(maxent, vocabulary, vocabulary.tokens, vocabulary.types)
 
 
-def _score_in_task(
-    maxent: MaxEnt, frequent: pa.Table, mass: int, batches: Iterator[pa.RecordBatch]
+def _score_frequent(
+    maxent: MaxEnt, frequent: pa.RecordBatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Score texts as if all words beyond the frequent ones were unseen, and list those words."""
-    words, smoothed = frequent["word"].combine_chunks(), column(frequent, "count") + 1
-    count_logs = np.append(np.log10(smoothed), 0)
-    within_last_class = count_logs - math.log10(mass - smoothed[: len(maxent.shortlist)].sum())
-    within_last_class[: len(maxent.shortlist)] = 0
+    """Score the frequent words of each text, and list the others with their histories."""
+    count_logs = np.append(np.log10(column(frequent, "count") + 1), 0)
     for batch in batches:
         for rows, chunk in text_chunks(batch["text"]):
             tokens = Tokens.split(chunk)
-            ranks = ranks_in(words, tokens)
-            is_rare = ranks == len(words)
+            ranks, histories = ranks_in(frequent["word"], tokens), histories_of(tokens)
+            is_rare = ranks == len(frequent)
             rare_counts = tokens.total(is_rare.astype(np.int64))
-            rare_words = tokens.spellings.filter(is_rare)
+            rare = pa.StructArray.from_arrays([tokens.spellings, histories], ["word", "history"]).filter(is_rare)
+            logs = np.zeros(len(ranks))
+            logs[~is_rare] = maxent.log10_probabilities(histories[~is_rare], ranks[~is_rare])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
                     "n_tokens": tokens.per_text,
                     "n_frequent": tokens.per_text - rare_counts,
                     "frequent_logs": tokens.total(count_logs[ranks]),
-                    "model_logs": tokens.total(maxent.log10_probabilities(tokens, ranks) + within_last_class[ranks]),
-                    "rare": pa.ListArray.from_arrays(np.append(0, rare_counts.cumsum()), rare_words),
+                    "model_logs": tokens.total(logs),
+                    "rare": pa.ListArray.from_arrays(np.append(0, rare_counts.cumsum()), rare),
                 }
             )
 
 
+def _score_rare(maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        logs = maxent.log10_probabilities(column(batch, "history"), column(batch, "rank"))
+        yield pa.record_batch({"row": batch["row"], "count": batch["count"], "model_log": logs})
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each row of ``docs``.
 
@@ -105,18 +99,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {_PARTIAL_SCORES}"
-    scored = texts.mapInArrow(partial(_score_in_task, model.maxent, model.frequent, model.mass), schema)
+    scored = texts.mapInArrow(partial(_score_frequent, model.maxent, model.vocabulary.frequent), schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    known = lookup(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
-    known = known.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS rare_logs"))
+    rare = model.vocabulary.look_up(scored.select("row", F.inline("rare"))).drop("word")
+    rare = rare.mapInArrow(partial(_score_rare, model.maxent), "row long, count long, model_log double")
+    rare = rare.groupBy("row").agg(
+        F.expr("count_if(count > 0) AS n_rare"),
+        F.expr("sum(log10(count + 1)) AS rare_logs"),
+        F.expr("sum(model_log) AS rare_model_logs"),
+    )
     return (
-        scored.join(known, "row", "left")
-        .fillna(0, ["n_rare", "rare_logs"])
+        scored.join(rare, "row", "left")
+        .fillna(0, ["n_rare", "rare_logs", "rare_model_logs"])
         .select(
             "doc_id",
             "n_tokens",
             F.expr("n_frequent + n_rare AS n_known"),
             (F.expr("frequent_logs + rare_logs") - F.col("n_tokens") * math.log10(model.mass)).alias("base_score"),
-            F.expr("model_logs + rare_logs AS score"),
+            F.expr("model_logs + rare_model_logs AS score"),
         )
     )

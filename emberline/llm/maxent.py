@@ -1,29 +1,35 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-P(word | history) = P(class | history) * P(word | class, history). The most frequent words, the shortlist, fill
-classes of equal size in the order of their counts; all other words form the last class. Each factor is a softmax
-over a unigram bias plus the weights of three hashed features: the previous word, the previous two words, and the
-word before the previous one. As history, a word outside the shortlist is known by its last two bytes.
+Words are ranked by their counts and binned into classes of about equal probability. Each class is divided evenly,
+again and again, until every word stands alone, so the levels grow with the vocabulary. P(word | history) is the
+product of one softmax per level on the way to the word. Each is over a unigram bias plus the weights of three
+hashed features: the previous word, the previous two words, and the word before the previous one.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import blocks, column, scramble
+from emberline.llm.arrays import blocks, column, pair_hash, scramble
 from emberline.llm.text import Tokens, text_chunks
+from emberline.llm.vocabulary import Vocabulary, ranks_in
 from emberline.session import shuffle_partitions
+from emberline.sources.folders import materialize
 
 _FEATURES = 3
-_TOKENS_AT_ONCE = 2**18
+# A softmax chooses among classes, subclasses or words, and each kind has weights of its own.
+_KINDS = _CLASS, _SUBCLASS, _WORD = range(3)
+_TOKENS_AT_ONCE = 2**16
 _ROWS_AT_ONCE = 2048
+_TOKENS_PER_GRADIENT = 2**19
 # A gradient travels in blocks of this many weights.
 _BLOCK = 4096
 # A weight moves only once its feature has been seen about this often.
@@ -33,100 +39,104 @@ _MAX_WEIGHT = 10.0
 
 @dataclass(frozen=True)
 class MaxEntSettings:
-    """``width`` classes of ``width`` words, ``2 ** hash_bits`` weight rows per feature, and the number of updates."""
+    """``width`` outcomes per softmax, ``2 ** hash_bits`` weight rows per feature, and the number of updates."""
 
     width: int = 32
     hash_bits: int = 13
     updates: int = 4
 
-    @property
-    def shortlist_size(self) -> int:
-        """The number of words that have a softmax output of their own."""
-        return self.width * (self.width - 1)
+    def __post_init__(self):
+        if self.width < 2:
+            raise ValueError("a softmax needs a width of at least 2")
 
 
 class _Softmaxes(NamedTuple):
-    """A batch of tokens, each with the ``case`` that it falls under. Each distinct case is computed only once."""
+    """One softmax for each of a batch of tokens."""
 
     positions: np.ndarray
     outcomes: np.ndarray
-    case: np.ndarray
     active_rows: np.ndarray
     probabilities: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The model. Row 0 of ``priors`` has the unigram shares of the classes, and row 1 + c those within class c.
+    """The model. It knows a word by its rank, and class c holds those from ``class_edges[c]`` up to the next edge.
 
-    ``factors`` holds exp(weight) by level (class or word), feature and hashed row, so that a softmax is a product.
+    Words of equal count have neighbouring ranks, so the unigram mass of any range follows from the ``run_edges`` of
+    those runs and the ``mass_before`` each. ``factors`` holds exp(weight) by kind of softmax, feature and hashed
+    row, so that a softmax is a product.
     """
 
-    shortlist: pa.Array
-    priors: np.ndarray
+    class_edges: np.ndarray
+    run_edges: np.ndarray
+    mass_before: np.ndarray
     factors: np.ndarray
 
     @classmethod
-    def from_counts(cls, shortlist: pa.Array, counts: np.ndarray, rest: float, settings: MaxEntSettings) -> "MaxEnt":
-        """Return the unigram model of the shortlist's ``counts`` and the count of the ``rest``."""
-        table = np.zeros((settings.width, settings.width))
-        table.flat[: len(counts)] = counts
-        table[-1, 0] = rest
-        sums = table.sum(axis=1)
-        priors = np.vstack([sums / sums.sum(), table / np.maximum(sums, 1)[:, None]]).astype(np.float32)
-        return cls(shortlist, priors, np.ones((2, _FEATURES, 2**settings.hash_bits, settings.width), np.float32))
-
-    def log10_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
-        """Return each token's log10 probability; for one whose rank lies beyond the shortlist, that of its class."""
+    def from_counts(cls, counts: np.ndarray, words: np.ndarray, settings: MaxEntSettings) -> "MaxEnt":
+        """Return the unigram model of falling positive ``counts``, each of which so many ``words`` have."""
+        run_edges, mass_before = np.append(0.0, words.cumsum()), np.append(0.0, (counts * words).cumsum())
+        edges = [0]
+        for classes_left in range(settings.width, 0, -1):
+            taken = np.interp(edges[-1], run_edges, mass_before)
+            share = (mass_before[-1] - taken) / classes_left
+            edges.append(int(np.ceil(np.interp(taken + share, mass_before, run_edges))))
+        factors = np.ones((len(_KINDS), _FEATURES, 2**settings.hash_bits, settings.width), np.float32)
+        return cls(np.array(edges), run_edges, mass_before, factors)
+
+    def log10_probabilities(self, histories: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Return the log10 probability of each word, given by its rank, after its history."""
         logs = np.zeros(len(ranks))
-        for batch in self._softmaxes(tokens, ranks):
-            logs[batch.positions] += np.log10(batch.probabilities[batch.case, batch.outcomes])
+        for batch in self._softmaxes(histories, ranks):
+            logs[batch.positions] += np.log10(batch.probabilities[np.arange(len(batch.outcomes)), batch.outcomes])
         return logs
 
-    def _softmaxes(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[_Softmaxes]:
-        """Yield the softmaxes over the classes, and then those over the words of a shortlisted token's class."""
+    def _softmaxes(self, histories: np.ndarray, ranks: np.ndarray) -> Iterator[_Softmaxes]:
+        """Yield the softmaxes on the way to each token's word, level by level."""
         *_, table_rows, width = self.factors.shape
-        listed, ends = ranks < len(self.shortlist), tokens.starts + tokens.lengths
-        endings = 256 * tokens.buffer[ends - 2].astype(np.int64) + tokens.buffer[ends - 1] + width**2
-        text_start = width**2 + 256**2
-        last = tokens.previous(np.where(listed, ranks, endings), text_start)
-        skipped = tokens.previous(last, text_start)
-        classes = np.where(listed, ranks // width, width - 1)
-        levels = [(np.arange(len(ranks)), 0 * classes, classes), (np.flatnonzero(listed), 1 + classes, ranks % width)]
-
-        for level, (deciding, prior_rows, outcomes) in enumerate(levels):
-            tables = (level * _FEATURES + np.arange(_FEATURES))[:, None] * table_rows
-            cases = (last * (text_start + 1) + skipped) * width + prior_rows
-            for part in blocks(len(deciding), _TOKENS_AT_ONCE):
-                positions = deciding[part]
-                distinct = pa.array(cases[positions]).dictionary_encode()
-                histories, priors = np.divmod(distinct.dictionary.to_numpy(), width)
-                features = scramble(np.array([histories, *np.divmod(histories, text_start + 1)])).view(np.int64)
-                rows = tables + ((features + priors) & (table_rows - 1))
-                case = distinct.indices.to_numpy()
-                yield _Softmaxes(positions, outcomes[positions], case, rows, self._distributions(priors, rows))
-
-    def _distributions(self, prior_rows: np.ndarray, active_rows: np.ndarray) -> np.ndarray:
-        factors, scores = self.factors.reshape(-1, self.factors.shape[-1]), self.priors.take(prior_rows, axis=0)
-        for part in blocks(len(scores), _ROWS_AT_ONCE):
-            for rows in active_rows[:, part]:
-                scores[part] *= factors.take(rows, axis=0)
-            scores[part] /= np.einsum("ij->i", scores[part])[:, None]
+        for block in blocks(len(ranks), _TOKENS_AT_ONCE):
+            positions, pairs = np.arange(block.start, block.stop), histories[block]
+            features = scramble(np.array([pairs, pairs >> 32, pairs & 0xFFFFFFFF])).astype(np.int32)
+            edges, nodes = self.class_edges[None], np.zeros(len(positions), np.int64)
+            kinds, outcomes = np.array([_CLASS]), np.searchsorted(self.class_edges, ranks[block], side="right") - 1
+            while len(positions):
+                priors = np.diff(np.interp(edges, self.run_edges, self.mass_before)).astype(np.float32)
+                salts = pair_hash(edges[:, 0], edges[:, -1]).astype(np.int32)
+                tables = (kinds * _FEATURES + np.arange(_FEATURES)[:, None]) * table_rows
+                rows = tables.take(nodes, axis=1) + ((features + salts.take(nodes)) & (table_rows - 1))
+                for part in blocks(len(positions), _ROWS_AT_ONCE):
+                    probabilities = self._distributions(priors.take(nodes[part], axis=0), rows[:, part])
+                    yield _Softmaxes(positions[part], outcomes[part], rows[:, part], probabilities)
+
+                chosen, sizes = nodes * width + outcomes, np.diff(edges).ravel()
+                going = np.flatnonzero(sizes.take(chosen) > 1)
+                positions, features = positions.take(going), features.take(going, axis=1)
+                distinct = pa.array(chosen.take(going)).dictionary_encode()
+                chosen, nodes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy().astype(np.int64)
+                firsts, sizes = edges[chosen // width, chosen % width], sizes[chosen]
+                steps = (sizes + width - 1) // width
+                edges = firsts[:, None] + np.minimum(steps[:, None] * np.arange(width + 1), sizes[:, None])
+                kinds = np.where(steps == 1, _WORD, _SUBCLASS)
+                outcomes = (ranks.take(positions) - firsts.take(nodes)) // steps.take(nodes)
+
+    def _distributions(self, scores: np.ndarray, active_rows: np.ndarray) -> np.ndarray:
+        factors = self.factors.reshape(-1, self.factors.shape[-1])
+        for rows in active_rows:
+            scores *= factors.take(rows, axis=0)
+        scores /= np.einsum("ij->i", scores)[:, None]
         return scores
 
-    def feature_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum the observed and the expected count of every weight over a task's texts; the gradient is their gap."""
+    def feature_counts(self, examples: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Sum every weight's observed and expected count over (histories, ranks); the gradient is their gap."""
         width = self.factors.shape[-1]
         observed, expected = np.zeros((2, self.factors.size))
-        for chunk in (chunk for texts in batches for _, chunk in text_chunks(texts["text"])):
-            tokens = Tokens.split(chunk)
-            for batch in self._softmaxes(tokens, ranks_in(self.shortlist, tokens)):
-                firsts, times = batch.active_rows * width, np.bincount(batch.case).astype(float)
-                np.add.at(observed, (firsts.take(batch.case, axis=1) + batch.outcomes).ravel(), 1.0)
-                for part in blocks(len(times), _ROWS_AT_ONCE):
-                    shares = (batch.probabilities[part] * times[part, None]).ravel()
-                    for first in firsts[:, part]:
-                        np.add.at(expected, (first[:, None] + np.arange(width)).ravel(), shares)
+        for histories, ranks in examples:
+            for batch in self._softmaxes(histories, ranks):
+                firsts, shares = batch.active_rows * width, batch.probabilities.astype(float).ravel()
+                np.add.at(observed, (firsts + batch.outcomes).ravel(), 1.0)
+                for first in firsts:
+                    np.add.at(expected, (first[:, None] + np.arange(width)).ravel(), shares)
         for part in blocks(len(expected), _BLOCK):
             if expected[part].any():
                 yield _block(part.start, np.concatenate([observed[part], expected[part]]))
@@ -141,9 +151,10 @@ class MaxEnt:
         return replace(self, factors=np.exp(weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT)).reshape(self.factors.shape))
 
 
-def ranks_in(words: pa.Array, tokens: Tokens) -> np.ndarray:
-    """Return each token's position among ``words``, or their number if it is none of them."""
-    return pc.index_in(tokens.spellings, words).fill_null(len(words)).to_numpy().astype(np.int64)
+def histories_of(tokens: Tokens) -> np.ndarray:
+    """Return for each token 32-bit hashes of the two whole words before it, side by side in one integer."""
+    last = tokens.previous(tokens.hashes() >> np.uint64(32), 0)
+    return (last << np.uint64(32) | tokens.previous(last, 0)).view(np.int64)
 
 
 def _block(start: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -158,17 +169,51 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_block(start, counts) for start, counts in totals.items())
 
 
-def train(model: MaxEnt, texts: DataFrame, updates: int) -> MaxEnt:
-    """Pass once over all ``texts`` (``text``), in ``updates`` minibatches that are picked by a hash of the text.
+def _rare_examples(frequent: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, chunk in text_chunks(batch["text"]):
+            tokens = Tokens.split(chunk)
+            updates = np.repeat(column(batch, "update")[rows], tokens.per_text)
+            examples = pa.record_batch({"update": updates, "word": tokens.spellings, "history": histories_of(tokens)})
+            yield examples.filter(ranks_in(frequent, tokens) == len(frequent))
+
+
+def _frequent_counts(model: MaxEnt, frequent: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examples(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        ranks = ranks_in(frequent, tokens)
+        listed = ranks < len(frequent)
+        return histories_of(tokens)[listed], ranks[listed]
+
+    chunks = (chunk for batch in batches for _, chunk in text_chunks(batch["text"]))
+    return model.feature_counts(examples(Tokens.split(chunk)) for chunk in chunks)
+
+
+def _rare_counts(model: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return model.feature_counts((column(batch, "history"), column(batch, "rank")) for batch in batches)
+
+
+def train(model: MaxEnt, texts: DataFrame, vocabulary: Vocabulary, updates: int) -> MaxEnt:
+    """Learn once from every token of ``texts`` (``text``), in ``updates`` minibatches picked by a hash of the text.
 
-    Tasks compute the gradient of their share, a shuffle adds it up block by block, and only that sum, which is no
+    Tasks rank the frequent words themselves; the other tokens get their ranks from one join beforehand. Tasks
+    compute the gradient of their share, a shuffle adds it up block by block, and only that sum, which is no
     larger than the model, comes back. The result does not depend on the partitioning, apart from rounding.
     """
-    spark, schema = texts.sparkSession, "start long, counts binary"
-    # Each task sends a whole gradient, so a minibatch gets only its share of the tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // max(1, updates))
+    if not updates:
+        return model
+    spark, schema, frequent = texts.sparkSession, "start long, counts binary", vocabulary.frequent["word"]
+    texts = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(updates)).alias("update"))
+    rare = texts.mapInArrow(partial(_rare_examples, frequent), "update long, word binary, history long")
+    rare = materialize(vocabulary.look_up(rare).select("update", "history", "rank"), "rare-tokens")
+    # Each task sends a whole gradient, so a minibatch gets only its share of the tasks, and a small one fewer.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // updates)
+    tasks = min(tasks, 1 + vocabulary.tokens // (updates * _TOKENS_PER_GRADIENT))
+    rare_tasks = max(1, math.ceil(tasks * vocabulary.rare_share))
     for update in range(updates):
-        minibatch = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update).select("text").coalesce(tasks)
-        partial_counts = minibatch.mapInArrow(model.feature_counts, schema)
+        own = F.col("update") == update
+        own_texts, own_rare = texts.where(own).coalesce(tasks), rare.where(own).coalesce(rare_tasks)
+        partial_counts = own_rare.mapInArrow(partial(_rare_counts, model), schema).union(
+            own_texts.mapInArrow(partial(_frequent_counts, model, frequent), schema)
+        )
         model = model.stepped(partial_counts.repartition("start").mapInArrow(_add_blocks, schema).toArrow())
     return model

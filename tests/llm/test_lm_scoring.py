@@ -3,14 +3,16 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from emberline.llm.lm_scoring import score_texts, train_language_model
-from emberline.llm.maxent import MaxEnt, MaxEntSettings, ranks_in
+from emberline.llm.maxent import MaxEntSettings, histories_of
 from emberline.llm.text import Tokens
+from emberline.llm.vocabulary import count_vocabulary, ranks_in
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose, words_of
 
 SMALL = MaxEntSettings(width=8, hash_bits=10, updates=4)
@@ -33,6 +35,11 @@ def model(spark, texts):
     return train_language_model(documents(spark, texts), SMALL, frequent_words=100)
 
 
+@pytest.fixture(scope="module")
+def words(model) -> pa.Array:
+    return model.vocabulary.table.toArrow().sort_by("rank")["word"].combine_chunks()
+
+
 def scored(spark, model, texts) -> list:
     found = by_id(score_texts(documents(spark, texts), model))
     return [found[doc_id] for doc_id in range(len(texts))]
@@ -52,10 +59,9 @@ def test_counts_and_base_scores_equal_a_plain_count(spark, texts, model):
 
 
 @pytest.mark.parametrize("history", ["", "either ba", "never seen"])
-def test_the_shortlist_and_the_class_of_other_words_share_all_probability(model, history):
-    maxent = model.maxent
-    tokens = Tokens.split([history.encode() + b" " + word for word in [*maxent.shortlist.to_pylist(), b"other"]])
-    logs = maxent.log10_probabilities(tokens, ranks_in(maxent.shortlist, tokens))
+def test_all_training_words_and_the_unseen_word_share_all_probability(model, words, history):
+    tokens = Tokens.split([history.encode() + b" " + word for word in [*words.to_pylist(), b"other"]])
+    logs = model.maxent.log10_probabilities(histories_of(tokens), ranks_in(words, tokens))
     next_tokens = np.cumsum(tokens.per_text) - tokens.per_text + len(history.split())
     assert (10 ** logs[next_tokens]).sum() == pytest.approx(1, abs=1e-5)
 
@@ -69,17 +75,33 @@ def test_held_out_texts_gain_from_word_order_and_from_the_skipped_word(spark, mo
     assert mismatched.score < usual.score - 0.3
 
 
-def test_observed_less_expected_counts_are_the_gradient_of_the_log_likelihood(model):
+def test_phrases_of_words_far_down_the_vocabulary_are_learnt_from_whole_words(spark):
+    # Made-up words. Those of the phrases are the rarest, equally frequent, and all end alike.
+    common = [" ".join(f"common{number}" for number in range(1200))] * 41
+    phrases = [f"first{number}ing second{number}ing" + " " * copy for number in range(10) for copy in range(40)]
+    model = train_language_model(documents(spark, common + phrases), frequent_words=100)
+    asked = [f"first{number}ing second{(number + shift) % 10}ing" for shift in (0, 1) for number in range(10)]
+    scores = [row.score for row in scored(spark, model, asked)]
+    assert all(usual > mismatched + 0.5 for usual, mismatched in zip(scores[:10], scores[10:]))
+
+
+def test_ranks_run_on_across_partitions(spark, texts, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = count_vocabulary(documents(spark, texts), 10).table.collect()
+    assert [row.rank for row in sorted(rows, key=lambda row: (-row["count"], row.word))] == [*range(len(rows))]
+
+
+def test_observed_less_expected_counts_are_the_gradient_of_the_log_likelihood(model, words):
     maxent, text = model.maxent, "either ba or full stop qq both"
     tokens = Tokens.split([text.encode()])
+    examples = histories_of(tokens), ranks_in(words, tokens)
 
     def log_likelihood(weight: int, change: float) -> float:
         factors = maxent.factors.copy()
         factors.flat[weight] *= math.exp(change)
-        moved = MaxEnt(maxent.shortlist, maxent.priors, factors)
-        return moved.log10_probabilities(tokens, ranks_in(maxent.shortlist, tokens)).sum() * math.log(10)
+        return replace(maxent, factors=factors).log10_probabilities(*examples).sum() * math.log(10)
 
-    for block in maxent.feature_counts([pa.record_batch({"text": [text]})]):
+    for block in maxent.feature_counts([examples]):
         observed, expected = np.frombuffer(block["counts"][0].as_py(), np.float32).reshape(2, -1)
         for place in (observed.argmax(), (expected - observed).argmax()):
             weight = block["start"][0].as_py() + place
