@@ -1,18 +1,21 @@
 """Finding benchmark items in documents, even when they were reformatted, edited or only partly copied.
 
-Texts are compared in lower case, with punctuation and white space reduced to single spaces. Each item is cut
-into overlapping passages. By the q-gram lemma, a passage of m characters that occurs with at most k edits shares
-at least m + 1 - q(k + 1) q-grams with the text, all on k + 1 neighbouring diagonals. So it is enough to count
-shared q-grams in overlapping bands of diagonals, and to align only the bands that reach this bound.
+Texts are compared in lower case, with punctuation and white space reduced to single spaces. A passage may start at
+any character of an item; the index holds longer sections, whose passages share their q-grams. By the q-gram lemma,
+a passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) q-grams with the text,
+all on k + 1 neighbouring diagonals. So it is enough to count shared q-grams in overlapping bands of diagonals, and
+to align only the passages that reach this bound in a band.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +36,9 @@ _MATCH = pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("length", p
 class MatchRule:
     """What counts as a leak: ``passage_chars`` of an item, with edits to at most ``error_rate`` of them.
 
-    Passages start every half passage, so any copied stretch of one and a half passages is found. A shorter item
-    is one passage, with no more edits than leave one q-gram whole. Items under ``min_chars`` cannot be told from
-    chance and match nothing.
+    A passage starts at every character, so a copy is found wherever in the item it begins. A shorter item is one
+    passage, with no more edits than leave one q-gram whole. Items under ``min_chars`` cannot be told from chance
+    and match nothing.
     """
 
     passage_chars: int = 80
@@ -53,13 +56,12 @@ class MatchRule:
         """Return the edits that passages of these lengths may have."""
         return np.minimum((lengths * self.error_rate + 1e-9).astype(int), lengths // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """Cut a normalised item into passages."""
+    def sections(self, item: str) -> list[str]:
+        """Cut a normalised item into overlapping sections, so that each passage lies whole in exactly one."""
         if len(item) < self.min_chars:
             return []
-        last = max(0, len(item) - self.passage_chars)
-        starts = [*range(0, last, math.ceil(self.passage_chars / 2)), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+        starts = range(0, max(0, len(item) - self.passage_chars) + 1, self.passage_chars)
+        return [item[start : start + 2 * self.passage_chars - 1] for start in starts]
 
 
 def normalise(text: bytes) -> str:
@@ -71,38 +73,51 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def _grams_shared_before(own: np.ndarray, seen: np.ndarray, q: int) -> np.ndarray:
+    """Count, before each offset in each row of ``own``, the q-grams that its band of the longer ``seen`` holds."""
+    own, seen = own.T.copy(), seen.T.copy()
+    shared = np.zeros((len(own) - q + 2, own.shape[1]), bool)
+    for diagonal in range(len(seen) - len(own) + 1):
+        equal = own == seen[diagonal : diagonal + len(own)]
+        shared[1:] |= reduce(np.logical_and, (equal[shift : shift + len(shared) - 1] for shift in range(q)))
+    return shared.cumsum(axis=0, dtype=np.int32).T
+
+
 class PassageIndex:
-    """The hashed q-grams of some passages. A hash collision can only add a band to verify."""
+    """The hashed q-grams of some sections, with the ``lengths`` of their passages. A collision only adds work."""
 
-    def __init__(self, passages: list[str], rule: MatchRule):
+    def __init__(self, sections: list[str], rule: MatchRule):
         self._rule = rule
-        self.lengths = np.array([len(passage) for passage in passages], int)
+        sizes = np.array([len(section) for section in sections], int)
+        self.lengths = np.minimum(sizes, rule.passage_chars)
+        self._passage_counts = sizes - self.lengths + 1
+        self._longest = int(sizes.max(initial=rule.passage_chars))
         self._budgets = rule.edit_budget(self.lengths)
         self._bounds = self.lengths + 1 - rule.q * (self._budgets + 1)
         # A band is two neighbouring bins of diagonals, so some band holds the whole of any alignment.
         self._bin_width = int(self._budgets.max(initial=0)) + 1
-        self._starts = starts_of(self.lengths)
-        self._chars = _code_points("".join(passages) + " " * rule.q)
+        self._starts = starts_of(sizes)
+        self._chars = _code_points("".join(sections) + " " * self._longest)
 
-        grams = self.lengths - rule.q + 1
+        grams = sizes - rule.q + 1
         self._slot_bits = min(24, int(grams.sum()).bit_length() + 4)
         slots = self._slots(self._chars)[ranges(self._starts, grams)]
         order = np.argsort(slots, kind="stable")
-        self._passage_of = np.repeat(np.arange(len(passages), dtype=np.int32), grams)[order]
+        self._section_of = np.repeat(np.arange(len(sections), dtype=np.int32), grams)[order]
         self._offset_of = ranges(0, grams).astype(np.int32)[order]
         self._used_slots, self._sizes = np.unique(slots, return_counts=True)
         self._directory = None
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
-        """Yield (text, passage, edits) for each band in which a passage aligns within its budget."""
-        gap = np.full(self._rule.passage_chars + 4 * self._bin_width, _GAP, np.uint32)
+        """Yield (text, section, edits), possibly repeatedly, for the passages that align within their budget."""
+        gap = np.full(self._longest + 4 * self._bin_width, _GAP, np.uint32)
         chars = np.concatenate([gap, *(part for text in texts for part in (_code_points(text), gap))])
         text_ends = np.cumsum([len(gap) + len(text) for text in texts])
-        for passages, diagonals in self._promising_bands(chars):
-            for part in blocks(len(passages), _BANDS_AT_ONCE):
-                for passage, diagonal, edits in self._align(chars, passages[part], diagonals[part]):
+        for sections, offsets, diagonals in self._promising_passages(chars):
+            for part in blocks(len(sections), _BANDS_AT_ONCE):
+                for section, diagonal, edits in self._align(chars, sections[part], offsets[part], diagonals[part]):
                     owner = np.searchsorted(text_ends, diagonal)
-                    yield from zip(owner.tolist(), passage.tolist(), edits.tolist())
+                    yield from set(zip(owner.tolist(), section.tolist(), edits.tolist()))
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(chars) - self._rule.q + 1, np.uint32)
@@ -125,8 +140,10 @@ class PassageIndex:
         return positions, first, bounds.take(slots + 1) - first
 
     def _promising_bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the passages and first diagonals of the bands that reach the lemma's bound."""
-        positions, first, sizes = self._postings(self._slots(chars))
+        """Yield the sections and first diagonals of the bands that reach the lemma's bound as a whole."""
+        postings = self._postings(self._slots(chars))
+        in_text = chars[postings[0]] != _GAP
+        positions, first, sizes = (values[in_text] for values in postings)
         bins = len(chars) // self._bin_width + 2
         reach = self._rule.passage_chars + self._bin_width
         for slab in slabs(sizes, _HITS_AT_ONCE):
@@ -134,51 +151,70 @@ class PassageIndex:
             part = slice(slab.start, np.searchsorted(positions, positions[slab.stop - 1] + reach))
             hits = ranges(first[part], sizes[part])
             diagonals = np.repeat(positions[part], sizes[part]) - self._offset_of[hits]
-            cells = self._passage_of[hits] * np.int64(bins) + diagonals // self._bin_width
+            cells = self._section_of[hits] * np.int64(bins) + diagonals // self._bin_width
             cells, counts = np.unique(cells, return_counts=True)
             bounds = self._bounds[cells // bins]
             with_next = counts + np.append(np.where(np.diff(cells) == 1, counts[1:], 0), 0)
             bands = np.union1d(cells[with_next >= bounds], cells[counts >= bounds] - 1)
             yield bands // bins, bands % bins * self._bin_width
 
+    def _promising_passages(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slide along each promising band; yield the section, offset and first diagonal of passages to align."""
+        # The lemma holds for every q, and shorter grams rule out more of the passages that share just a phrase.
+        q, band = math.ceil(self._rule.q / 2), 2 * self._bin_width
+        section_at = sliding_window_view(self._chars, self._longest)
+        text_at = sliding_window_view(chars, self._longest + band - 1)
+        for all_sections, all_diagonals in self._promising_bands(chars):
+            for part in blocks(len(all_sections), _BANDS_AT_ONCE):
+                sections, diagonals = all_sections[part], all_diagonals[part]
+                shared = _grams_shared_before(section_at[self._starts[sections]], text_at[diagonals], q)
+                bands = np.repeat(np.arange(len(sections)), self._passage_counts[sections])
+                offsets, sections = ranges(0, self._passage_counts[sections]), sections[bands]
+                grams = self.lengths[sections] - q + 1
+                lost = grams - (shared[bands, offsets + grams] - shared[bands, offsets])
+                kept = lost <= q * self._budgets[sections]
+                yield sections[kept], offsets[kept], diagonals[bands[kept]] + offsets[kept]
+
     def _align(
-        self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, chars: np.ndarray, sections: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Compute edit distances inside all bands at once, row by row, giving up on those over their budget."""
-        band = np.arange(2 * self._bin_width, dtype=np.int32)[:, None]
-        costs = np.zeros((len(band), len(passages)), np.int32)
-        row = 0
-        while len(passages):
+        """Compute edit distances inside all bands at once, row by row, until all have ended or are over budget."""
+        band, longest = 2 * self._bin_width, self._rule.passage_chars
+        own = sliding_window_view(self._chars, longest)[self._starts[sections] + offsets].T.copy()
+        seen = sliding_window_view(chars, longest + band)[diagonals].T.copy()
+        budgets, lengths = self._budgets[sections], self.lengths[sections]
+        costs = np.zeros((band, len(sections)), np.min_scalar_type(longest + 1))
+        for row in range(longest):
             above = costs
-            costs = above + (chars[diagonals + row + band] != self._chars[self._starts[passages] + row])
+            costs = above + (seen[row : row + band] != own[row])
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - band) + band
-            row += 1
+            for before, after in pairwise(costs):
+                np.minimum(after, before + 1, out=after)
             edits = costs.min(axis=0)
-            within, ended = edits <= self._budgets[passages], self.lengths[passages] == row
-            if (found := within & ended).any():
-                yield passages[found], diagonals[found], edits[found]
-            if not (going := within & ~ended).all():
-                passages, diagonals, costs = passages[going], diagonals[going], costs[:, going]
+            within = edits <= budgets
+            if (found := within & (lengths == row + 1)).any():
+                yield sections[found], diagonals[found], edits[found]
+            if not (within & (lengths > row + 1)).any():
+                return
 
 
 def _cut_items(rule: MatchRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, chunk in text_chunks(batch["text"]):
-            passages = pa.array([rule.passages(normalise(text)) for text in chunk], pa.list_(pa.string()))
-            yield pa.record_batch({"item_id": batch["item_id"][rows], "passages": passages})
+            sections = pa.array([rule.sections(normalise(text)) for text in chunk], pa.list_(pa.string()))
+            yield pa.record_batch({"item_id": batch["item_id"][rows], "sections": sections})
 
 
-def _matches_in(passages: pa.Table, rule: MatchRule) -> Column:
-    """Return the array of the closest match of each item among ``passages`` that ``text`` holds."""
-    index, item_ids = PassageIndex(passages["passage"].to_pylist(), rule), passages["item_id"].to_pylist()
+def _matches_in(sections: pa.Table, rule: MatchRule) -> Column:
+    """Return the array of the closest match of each item among ``sections`` that ``text`` holds."""
+    index, item_ids = PassageIndex(sections["section"].to_pylist(), rule), sections["item_id"].to_pylist()
 
     @F.arrow_udf("array<struct<item_id: long, edits: int, length: int>>")
     def benchmark_matches(texts: pa.Array) -> pa.Array:
         closest = [{} for _ in range(len(texts))]
         for rows, chunk in text_chunks(texts, _CHUNK_BYTES):
-            for text, passage, edits in index.matches([normalise(text) for text in chunk]):
-                found, item, length = closest[rows.start + text], item_ids[passage], int(index.lengths[passage])
+            for text, section, edits in index.matches([normalise(text) for text in chunk]):
+                found, item, length = closest[rows.start + text], item_ids[section], int(index.lengths[section])
                 found[item] = min((edits, length), found.get(item, (edits, length)))
         return pa.array([[(item, *match) for item, match in found.items()] for found in closest], pa.list_(_MATCH))
 
@@ -186,13 +222,13 @@ def _matches_in(passages: pa.Table, rule: MatchRule) -> Column:
 
 
 def _searches(benchmark: DataFrame, rule: MatchRule, index_passages: int) -> Iterator[Column]:
-    """Yield one search for each share of the benchmark that fits an index of about ``index_passages``."""
+    """Yield one search for each share of the benchmark that fits an index of about ``index_passages`` sections."""
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    passages = items.mapInArrow(partial(_cut_items, rule), "item_id long, passages array<string>")
-    passages = materialize(passages.select("item_id", F.explode("passages").alias("passage")).distinct(), "passages")
-    shares = max(1, math.ceil(passages.count() / index_passages))
+    sections = items.mapInArrow(partial(_cut_items, rule), "item_id long, sections array<string>")
+    sections = materialize(sections.select("item_id", F.explode("sections").alias("section")).distinct(), "sections")
+    shares = max(1, math.ceil(sections.count() / index_passages))
     for share in range(shares):
-        own = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(shares)) == share)
+        own = sections.where(F.pmod(F.xxhash64("item_id", "section"), F.lit(shares)) == share)
         yield _matches_in(own.toArrow(), rule)
 
 
@@ -217,7 +253,7 @@ def find_contamination(
     ``matches`` is sorted by ``item_id`` and has the ``edits`` and ``length`` of each item's closest passage. It
     is empty for clean, empty and null texts. Every passage within the rule is found, in texts of any length.
 
-    Texts are never shuffled or stored. A benchmark of over ``index_passages`` passages is searched in several
+    Texts are never shuffled or stored. A benchmark of over ``index_passages`` sections is searched in several
     passes, so that what is sent to the executors stays bounded. Rows are judged one by one, whatever their ids;
     repeated items count once, and null or blank items match nothing. Other columns are ignored, and an empty
     ``docs`` gives an empty result.

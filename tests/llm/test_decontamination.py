@@ -1,6 +1,7 @@
 """The q-gram filter loses nothing that a full alignment finds. The edited passages are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -76,6 +77,31 @@ def test_whole_partial_reformatted_and_edited_leaks_are_found_and_clean_texts_le
     assert set(kept) == set(range(len(leaks), len(expected)))
 
 
+def test_a_copied_passage_is_found_wherever_in_the_item_it_starts(spark):
+    item = "".join(random.Random(5).choices(string.ascii_lowercase, k=330))
+    docs = documents(spark, [f"12345 {item[start : start + 80]} 67890" for start in range(251)])
+    assert [row.matches for row in find_contamination(docs, benchmark_of(spark, [item])).collect()] == [
+        [(0, 0, 80)]
+    ] * 251
+
+
+@pytest.mark.parametrize("hits_at_once", [50, 2**20])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(passage_chars=30, error_rate=0.2, q=3, min_chars=6)])
+def test_edited_excerpts_match_as_in_a_full_alignment_of_every_passage(monkeypatch, rule, hits_at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
+    rng, size = random.Random(6), rule.passage_chars
+    item = prose(rng, 80)[: 2 * size + 9]
+    passages = [item[start : start + size] for start in range(len(item) - size + 1)]
+    texts = [prose(rng, rng.choice([0, 3])) + edited(rng, rng.choice(passages), rng.randrange(13)) for _ in range(20)]
+
+    found = {}
+    for text, _, edits in PassageIndex(rule.sections(item), rule).matches(texts):
+        found[text] = min(edits, found.get(text, edits))
+    distances = [min(fewest_edits(passage, text) for passage in passages) for text in texts]
+    assert found == {text: edits for text, edits in enumerate(distances) if edits <= size * rule.error_rate}
+    assert 0 < len(found) < len(texts)
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_an_empty_benchmark(spark):
     item = prose(random.Random(3), 30)
     docs = odd_documents(spark, item)
