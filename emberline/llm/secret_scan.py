@@ -2,7 +2,8 @@
 
 Rules catch secrets of known shapes. Those of unknown shape show up as random-looking strings: a window slides
 over each candidate, and the candidate is a secret if the Shannon entropy of any window reaches the threshold of
-its character class. An allow-list suppresses harmless random strings; it never overrules a rule.
+a character class that fits the run around it, whatever is joined to that run. An allow-list suppresses harmless
+random strings; it never overrules a rule.
 """
 
 import math
@@ -28,10 +29,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Candidates that match ``pattern`` as a whole are secrets from ``min_entropy`` bits per character."""
+    """Runs of ``alphabet`` in a candidate that match ``pattern`` are secrets from ``min_entropy`` bits a character."""
 
     pattern: str
     min_entropy: float
+    alphabet: str = "."
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -40,12 +42,13 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
-# Hex, one case with digits, and Base64; the first that fits applies. Each threshold lies just under the usual
-# entropy of 20 random characters of its class. Words and plain numbers have no class.
+# Hex, either case with digits, and Base64; any that fits applies. Each threshold lies just under the first percentile
+# of the entropy of 20 random characters of its class. Words and plain numbers have no class.
 CLASSES = (
-    CharacterClass("(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+", 3.0),
-    CharacterClass("(?=.*[0-9])(?=.*[A-Za-z])([0-9a-z]+|[0-9A-Z]+)", 3.7),
-    CharacterClass("(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+", 4.0),
+    CharacterClass("(?=.*[0-9])(?=.*[A-Fa-f]).+", 2.9, "[0-9A-Fa-f]"),
+    CharacterClass("(?=.*[0-9])(?=.*[a-z]).+", 3.4, "[0-9a-z]"),
+    CharacterClass("(?=.*[0-9])(?=.*[A-Z]).+", 3.4, "[0-9A-Z]"),
+    CharacterClass("(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+", 3.64),
 )
 # UUIDs, integrity hashes of web resources, placeholders in documentation, and spelled-out alphabets.
 ALLOW_LIST = (
@@ -140,16 +143,18 @@ class Scanner:
         return F.transform(ranked, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
     def _looks_random(self, candidate: Column) -> Column:
-        allowed = [F.when(candidate.rlike(pattern), math.inf) for pattern in self.allow_list]
-        by_class = [F.when(candidate.rlike(f"^(?:{own.pattern})$"), own.min_entropy) for own in self.classes]
-        threshold = F.coalesce(*allowed, *by_class, F.lit(math.inf))
         overlapping = f"(?=(.{{1,{_STRETCH + self.window - 1}}})).{{1,{_STRETCH}}}"
 
-        def reaches(bits: Column) -> Column:
-            stretches = F.regexp_extract_all(candidate, F.lit(overlapping), 1)
-            return F.exists(stretches, lambda stretch: peak_entropy(stretch, self.window) >= bits)
+        def holds_secret(own: CharacterClass) -> Column:
+            def reaches(run: Column) -> Column:
+                stretches = F.regexp_extract_all(run, F.lit(overlapping), 1)
+                return F.exists(stretches, lambda stretch: peak_entropy(stretch, self.window) >= own.min_entropy)
 
-        return let(threshold, lambda bits: F.when(bits < math.inf, reaches(bits)))
+            runs = F.regexp_extract_all(candidate, F.lit(f"{own.alphabet}{{{self.window},}}"), 0)
+            return F.exists(runs, lambda run: F.when(run.rlike(f"^(?:{own.pattern})$"), reaches(run)))
+
+        allowed = [F.when(candidate.rlike(pattern), False) for pattern in self.allow_list]
+        return F.coalesce(*allowed, *(F.when(holds_secret(own), True) for own in self.classes), F.lit(False))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
