@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def train_language_model(
 
 
 def _score_frequent(
-    maxent: MaxEnt, frequent: pa.RecordBatch, batches: Iterator[pa.RecordBatch]
+    maxent: Broadcast[MaxEnt], frequent: pa.RecordBatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Score the frequent words of each text, and list the others with their histories."""
     count_logs = np.append(np.log10(column(frequent, "count") + 1), 0)
@@ -70,7 +71,7 @@ def _score_frequent(
             rare_counts = tokens.total(is_rare.astype(np.int64))
             rare = pa.StructArray.from_arrays([tokens.spellings, histories], ["word", "history"]).filter(is_rare)
             logs = np.zeros(len(ranks))
-            logs[~is_rare] = maxent.log10_probabilities(histories[~is_rare], ranks[~is_rare])
+            logs[~is_rare] = maxent.value.log10_probabilities(histories[~is_rare], ranks[~is_rare])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
@@ -83,9 +84,9 @@ def _score_frequent(
             )
 
 
-def _score_rare(maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_rare(maxent: Broadcast[MaxEnt], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        logs = maxent.log10_probabilities(column(batch, "history"), column(batch, "rank"))
+        logs = maxent.value.log10_probabilities(column(batch, "history"), column(batch, "rank"))
         yield pa.record_batch({"row": batch["row"], "count": batch["count"], "model_log": logs})
 
 
@@ -99,10 +100,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {_PARTIAL_SCORES}"
-    scored = texts.mapInArrow(partial(_score_frequent, model.maxent, model.vocabulary.frequent), schema)
+    maxent = docs.sparkSession.sparkContext.broadcast(model.maxent)
+    scored = texts.mapInArrow(partial(_score_frequent, maxent, model.vocabulary.frequent), schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = model.vocabulary.look_up(scored.select("row", F.inline("rare"))).drop("word")
-    rare = rare.mapInArrow(partial(_score_rare, model.maxent), "row long, count long, model_log double")
+    rare = rare.mapInArrow(partial(_score_rare, maxent), "row long, count long, model_log double")
     rare = rare.groupBy("row").agg(
         F.expr("count_if(count > 0) AS n_rare"),
         F.expr("sum(log10(count + 1)) AS rare_logs"),

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,18 +179,20 @@ def _rare_examples(frequent: pa.Array, batches: Iterator[pa.RecordBatch]) -> Ite
             yield examples.filter(ranks_in(frequent, tokens) == len(frequent))
 
 
-def _frequent_counts(model: MaxEnt, frequent: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent_counts(
+    model: Broadcast[MaxEnt], frequent: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def examples(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         ranks = ranks_in(frequent, tokens)
         listed = ranks < len(frequent)
         return histories_of(tokens)[listed], ranks[listed]
 
     chunks = (chunk for batch in batches for _, chunk in text_chunks(batch["text"]))
-    return model.feature_counts(examples(Tokens.split(chunk)) for chunk in chunks)
+    return model.value.feature_counts(examples(Tokens.split(chunk)) for chunk in chunks)
 
 
-def _rare_counts(model: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return model.feature_counts((column(batch, "history"), column(batch, "rank")) for batch in batches)
+def _rare_counts(model: Broadcast[MaxEnt], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return model.value.feature_counts((column(batch, "history"), column(batch, "rank")) for batch in batches)
 
 
 def train(model: MaxEnt, texts: DataFrame, vocabulary: Vocabulary, updates: int) -> MaxEnt:
@@ -212,8 +215,11 @@ def train(model: MaxEnt, texts: DataFrame, vocabulary: Vocabulary, updates: int)
     for update in range(updates):
         own = F.col("update") == update
         own_texts, own_rare = texts.where(own).coalesce(tasks), rare.where(own).coalesce(rare_tasks)
-        partial_counts = own_rare.mapInArrow(partial(_rare_counts, model), schema).union(
-            own_texts.mapInArrow(partial(_frequent_counts, model, frequent), schema)
+        # Executors keep what they are sent on disk, so both kinds of task share one copy of the weights.
+        shared = spark.sparkContext.broadcast(model)
+        partial_counts = own_rare.mapInArrow(partial(_rare_counts, shared), schema).union(
+            own_texts.mapInArrow(partial(_frequent_counts, shared, frequent), schema)
         )
         model = model.stepped(partial_counts.repartition("start").mapInArrow(_add_blocks, schema).toArrow())
+        shared.destroy()
     return model

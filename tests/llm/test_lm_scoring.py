@@ -1,6 +1,7 @@
 """The language model is a probability distribution, learns from context, and counts exactly."""
 
 import math
+import pickle
 import random
 from collections import Counter
 from dataclasses import replace
@@ -116,6 +117,19 @@ def test_scores_depend_neither_on_the_partitioning_nor_on_the_vocabulary_that_ta
     )
 
 
+def test_the_weights_are_sent_once_for_an_update_and_once_for_scoring(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    model = train_language_model(documents(spark, ["full stop"]), MaxEntSettings(updates=1))
+    scored(spark, model, ["full stop"])
+    assert sum(sizes) == pytest.approx(2 * model.maxent.factors.nbytes, rel=0.01)
+
+
 def test_without_updates_the_model_is_the_unigram_model(spark, texts):
     unigrams = train_language_model(documents(spark, texts), MaxEntSettings(width=4, updates=0), frequent_words=30)
     assert all(row.score == pytest.approx(row.base_score, rel=1e-6) for row in scored(spark, unigrams, texts[:30]))
