@@ -123,10 +123,11 @@ def cooling_failures(silver: DataFrame, roster: DataFrame, min_devices: int = 2)
     is joined to those and the devices need no distinct count. Works on a batch, and on a stream with a watermark.
     """
     peaks = silver.groupBy("device_id", sliding()).agg(F.max("temperature").alias("peak"))
-    is_hot = F.col("peak") > F.col("temperature_limit")
+    # Filtering on the site would make the join an inner one, of which Spark may broadcast either side. It takes the
+    # windows that a batch without input closes for no rows, and would send them all through the driver.
+    is_hot = F.col("site").isNotNull() & (F.col("peak") > F.col("temperature_limit"))
     sites = (
         with_limits(peaks, roster)
-        .where(F.col("site").isNotNull())
         .groupBy("site", "window")
         .agg(
             F.count("peak").alias("reporting_devices"),

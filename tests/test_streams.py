@@ -41,9 +41,9 @@ from emberline.streaming.pipeline import (
 )
 from emberline.streaming.quality import DistinctSilver, QualityFunnel
 from emberline.streaming.runner import append_layer, drain
-from emberline.streaming.windows import OpenWindowAlerts, late_data
+from emberline.streaming.windows import OpenWindowAlerts, cooling_failures_stream, late_data
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.fleet import as_sent, at, silver_of, table
+from tests.fleet import as_sent, at, silver_of, table, write_tables
 
 
 class Feed:
@@ -485,3 +485,17 @@ def test_a_cooling_failure_needs_most_sensors_and_is_written_once_its_window_clo
     assert after(("a", at(0), 35.0), ("a", at(0), 36.0), ("c", at(0), 20.0), ("d", at(0), None)) == []
     assert after(("b", at(0), 31.0), ("d", at(2), 30.0), ("unlisted", at(11), None)) == [(at(1), 3, 2, 36.0)]
     assert after(("unlisted", at(60), 20.0)) == [(at(1), 3, 2, 36.0), (at(2), 3, 2, 36.0)]
+
+
+def test_the_windows_that_a_batch_closes_are_not_broadcast_to_meet_the_roster(spark, tmp_path, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    feed = Feed(spark, tmp_path)
+    feed.add_readings(*((name, at(0), 90.0) for name in "abcde"), ("a", at(60), 20.0))
+    sites = [{"device_id": name, "site": site} for name, site in {"a": "room", "b": "room", "c": None}.items()]
+    roster = read_table(spark, write_tables(tmp_path, device_roster=sites), "device_roster")
+    alerts = str(tmp_path / "alerts")
+    drain(append_layer(cooling_failures_stream(feed.stream, roster), alerts, str(tmp_path / "checkpoint"))).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan
+    assert "Broadcast" not in plan
+    assert rows_of(spark.read.parquet(alerts), "site", "reporting_devices", "hot_devices") == [("room", 2, 2)] * 5
