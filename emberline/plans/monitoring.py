@@ -8,6 +8,7 @@ from emberline.plans import sql
 from emberline.plans.alerts import OVERHEAT_INCIDENTS_SQL
 from emberline.plans.devices import CURRENT_DEVICE_STATE_SQL
 from emberline.sources.folders import scratch
+from emberline.sources.landing import reading_small_files
 from emberline.sources.layers import Lake, read_layer, read_layer_stream
 from emberline.sources.replay import deliver_rows, stream_archive
 from emberline.sources.tables import read_table, stream_table
@@ -22,7 +23,8 @@ def live_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Turn landed files into running counters, rolling alerts and one current card per registered device."""
     lake = Lake(out_dir or scratch(spark, "monitor"))
     monitor = LiveMonitor(spark, lake.table("monitor"))
-    drain(monitor.start(stream_archive(read_table(spark, data_dir, "landing_files"), lake.landing)))
+    with reading_small_files(spark, lake.landing):
+        drain(monitor.start(stream_archive(read_table(spark, data_dir, "landing_files"), lake.landing)))
     return monitor.read_cards(read_table(spark, data_dir, "device_roster"))
 
 

@@ -21,15 +21,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     # Recording the Python call site of every Column takes longer than planning most of the reports.
     at_start = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     spark = builder.config(map={**at_start, **(settings or {})}).getOrCreate()
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism if is_local(spark) else _LISTING_TASKS_ON_A_CLUSTER
     _prefer(
         spark,
         {
             # Spark's default INT96 timestamps carry no statistics, so time filters could not skip row groups.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # Landed files are tiny. By default Spark lists each in a task of its own and reads only 32 per task.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-            "spark.sql.files.openCostInBytes": "256k",
+            **small_file_settings(spark),
             **SPLIT_SKEWED_JOINS,
         },
     )
@@ -41,6 +38,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Return the settings for tiny files. By default Spark lists each in a task of its own and reads 32 per task."""
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism if is_local(spark) else _LISTING_TASKS_ON_A_CLUSTER
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def _prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unchosen = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unchosen:

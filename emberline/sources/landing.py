@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,10 +17,24 @@ from emberline.functions.clock import iso_millis
 from emberline.functions.payloads import batch_name, encode_json, file_basename
 from emberline.operators.parsing import parse_files, parse_lines
 from emberline.schemas import JSON_FIELDS, READING_COLUMNS
-from emberline.session import file_stream_options, shuffle_partitions
+from emberline.session import file_stream_options, preferring, shuffle_partitions, small_file_settings
 from emberline.sources import folders
 
 FRAMINGS = ("array", "lines")
+# A file in a mounted folder opens at once, and looking it up costs less than having a task send its status.
+_MOUNTED_FILES = {
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
+}
+
+
+def reading_small_files(spark: SparkSession, path: str) -> AbstractContextManager[None]:
+    """Have few tasks read the many small files under a folder, in any session.
+
+    A file stream consults the session for every batch, so the block must last as long as the stream.
+    """
+    mounted = _MOUNTED_FILES if folders.qualified(spark, path).startswith("file:") else {}
+    return preferring(spark, small_file_settings(spark) | mounted)
 
 
 def with_source_file(scan: DataFrame) -> DataFrame:
