@@ -211,7 +211,7 @@ def landing_to_gold_continuous(
     as a wave is in Bronze, while Silver and Gold are at work on it, and again when they have ``caught_up``. Each
     time, a row with the sizes of Bronze, Silver and every panel is stored.
     """
-    lake = Lake(out_dir or scratch(spark, "live-lake"))
+    lake = Lake(out_dir or scratch(spark, "live-lake"), decompress=False)
 
     def report(delivery: Delivery, caught_up: bool) -> None:
         layers = lake.snapshot(spark)

@@ -21,6 +21,7 @@ from emberline.session import file_stream_options, preferring, shuffle_partition
 from emberline.sources import folders
 
 FRAMINGS = ("array", "lines")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # A file in a mounted folder opens at once, and looking it up costs less than having a task send its status.
 _MOUNTED_FILES = {
     "spark.sql.files.openCostInBytes": "16k",
@@ -44,11 +45,15 @@ def with_source_file(scan: DataFrame) -> DataFrame:
     return scan.withColumn("_input_file_name", path)
 
 
-def _files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return with_source_file(reader.text(path, wholetext=True, recursiveFileLookup=True)).select(
+def _files(reader: DataFrameReader | DataStreamReader, path: str, decompress: bool = True) -> DataFrame:
+    if decompress:
+        scan, body = reader.text(path, wholetext=True, recursiveFileLookup=True), "value"
+    else:
+        scan, body = reader.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True), "content"
+    return with_source_file(scan).select(
         "_input_file_name",
         F.col("_metadata.file_modification_time").alias("landed_time"),
-        F.col("value").alias("body"),
+        F.col(body).cast("string").alias("body"),
     )
 
 
@@ -58,12 +63,12 @@ def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
 
 
 def _readings(
-    reader: DataFrameReader | DataStreamReader, path: str, framing: str, fields: Mapping[str, str]
+    reader: DataFrameReader | DataStreamReader, path: str, framing: str, fields: Mapping[str, str], decompress: bool = True
 ) -> DataFrame:
     if framing not in FRAMINGS:
         raise ValueError(f"framing must be one of {FRAMINGS}")
     if framing == "array":
-        return parse_files(_files(reader, path).drop("landed_time"), fields)
+        return parse_files(_files(reader, path, decompress).drop("landed_time"), fields)
     # Several tasks may share a large file of lines, so none of them knows a line's place in it.
     readings = parse_lines(_lines(reader, path), fields).drop("is_malformed")
     return readings.withColumn("_position", F.lit(None).cast("int"))
@@ -105,12 +110,16 @@ def read_landing_stream(
     files_per_batch: int | None = None,
     fields: Mapping[str, str] = JSON_FIELDS,
     archive: str | None = None,
+    decompress: bool = True,
 ) -> DataFrame:
     """Follow the raw readings in the files that land under a folder, however old their modification times.
 
     With an ``archive``, Spark moves the files of a committed batch there when it starts the next batch.
+    Without ``decompress``, array files are taken as they are, whatever their suffix. That is much faster for
+    small files, as Spark's text reader copies the whole Hadoop configuration for each.
     """
-    return _readings(_stream_reader(spark, files_per_batch, archive), folders.make(spark, path), framing, fields)
+    reader = _stream_reader(spark, files_per_batch, archive)
+    return _readings(reader, folders.make(spark, path), framing, fields, decompress)
 
 
 def _through_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -23,7 +23,8 @@ class Lake:
     """Every location and format of one pipeline. A layer and its checkpoint are kept or discarded together.
 
     With ``archiving``, ingested files are moved out of the landing folder, which Spark lists for every batch.
-    Use it only if no other stream follows that folder.
+    Use it only if no other stream follows that folder. If no landed file is compressed, turning ``decompress`` off
+    speeds up ingestion.
     """
 
     base_dir: str
@@ -31,6 +32,7 @@ class Lake:
     table_format: str = "parquet"
     feed: schemas.Feed = schemas.Feed()
     archiving: bool = False
+    decompress: bool = True
 
     @property
     def landing(self) -> str:

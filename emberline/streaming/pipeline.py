@@ -21,7 +21,7 @@ from emberline.operators.reports import row_count
 from emberline.rules import LATENESS, OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 from emberline.schemas import INGESTION_DATE_COLUMN
 from emberline.session import preferring
-from emberline.sources.landing import read_landing_stream
+from emberline.sources.landing import read_landing_stream, reading_small_files
 from emberline.sources.layers import Lake, Layers, read_layer_stream
 from emberline.sources.stored import by_date
 from emberline.streaming.runner import append_layer, drain
@@ -68,7 +68,9 @@ def start_bronze(
     Limit the ``files_per_batch`` of a huge backlog only while Gold is stopped.
     """
     archive = lake.archive if lake.archiving else None
-    readings = read_landing_stream(spark, lake.landing, lake.framing, files_per_batch, lake.feed.fields, archive)
+    readings = read_landing_stream(
+        spark, lake.landing, lake.framing, files_per_batch, lake.feed.fields, archive, lake.decompress
+    )
     if lake.feed.version is not None:
         readings = readings.withColumn("schema_version", F.lit(lake.feed.version))
     return append_to(lake, "bronze", with_ingested_time(readings), every)
@@ -110,7 +112,7 @@ def running_pipeline(
     spark: SparkSession, lake: Lake, every: timedelta, layers: Collection[str] = LAYERS, rules: GoldRules = _USUAL_RULES
 ) -> Iterator[list[StreamingQuery]]:
     """Keep the layers' streams running side by side for the length of the block; yields them, Bronze first."""
-    with preferring(spark, _ARCHIVE_IN_STEP), ExitStack() as started:
+    with preferring(spark, _ARCHIVE_IN_STEP), reading_small_files(spark, lake.landing), ExitStack() as started:
         queries = []
         for start in _starters(layers, rules):
             queries.append(start(spark, lake, every))

@@ -1,12 +1,15 @@
 """Many small landed files are read by few tasks, also in a session that has only Spark's defaults."""
 
+import gzip
 import json
 
 import pytest
 
 from emberline.plans.catalog import JOBS, plain_sql
+from emberline.sources.layers import Lake
 from emberline.streaming.monitor import LiveMonitor
-from tests.compare import assert_same_rows, run_sql
+from emberline.streaming.pipeline import run_pipeline
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.fleet import as_sent, at, write_tables
 
 FILE_SETTINGS = (
@@ -39,3 +42,24 @@ def test_the_monitor_reads_a_delivery_in_few_tasks(spark, data_dir, monkeypatch)
     monkeypatch.setattr(LiveMonitor, "apply", counted)
     assert_same_rows(JOBS["live_monitor_stream"](spark, data_dir), run_sql(data_dir, plain_sql("live_monitor_stream")))
     assert sum(tasks) in (1, 2)
+
+
+def assert_ingested_by_few_tasks(spark, job: str, data_dir: str) -> None:
+    JOBS[job](spark, data_dir, f"{data_dir}/lake")
+    bronze = spark.read.parquet(f"{data_dir}/lake/bronze")
+    assert bronze.count() == 200
+    assert len(bronze.inputFiles()) <= 2
+
+
+def test_running_streams_ingest_a_delivery_in_few_tasks(spark, data_dir):
+    assert_ingested_by_few_tasks(spark, "landing_to_gold_continuous", data_dir)
+
+
+@pytest.mark.parametrize(("options", "encode"), [({}, gzip.compress), ({"decompress": False}, bytes)])
+def test_files_are_decompressed_by_their_suffix_unless_that_is_turned_off(spark, tmp_path, options, encode):
+    lake = Lake(str(tmp_path), **options)
+    (tmp_path / "landing_zone").mkdir()
+    (tmp_path / "landing_zone" / "a b+c.json.gz").write_bytes(encode('[{"device_id": "kühler"}]'.encode()))
+    run_pipeline(spark, lake, ["bronze"])
+    ((device, source),) = rows_of(spark.read.parquet(lake.table("bronze")), "device_id", "_input_file_name")
+    assert (device, source.rpartition("/")[2]) == ("kühler", "a b+c.json.gz")
