@@ -1,7 +1,8 @@
 """From Silver to Gold: statistics per device over sliding windows of event time.
 
-Windows are half-open and aligned to the epoch. Tasks aggregate before the shuffle, so a device sends
-one row per window and task across it, however fast it reports.
+Windows are half-open and aligned to the epoch. A task holds every window that it aggregates, which takes many times
+the room of the stored readings. Streams are therefore first dealt out by device and span of time,
+so that a task holds its share of the windows, however the files are cut and however fast a device reports.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from emberline.functions.measures import alert_status, mean
 from emberline.rules import OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
 
 GOLD_KEY = ("device_id", "window_start")
+_WINDOWS_PER_SPAN = 12
 
 
 def sliding(size: timedelta = WINDOW_SIZE, slide: timedelta = WINDOW_SLIDE) -> Column:
@@ -39,6 +41,15 @@ def flag_alerts(stats: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataFram
     return stats.withColumn("alert_status", alert_status(F.col("max_temperature"), threshold))
 
 
+def aggregate_windows(
+    readings: DataFrame, aggregates: Sequence[Column], size: timedelta = WINDOW_SIZE, slide: timedelta = WINDOW_SLIDE
+) -> DataFrame:
+    """Return the ``device_id``, the ``window`` and the aggregates of every device and non-empty window."""
+    if readings.isStreaming:
+        readings = readings.repartition("device_id", floor_time("event_time", _WINDOWS_PER_SPAN * size))
+    return readings.groupBy("device_id", sliding(size, slide)).agg(*aggregates)
+
+
 def window_stats(
     silver: DataFrame,
     size: timedelta = WINDOW_SIZE,
@@ -50,13 +61,13 @@ def window_stats(
 
     Works on a batch, and on a stream with a watermark. ``also`` adds aggregates of the caller's.
     """
-    stats = silver.groupBy("device_id", sliding(size, slide)).agg(
+    aggregates = (
         mean("temperature", 1).alias("avg_temperature"),
         mean("humidity", 1).alias("avg_humidity"),
         F.max("temperature").alias("max_temperature"),
         *also,
     )
-    return flag_alerts(flatten_window(stats), threshold)
+    return flag_alerts(flatten_window(aggregate_windows(silver, aggregates, size, slide)), threshold)
 
 
 def periods_near(readings: DataFrame) -> DataFrame:

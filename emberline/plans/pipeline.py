@@ -159,7 +159,7 @@ SCHEMA_UPGRADE_STREAM_SQL = rf"""
 
 def landing_to_gold_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the archived files, carry them through Bronze and Silver, and return the Gold table."""
-    lake = Lake(out_dir or scratch(spark, "lake"))
+    lake = Lake(out_dir or scratch(spark, "lake"), decompress=False)
     write_files(read_table(spark, data_dir, "landing_files"), lake.landing)
     run_pipeline(spark, lake)
     return _stored_gold(spark, lake)

@@ -102,7 +102,7 @@ def run_pipeline(
     spark: SparkSession, lake: Lake, layers: Collection[str] = LAYERS, rules: GoldRules = _USUAL_RULES
 ) -> None:
     """Carry everything that has landed through the layers in turn, then stop."""
-    with preferring(spark, _ARCHIVE_IN_STEP):
+    with preferring(spark, _ARCHIVE_IN_STEP), reading_small_files(spark, lake.landing):
         for start in _starters(layers, rules):
             drain(start(spark, lake))
 
