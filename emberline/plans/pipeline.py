@@ -172,7 +172,7 @@ LANDING_TO_GOLD_STREAM_SQL = f"""
 
 def landing_to_gold_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the three layers once per daily delivery, as a scheduler would, and record their sizes after each."""
-    lake = Lake(out_dir or scratch(spark, "scheduled-lake"))
+    lake = Lake(out_dir or scratch(spark, "scheduled-lake"), decompress=False)
     for delivery in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing):
         run_pipeline(spark, lake)
         sizes = stored_sizes(lake.snapshot(spark)).select(F.lit(delivery.start.date()).alias("delivery_date"), "*")

@@ -27,3 +27,7 @@ def assert_dealt_out(spark, awkward_dir, monkeypatch, capsys):
 
 def test_the_whole_chain_deals_out_readings_before_it_opens_their_windows(assert_dealt_out):
     assert_dealt_out("landing_to_gold_stream")
+
+
+def test_a_resumed_chain_deals_out_readings_before_it_opens_their_windows(assert_dealt_out):
+    assert_dealt_out("landing_to_gold_restart")
