@@ -22,9 +22,10 @@ def _readings_by_file(raw: DataFrame) -> DataFrame:
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the archived files, ingest each exactly once into Bronze, and return the stored readings."""
-    lake = Lake(out_dir or scratch(spark, "bronze-ingest"))
+    lake = Lake(out_dir or scratch(spark, "bronze-ingest"), decompress=False)
     landing.write_files(read_table(spark, data_dir, "landing_files"), lake.landing)
-    drain(start_bronze(spark, lake))
+    with landing.reading_small_files(spark, lake.landing):
+        drain(start_bronze(spark, lake))
     return _readings_by_file(read_layer(spark, lake.table("bronze"), schemas.BRONZE))
 
 
@@ -37,7 +38,7 @@ def landing_archive_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     A batch's files are archived when the next batch starts, so those of the last delivery are still in the landing
     folder. Each file is listed with its place, size and digest, and its number of rows in Bronze.
     """
-    lake = Lake(out_dir or scratch(spark, "archiving-lake"), archiving=True)
+    lake = Lake(out_dir or scratch(spark, "archiving-lake"), archiving=True, decompress=False)
     for _ in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing):
         run_pipeline(spark, lake, ["bronze"])
     waiting = landing.file_digests(spark, lake.landing).withColumn("location", F.lit("landing"))

@@ -63,3 +63,8 @@ def test_files_are_decompressed_by_their_suffix_unless_that_is_turned_off(spark,
     run_pipeline(spark, lake, ["bronze"])
     ((device, source),) = rows_of(spark.read.parquet(lake.table("bronze")), "device_id", "_input_file_name")
     assert (device, source.rpartition("/")[2]) == ("kühler", "a b+c.json.gz")
+
+
+@pytest.mark.parametrize("job", ["landing_archive_stream", "bronze_ingest_stream"])
+def test_bronze_alone_ingests_a_delivery_in_few_tasks(spark, data_dir, job):
+    assert_ingested_by_few_tasks(spark, job, data_dir)
