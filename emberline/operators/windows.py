@@ -1,7 +1,7 @@
 """From Silver to Gold: statistics per device over sliding windows of event time.
 
 Windows are half-open and aligned to the epoch. A task holds every window that it aggregates, which takes many times
-the room of the stored readings. Streams are therefore first dealt out by device and span of time,
+the room of the stored readings. Large tables and streams are therefore first dealt out by device and span of time,
 so that a task holds its share of the windows, however the files are cut and however fast a device reports.
 """
 
@@ -11,11 +11,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import floor_time, interval_text, plus
+from emberline.functions.clock import floor_time, interval_text, micros, minus, plus
 from emberline.functions.measures import alert_status, mean
 from emberline.rules import OVERHEAT_ABOVE, WINDOW_SIZE, WINDOW_SLIDE
+from emberline.sources.folders import input_bytes
 
 GOLD_KEY = ("device_id", "window_start")
+# The stored readings that one task aggregates. A table of a few such shares is aggregated where it is read.
+_BYTES_PER_TASK = 2**22
+_FEW_TASKS = 4
 _WINDOWS_PER_SPAN = 12
 
 
@@ -41,12 +45,36 @@ def flag_alerts(stats: DataFrame, threshold: float = OVERHEAT_ABOVE) -> DataFram
     return stats.withColumn("alert_status", alert_status(F.col("max_temperature"), threshold))
 
 
+def _aggregate_in_spans(
+    readings: DataFrame, aggregates: Sequence[Column], size: timedelta, slide: timedelta, tasks: int
+) -> DataFrame:
+    """Send each reading to the one or two spans in which its windows start, and finish the windows there."""
+    span, start = _WINDOWS_PER_SPAN * size, F.col("_start")
+    first, last = floor_time(minus("event_time", size), span), floor_time("event_time", span)
+    # Spark's own window expression forgets how rows are partitioned, which would cost a second shuffle.
+    return (
+        readings.withColumn("_span", F.explode(F.when(first == last, F.array(last)).otherwise(F.array(first, last))))
+        .repartition(tasks, "device_id", "_span")
+        .withColumn("_lead", F.explode(F.sequence(F.lit(0), F.lit(micros(size) - 1), F.lit(micros(slide)))))
+        .withColumn("_start", F.timestamp_micros(F.unix_micros(floor_time("event_time", slide)) - F.col("_lead")))
+        .where((floor_time(start, span) == F.col("_span")) & (F.col("event_time") < plus(start, size)))
+        .groupBy("device_id", "_span", "_start")
+        .agg(*aggregates)
+        .withColumn("_span", F.struct(start.alias("start"), plus(start, size).alias("end")))
+        .withColumnRenamed("_span", "window")
+        .drop("_start")
+    )
+
+
 def aggregate_windows(
     readings: DataFrame, aggregates: Sequence[Column], size: timedelta = WINDOW_SIZE, slide: timedelta = WINDOW_SLIDE
 ) -> DataFrame:
     """Return the ``device_id``, the ``window`` and the aggregates of every device and non-empty window."""
     if readings.isStreaming:
         readings = readings.repartition("device_id", floor_time("event_time", _WINDOWS_PER_SPAN * size))
+    elif (tasks := input_bytes(readings) // _BYTES_PER_TASK) >= _FEW_TASKS:
+        cores = readings.sparkSession.sparkContext.defaultParallelism
+        return _aggregate_in_spans(readings, aggregates, size, slide, max(tasks, cores))
     return readings.groupBy("device_id", sliding(size, slide)).agg(*aggregates)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from emberline.session import SPLIT_SKEWED_JOINS, is_local, preferring
 
 _scoped_folders: ContextVar[list["Owned"] | None] = ContextVar("scoped_folders", default=None)
 _SIGNATURE = f"_run-{uuid.uuid4().hex}"
+_FILES_LOOKED_UP = 64
 
 
 def _locate(spark: SparkSession, path: str):
@@ -56,6 +58,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Estimate the stored size of the files that a batch is read from, by looking up a few of them."""
+    files = sorted(rows.inputFiles())
+    # Spark names them by percent-encoded URIs.
+    sizes = [size_of(rows.sparkSession, unquote(file)) for file in files[:: 1 + len(files) // _FILES_LOOKED_UP]]
+    return sum(sizes) * len(files) // max(1, len(sizes))
+
+
 def make(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     filesystem, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from emberline.operators import windows
 from emberline.plans.catalog import JOBS, plain_sql
 from emberline.streaming import runner
 from tests.compare import assert_same_rows, run_sql
@@ -31,3 +32,16 @@ def test_the_whole_chain_deals_out_readings_before_it_opens_their_windows(assert
 
 def test_a_resumed_chain_deals_out_readings_before_it_opens_their_windows(assert_dealt_out):
     assert_dealt_out("landing_to_gold_restart")
+
+
+@pytest.fixture
+def small_shares(monkeypatch):
+    """Makes even a small table worth several tasks."""
+    monkeypatch.setattr(windows, "_BYTES_PER_TASK", 1000, raising=False)
+
+
+def test_the_trend_of_a_large_table_is_dealt_out_and_still_comes_in_order(spark, awkward_dir, small_shares, capsys):
+    trend = JOBS["temperature_trend"](spark, awkward_dir)
+    trend.explain()
+    assert "Exchange hashpartitioning(device_id" in capsys.readouterr().out.rpartition("HashAggregate")[2]
+    assert_same_rows(trend, run_sql(awkward_dir, plain_sql("temperature_trend")), ordered=True)
