@@ -129,7 +129,7 @@ def schema_upgrade_stream(
     The first day's files are ingested under the feed ``before`` and all later ones under ``after``, which by
     default adds vibration, firmware and times with an offset. Returns the old and new Silver rows together.
     """
-    lake = Lake(out_dir or scratch(spark, "upgraded-lake"))
+    lake = Lake(out_dir or scratch(spark, "upgraded-lake"), decompress=False)
     for delivery in deliver_files(read_table(spark, data_dir, "landing_files"), lake.landing):
         upgraded = delivery.start > deliveries_in(spark, lake.landing)[0].start
         run_pipeline(spark, replace(lake, feed=after if upgraded else before), ["bronze", "silver"])

@@ -68,3 +68,7 @@ def test_files_are_decompressed_by_their_suffix_unless_that_is_turned_off(spark,
 @pytest.mark.parametrize("job", ["landing_archive_stream", "bronze_ingest_stream"])
 def test_bronze_alone_ingests_a_delivery_in_few_tasks(spark, data_dir, job):
     assert_ingested_by_few_tasks(spark, job, data_dir)
+
+
+def test_an_upgraded_pipeline_ingests_a_delivery_in_few_tasks(spark, data_dir):
+    assert_ingested_by_few_tasks(spark, "schema_upgrade_stream", data_dir)
