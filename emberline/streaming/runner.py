@@ -20,9 +20,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A log of changes makes frequent small batches cheap, but a restart replays all of it since the last snapshot, which
+# is taken only every ten batches. A scheduled run would redo the backlogs of several runs before it.
+_LOGGED_STATE = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 # On a mounted folder, the default manager starts several shell processes for every checkpoint file.
 _MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -33,7 +35,7 @@ _MOUNTED_CHECKPOINTS = {
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
-    settings = {**_STATE_ON_DISK, **SPLIT_SKEWED_JOINS}
+    settings = {**_STATE_ON_DISK, **SPLIT_SKEWED_JOINS, **({} if every is None else _LOGGED_STATE)}
     # A checkpoint fixes the number of state partitions for good. A cluster may have only a few of its cores yet,
     # so there that number comes from the setting alone.
     if is_local(spark):

@@ -499,3 +499,11 @@ def test_the_windows_that_a_batch_closes_are_not_broadcast_to_meet_the_roster(sp
     assert "StateStoreSave" in plan
     assert "Broadcast" not in plan
     assert rows_of(spark.read.parquet(alerts), "site", "reporting_devices", "hot_devices") == [("room", 2, 2)] * 5
+
+
+def test_a_scheduled_run_leaves_no_state_changes_for_the_next_one_to_replay(spark, tmp_path):
+    readings = [{"event_time": at(hours=hours), "_ingested_time": at(hours=hours)} for hours in (0, 24)]
+    gold = JOBS["gold_late_data_stream"](spark, write_tables(tmp_path, silver_readings=readings), str(tmp_path / "out"))
+    assert rows_of(gold, "window_end") == [(at(end),) for end in range(1, 6)]
+    assert list(tmp_path.rglob("4.zip"))
+    assert not list(tmp_path.rglob("*.changelog"))
