@@ -1,11 +1,15 @@
 """The windows that one task holds are a share of all windows, however the input files are cut."""
 
+from datetime import timedelta
+
 import pytest
 
 from emberline.operators import windows
 from emberline.plans.catalog import JOBS, plain_sql
+from emberline.sources.tables import read_table, table_bytes
 from emberline.streaming import runner
 from tests.compare import assert_same_rows, run_sql
+from tests.fleet import at, write_tables
 
 
 @pytest.fixture
@@ -45,3 +49,29 @@ def test_the_trend_of_a_large_table_is_dealt_out_and_still_comes_in_order(spark,
     trend.explain()
     assert "Exchange hashpartitioning(device_id" in capsys.readouterr().out.rpartition("HashAggregate")[2]
     assert_same_rows(trend, run_sql(awkward_dir, plain_sql("temperature_trend")), ordered=True)
+
+
+def test_gold_gets_a_task_for_each_share_of_a_large_table_in_one_shuffle(spark, awkward_dir, small_shares, capsys):
+    gold = JOBS["window_stats"](spark, awkward_dir)
+    gold.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert gold.rdd.getNumPartitions() >= table_bytes(spark, awkward_dir, "silver_readings") // 1000 > 4
+    assert_same_rows(gold, run_sql(awkward_dir, plain_sql("window_stats")))
+
+
+@pytest.mark.parametrize(("size", "slide"), [(300, 60), (420, 110), (90, 90)])
+def test_windows_of_any_shape_are_whole_across_spans(spark, tmp_path, monkeypatch, size, slide):
+    folder = tmp_path / "kühl 100%+"
+    folder.mkdir()
+    midnights = at(0), at(0).replace(1970, 1, 1)
+    times = [midnight + timedelta(seconds=30 * n) for midnight in midnights for n in range(-200, 200)]
+    readings = [
+        {"device_id": device, "event_time": time, "temperature": float(n % 97) if n % 7 else None}
+        for n, time in enumerate([*times, None])
+        for device in ("a", "a", None)
+    ]
+    silver = read_table(spark, write_tables(folder, silver_readings=readings), "silver_readings")
+    shape = timedelta(seconds=size), timedelta(seconds=slide)
+    expected = windows.window_stats(silver, *shape)
+    monkeypatch.setattr(windows, "_FEW_TASKS", 0)
+    assert_same_rows(windows.window_stats(silver, *shape), expected)
