@@ -13,7 +13,7 @@ from emberline.operators.components import connected_components
 from emberline.operators.devices import with_limits
 from emberline.operators.skew import lookup
 from emberline.operators.timeline import Timeline
-from emberline.operators.windows import flatten_window, overheating, sliding
+from emberline.operators.windows import aggregate_windows, flatten_window, overheating
 from emberline.rules import OVERHEAT_ABOVE
 from emberline.sources.folders import materialize
 
@@ -122,7 +122,7 @@ def cooling_failures(silver: DataFrame, roster: DataFrame, min_devices: int = 2)
     A device is hot above its own limit. Readings are first reduced to one row per device and window, so the roster
     is joined to those and the devices need no distinct count. Works on a batch, and on a stream with a watermark.
     """
-    peaks = silver.groupBy("device_id", sliding()).agg(F.max("temperature").alias("peak"))
+    peaks = aggregate_windows(silver, [F.max("temperature").alias("peak")])
     # Filtering on the site would make the join an inner one, of which Spark may broadcast either side. It takes the
     # windows that a batch without input closes for no rows, and would send them all through the driver.
     is_hot = F.col("site").isNotNull() & (F.col("peak") > F.col("temperature_limit"))

@@ -75,3 +75,8 @@ def test_windows_of_any_shape_are_whole_across_spans(spark, tmp_path, monkeypatc
     expected = windows.window_stats(silver, *shape)
     monkeypatch.setattr(windows, "_FEW_TASKS", 0)
     assert_same_rows(windows.window_stats(silver, *shape), expected)
+
+
+@pytest.mark.parametrize("job", ["gold_window_alerts_stream", "site_cooling_failure_stream"])
+def test_alert_streams_deal_out_readings_before_they_open_their_windows(assert_dealt_out, job):
+    assert_dealt_out(job)
