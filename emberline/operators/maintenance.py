@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import utc_date
@@ -17,6 +17,8 @@ from emberline.sources.stored import ROWS_PER_FILE, by_date, publish, read_store
 # A table that would fit in fewer files than this is still written by up to this many tasks.
 _FEW_FILES = 8
 _ROWS_WORTH_A_TASK = 50_000
+# A task sorts the rows of its file, which take several times more room in memory than in Parquet.
+_SORTED_BYTES_PER_TASK = 2**28
 
 
 class LostRowsError(RuntimeError):
@@ -86,24 +88,32 @@ def merge_backlog(silver: DataFrame, backlog: DataFrame) -> DataFrame:
     )
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the room that a row takes while it is sorted: its texts, and twelve bytes a column."""
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(12 * len(rows.columns)))
+
+
 def compact_by_date(silver: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Copy Silver into few large files per date, and return the copy.
 
     Files are ranges of device and time, so a large date or a busy device spreads over as many as it needs
-    and readers can skip files by device. The copy replaces an earlier one only if the row count and a
-    checksum over all columns match the source on every date.
+    and readers can skip files by device. A range is bounded in rows and in bytes, since one task sorts it.
+    The copy replaces an earlier one only if the row count, the size and a checksum over all columns match
+    the source on every date.
     """
     spark, dated = silver.sparkSession, silver.withColumn(DATE_COLUMN, utc_date("event_time"))
 
     def fingerprints(rows: DataFrame) -> dict:
-        per_date = rows.groupBy(DATE_COLUMN).agg(F.count("*"), F.bit_xor(F.xxhash64(*dated.columns)))
-        return {day: (count, checksum) for day, count, checksum in per_date.collect()}
+        totals = F.count("*"), F.sum(_row_bytes(dated)), F.bit_xor(F.xxhash64(*dated.columns))
+        return {day: tuple(values) for day, *values in rows.groupBy(DATE_COLUMN).agg(*totals).collect()}
 
     expected = fingerprints(dated)
     order = (DATE_COLUMN, "device_id", *EVENT_ORDER)
-    rows = sum(count for count, _ in expected.values())
+    rows = sum(count for count, _, _ in expected.values())
     # Range bounds are estimates. Aiming below the limit keeps most ranges from spilling into a second file.
     ranges = max(math.ceil(rows / (0.8 * rows_per_file)), min(_FEW_FILES, 1 + rows // _ROWS_WORTH_A_TASK))
+    ranges = max(ranges, math.ceil(sum(size for _, size, _ in expected.values()) / _SORTED_BYTES_PER_TASK))
 
     def write_checked(draft: str) -> None:
         writer = dated.repartitionByRange(ranges, *order).sortWithinPartitions(*order).write

@@ -122,3 +122,12 @@ def test_a_retraction_can_be_rerun_after_any_of_its_steps(
     left, withdrawn = (backlog.join(files, files.columns, how).select(*backlog.columns) for how in ("anti", "semi"))
     for table, expected in {"silver": left, "quarantine": withdrawn, "gold": window_stats(left)}.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / table)).drop(DATE_COLUMN), expected)
+
+
+def test_compaction_gives_a_task_fewer_rows_to_sort_when_they_are_wide(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "_SORTED_BYTES_PER_TASK", 200_000, raising=False)
+    silver = silver_of(spark, [("a", at(n), 20.0) for n in range(400)]).withColumn("status", F.lit("x" * 2000))
+    assert_same_rows(maintenance.compact_by_date(silver, str(tmp_path / "copy")).drop(DATE_COLUMN), silver)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert max(sizes) <= 100
+    assert len(sizes) == 5
