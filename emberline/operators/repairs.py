@@ -77,10 +77,12 @@ def repair_gold(base_dir: str, silver: DataFrame, backlog: DataFrame) -> DataFra
     content = F.xxhash64(F.to_json(F.struct("temperature", "humidity", "status")))
     backlog = materialize(backlog.withColumn("content", content), "backlog")
     key = [*_READING_KEY, "content"]
-    upsert(backlog, backlogs, key, by_date("event_time"))
+    # The backlog joins the stored ones only afterwards, or all of it would be shuffled twice to be left out again.
+    reopen(spark, backlogs)
     others = read_stored(spark, backlogs, backlog.schema, by_date("period").folders_of(periods_near(backlog)))
     history = silver.unionByName(others.join(backlog, key, "left_anti").drop("content"))
     repaired = materialize(touched_windows(history, backlog), "repaired-windows")
+    upsert(backlog, backlogs, key, by_date("event_time"))
     upsert(repaired.drop("previous_alert_status"), f"{base_dir}/gold", GOLD_KEY, by_date("window_start"))
     return repaired
 

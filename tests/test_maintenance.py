@@ -131,3 +131,11 @@ def test_compaction_gives_a_task_fewer_rows_to_sort_when_they_are_wide(spark, tm
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     assert max(sizes) <= 100
     assert len(sizes) == 5
+
+
+def test_a_new_backlog_is_not_read_back_as_history_only_to_be_left_out(spark, silver, backlog, tmp_path, monkeypatch):
+    monkeypatch.setattr(repairs, "touched_windows", Mock(wraps=repairs.touched_windows))
+    repairs.repair_gold(str(tmp_path), silver, backlog)
+    history, _ = repairs.touched_windows.call_args.args
+    assert not [path for path in history.inputFiles() if "/backlogs/" in path]
+    assert spark.read.parquet(str(tmp_path / "backlogs")).count() == backlog.count()
