@@ -83,6 +83,40 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[linked], nodes[roots[linked]]
 
 
+class RowSums:
+    """Adds rows of numbers to chosen rows of a table, in double precision. Each goes to ``fan_out`` of them.
+
+    NumPy scatters one number at a time. Rows are therefore held back and added column by column, which needs no
+    index per number and stays in the cache, and two columns travel together as one of complex numbers.
+    """
+
+    def __init__(self, table_rows: int, width: int, fan_out: int, capacity: int = 2**15):
+        self._width, self._held = width, 0
+        self._sums = np.zeros(((width + 1) // 2, table_rows), complex)
+        self._values = np.empty((len(self._sums), capacity), np.complex64)
+        self._targets = np.empty((fan_out, capacity), np.intp)
+
+    def add(self, targets: np.ndarray, values: np.ndarray) -> None:
+        """Add up to ``capacity`` contiguous float32 rows: ``values[i]`` to each of the rows ``targets[:, i]``."""
+        if self._held + len(values) > self._targets.shape[1]:
+            self._flush()
+        paired = np.pad(values, ((0, 0), (0, 1))) if self._width % 2 else values
+        room = slice(self._held, self._held + len(values))
+        self._values[:, room], self._targets[:, room], self._held = paired.view(np.complex64).T, targets, room.stop
+
+    def totals(self) -> np.ndarray:
+        """Return the table."""
+        self._flush()
+        return self._sums.T.copy().view(float)[:, : self._width]
+
+    def _flush(self) -> None:
+        for sums, values in zip(self._sums, self._values[:, : self._held]):
+            doubles = values.astype(complex)
+            for targets in self._targets[:, : self._held]:
+                np.add.at(sums, targets, doubles)
+        self._held = 0
+
+
 class HashIndex:
     """Finds unsigned 64-bit hashes in a fixed list. A bitmap turns most of the absent ones away before the search."""
 

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import blocks, column, pair_hash, scramble
+from emberline.llm.arrays import RowSums, blocks, column, pair_hash, scramble
 from emberline.llm.text import Tokens, text_chunks
 from emberline.llm.vocabulary import Vocabulary, ranks_in
 from emberline.session import shuffle_partitions
@@ -131,13 +131,12 @@ class MaxEnt:
     def feature_counts(self, examples: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         """Sum every weight's observed and expected count over (histories, ranks); the gradient is their gap."""
         width = self.factors.shape[-1]
-        observed, expected = np.zeros((2, self.factors.size))
+        observed, shares = np.zeros(self.factors.size), RowSums(self.factors.size // width, width, _FEATURES)
         for histories, ranks in examples:
             for batch in self._softmaxes(histories, ranks):
-                firsts, shares = batch.active_rows * width, batch.probabilities.astype(float).ravel()
-                np.add.at(observed, (firsts + batch.outcomes).ravel(), 1.0)
-                for first in firsts:
-                    np.add.at(expected, (first[:, None] + np.arange(width)).ravel(), shares)
+                np.add.at(observed, (batch.active_rows * width + batch.outcomes).ravel(), 1.0)
+                shares.add(batch.active_rows, batch.probabilities)
+        expected = shares.totals().ravel()
         for part in blocks(len(expected), _BLOCK):
             if expected[part].any():
                 yield _block(part.start, np.concatenate([observed[part], expected[part]]))

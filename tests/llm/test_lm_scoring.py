@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from emberline.llm.arrays import RowSums
 from emberline.llm.lm_scoring import score_texts, train_language_model
 from emberline.llm.maxent import MaxEntSettings, histories_of
 from emberline.llm.text import Tokens
@@ -141,3 +142,14 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_training_rows(spark, mod
     assert [row[1:] for row in score_texts(docs, model).collect()] == [alone[1:]] * 4
     untrained = train_language_model(docs.limit(0), SMALL)
     assert [row[1:] for row in score_texts(docs, untrained).collect()] == [(4, 0, 0.0, 0.0)] * 4
+
+
+@pytest.mark.parametrize("width", [2, 5, 32])
+def test_gradient_rows_added_by_column_give_exactly_the_plain_sums(width):
+    rng, sums, expected = np.random.default_rng(3), RowSums(12, width, 3, capacity=50), np.zeros((12, width))
+    for count in (50, 1, 0, 30, 30, 7):
+        targets, values = rng.integers(4, size=(3, count)) + [[0], [4], [8]], rng.random((count, width), np.float32)
+        sums.add(targets, values)
+        for rows in targets:
+            np.add.at(expected, rows, values.astype(float))
+    assert np.array_equal(sums.totals(), expected)
