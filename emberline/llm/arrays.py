@@ -111,9 +111,11 @@ class RowSums:
 
     def _flush(self) -> None:
         for sums, values in zip(self._sums, self._values[:, : self._held]):
-            doubles = values.astype(complex)
+            # Copying reads the column into the cache in order, which is far faster than scattered reads are.
+            doubles, cached = values.astype(complex), sums.copy()
             for targets in self._targets[:, : self._held]:
-                np.add.at(sums, targets, doubles)
+                np.add.at(cached, targets, doubles)
+            sums[:] = cached
         self._held = 0
 
 

@@ -2,7 +2,7 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. The model predicts every
 training word, and one more that stands for all unseen words, starting from their counts plus one. Tasks score the
-frequent words at once; the other tokens take their histories through a join and are then scored in the same way.
+frequent words at once; the other tokens take their histories through a shuffle and are then scored in the same way.
 """
 
 import math
@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import column
-from emberline.llm.maxent import MaxEnt, MaxEntSettings, histories_of, train
-from emberline.llm.text import Tokens, text_chunks
-from emberline.llm.vocabulary import Vocabulary, count_vocabulary, ranks_in
+from emberline.llm.maxent import MaxEnt, MaxEntSettings, examples_in, train
+from emberline.llm.vocabulary import Vocabulary, count_vocabulary, parcel_schema
 from emberline.sources.folders import materialize
 
 _PARTIAL_SCORES = (
-    "n_tokens long, n_frequent long, frequent_logs double, model_logs double, "
-    "rare array<struct<word: binary, history: long>>"
+    "row long, n_tokens long, n_frequent long, frequent_logs double, model_logs double, "
+    f"rare array<struct<{parcel_schema('history', 'row')}>>"
 )
 
 
@@ -59,35 +58,39 @@ def train_language_model(
 
 
 def _score_frequent(
-    maxent: Broadcast[MaxEnt], frequent: pa.RecordBatch, batches: Iterator[pa.RecordBatch]
+    maxent: Broadcast[MaxEnt], frequent: pa.RecordBatch, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Score the frequent words of each text, and list the others with their histories."""
+    """Score the frequent words of each text. The parcels of the others are spread over the rows of their chunk."""
     count_logs = np.append(np.log10(column(frequent, "count") + 1), 0)
-    for batch in batches:
-        for rows, chunk in text_chunks(batch["text"]):
-            tokens = Tokens.split(chunk)
-            ranks, histories = ranks_in(frequent["word"], tokens), histories_of(tokens)
-            is_rare = ranks == len(frequent)
-            rare_counts = tokens.total(is_rare.astype(np.int64))
-            rare = pa.StructArray.from_arrays([tokens.spellings, histories], ["word", "history"]).filter(is_rare)
-            logs = np.zeros(len(ranks))
-            logs[~is_rare] = maxent.value.log10_probabilities(histories[~is_rare], ranks[~is_rare])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_tokens": tokens.per_text,
-                    "n_frequent": tokens.per_text - rare_counts,
-                    "frequent_logs": tokens.total(count_logs[ranks]),
-                    "model_logs": tokens.total(logs),
-                    "rare": pa.ListArray.from_arrays(np.append(0, rare_counts.cumsum()), rare),
-                }
-            )
-
-
-def _score_rare(maxent: Broadcast[MaxEnt], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        logs = maxent.value.log10_probabilities(column(batch, "history"), column(batch, "rank"))
-        yield pa.record_batch({"row": batch["row"], "count": batch["count"], "model_log": logs})
+    for chunk in examples_in(batches, frequent["word"]):
+        tokens, ranks, listed = chunk.tokens, chunk.ranks, chunk.listed
+        parcels = chunk.rare_parcels("row", buckets).to_struct_array()
+        offsets = np.arange(len(chunk.rows) + 1) * len(parcels) // len(chunk.rows)
+        logs = np.zeros(len(ranks))
+        logs[listed] = maxent.value.log10_probabilities(chunk.histories[listed], ranks[listed])
+        yield pa.record_batch(
+            {
+                "doc_id": chunk.rows["doc_id"],
+                "row": chunk.rows["row"],
+                "n_tokens": tokens.per_text,
+                "n_frequent": tokens.total((ranks < len(frequent)).astype(np.int64)),
+                "frequent_logs": tokens.total(count_logs[ranks]),
+                "model_logs": tokens.total(logs),
+                "rare": pa.ListArray.from_arrays(offsets, parcels),
+            }
+        )
+
+
+def _score_rare(maxent: Broadcast[MaxEnt], tokens: pa.Table) -> pa.Table:
+    counts = column(tokens, "count")
+    return pa.table(
+        {
+            "row": tokens["row"],
+            "n_rare": (counts > 0).astype(np.int64),
+            "rare_logs": np.log10(counts + 1),
+            "rare_model_logs": maxent.value.log10_probabilities(column(tokens, "history"), column(tokens, "rank")),
+        }
+    )
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,18 +101,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text is just its end. Rows with null or repeated ids are scored on their own, other columns are ignored, and an
     empty table gives an empty result.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {_PARTIAL_SCORES}"
-    maxent = docs.sparkSession.sparkContext.broadcast(model.maxent)
-    scored = texts.mapInArrow(partial(_score_frequent, maxent, model.vocabulary.frequent), schema)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = model.vocabulary.look_up(scored.select("row", F.inline("rare"))).drop("word")
-    rare = rare.mapInArrow(partial(_score_rare, maxent), "row long, count long, model_log double")
-    rare = rare.groupBy("row").agg(
-        F.expr("count_if(count > 0) AS n_rare"),
-        F.expr("sum(log10(count + 1)) AS rare_logs"),
-        F.expr("sum(model_log) AS rare_model_logs"),
+    maxent, vocabulary = docs.sparkSession.sparkContext.broadcast(model.maxent), model.vocabulary
+    scored = texts.mapInArrow(partial(_score_frequent, maxent, vocabulary.frequent, vocabulary.buckets), schema)
+    scored = materialize(scored, "scored")
+    sizes = scored.select(F.col("rare.bucket"), F.col("rare.tokens")).select(F.inline(F.arrays_zip("bucket", "tokens")))
+    rare = vocabulary.look_up(
+        scored.select(F.inline("rare")),
+        sizes.groupBy("bucket").agg(F.sum("tokens").alias("tokens")),
+        partial(_score_rare, maxent),
+        "row long, n_rare long, rare_logs double, rare_model_logs double",
     )
+    rare = rare.groupBy("row").agg(*(F.sum(name).alias(name) for name in rare.columns[1:]))
     return (
         scored.join(rare, "row", "left")
         .fillna(0, ["n_rare", "rare_logs", "rare_model_logs"])

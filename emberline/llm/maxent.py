@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +19,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import RowSums, blocks, column, pair_hash, scramble
-from emberline.llm.text import Tokens, text_chunks
-from emberline.llm.vocabulary import Vocabulary, ranks_in
+from emberline.llm.arrays import RowSums, blocks, column, pair_hash, ranges, scramble
+from emberline.llm.text import Tokens, text_chunks, word_hashes
+from emberline.llm.vocabulary import RANKED_BYTES, Vocabulary, parcel_schema, parcels_of, ranks_in
 from emberline.session import shuffle_partitions
-from emberline.sources.folders import materialize
+from emberline.sources.folders import materialize, scratch_scope
 
 _FEATURES = 3
 # A softmax chooses among classes, subclasses or words, and each kind has weights of its own.
 _KINDS = _CLASS, _SUBCLASS, _WORD = range(3)
-_TOKENS_AT_ONCE = 2**16
-_ROWS_AT_ONCE = 2048
+_POSITION_BITS = 18
+_TOKENS_AT_ONCE = 2**_POSITION_BITS
+_ROWS_AT_ONCE = 2**12
+_ROWS_PER_SUM = 2**16
+_EXAMPLES_PER_ROW = 128
 _TOKENS_PER_GRADIENT = 2**19
 # A gradient travels in blocks of this many weights.
 _BLOCK = 4096
@@ -51,13 +54,35 @@ class MaxEntSettings:
             raise ValueError("a softmax needs a width of at least 2")
 
 
+class _Choices(NamedTuple):
+    """The steps on the way to distinct words. A step has at most so many ``options``."""
+
+    words: np.ndarray
+    kinds: np.ndarray
+    options: np.ndarray
+    outcomes: np.ndarray
+    salts: np.ndarray
+    prior_rows: np.ndarray
+
+
 class _Softmaxes(NamedTuple):
-    """One softmax for each of a batch of tokens."""
+    """Softmaxes of one kind and width. Each is for the token at a position, and has a row of each table."""
 
+    kind: int
     positions: np.ndarray
     outcomes: np.ndarray
+    priors: np.ndarray
+    prior_rows: np.ndarray
+    factors: np.ndarray
     active_rows: np.ndarray
-    probabilities: np.ndarray
+
+    def scores(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Yield slices that fit the cache, with the score of each outcome and the total of each softmax."""
+        for part in blocks(len(self.outcomes), _ROWS_AT_ONCE):
+            scores = self.priors.take(self.prior_rows[part], axis=0)
+            for factors, rows in zip(self.factors, self.active_rows):
+                scores *= factors.take(rows[part], axis=0)
+            yield part, scores, np.einsum("ij->i", scores)
 
 
 @dataclass(frozen=True)
@@ -90,53 +115,89 @@ class MaxEnt:
         """Return the log10 probability of each word, given by its rank, after its history."""
         logs = np.zeros(len(ranks))
         for batch in self._softmaxes(histories, ranks):
-            logs[batch.positions] += np.log10(batch.probabilities[np.arange(len(batch.outcomes)), batch.outcomes])
+            for part, scores, totals in batch.scores():
+                chosen = scores.take(np.arange(0, scores.size, scores.shape[1]) + batch.outcomes[part])
+                np.add.at(logs, batch.positions[part], np.log10(chosen / totals).astype(float))
         return logs
 
+    @cached_property
+    def _factors_by_width(self) -> dict[int, np.ndarray]:
+        """The first 2, 4, 8 ... columns of the factors. Most last steps have few outcomes and need no more."""
+        width = self.factors.shape[-1]
+        widths = (min(2 << power, width) for power in range((width - 1).bit_length()))
+        # Before the first update all factors are 1, and no feature needs looking up.
+        factors = self.factors[:, :0] if (self.factors == 1).all() else self.factors
+        return {narrow: np.ascontiguousarray(factors[..., :narrow]) for narrow in widths}
+
+    def _priors(self, edges: np.ndarray) -> np.ndarray:
+        return np.diff(np.interp(edges, self.run_edges, self.mass_before)).astype(np.float32)
+
+    def _choices(self, ranks: np.ndarray) -> tuple[_Choices, np.ndarray]:
+        """Return the steps to the words of rising ``ranks``, and the table of their priors."""
+        width, edges, words = self.factors.shape[-1], self.class_edges, np.arange(len(ranks))
+        outcomes = np.searchsorted(edges, ranks, side="right") - 1
+        runs = np.searchsorted(self.run_edges, ranks, side="right") - 1
+        levels = [np.broadcast_arrays(words, _CLASS, width, outcomes, pair_hash(edges[:1], edges[-1:]), 0)]
+        priors = [self._priors(edges[None])]
+        firsts, sizes = edges[outcomes], np.diff(edges)[outcomes]
+        while len(going := np.flatnonzero(sizes > 1)):
+            words, runs, firsts, sizes = words[going], runs[going], firsts[going], sizes[going]
+            steps, ends = (sizes + width - 1) // width, firsts + sizes
+            # Within a run of equal counts, all ranges of one size have the same prior.
+            run_firsts = self.run_edges[runs]
+            anchors = np.where((run_firsts <= firsts) & (ends <= self.run_edges[runs + 1]), run_firsts, firsts)
+            new = np.append(True, (anchors[1:] != anchors[:-1]) | (sizes[1:] != sizes[:-1]))
+            prior_rows = sum(map(len, priors)) - 1 + new.cumsum()
+            offsets = np.minimum(steps[new, None] * np.arange(width + 1), sizes[new, None])
+            priors.append(self._priors(anchors[new, None] + offsets))
+
+            kinds, outcomes = np.where(steps == 1, _WORD, _SUBCLASS), (ranks[words] - firsts) // steps
+            levels.append((words, kinds, np.minimum(sizes, width), outcomes, pair_hash(firsts, ends), prior_rows))
+            firsts = firsts + outcomes * steps
+            sizes = np.minimum(steps, ends - firsts)
+        return _Choices(*map(np.concatenate, zip(*levels))), np.concatenate(priors)
+
     def _softmaxes(self, histories: np.ndarray, ranks: np.ndarray) -> Iterator[_Softmaxes]:
-        """Yield the softmaxes on the way to each token's word, level by level."""
-        *_, table_rows, width = self.factors.shape
+        """Yield the softmaxes on the way to each token's word. Tokens are sorted, so each way is found once."""
+        table_rows, widths = self.factors.shape[2], [*self._factors_by_width]
+        fitting = np.searchsorted(widths, np.arange(widths[-1] + 1))
         for block in blocks(len(ranks), _TOKENS_AT_ONCE):
-            positions, pairs = np.arange(block.start, block.stop), histories[block]
-            features = scramble(np.array([pairs, pairs >> 32, pairs & 0xFFFFFFFF])).astype(np.int32)
-            edges, nodes = self.class_edges[None], np.zeros(len(positions), np.int64)
-            kinds, outcomes = np.array([_CLASS]), np.searchsorted(self.class_edges, ranks[block], side="right") - 1
-            while len(positions):
-                priors = np.diff(np.interp(edges, self.run_edges, self.mass_before)).astype(np.float32)
-                salts = pair_hash(edges[:, 0], edges[:, -1]).astype(np.int32)
-                tables = (kinds * _FEATURES + np.arange(_FEATURES)[:, None]) * table_rows
-                rows = tables.take(nodes, axis=1) + ((features + salts.take(nodes)) & (table_rows - 1))
-                for part in blocks(len(positions), _ROWS_AT_ONCE):
-                    probabilities = self._distributions(priors.take(nodes[part], axis=0), rows[:, part])
-                    yield _Softmaxes(positions[part], outcomes[part], rows[:, part], probabilities)
-
-                chosen, sizes = nodes * width + outcomes, np.diff(edges).ravel()
-                going = np.flatnonzero(sizes.take(chosen) > 1)
-                positions, features = positions.take(going), features.take(going, axis=1)
-                distinct = pa.array(chosen.take(going)).dictionary_encode()
-                chosen, nodes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy().astype(np.int64)
-                firsts, sizes = edges[chosen // width, chosen % width], sizes[chosen]
-                steps = (sizes + width - 1) // width
-                edges = firsts[:, None] + np.minimum(steps[:, None] * np.arange(width + 1), sizes[:, None])
-                kinds = np.where(steps == 1, _WORD, _SUBCLASS)
-                outcomes = (ranks.take(positions) - firsts.take(nodes)) // steps.take(nodes)
-
-    def _distributions(self, scores: np.ndarray, active_rows: np.ndarray) -> np.ndarray:
-        factors = self.factors.reshape(-1, self.factors.shape[-1])
-        for rows in active_rows:
-            scores *= factors.take(rows, axis=0)
-        scores /= np.einsum("ij->i", scores)[:, None]
-        return scores
+            keys = np.sort(ranks[block].astype(np.int64) << _POSITION_BITS | np.arange(block.stop - block.start))
+            positions, ordered = (keys & (_TOKENS_AT_ONCE - 1)) + block.start, keys >> _POSITION_BITS
+            starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+            copies, pairs = np.diff(starts, append=len(keys)), histories.take(positions)
+            features = np.array([scramble(seen).astype(np.int32) for seen in (pairs, pairs >> 32, pairs & 0xFFFFFFFF)])
+            choices, priors = self._choices(ordered[starts])
+            shapes = fitting[choices.options] * len(_KINDS) + choices.kinds
+            for shape in np.flatnonzero(np.bincount(shapes)):
+                width, kind, alike = widths[shape // len(_KINDS)], shape % len(_KINDS), np.flatnonzero(shapes == shape)
+                own_priors, factors = np.ascontiguousarray(priors[:, :width]), self._factors_by_width[width][kind]
+                own = _Choices(*(field[alike] for field in choices))
+                repeats = copies[own.words]
+                tokens = ranges(starts[own.words], repeats)
+                rows = features.take(tokens, axis=1)
+                rows += own.salts.astype(np.int32).repeat(repeats)
+                rows &= table_rows - 1
+                outcomes, prior_rows = own.outcomes.repeat(repeats), own.prior_rows.repeat(repeats)
+                yield _Softmaxes(kind, positions.take(tokens), outcomes, own_priors, prior_rows, factors, rows)
 
     def feature_counts(self, examples: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         """Sum every weight's observed and expected count over (histories, ranks); the gradient is their gap."""
-        width = self.factors.shape[-1]
-        observed, shares = np.zeros(self.factors.size), RowSums(self.factors.size // width, width, _FEATURES)
-        for histories, ranks in examples:
-            for batch in self._softmaxes(histories, ranks):
-                np.add.at(observed, (batch.active_rows * width + batch.outcomes).ravel(), 1.0)
-                shares.add(batch.active_rows, batch.probabilities)
-        expected = shares.totals().ravel()
+        *_, table_rows, full_width = self.factors.shape
+        observed, expected = np.zeros(self.factors.shape), np.zeros(self.factors.shape)
+        shares, tables = {}, table_rows * np.arange(_FEATURES)[:, None]
+        for batch in (batch for histories, ranks in examples for batch in self._softmaxes(histories, ranks)):
+            kind, width, rows = batch.kind, batch.priors.shape[1], tables + batch.active_rows
+            np.add.at(observed[kind].ravel(), (rows * full_width + batch.outcomes).ravel(), 1.0)
+            if (kind, width) not in shares:
+                shares[kind, width] = RowSums(_FEATURES * table_rows, width, _FEATURES, _ROWS_PER_SUM)
+            for part, scores, totals in batch.scores():
+                scores /= totals[:, None]
+                shares[kind, width].add(rows[:, part], scores)
+        while shares:
+            (kind, width), sums = shares.popitem()
+            expected[kind, ..., :width] += sums.totals().reshape(_FEATURES, table_rows, width)
+        observed, expected = observed.ravel(), expected.ravel()
         for part in blocks(len(expected), _BLOCK):
             if expected[part].any():
                 yield _block(part.start, np.concatenate([observed[part], expected[part]]))
@@ -151,12 +212,48 @@ class MaxEnt:
         return replace(self, factors=np.exp(weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT)).reshape(self.factors.shape))
 
 
-def histories_of(tokens: Tokens) -> np.ndarray:
-    """Return for each token 32-bit hashes of the two whole words before it, side by side in one integer."""
-    last = tokens.previous(tokens.hashes() >> np.uint64(32), 0)
+def histories_of(tokens: Tokens, hashes: np.ndarray | None = None) -> np.ndarray:
+    """Return for each token 32-bit hashes of the two whole words before it, side by side in one integer.
+
+    The tokens' own ``hashes`` may be given if they are at hand.
+    """
+    last = tokens.previous((tokens.hashes() if hashes is None else hashes) >> np.uint64(32), 0)
     return (last << np.uint64(32) | tokens.previous(last, 0)).view(np.int64)
 
 
+class Examples(NamedTuple):
+    """The tokens of some ``rows`` of texts. Those at ``listed`` positions are ranked, the ``rare`` ones not yet."""
+
+    rows: pa.RecordBatch
+    tokens: Tokens
+    hashes: np.ndarray
+    histories: np.ndarray
+    ranks: np.ndarray
+    listed: np.ndarray
+    rare: np.ndarray
+
+    def rare_parcels(self, label: str, buckets: int) -> pa.RecordBatch:
+        """Pack the rare tokens' ``word`` and ``history`` with the column ``label`` of their text."""
+        labels = np.repeat(column(self.rows, label), self.tokens.per_text)[self.rare]
+        rare = {"word": self.tokens.spellings.take(self.rare), "history": self.histories[self.rare], label: labels}
+        return parcels_of(pa.record_batch(rare), self.hashes[self.rare], buckets)
+
+
+def examples_in(
+    batches: Iterator[pa.RecordBatch], frequent: pa.Array, chunk_bytes: int = RANKED_BYTES
+) -> Iterator[Examples]:
+    """Split each ``text`` into tokens with their histories, and rank those that are ``frequent`` words."""
+    known_hashes = np.append(word_hashes(frequent), np.uint64(0))
+    for batch in batches:
+        for rows, chunk in text_chunks(batch["text"], chunk_bytes):
+            tokens = Tokens.split(chunk)
+            ranks = ranks_in(frequent, tokens)
+            listed, rare = np.flatnonzero(ranks < len(frequent)), np.flatnonzero(ranks == len(frequent))
+            hashes = known_hashes[ranks]
+            hashes[rare] = tokens.hashes(rare)
+            yield Examples(batch[rows], tokens, hashes, histories_of(tokens, hashes), ranks, listed, rare)
+
+
 def _block(start: int, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": [start], "counts": [counts.astype(np.float32).tobytes()]})
 
@@ -169,35 +266,39 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_block(start, counts) for start, counts in totals.items())
 
 
-def _rare_examples(frequent: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, chunk in text_chunks(batch["text"]):
-            tokens = Tokens.split(chunk)
-            updates = np.repeat(column(batch, "update")[rows], tokens.per_text)
-            examples = pa.record_batch({"update": updates, "word": tokens.spellings, "history": histories_of(tokens)})
-            yield examples.filter(ranks_in(frequent, tokens) == len(frequent))
+def _rare_parcels(frequent: pa.Array, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (examples.rare_parcels("update", buckets) for examples in examples_in(batches, frequent))
+
+
+def _pack_examples(tokens: pa.Table) -> pa.Table:
+    """Lay pairs of history and rank end to end, many of one update to a row."""
+    pairs, updates = np.column_stack([column(tokens, "history"), column(tokens, "rank")]), column(tokens, "update")
+    rows = []
+    for update in np.unique(updates):
+        own = pairs.compress(updates == update, axis=0)
+        rows += ({"update": update, "pairs": own[part].tobytes()} for part in blocks(len(own), _EXAMPLES_PER_ROW))
+    return pa.Table.from_pylist(rows, pa.schema({"update": pa.int64(), "pairs": tokens["word"].type}))
 
 
 def _frequent_counts(
     model: Broadcast[MaxEnt], frequent: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def examples(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        ranks = ranks_in(frequent, tokens)
-        listed = ranks < len(frequent)
-        return histories_of(tokens)[listed], ranks[listed]
-
-    chunks = (chunk for batch in batches for _, chunk in text_chunks(batch["text"]))
-    return model.value.feature_counts(examples(Tokens.split(chunk)) for chunk in chunks)
+    # Smaller chunks leave room for the gradient.
+    chunks = examples_in(batches, frequent, RANKED_BYTES // 2)
+    return model.value.feature_counts((chunk.histories[chunk.listed], chunk.ranks[chunk.listed]) for chunk in chunks)
 
 
 def _rare_counts(model: Broadcast[MaxEnt], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return model.value.feature_counts((column(batch, "history"), column(batch, "rank")) for batch in batches)
+    rows_at_once = _TOKENS_AT_ONCE // _EXAMPLES_PER_ROW
+    packed = (batch["pairs"][rows].to_pylist() for batch in batches for rows in blocks(len(batch), rows_at_once))
+    return model.value.feature_counts(np.frombuffer(b"".join(rows), np.int64).reshape(-1, 2).T for rows in packed)
 
 
+@scratch_scope()
 def train(model: MaxEnt, texts: DataFrame, vocabulary: Vocabulary, updates: int) -> MaxEnt:
     """Learn once from every token of ``texts`` (``text``), in ``updates`` minibatches picked by a hash of the text.
 
-    Tasks rank the frequent words themselves; the other tokens get their ranks from one join beforehand. Tasks
+    Tasks rank the frequent words themselves; the other tokens get their ranks in one shuffle beforehand. Tasks
     compute the gradient of their share, a shuffle adds it up block by block, and only that sum, which is no
     larger than the model, comes back. The result does not depend on the partitioning, apart from rounding.
     """
@@ -205,8 +306,9 @@ def train(model: MaxEnt, texts: DataFrame, vocabulary: Vocabulary, updates: int)
         return model
     spark, schema, frequent = texts.sparkSession, "start long, counts binary", vocabulary.frequent["word"]
     texts = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(updates)).alias("update"))
-    rare = texts.mapInArrow(partial(_rare_examples, frequent), "update long, word binary, history long")
-    rare = materialize(vocabulary.look_up(rare).select("update", "history", "rank"), "rare-tokens")
+    rare = texts.mapInArrow(partial(_rare_parcels, frequent, vocabulary.buckets), parcel_schema("history", "update"))
+    rare = vocabulary.look_up(rare, vocabulary.training_loads, _pack_examples, "update long, pairs binary")
+    rare = materialize(rare, "rare-tokens")
     # Each task sends a whole gradient, so a minibatch gets only its share of the tasks, and a small one fewer.
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // updates)
     tasks = min(tasks, 1 + vocabulary.tokens // (updates * _TOKENS_PER_GRADIENT))

@@ -77,17 +77,10 @@ class Tokens:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.buffer.tobytes().translate(None, b" "))]
         return pa.Array.from_buffers(pa.large_binary(), len(self.lengths), buffers).cast(pa.binary())
 
-    def hashes(self) -> np.ndarray:
-        """Return 64-bit hashes of the tokens. A piece that continues a word differs from one that begins it."""
-        eights = np.ndarray(len(self.buffer) - 7, "<u8", self.buffer, strides=(1,))
-        reads = np.maximum(1, (self.lengths + 7) // 8)
-        offsets = 8 * ranges(0, reads)
-        masks = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
-        parts = eights[np.repeat(self.starts, reads) + offsets]
-        parts &= masks[np.minimum(np.repeat(self.lengths, reads) - offsets, 8)]
-        continues = (self.buffer[self.starts - 1] != SPACE) & (self.lengths > 0)
-        running = np.cumsum(pair_hash(parts, offsets + np.repeat(continues, reads)))
-        return np.diff(running[np.cumsum(reads) - 1], prepend=np.uint64(0))
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Return 64-bit hashes of the ``chosen`` tokens. A piece that continues a word differs from a first one."""
+        starts, lengths = self.starts[chosen], self.lengths[chosen]
+        return _span_hashes(self.buffer, starts, lengths, (self.buffer[starts - 1] != SPACE) & (lengths > 0))
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """Give each token the value of the token before it, and the first of each text ``at_start``."""
@@ -100,6 +93,25 @@ class Tokens:
         return np.add.reduceat(values, starts_of(self.per_text), axis=-1)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """Return the hashes that :meth:`Tokens.hashes` gives to these whole words."""
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary())), b"")[0].as_py()
+    buffer = np.frombuffer(joined + b" " * 8, np.uint8)
+    return _span_hashes(buffer, starts_of(lengths), lengths, np.zeros(len(words), bool))
+
+
+def _span_hashes(buffer: np.ndarray, starts: np.ndarray, lengths: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    eights = np.ndarray(len(buffer) - 7, "<u8", buffer, strides=(1,))
+    reads = np.maximum(1, (lengths + 7) // 8)
+    offsets = 8 * ranges(0, reads)
+    masks = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
+    parts = eights[np.repeat(starts, reads) + offsets]
+    parts &= masks[np.minimum(np.repeat(lengths, reads) - offsets, 8)]
+    running = np.cumsum(pair_hash(parts, offsets + np.repeat(continues, reads)))
+    return np.diff(running[np.cumsum(reads) - 1], prepend=np.uint64(0))
+
+
 def _word_spans(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(symbols != SPACE)) + 1
     return edges[::2], edges[1::2]

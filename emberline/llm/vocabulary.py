@@ -1,25 +1,33 @@
 """All words of a corpus, ranked by their counts.
 
 The whole vocabulary stays in a table. Only the most frequent words are sent to the tasks, and the others are looked
-up by a join, which therefore has no frequent key.
+up in a shuffle. Spark's cost is by the row, so they travel in parcels: one row of arrays for each bucket of words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import column, starts_of
-from emberline.llm.text import CHUNK_BYTES, Tokens, text_chunks
-from emberline.operators.skew import lookup
+from emberline.llm.text import CHUNK_BYTES, Tokens, text_chunks, word_hashes
+from emberline.session import shuffle_partitions
 from emberline.sources.folders import materialize
 
 # Spark's increasing ids hold a row's position within its partition in so many low bits.
 _POSITION_BITS = 33
+# Arrow indexes the frequent words anew for each chunk of text, which only a large chunk repays.
+RANKED_BYTES = 4 * CHUNK_BYTES
+_TOKENS_PER_BUCKET = 2**18
+# A bucket that turns out to hold more tokens than this is divided, and each part gets a copy of its words.
+_TOKENS_PER_GROUP = 2**20
+_CHUNKS_PER_COUNT = 16
 
 
 @dataclass(frozen=True)
@@ -27,13 +35,15 @@ class Vocabulary:
     """The ``table`` of every ``word``, ``count`` and ``rank``, and its first rows, the ``frequent`` words.
 
     ``counts`` has the distinct counts, falling, and ``words`` the number of words with each. Their last entry, and
-    the last rank, is one word with a count of 0, which stands for all unseen words.
+    the last rank, is one word with a count of 0, which stands for all unseen words. The words that are not frequent
+    are hashed into so many ``buckets``.
     """
 
     table: DataFrame
     frequent: pa.RecordBatch
     counts: np.ndarray
     words: np.ndarray
+    buckets: int
 
     @property
     def tokens(self) -> int:
@@ -50,9 +60,64 @@ class Vocabulary:
         """The share of the tokens that are not frequent words."""
         return 1 - column(self.frequent, "count").sum() / max(1, self.tokens)
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add the ``count`` and ``rank`` of each row's ``word``, seen or not."""
-        return lookup(rows, self.table, ["word"]).fillna({"count": 0, "rank": self.types})
+    @property
+    def training_loads(self) -> DataFrame:
+        """An estimate of the training ``tokens`` of each ``bucket``: its share, and the commonest word it may hold."""
+        commonest = self.counts[np.searchsorted(self.words.cumsum(), len(self.frequent), side="right")]
+        load = F.lit(int(self.tokens * self.rare_share / self.buckets + commonest))
+        return self.table.sparkSession.range(self.buckets).select(F.col("id").alias("bucket"), load.alias("tokens"))
+
+    def look_up(
+        self, parcels: DataFrame, loads: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Unpack :func:`parcels_of` tokens, add each word's ``count`` and ``rank``, and ``finish`` them group by group.
+
+        The words are any but the frequent ones, seen or not. ``loads`` tells the ``tokens`` of every ``bucket``.
+        """
+        parts = F.broadcast(loads.select("bucket", F.expr(f"1 + tokens DIV {_TOKENS_PER_GROUP} AS parts")))
+        words = self.table.where(F.col("rank") >= len(self.frequent)).mapInArrow(
+            partial(_word_parcels, self.buckets), parcel_schema("count", "rank")
+        )
+        words = words.join(parts, "bucket").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        parcels = parcels.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64(*parcels.columns), "parts"))
+        groups, unseen = self._grouped(parcels).cogroup(self._grouped(words)), self.types
+        return groups.applyInArrow(lambda tokens, known: finish(_ranked(tokens, known, unseen)), schema)
+
+    def _grouped(self, parcels: DataFrame) -> GroupedData:
+        # Hashing so few keys would give some tasks several groups and others none.
+        placed = parcels.drop("parts").withColumn("task", F.expr(f"int((bucket + part) % {self.buckets})"))
+        return placed.repartitionById(self.buckets, "task").groupBy("task", "part")
+
+
+def parcel_schema(*numbers: str) -> str:
+    """Return the columns of :func:`parcels_of` tokens that carry these whole numbers."""
+    return ", ".join(["bucket long, tokens long, word array<binary>", *(f"{name} array<long>" for name in numbers)])
+
+
+def parcels_of(tokens: pa.RecordBatch, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Gather tokens (``word``, and numbers) into one row of arrays for each bucket of their words' ``hashes``."""
+    homes = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    sizes, tokens = np.bincount(homes), tokens.take(np.argsort(homes, kind="stable"))
+    filled = np.flatnonzero(sizes)
+    offsets = np.append(0, sizes[filled].cumsum())
+    arrays = {name: pa.ListArray.from_arrays(offsets, tokens[name]) for name in tokens.column_names}
+    return pa.record_batch({"bucket": filled, "tokens": sizes[filled], **arrays})
+
+
+def _word_parcels(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (parcels_of(batch, word_hashes(batch["word"]), buckets) for batch in batches)
+
+
+def _unpacked(parcels: pa.Table) -> pa.Table:
+    arrays = parcels.drop_columns(["bucket", "tokens", "part", "task"])
+    return pa.table({name: pc.list_flatten(arrays[name]) for name in arrays.column_names})
+
+
+def _ranked(token_parcels: pa.Table, word_parcels: pa.Table, unseen: int) -> pa.Table:
+    tokens, words = _unpacked(token_parcels), _unpacked(word_parcels)
+    found = words.drop_columns("word").take(pc.index_in(tokens["word"], words["word"]))
+    tokens = tokens.append_column("count", found["count"].fill_null(0))
+    return tokens.append_column("rank", found["rank"].fill_null(unseen))
 
 
 def ranks_in(words: pa.Array, tokens: Tokens) -> np.ndarray:
@@ -62,8 +127,9 @@ def ranks_in(words: pa.Array, tokens: Tokens) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, chunk in text_chunks(batch["text"], 4 * CHUNK_BYTES):
-            yield pa.record_batch(Tokens.split(chunk).spellings.value_counts().flatten(), names=["word", "count"])
+        for chunks in batched(text_chunks(batch["text"]), _CHUNKS_PER_COUNT):
+            words = pa.chunked_array(Tokens.split(chunk).spellings for _, chunk in chunks)
+            yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
 
 
 def count_vocabulary(texts: DataFrame, frequent_words: int) -> Vocabulary:
@@ -79,9 +145,11 @@ def count_vocabulary(texts: DataFrame, frequent_words: int) -> Vocabulary:
     table = counts.select("word", "count", (firsts[partition] + position).alias("rank"))
     frequent = table.where(F.col("rank") < frequent_words).toArrow().sort_by("rank")
     by_count = runs.group_by("count").aggregate([("words", "sum")]).sort_by([("count", "descending")])
+    rare_tokens = int(column(runs, "count") @ column(runs, "words") - column(frequent, "count").sum())
     return Vocabulary(
         table,
         pa.record_batch({name: frequent[name].combine_chunks() for name in ("word", "count")}),
         np.append(column(by_count, "count"), 0),
         np.append(column(by_count, "words_sum"), 1),
+        max(shuffle_partitions(texts.sparkSession), rare_tokens // _TOKENS_PER_BUCKET),
     )

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberline.llm.arrays import RowSums
+from emberline.llm import vocabulary
+from emberline.llm.arrays import RowSums, pair_hash, scramble
 from emberline.llm.lm_scoring import score_texts, train_language_model
-from emberline.llm.maxent import MaxEntSettings, histories_of
-from emberline.llm.text import Tokens
+from emberline.llm.maxent import MaxEnt, MaxEntSettings, examples_in, histories_of
+from emberline.llm.text import Tokens, word_hashes
 from emberline.llm.vocabulary import count_vocabulary, ranks_in
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose, words_of
 
@@ -153,3 +154,78 @@ def test_gradient_rows_added_by_column_give_exactly_the_plain_sums(width):
         for rows in targets:
             np.add.at(expected, rows, values.astype(float))
     assert np.array_equal(sums.totals(), expected)
+
+
+def plain_log10_probability(maxent: MaxEnt, history: int, rank: int) -> float:
+    """Walk down to one word, with a full softmax at every level."""
+    *_, table_rows, width = maxent.factors.shape
+    features = scramble(np.array([history, history >> 32, history & 0xFFFFFFFF]))
+    edges, kind, log = maxent.class_edges, 0, 0.0
+    while True:
+        rows = (features + pair_hash(edges[:1], edges[-1:])) % np.uint64(table_rows)
+        priors = np.diff(np.interp(edges, maxent.run_edges, maxent.mass_before))
+        scores = priors * maxent.factors[kind, range(3), rows].prod(axis=0)
+        outcome = np.searchsorted(edges, rank, side="right") - 1
+        log += math.log10(scores[outcome] / scores.sum())
+        if (size := edges[outcome + 1] - edges[outcome]) == 1:
+            return log
+        step = math.ceil(size / width)
+        edges, kind = edges[outcome] + np.minimum(step * np.arange(width + 1), size), 2 if step == 1 else 1
+
+
+@pytest.mark.parametrize("width", [2, 5, 32])
+def test_words_that_share_their_way_down_score_as_they_do_alone(width):
+    rng, settings = np.random.default_rng(4), MaxEntSettings(width=width, hash_bits=6)
+    maxent = MaxEnt.from_counts(np.array([900, 70, 9, 2, 1]), np.array([2, 30, 400, 5000, 1]), settings)
+    maxent = replace(maxent, factors=rng.lognormal(size=maxent.factors.shape).astype(np.float32))
+    ranks = np.append((5433 ** rng.random(300)).astype(np.int64) - 1, 5432)
+    histories = rng.integers(-(2**63), 2**63, len(ranks))
+    expected = [plain_log10_probability(maxent, *example) for example in zip(histories, ranks)]
+    assert maxent.log10_probabilities(histories, ranks) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_choice_between_two_words_costs_two_scores():
+    maxent = MaxEnt.from_counts(np.array([5]), np.array([64]), MaxEntSettings(hash_bits=4))
+    batches = maxent._softmaxes(np.zeros(64, np.int64), np.arange(64))
+    assert sum(scores.size for batch in batches for _, scores, _ in batch.scores()) == 64 * (32 + 2)
+
+
+def test_histories_are_the_same_whichever_words_have_their_hashes_looked_up(texts, words):
+    tokens = Tokens.split([(text or "").encode() for text in texts])
+    assert np.array_equal(word_hashes(tokens.spellings[3:]), tokens.hashes()[3:])
+    for listed in (0, 5, len(words)):
+        (chunk,) = examples_in([pa.record_batch({"text": texts})], words[:listed])
+        assert np.array_equal(chunk.histories, histories_of(tokens))
+
+
+def test_rare_tokens_are_shuffled_in_parcels_not_one_by_one(spark, texts, monkeypatch):
+    shuffled, look_up = [], vocabulary.Vocabulary.look_up
+
+    def counted(self, rows, *arguments):
+        shuffled.append(rows.count())
+        return look_up(self, rows, *arguments)
+
+    monkeypatch.setattr(vocabulary.Vocabulary, "look_up", counted)
+    docs = documents(spark, texts).coalesce(2)
+    model = train_language_model(docs, replace(SMALL, updates=1), frequent_words=0)
+    assert sum(row.n_known for row in score_texts(docs, model).collect()) == model.tokens
+    assert len(shuffled) == 2
+    assert max(shuffled) < model.tokens / 100
+
+
+def test_a_word_that_is_common_only_in_the_scored_texts_is_divided_among_groups(spark, model, words, monkeypatch):
+    docs = documents(spark, [f"{words[-1].as_py().decode()} unseen " * 50] * 32).repartition(16)
+    expected = by_id(score_texts(docs, model))
+    monkeypatch.setattr(vocabulary, "_TOKENS_PER_GROUP", 200)
+    sizes, look_up = [], vocabulary.Vocabulary.look_up
+
+    def measured(self, parcels, loads, *arguments):
+        groups = look_up(self, parcels, loads, lambda tokens: pa.table({"size": [len(tokens)]}), "size long")
+        sizes.extend(row.size for row in groups.collect())
+        return look_up(self, parcels, loads, *arguments)
+
+    monkeypatch.setattr(vocabulary.Vocabulary, "look_up", measured)
+    found = by_id(score_texts(docs, model))
+    assert all(tuple(found[doc_id]) == pytest.approx(tuple(row), rel=1e-12) for doc_id, row in expected.items())
+    assert sum(sizes) == 3200
+    assert max(sizes) < 1600
